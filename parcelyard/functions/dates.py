@@ -45,8 +45,8 @@ def within_last_days(moment: ColumnOrName, days: int, run_date: date) -> Column:
 
 
 def day_key(day: ColumnOrName) -> Column:
-    """Like `20260930`."""
-    return F.date_format(day, "yyyyMMdd")
+    """Like `20260930`. It goes into an id on every parcel line, and arithmetic is faster than `date_format`."""
+    return F.lpad(F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day), 8, "0")
 
 
 def month_key(day: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelyard.functions.text import remove
 from parcelyard.functions.values import ColumnOrName, as_column
 
 # The forms are tested before casting because a cast also accepts "1e5", "NaN" and "+3".
@@ -20,7 +21,7 @@ def whole_number(text: ColumnOrName) -> Column:
 
 def dot_number(text: ColumnOrName) -> Column:
     """Read text with a decimal point, such as `$1234.50`."""
-    return _cast_if(F.translate(text, "$ ", ""), _DECIMAL, "double")
+    return _cast_if(remove(text, "$", " "), _DECIMAL, "double")
 
 
 def comma_number(text: ColumnOrName) -> Column:

@@ -35,6 +35,14 @@ def lookup(
     return facts.join(table.withColumnsRenamed(keys), conditions, how).drop(*keys.values())
 
 
+def broadcast_if_few(keys: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Count narrow rows of fixed width, and mark them for broadcast if they are few enough.
+
+    Adaptive execution would find that out too, but only after it has shuffled the other side.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
 def flag_listed(facts: DataFrame, listed: DataFrame, on: str, flag: str) -> DataFrame:
     """Add the boolean `flag`: whether `listed`, which holds each key once, has the fact's key."""
     marked = lookup(facts, listed.select(on, F.lit(True).alias(flag)), on)

@@ -24,6 +24,17 @@ def each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.explode(F.when(as_column(first) <= as_column(last), F.sequence(first, last)))
 
 
+def common_stretches(periods: DataFrame, key: str) -> DataFrame:
+    """Cut a key's overlapping periods `desde`, `hasta` wherever one starts or ends.
+
+    Each row is repeated for the stretches `valid_from`, `valid_to` that it covers. A key's stretches do not overlap.
+    """
+    cuts = periods.select(key, F.explode(F.array("desde", F.date_add("hasta", 1))).alias("valid_from")).dropna()
+    next_cut = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    stretches = cuts.repartition(key).distinct().withColumn("valid_to", F.date_sub(next_cut, 1))
+    return lookup(stretches, periods, key, "inner", where=covers("valid_from"))
+
+
 def periods_of_change(daily: DataFrame, day: str, value: str) -> DataFrame:
     """Turn one value per day into gapless periods `valid_from`, `valid_to` that start wherever the value changes.
 

@@ -29,7 +29,9 @@ def with_periods(monthly: DataFrame) -> DataFrame:
     """Turn a record's month name and year into `month_no`, `month_start` and `year_month`; null if they are wrong."""
     number, year = month_number("month"), F.col("year")
     start = F.make_date(F.when(year.between(1900, 9999), year).cast("int"), number, F.lit(1))
-    return monthly.withColumns({"month_no": F.lpad(number, 2, "0"), "month_start": start, "year_month": month_key(start)})
+    return monthly.withColumns(
+        {"month_no": F.lpad(number, 2, "0"), "month_start": start, "year_month": month_key(start)}
+    )
 
 
 def unit_economics(monthly: DataFrame) -> DataFrame:

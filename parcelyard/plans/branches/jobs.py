@@ -18,14 +18,17 @@ from parcelyard.sources.tables import Warehouse
 
 def branch_locations(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the branch dimension with region and numeric coordinates."""
-    return Warehouse(spark, warehouse_dir).publish("gold.branches", figures.locations(Extracts(spark, source_dir).lists))
+    branches = figures.locations(Extracts(spark, source_dir).lists)
+    return Warehouse(spark, warehouse_dir).publish("gold.branches", branches)
 
 
 def monthly_volume_periods(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the monthly volume summary in bronze, and publish it in silver with month numbers and keys."""
     warehouse = Warehouse(spark, warehouse_dir)
     records = warehouse.publish("bronze.monthly_volume", Extracts(spark, source_dir).sheet("monthly"))
-    volume = figures.with_periods(records).select(*RECORD, "branch", "month_no", "month_start", "year_month", "parcels", "trips")
+    volume = figures.with_periods(records).select(
+        *RECORD, "branch", "month_no", "month_start", "year_month", "parcels", "trips"
+    )
     return warehouse.publish("silver.monthly_volume", volume)
 
 

@@ -34,7 +34,8 @@ def with_day_kinds(days: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the 0 or 1 flags `is_weekend`, `is_holiday` and `is_business`, given distinct holidays."""
     weekend, holiday = F.weekday("fecha") >= 5, F.col("is_holiday")
     kinds = {"is_weekend": weekend, "is_holiday": holiday, "is_business": ~weekend & ~holiday}
-    return flag_listed(days, holidays, "fecha", "is_holiday").withColumns({name: kind.cast("int") for name, kind in kinds.items()})
+    flagged = flag_listed(days, holidays, "fecha", "is_holiday")
+    return flagged.withColumns({name: kind.cast("int") for name, kind in kinds.items()})
 
 
 def operational_calendar(holidays: DataFrame, first: date = OPERATIONAL_FROM, last: date = OPERATIONAL_TO) -> DataFrame:
@@ -65,7 +66,8 @@ def business_days_spanning(facts: DataFrame, day: str, holidays: DataFrame) -> D
 
     The business days between two dates are then the difference of two lookups, not a count over a range.
     """
-    days = facts.agg(F.min(day).alias("first"), F.max(day).alias("last")).select(each_day("first", "last").alias("fecha"))
+    bounds = facts.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    days = bounds.select(each_day("first", "last").alias("fecha"))
     index = F.sum("is_business").over(Window.orderBy("fecha")).cast("int")
     return with_day_kinds(days, holidays).select("fecha", "is_business", index.alias("business_index"))
 

@@ -21,7 +21,10 @@ def with_ticket_days(tickets: DataFrame) -> DataFrame:
 def own_damage(tickets: DataFrame, lists: MasterLists, rules: ClaimRules) -> DataFrame:
     """The closed tickets for damage done at a service centre, or on a line haul that the carrier itself runs."""
     origin = F.col("origin")
-    answerable = (origin == "Service Center") | ((origin == "Linehaul XP") & is_listed("svc", rules.own_linehaul_centres))
+    own_linehaul = (origin == "Linehaul XP") & is_listed("svc", rules.own_linehaul_centres)
+    answerable = (origin == "Service Center") | own_linehaul
     cases = tickets.where((F.col("problem") == "Paquete dañado") & (F.col("status") == "Cerrado") & answerable)
     sites = lists.mapping("service_center", "svc", "nombre").toDF("svc", "site")
-    return lookup(cases, sites, "svc").select(*RECORD, "ticket_id", "parcel_id", "svc", "origin", "created", "closed", "site")
+    return lookup(cases, sites, "svc").select(
+        *RECORD, "ticket_id", "parcel_id", "svc", "origin", "created", "closed", "site"
+    )

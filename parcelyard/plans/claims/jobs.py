@@ -53,4 +53,5 @@ def claims_rate_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _publish_enriched(extracts: Extracts, warehouse: Warehouse, claims: DataFrame) -> DataFrame:
-    return warehouse.publish("gold.claims", cases.enrich_claims(claims, extracts.table("route_reports"), extracts.lists))
+    enriched = cases.enrich_claims(claims, extracts.table("route_reports"), extracts.lists)
+    return warehouse.publish("gold.claims", enriched)

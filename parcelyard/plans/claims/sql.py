@@ -42,7 +42,8 @@ _ENRICHED = f"""
     SELECT c.*, nombre_transportista AS driver_name,
         (SELECT min(prov_codigo) FROM {master_list("service_center")} WHERE svc = station) AS branch
     FROM ({CLAIMS_CLEAN}) c
-    LEFT JOIN (SELECT DISTINCT id_transportista, nombre_transportista FROM route_reports) ON id_transportista = driver_id
+    LEFT JOIN (SELECT DISTINCT id_transportista, nombre_transportista FROM route_reports)
+        ON id_transportista = driver_id
 """
 
 CLAIMS_ENRICH = f"SELECT file_path, row_no, driver_name, case_id, status, amount, branch FROM ({_ENRICHED})"

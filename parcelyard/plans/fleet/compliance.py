@@ -31,7 +31,9 @@ def document_requirements(documents: DataFrame, trucks: DataFrame, lists: Master
     satellite_branches = lists.members("satellite_branch", "prov_codigo").toDF("branch")
     exempt = lookup(trucks.dropna(subset=["branch"]), satellite_branches, "branch", "left_anti")
     held = documents.select(
-        entity_id("entidad", "id_tabla").alias("id"), F.col("descripcion_documentacion").alias("document"), "fecha_vto", "obligatorio"
+        entity_id("entidad", "id_tabla").alias("id"), F.col("descripcion_documentacion").alias(
+            "document"
+        ), "fecha_vto", "obligatorio"
     )
     mandatory = (
         F.when(is_listed("document", rules.never_mandatory), False)
@@ -39,7 +41,8 @@ def document_requirements(documents: DataFrame, trucks: DataFrame, lists: Master
         .when((F.col("document") == rules.satellite_certificate) & F.col("exempt"), False)
         .otherwise(F.col("obligatorio"))
     )
-    return flag_listed(held, exempt, "id", "exempt").select("id", "document", "fecha_vto", flag_text(mandatory).alias("mandatory"))
+    flagged = flag_listed(held, exempt, "id", "exempt")
+    return flagged.select("id", "document", "fecha_vto", flag_text(mandatory).alias("mandatory"))
 
 
 def grade_documents(requirements: DataFrame, run_date: date, rules: FleetRules) -> DataFrame:
@@ -52,7 +55,8 @@ def grade_documents(requirements: DataFrame, run_date: date, rules: FleetRules)
         .when(expiry <= run_date + timedelta(days=rules.warning_days), "POR_VENCER")
         .otherwise("OK")
     )
-    severity = F.when(is_listed("status", ("NO CARGADO", "VENCIDO")), BLOCKING).when(F.col("status") == "POR_VENCER", 2).otherwise(1)
+    lacking, expiring = is_listed("status", ("NO CARGADO", "VENCIDO")), F.col("status") == "POR_VENCER"
+    severity = F.when(lacking, BLOCKING).when(expiring, 2).otherwise(1)
     return requirements.withColumn("status", status).withColumns(
         {"criticality": F.element_at(F.lit(CRITICALITIES), severity), "severity": severity}
     )
@@ -60,7 +64,8 @@ def grade_documents(requirements: DataFrame, run_date: date, rules: FleetRules)
 
 def entity_statuses(graded: DataFrame) -> DataFrame:
     """Per entity that has mandatory documents, their number, the worst severity, and `OK` or `NO OK`."""
-    worst = _mandatory(graded).groupBy("id").agg(F.count("*").alias("documents"), F.max("severity").alias("max_severity"))
+    by_entity = _mandatory(graded).groupBy("id")
+    worst = by_entity.agg(F.count("*").alias("documents"), F.max("severity").alias("max_severity"))
     return worst.withColumn("status", F.when(F.col("max_severity") == BLOCKING, "NO OK").otherwise("OK"))
 
 
@@ -112,7 +117,8 @@ def routes_after_expiry(reports: DataFrame, trucks: DataFrame, requirements: Dat
     """
     latest = _mandatory(requirements).dropna().groupBy("id", "document").agg(F.max("fecha_vto").alias("expiry"))
     in_order = Window.partitionBy("id").orderBy("expiry")
-    lapses = latest.groupBy("id", "expiry").count().select(
+    expiries = latest.groupBy("id", "expiry").count()
+    lapses = expiries.select(
         "id",
         F.date_add("expiry", 1).alias("desde"),
         F.lead("expiry").over(in_order).alias("hasta"),
@@ -120,7 +126,8 @@ def routes_after_expiry(reports: DataFrame, trucks: DataFrame, requirements: Dat
         F.min("expiry").over(in_order).alias("first_expiry"),
     )
     plates = trucks.select("id", F.col("numero").alias("truck"), F.upper("patente").alias("plate"))
-    routes = reports.select("id_ruta", "fecha", F.nullif(F.upper(bare_plate()), F.lit("")).alias("plate")).dropna().distinct()
+    plate = F.nullif(F.upper(bare_plate()), F.lit(""))
+    routes = reports.select("id_ruta", "fecha", plate.alias("plate")).dropna().distinct()
     return lookup(routes, lookup(lapses, plates, "id", "inner"), "plate", "inner", where=covers("fecha")).select(
         "id_ruta", "fecha", "truck", "lapsed", F.datediff("fecha", "first_expiry").alias("days_overdue")
     )

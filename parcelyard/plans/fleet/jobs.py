@@ -53,7 +53,9 @@ def _publish_silver(warehouse: Warehouse, lists: MasterLists, rules: Rules) -> N
             "silver.fleet_carriers": entities.conform(warehouse.read("bronze.fleet_carriers")),
         }
     )
-    trucks = warehouse.publish("silver.fleet_trucks", entities.conform_trucks(warehouse.read("bronze.fleet_trucks"), drivers, lists))
+    trucks = warehouse.publish(
+        "silver.fleet_trucks", entities.conform_trucks(warehouse.read("bronze.fleet_trucks"), drivers, lists)
+    )
     documents = compliance.document_requirements(warehouse.read("bronze.fleet_documents"), trucks, lists, rules.fleet)
     warehouse.publish("silver.fleet_documents", documents)
 
@@ -92,7 +94,8 @@ def document_status(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish the gold documents: whether each is mandatory, and whether it is missing, expired or expiring."""
-    return Warehouse(spark, warehouse_dir).publish("gold.fleet_documents", _graded(Extracts(spark, source_dir), run_date, rules))
+    graded = _graded(Extracts(spark, source_dir), run_date, rules)
+    return Warehouse(spark, warehouse_dir).publish("gold.fleet_documents", graded)
 
 
 def active_carriers_trailers(
@@ -116,7 +119,8 @@ def active_carriers_trailers(
 def driver_assignment(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the gold drivers: each enabled one with an enabled truck, or marked as having none."""
     extracts = Extracts(spark, source_dir)
-    return Warehouse(spark, warehouse_dir).publish("gold.fleet_drivers", entities.assign_trucks(_drivers(extracts), _trucks(extracts)))
+    assigned = entities.assign_trucks(_drivers(extracts), _trucks(extracts))
+    return Warehouse(spark, warehouse_dir).publish("gold.fleet_drivers", assigned)
 
 
 def entity_compliance(
@@ -135,7 +139,8 @@ def routes_on_lapsed_documents(spark: SparkSession, source_dir: str, *, rules: R
     """Find the routes that were driven after one of the truck's mandatory documents had expired."""
     extracts = Extracts(spark, source_dir)
     trucks = _trucks(extracts)
-    return compliance.routes_after_expiry(extracts.table("route_reports"), trucks, _requirements(extracts, trucks, rules))
+    requirements = _requirements(extracts, trucks, rules)
+    return compliance.routes_after_expiry(extracts.table("route_reports"), trucks, requirements)
 
 
 def _raw(extracts: Extracts, kind: str) -> DataFrame:

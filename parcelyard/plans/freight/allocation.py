@@ -13,6 +13,9 @@ from parcelyard.rules import FreightRules
 LARGE_VAN = "CAMIONETA GRANDE"
 CHASSIS = "CHASIS"
 
+# The third value of `cal_min`, beside SI and NO.
+_NO_MINIMUM_DEFINED = "SE"
+
 SHARES = ["zone_share", "minimum_share", "day_rate_share", "productivity_share"]
 SURCHARGES = ["insurer", "heavy", "agency", "absent", "pharma"]
 
@@ -20,12 +23,11 @@ SURCHARGES = ["insurer", "heavy", "agency", "absent", "pharma"]
 def allocate_costs(lines: DataFrame, settlements: DataFrame, zone_periods: DataFrame, rules: FreightRules) -> DataFrame:
     """The cost table: one row per clean line, with every share, surcharge and class.
 
-    The lines are shuffled once, to meet their trip. Everything after that is arithmetic on the row.
+    What depends only on the trip is worked out once per trip. The lines are shuffled once, to meet it.
     """
     allocated = (
-        with_header_and_zone_share(lines, settlements, zone_periods)
-        .transform(with_guarantee_shares)
-        .transform(with_productivity_share, rules)
+        with_header_and_zone_share(lines, with_piece_amounts(settlements, rules), zone_periods)
+        .transform(with_piece_shares)
         .transform(with_surcharges, rules)
         .transform(with_classes, rules)
     )
@@ -48,16 +50,18 @@ def with_header_and_zone_share(lines: DataFrame, settlements: DataFrame, zone_pe
         & F.col("period.tot_zona").isNotNull()
     )
     lines = lines.alias("line").withColumn("flagged", in_force.exists())
-    divisors = lines.where("flagged").groupBy(*TRIP).agg(F.count("*").alias("flagged_lines"))
-    share = F.when(F.col("flagged") & F.col("closed"), F.col("tot_zona") / F.col("flagged_lines")).otherwise(0.0)
-    return with_header(lines, settlements.join(divisors, TRIP, "left")).withColumn("zone_share", share)
+    divisors = lines.where("flagged").groupBy(*TRIP).count()
+    trips = settlements.join(divisors, TRIP, "left").withColumn("zone_per_line", F.col("tot_zona") / F.col("count"))
+    share = F.when(F.col("flagged") & F.col("closed"), F.col("zone_per_line")).otherwise(0.0)
+    return with_header(lines, trips).withColumn("zone_share", share)
 
 
-def with_guarantee_shares(lines: DataFrame) -> DataFrame:
-    """Split what the carrier is paid on top of its earnings: a minimum for small vehicles, a day rate for large ones.
+def with_piece_amounts(settlements: DataFrame, rules: FreightRules) -> DataFrame:
+    """Add what each closed piece of a trip bears of its minimum, day rate and productivity; null if it has none.
 
-    The minimum rules out only a vehicle called exactly `CHASIS`, while the day rate takes any name that starts so. A
-    longer chassis name can therefore get both, as it does in the settlements themselves.
+    On top of its earnings, a small vehicle is paid up to a minimum and a large one up to a day rate. The minimum rules
+    out only a vehicle called exactly `CHASIS`, while the day rate takes any name that starts so. A longer chassis name
+    can therefore get both, as it always has in the cost reports.
     """
     vehicle, minimum_applies = F.col("vehicle"), F.col("cal_min")
     waived = minimum_applies.eqNullSafe("NO")
@@ -67,30 +71,27 @@ def with_guarantee_shares(lines: DataFrame) -> DataFrame:
     mode = (
         F.when(~vehicle.isin(LARGE_VAN, CHASSIS), minimum_applies)
         .when((vehicle == LARGE_VAN) & waived, "NO")
-        .otherwise("SE")
+        .otherwise(_NO_MINIMUM_DEFINED)
     )
+    minimum = F.when(is_listed(mode, ("NO", _NO_MINIMUM_DEFINED)), 0.0).otherwise(top_up)
     day_rate = (
         F.when(waived, None)
         .when(vehicle.startswith(CHASSIS), payable - total("tot_liqui", "peaje", "tot_zona"))
         .when(vehicle == LARGE_VAN, top_up)
     )
-    minimum = F.when(is_listed(mode, ("NO", "SE")), 0.0).otherwise(top_up)
-    return lines.withColumns(
+    return settlements.withColumns(
         {
             "minimum_mode": mode,
-            "minimum_share": _per_closed_piece(minimum),
+            "minimum_per_piece": F.try_divide(minimum, "piezas"),
             "day_rate": day_rate,
-            "day_rate_share": _per_closed_piece(day_rate),
+            "day_rate_per_piece": F.try_divide(day_rate, "piezas"),
+            "productivity_per_piece": _productivity_per_piece(rules),
         }
     )
 
 
-def _per_closed_piece(amount: Column) -> Column:
-    return F.when(F.col("closed"), F.try_divide(amount, "piezas")).otherwise(0.0)
-
-
-def with_productivity_share(lines: DataFrame, rules: FreightRules) -> DataFrame:
-    """Split the trip's productivity bonus or penalty. Trips on a fixed minimum or a chassis day rate have neither.
+def _productivity_per_piece(rules: FreightRules) -> Column:
+    """The bonus or penalty. Trips on a fixed minimum or a chassis day rate have neither.
 
     The payable amount already includes it, so it is worked back out: a 10% bonus is 0.10/1.10 of what was paid.
     """
@@ -104,8 +105,24 @@ def with_productivity_share(lines: DataFrame, rules: FreightRules) -> DataFrame:
         .when(productivity < low, -rate / (1 - rate))
     )
     fixed_pay = vehicle.startswith(CHASSIS) | ((F.col("cal_min") == "SI") & ~vehicle.eqNullSafe(LARGE_VAN))
-    share = F.try_divide(or_zero("tot_a_pagar") * part_of_pay, "piezas") * or_zero("p_pagado")
-    return lines.withColumn("productivity_share", F.when(~F.col("closed") | fixed_pay, 0.0).otherwise(share))
+    return F.when(fixed_pay, 0.0).otherwise(F.try_divide(or_zero("tot_a_pagar") * part_of_pay, "piezas"))
+
+
+def with_piece_shares(lines: DataFrame) -> DataFrame:
+    """Give each closed line the piece amounts of its header. Productivity goes by the part of the line that is paid."""
+
+    def if_closed(amount: Column) -> Column:
+        return F.when(F.col("closed"), amount).otherwise(0.0)
+
+    no_header = F.col("id_liquidacion").isNull()
+    return lines.withColumns(
+        {
+            "minimum_mode": F.when(no_header, _NO_MINIMUM_DEFINED).otherwise(F.col("minimum_mode")),
+            "minimum_share": if_closed(F.col("minimum_per_piece")),
+            "day_rate_share": if_closed(F.col("day_rate_per_piece")),
+            "productivity_share": if_closed(F.col("productivity_per_piece") * or_zero("p_pagado")),
+        }
+    )
 
 
 def with_surcharges(lines: DataFrame, rules: FreightRules) -> DataFrame:

@@ -32,7 +32,8 @@ def summarise_costs(costs: DataFrame) -> DataFrame:
     finest = monthly.groupBy(*groups).agg(*(measure.alias(name) for name, measure in measures.items()))
     level = len(groups) - F.bit_count(F.grouping_id())
     rolled = finest.rollup(*groups).agg(level.alias("level"), *(F.sum(name).alias(name) for name in measures))
-    return rolled.select("level", *groups, *measures, F.try_divide("total_cost", "closed_lines").alias("cost_per_closed"))
+    per_closed = F.try_divide("total_cost", "closed_lines")
+    return rolled.select("level", *groups, *measures, per_closed.alias("cost_per_closed"))
 
 
 def reconcile_trips(headers: DataFrame, lines: DataFrame, rules: FreightRules) -> DataFrame:

@@ -38,7 +38,7 @@ def trip_day_histories(
     warehouse_dir: str | None = None,
     *,
     run_date: date = DEFAULT_RUN_DATE,
-    window_days: int = 35,
+    window_days: int = landing.TRIP_WINDOW_DAYS,
 ) -> DataFrame:
     """Create the histories of headers and lines, or reload their latest trip days, and return control totals."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -52,7 +52,7 @@ def settlement_day_histories(
     warehouse_dir: str | None = None,
     *,
     run_date: date = DEFAULT_RUN_DATE,
-    window_days: int = 30,
+    window_days: int = landing.SETTLEMENT_WINDOW_DAYS,
 ) -> DataFrame:
     """Reload the latest settlement days of the histories kept by that date, and return control totals."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -79,7 +79,8 @@ def freight_cost_breakdown(
 
 def freight_lines(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show each parcel line with the latest settlement of its trip."""
-    lines = _lines_with_header(Extracts(spark, source_dir), rules)
+    extracts = Extracts(spark, source_dir)
+    lines = trips.with_header(_lines(extracts, rules), _settlements(extracts, rules))
     return lines.select("id_pieza", "trip_id", "id_liquidacion", "closed", "zona", "vehicle", "piezas", "productivity")
 
 
@@ -94,13 +95,13 @@ def freight_zone_share(spark: SparkSession, source_dir: str, *, rules: Rules = D
 
 def freight_minimum_day_rate(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show each line's share of its trip's guaranteed minimum or day rate."""
-    lines = allocation.with_guarantee_shares(_lines_with_header(Extracts(spark, source_dir), rules))
+    lines = _lines_with_piece_shares(Extracts(spark, source_dir), rules)
     return lines.select("id_pieza", "trip_id", "minimum_mode", "minimum_share", "day_rate", "day_rate_share")
 
 
 def freight_productivity_share(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show each line's share of its trip's productivity bonus or penalty."""
-    lines = allocation.with_productivity_share(_lines_with_header(Extracts(spark, source_dir), rules), rules.freight)
+    lines = _lines_with_piece_shares(Extracts(spark, source_dir), rules)
     return lines.select("id_pieza", "trip_id", "productivity_share")
 
 
@@ -167,8 +168,9 @@ def _lines(extracts: Extracts, rules: Rules) -> DataFrame:
     return trips.clean_lines(extracts.table("parcel_lines"), rules.freight)
 
 
-def _lines_with_header(extracts: Extracts, rules: Rules) -> DataFrame:
-    return trips.with_header(_lines(extracts, rules), _settlements(extracts, rules))
+def _lines_with_piece_shares(extracts: Extracts, rules: Rules) -> DataFrame:
+    settlements = allocation.with_piece_amounts(_settlements(extracts, rules), rules.freight)
+    return allocation.with_piece_shares(trips.with_header(_lines(extracts, rules), settlements))
 
 
 def _zone_periods(extracts: Extracts) -> DataFrame:

@@ -29,17 +29,17 @@ def rate_periods(lines: DataFrame, rules: PieceRateRules) -> DataFrame:
 
 def piece_trips(headers: DataFrame, route_trips: DataFrame, rules: PieceRateRules) -> DataFrame:
     """The trips paid by the piece, from manifests and from the marketplace, in one schema."""
-    manifests = headers.where(F.col("legajo_nro").startswith(rules.driver_prefix) & (F.col("tipo_vehiculo") == NO_VEHICLE))
+    by_the_piece = F.col("legajo_nro").startswith(rules.driver_prefix) & (F.col("tipo_vehiculo") == NO_VEHICLE)
 
     def feed(name: str, rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(name).alias("feed"), *TRIP, "entregadas")
 
-    trips = feed("manifest", manifests).union(feed("route", route_trips))
+    trips = feed("manifest", headers.where(by_the_piece)).union(feed("route", route_trips))
     return trips.where(F.col("fecha_caratula") > rules.trips_after)
 
 
 def settle_piece_trips(trips: DataFrame, periods: DataFrame, rules: PieceRateRules) -> DataFrame:
-    """Pay each trip the minimum in force that day, plus the piece rate for every delivery beyond the guaranteed ones."""
+    """Pay each trip the minimum in force that day, plus the piece rate for deliveries beyond the guaranteed ones."""
     beyond = F.col("entregadas") - rules.guaranteed_deliveries
     extra = F.when(beyond > 0, beyond * F.col("unit_pay")).when(beyond <= 0, 0.0)
     total_pay = F.col("minimum_pay") + extra

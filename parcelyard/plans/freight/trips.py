@@ -58,18 +58,19 @@ def clean_trips(headers: DataFrame, rules: FreightRules) -> DataFrame:
 
 
 def clean_lines(lines: DataFrame, rules: FreightRules) -> DataFrame:
-    """Every parcel line with its trip id, whether it is `closed`, and the zone in which it is paid."""
+    """Every parcel line with whether it is `closed`, and the zone in which it is paid."""
     closed = is_listed("chk_codigo", CLOSING_CODES)
     zone = F.when(closed & is_listed("prov_codigo", rules.single_zone_branches), 1).otherwise(F.col("zona"))
-    return without_test_accounts(lines, rules).withColumns({"trip_id": _trip_id(), "closed": closed, "zona": zone})
+    return without_test_accounts(lines, rules).withColumns({"closed": closed, "zona": zone})
 
 
 def with_header(lines: DataFrame, settlements: DataFrame) -> DataFrame:
-    """Attach to each clean line the columns of its trip, from `settlements` with one row per trip.
+    """Attach to each clean line the id and the columns of its trip, from `settlements` with one row per trip.
 
     The join is on the parts of the trip, not on the id, because different parts can run together into the same id.
     """
-    return lookup(lines, settlements.drop("trip_id"), TRIP).withColumn("piezas", or_zero("piezas"))
+    joined = lookup(lines, settlements.drop("trip_id"), TRIP)
+    return joined.withColumns({"trip_id": _trip_id(), "piezas": or_zero("piezas")})
 
 
 def _trip_id() -> Column:

@@ -35,5 +35,6 @@ def lookup_dimensions(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """Publish one table for each small dimension, and return them stacked."""
     extracts = Extracts(spark, source_dir)
     dimensions = small_dimensions(extracts.lists, extracts.table("fleet_documents"))
-    published = Warehouse(spark, warehouse_dir).publish_all({f"gold.dim_{name}": rows for name, rows in dimensions.items()})
+    tables = {f"gold.dim_{name}": rows for name, rows in dimensions.items()}
+    published = Warehouse(spark, warehouse_dir).publish_all(tables)
     return stack(rows.select(F.lit(name).alias("dimension"), "*") for name, rows in zip(dimensions, published))

@@ -12,13 +12,14 @@ SHEET_HEADER_PROMOTION = """
         FROM sheet_rows JOIN widths USING (file_path, sheet) WHERE row_no = 1
     ),
     plain AS (
-        SELECT *, coalesce(translate(nullif(trim(cells[position], ' '), ''), '(),.', '____'), 'Column' || position) AS name
+        SELECT *,
+            coalesce(translate(nullif(trim(cells[position], ' '), ''), '(),.', '____'), 'Column' || position) AS name
         FROM positions
     ),
     names AS (
         SELECT file_path, sheet, position,
-            if(position = min(position) OVER (PARTITION BY file_path, sheet, lower(name)), name, name || '_' || position)
-                AS column_name
+            CASE WHEN position = min(position) OVER (PARTITION BY file_path, sheet, lower(name)) THEN name
+                ELSE name || '_' || position END AS column_name
         FROM plain
     )
     SELECT file_path, sheet, row_no, position, column_name, cells[position] AS value

@@ -67,11 +67,13 @@ def _network_shape(known: DataFrame, holidays: DataFrame, known_until: date, las
 
     def ratio(above: Column, below: Column, *within: Column) -> Column:
         window = Window.partitionBy(*within)
-        return (F.sum(or_zero(above)).over(window) + _SMOOTHING_PARCELS) / (F.sum(or_zero(below)).over(window) + _SMOOTHING_PARCELS)
+        dividend, divisor = (F.sum(or_zero(part)).over(window) + _SMOOTHING_PARCELS for part in (above, below))
+        return dividend / divisor
 
     # Growth compares two halves of whole weeks, so the weekly rhythm cancels out.
     half = F.floor(F.col("span") / 14) * 7
-    growth = or_zero(F.try_divide(F.log(ratio(F.when(age < half, volume), F.when(age.between(half, 2 * half - 1), volume))), half))
+    later, earlier = F.when(age < half, volume), F.when(age.between(half, 2 * half - 1), volume)
+    growth = or_zero(F.try_divide(F.log(ratio(later, earlier)), half))
     growth = F.greatest(F.least(growth, F.lit(MAX_DAILY_GROWTH)), F.lit(-MAX_DAILY_GROWTH))
     days = days.withColumn("shape", F.exp(-growth * age))
 
@@ -80,4 +82,5 @@ def _network_shape(known: DataFrame, holidays: DataFrame, known_until: date, las
         days = days.withColumn("shape", shape * ratio(volume, F.when(observed, shape), *alike))
 
     recency = F.when(observed, F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS))
-    return days.select("fecha", "shape", F.try_divide(recency, F.sum(recency * shape).over(all_days)).alias("level_weight"))
+    level_weight = F.try_divide(recency, F.sum(recency * shape).over(all_days))
+    return days.select("fecha", "shape", level_weight.alias("level_weight"))

@@ -79,7 +79,9 @@ def score_routes(outcomes: DataFrame, cutoff: date) -> DataFrame:
     return with_risk(past, coming, "low", features, "id_transportista").select("id_ruta", "low", "risk")
 
 
-def with_risk(training: DataFrame, rows: DataFrame, label: str, features: Mapping[str, Column], entity: str) -> DataFrame:
+def with_risk(
+    training: DataFrame, rows: DataFrame, label: str, features: Mapping[str, Column], entity: str
+) -> DataFrame:
     """Add to the rows `risk`, the probability of the boolean `label` as learnt from the training rows.
 
     Text features are categories and the others are numbers. A null or unseen value, or entity, has no effect.
@@ -89,7 +91,8 @@ def with_risk(training: DataFrame, rows: DataFrame, label: str, features: Mappin
     expected = _probability(F.col("log_odds"))
     effect = F.sum(F.col(label).cast("double") - expected) / (F.sum(expected * (1 - expected)) + PRIOR_PRECISION)
     effects = with_log_odds(training).groupBy(entity).agg(effect.alias("effect"))
-    return lookup(with_log_odds(rows), effects, entity).withColumn("risk", _probability(F.col("log_odds") + or_zero("effect")))
+    risk = _probability(F.col("log_odds") + or_zero("effect"))
+    return lookup(with_log_odds(rows), effects, entity).withColumn("risk", risk)
 
 
 def _fit_log_odds(training: DataFrame, label: str, features: list[str]) -> Callable[[DataFrame], DataFrame]:
@@ -100,9 +103,12 @@ def _fit_log_odds(training: DataFrame, label: str, features: list[str]) -> Calla
         return lambda rows: rows.withColumn("log_odds", F.lit(base_rate))
 
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="count", regParam=PRIOR_PRECISION / examples, standardization=False, tol=1e-5)
+    regression = LogisticRegression(
+        weightCol="count", regParam=PRIOR_PRECISION / examples, standardization=False, tol=1e-5
+    )
     model = regression.fit(hasher.transform(cells))
-    return lambda rows: model.transform(hasher.transform(rows)).withColumn("log_odds", vector_to_array("rawPrediction")[1])
+    log_odds = vector_to_array(F.col("rawPrediction"))[1]
+    return lambda rows: model.transform(hasher.transform(rows)).withColumn("log_odds", log_odds)
 
 
 def _probability(log_odds: Column) -> Column:

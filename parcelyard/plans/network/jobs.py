@@ -22,7 +22,8 @@ def parcel_dimensions(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish each parcel's latest weight and size per branch, from the last year of all measuring feeds."""
-    latest = measurements.recent_dimensions(Extracts(spark, source_dir).table("parcel_measurements"), run_date, rules.network)
+    readings = Extracts(spark, source_dir).table("parcel_measurements")
+    latest = measurements.recent_dimensions(readings, run_date, rules.network)
     table = Warehouse(spark, warehouse_dir).table("gold.parcel_dimensions")
     table.create({name: data_type for name, (data_type, _) in measurements.DIMENSION_COLUMNS.items()})
     table.replace_mapped(latest, {name: source for name, (_, source) in measurements.DIMENSION_COLUMNS.items()})

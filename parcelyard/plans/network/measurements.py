@@ -42,6 +42,7 @@ def latest_measurements(measurements: DataFrame) -> DataFrame:
 
 def recent_dimensions(measurements: DataFrame, run_date: date, rules: NetworkRules) -> DataFrame:
     """The latest recent measurement of each parcel at each branch, with the source columns of the dimensions table."""
-    recent = usable_measurements(measurements, rules).where(within_last_days("aud_fecha_proc", rules.measurement_days, run_date))
+    usable = usable_measurements(measurements, rules)
+    recent = usable.where(within_last_days("aud_fecha_proc", rules.measurement_days, run_date))
     sources = [source for _, source in DIMENSION_COLUMNS.values()]
     return latest_measurements(recent.withColumn("equipo", F.trim("equipo")).select(*sources))

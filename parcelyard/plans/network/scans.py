@@ -51,7 +51,8 @@ def delivery_time_quantiles(scans: DataFrame) -> DataFrame:
         F.min(F.when(code != PICKUP_CODE, F.struct("chk_fecha", "id_movimiento", "prov_codigo"))).alias("delivery"),
     )
     delivered = F.col("delivery.chk_fecha")
-    estimates = F.percentile_approx(seconds_between("picked_up", delivered), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    seconds = seconds_between("picked_up", delivered)
+    estimates = F.percentile_approx(seconds, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         journeys.where(delivered >= F.col("picked_up"))
         .groupBy("delivery.prov_codigo", month_label(delivered).alias("month"))

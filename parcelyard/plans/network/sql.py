@@ -19,7 +19,9 @@ PARCEL_DIMENSIONS = f"""
 _TRIP = {"estado": "Estado", "operacion": "Operacion", "nro_viaje": "Nro_Viaje", "left_at": "Fecha_Salida_Viaje"}
 
 LINEHAUL_TRIPS = f"""
-    WITH loads AS (SELECT * FROM {records("consignments", **_TRIP, client="CLIENTE")} WHERE client = 'Troncales Propios')
+    WITH loads AS (
+        SELECT * FROM {records("consignments", **_TRIP, client="CLIENTE")} WHERE client = 'Troncales Propios'
+    )
     SELECT file_path, row_no, estado, operacion, nro_viaje, {day_text("left_at")} AS departure,
         {comma_number("pay")} AS a_pagar, {whole_number("distance")} AS km
     FROM {records("linehaul", **_TRIP, pay="A_Pagar", distance="Km")}
@@ -62,7 +64,8 @@ BRANCH_TRANSIT_PATHS = f"""
         SELECT step + 1, p.origin, d.destination, min(p.seconds + d.seconds),
             arg_min(p.links + d.links, (p.seconds + d.seconds, p.links + d.links))
         FROM relaxed p
-        JOIN (SELECT * FROM direct UNION SELECT destination, destination, 0, 0 FROM direct) d ON d.origin = p.destination
+        JOIN (SELECT * FROM direct UNION SELECT destination, destination, 0, 0 FROM direct) d
+            ON d.origin = p.destination
         WHERE p.origin <> d.destination AND step < (SELECT count(DISTINCT origin) FROM direct)
         GROUP BY step, p.origin, d.destination
     )
@@ -84,7 +87,9 @@ EXACT_WEEKLY_WAYBILLS = """
 """
 
 SORTED_DELIVERY_TIMES = f"""
-    WITH pickups AS (SELECT gui_numero, min(chk_fecha) AS picked_up FROM scan_events WHERE chk_codigo = 'PI' GROUP BY ALL),
+    WITH pickups AS (
+        SELECT gui_numero, min(chk_fecha) AS picked_up FROM scan_events WHERE chk_codigo = 'PI' GROUP BY ALL
+    ),
     deliveries AS (
         SELECT DISTINCT ON (gui_numero) * FROM scan_events WHERE chk_codigo IN ('DL', 'EI')
         ORDER BY gui_numero, chk_fecha NULLS LAST, id_movimiento

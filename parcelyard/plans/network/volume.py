@@ -23,11 +23,15 @@ NOMINAL_KG = 1.0
 def combined_volume(shipments: DataFrame, lists: MasterLists, rules: NetworkRules) -> DataFrame:
     """Parcels and postal items in one schema. A postal item's branch is that of its destination city."""
     weight = F.when(F.col("peso_tomado") == 0, NOMINAL_KG).otherwise(F.col("peso_tomado"))
-    parcels = dated_parcels(shipments).withColumns({"line": F.lit("Paquetería"), "branch": F.col("sucursal"), "weight": weight})
+    parcels = dated_parcels(shipments).withColumns(
+        {"line": F.lit("Paquetería"), "branch": F.col("sucursal"), "weight": weight}
+    )
 
     items = shipments.where((F.col("linea") == "POSTAL") & (F.col("aud_fecha_proc") >= rules.postal_from))
     cities = lists.mapping("city", "id_ciudad", "prov_codigo").toDF("id_ciudad_destino", "branch")
-    postal = lookup(items, cities, "id_ciudad_destino").withColumns({"line": F.lit("Postal"), "weight": F.lit(NOMINAL_KG)})
+    postal = lookup(items, cities, "id_ciudad_destino").withColumns(
+        {"line": F.lit("Postal"), "weight": F.lit(NOMINAL_KG)}
+    )
 
     due = F.col("vto_sla_servicio").alias("due")
     return stack([parcels, postal]).select("id_informes_test", "line", "id_shipper", "cp", "branch", due, "weight")

@@ -44,7 +44,9 @@ class IncompleteRunError(RuntimeError):
         self.failures = dict(failures)
 
 
-def nightly_steps(spark: SparkSession, source_dir: str, warehouse_dir: str, run_date: date, rules: Rules) -> dict[str, Step]:
+def nightly_steps(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, run_date: date, rules: Rules
+) -> dict[str, Step]:
     """The jobs of the nightly run, by name."""
 
     def step(job: Callable[..., DataFrame], table: str, inputs: Mapping[str, str] | None = None, **settings):
@@ -110,6 +112,6 @@ def nightly_refresh(
     run_date: date = DEFAULT_RUN_DATE,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Refresh the gold tables of all domains. Called again for the same run date, it runs only what is still missing."""
+    """Refresh the gold tables of all domains. Called again for a run date, it runs only what is still missing."""
     warehouse = Warehouse(spark, warehouse_dir)
     return run_steps(nightly_steps(spark, source_dir, warehouse.folder, run_date, rules), warehouse, run_date)

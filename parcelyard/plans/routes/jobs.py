@@ -44,7 +44,9 @@ def route_bronze_load(
         "bronze.requests": with_header_names(cleaning.first_requests(requests), "unused_requests"),
         "bronze.credits": with_header_names(credits, "credits"),
     }
-    run_concurrently(spark, [partial(_land_reports, extracts, warehouse, rules), partial(warehouse.publish_all, sheets)])
+    run_concurrently(
+        spark, [partial(_land_reports, extracts, warehouse, rules), partial(warehouse.publish_all, sheets)]
+    )
 
     controls = {
         "routes": (extracts.table("route_reports"), F.sum("despachados")),
@@ -59,7 +61,9 @@ def route_bronze_load(
         read.append(source.agg(*tally))
         written.append(warehouse.read(f"bronze.{name}").agg(*tally, or_zero(amount).cast("double").alias("total")))
     return totals_side_by_side(
-        ["table_name"], (stack(read), {"rows_read": "rows"}), (stack(written), {"rows_written": "rows", "total": "total"})
+        ["table_name"], (stack(read), {"rows_read": "rows"}), (
+            stack(written), {"rows_written": "rows", "total": "total"}
+        )
     )
 
 
@@ -83,10 +87,11 @@ def route_settlement(
     `drivers` is the driver master, where it has already been built.
     """
     extracts, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)
-    drivers = drivers or _drivers(extracts, rules)
+    if drivers is None:
+        drivers = _drivers(extracts, rules)
     reports, dispatches, card = _land_reports(extracts, warehouse, rules)
     routes = warehouse.publish("silver.routes", enrichment.enrich_routes(reports, dispatches, drivers, rules.routes))
-    matches = pricing.match_rates(routes, extracts.lists.for_join(pricing.branch_cards(card)))
+    matches = pricing.match_rates(routes, _schedule(extracts, card))
     return warehouse.publish("gold.route_settlement", pricing.settle_routes(matches, rules.routes))
 
 
@@ -103,8 +108,9 @@ def unused_vehicle_pay(
     `settlement` is the route settlement, where it has already been built.
     """
     extracts = Extracts(spark, source_dir)
-    pay = _unused_pay(extracts, settlement or _settlement(extracts, rules), rules)
-    return Warehouse(spark, warehouse_dir).publish("gold.unused_vehicle_pay", pay)
+    if settlement is None:
+        settlement = _settlement(extracts, rules)
+    return Warehouse(spark, warehouse_dir).publish("gold.unused_vehicle_pay", _unused_pay(extracts, settlement, rules))
 
 
 def unused_vehicle_credits(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -129,8 +135,7 @@ def dominant_branch(spark: SparkSession, source_dir: str, *, rules: Rules = DEFA
 
 def route_rate_match(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show every rate card row that applies to a route, and the price it gives."""
-    extracts = Extracts(spark, source_dir)
-    return pricing.match_rates(_routes(extracts, rules), _cards(extracts)).select(
+    return _matches(Extracts(spark, source_dir), rules).select(
         "id_ruta", "fecha", "patente", "branch", "shift", "zone", "applied_zone", "card_zone", "desde", "rate"
     )
 
@@ -138,7 +143,8 @@ def route_rate_match(spark: SparkSession, source_dir: str, *, rules: Rules = DEF
 def routes_without_rate(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List the routes that go unpaid because no rate applies, with the reason."""
     extracts = Extracts(spark, source_dir)
-    unmatched = pricing.unmatched_routes(_routes(extracts, rules), _cards(extracts))
+    card = _card(extracts)
+    unmatched = pricing.unmatched_routes(_routes(extracts, rules), card, _schedule(extracts, card))
     return unmatched.select("id_ruta", "fecha", "patente", "branch", "zone", "shift", "reason")
 
 
@@ -194,19 +200,27 @@ def _routes(extracts: Extracts, rules: Rules) -> DataFrame:
     return enrichment.enrich_routes(reports, _dispatches(extracts, rules), _drivers(extracts, rules), rules.routes)
 
 
-def _cards(extracts: Extracts) -> DataFrame:
-    return extracts.lists.for_join(pricing.branch_cards(cleaning.clean_rate_card(extracts.lists)))
+def _card(extracts: Extracts) -> DataFrame:
+    return extracts.lists.for_join(cleaning.clean_rate_card(extracts.lists))
+
+
+def _schedule(extracts: Extracts, card: DataFrame) -> DataFrame:
+    return extracts.lists.for_join(pricing.rate_schedule(card))
+
+
+def _matches(extracts: Extracts, rules: Rules) -> DataFrame:
+    return pricing.match_rates(_routes(extracts, rules), _schedule(extracts, _card(extracts)))
 
 
 def _settlement(extracts: Extracts, rules: Rules) -> DataFrame:
-    return pricing.settle_routes(pricing.match_rates(_routes(extracts, rules), _cards(extracts)), rules.routes)
+    return pricing.settle_routes(_matches(extracts, rules), rules.routes)
 
 
 def _unused_pay(extracts: Extracts, settlement: DataFrame, rules: Rules) -> DataFrame:
     requests = cleaning.first_requests(extracts.sheet("unused_requests", "id", "fecha", "patente", "unit_type"))
     # Pricing passes over the calls twice, and the whole route settlement may lie behind them.
     calls = materialize(unused_vehicles.vehicle_calls(requests, settlement))
-    return unused_vehicles.pay_calls(calls, extracts.lists.for_join(cleaning.clean_rate_card(extracts.lists)), rules.routes)
+    return unused_vehicles.pay_calls(calls, _card(extracts), rules.routes)
 
 
 def _credits(extracts: Extracts) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelyard.functions.values import is_listed, round_half_even
 from parcelyard.operators.joins import lookup
-from parcelyard.operators.periods import covers
+from parcelyard.operators.periods import common_stretches, covers
 from parcelyard.operators.selection import least_per_key
-from parcelyard.plans.routes.cleaning import ANY_ZONE, PRICES
+from parcelyard.plans.routes.cleaning import ANY_ZONE
 from parcelyard.rules import RouteRules
 
 SPECIAL_CLASS = "AMBULANCIA"
@@ -24,48 +24,51 @@ VEHICLES_BY_PRICE = {
 }
 
 
-def branch_cards(card: DataFrame) -> DataFrame:
-    """One row per branch, with its few dozen hand-kept rate card rows in the array `card`."""
-    entry = F.struct("shift", "zone", "desde", "hasta", *PRICES)
-    return card.groupBy("branch").agg(F.collect_list(entry).alias("card"))
+def rate_schedule(card: DataFrame) -> DataFrame:
+    """The rate card cut into stretches in which a branch has the same rows in force, with their `farthest` zone.
+
+    Working this out on the card, which is small, leaves a single join for the routes.
+    """
+    stretches = common_stretches(card, "branch")
+    farthest = F.max(F.when(F.col("zone") > 0, F.col("zone"))).over(Window.partitionBy("branch", "valid_from"))
+    return stretches.withColumn("farthest", farthest).withColumnsRenamed({"zone": "card_zone", "shift": "card_shift"})
 
 
-def match_rates(routes: DataFrame, cards: DataFrame) -> DataFrame:
+def match_rates(routes: DataFrame, schedule: DataFrame) -> DataFrame:
     """One row per route and rate card row that applies to it, with the `rate` for its vehicle."""
-    entry = F.col("entry")
-    matches = _with_card_in_force(routes, cards).withColumn("entry", F.explode("in_force")).where(_applies(entry))
-    prices = [F.when(is_listed("vehicle", vehicles), entry[price]) for price, vehicles in VEHICLES_BY_PRICE.items()]
-    return matches.select(
-        *routes.columns,
-        "applied_zone",
-        entry["zone"].alias("card_zone"),
-        entry["desde"].alias("desde"),
-        F.coalesce(*prices, entry["corta"]).alias("rate"),
-    )
+    prices = [F.when(is_listed("vehicle", vehicles), F.col(price)) for price, vehicles in VEHICLES_BY_PRICE.items()]
+    rate = F.coalesce(*prices, "corta")
+    matches = lookup(routes, schedule, "branch", "inner", where=_applies())
+    zone = _applied_zone().alias("applied_zone")
+    return matches.select(*routes.columns, zone, "card_zone", "desde", rate.alias("rate"))
 
 
-def unmatched_routes(routes: DataFrame, cards: DataFrame) -> DataFrame:
+def unmatched_routes(routes: DataFrame, card: DataFrame, schedule: DataFrame) -> DataFrame:
     """The routes that `match_rates` drops, each with the `reason`."""
+    unmatched = lookup(routes, schedule, "branch", "left_anti", where=_applies()).alias("route")
+    own_card = card.alias("card").where(F.col("card.branch") == F.col("route.branch").outer())
     reason = (
         F.when(F.col("branch").isNull(), "NO BRANCH")
-        .when(F.col("card").isNull(), "NO CARD")
-        .when(F.size("in_force") == 0, "NO PERIOD")
-        .when(F.size(F.filter("in_force", _applies)) == 0, "NO ZONE OR SHIFT")
+        .when(~own_card.exists(), "NO CARD")
+        .when(~own_card.where(covers(F.col("route.fecha").outer())).exists(), "NO PERIOD")
+        .otherwise("NO ZONE OR SHIFT")
     )
-    return _with_card_in_force(routes, cards).select(*routes.columns, reason.alias("reason")).dropna(subset=["reason"])
+    return unmatched.withColumn("reason", reason)
 
 
-def _with_card_in_force(routes: DataFrame, cards: DataFrame) -> DataFrame:
-    """Add the branch's card rows `in_force` that day, and the route's zone lowered to the farthest that they price."""
-    in_force = F.filter("card", lambda entry: covers("fecha", entry["desde"], entry["hasta"]))
-    farthest, zone = F.array_max("in_force.zone"), F.col("zone")
-    applied_zone = F.when((farthest > 0) & (zone > farthest), farthest.cast("int")).otherwise(zone)
-    return lookup(routes, cards, "branch").withColumn("in_force", in_force).withColumn("applied_zone", applied_zone)
+def _applied_zone() -> Column:
+    """A route beyond the farthest zone that its branch prices is paid as that zone."""
+    zone, farthest = F.col("zone"), F.col("farthest")
+    return F.when(zone > farthest, farthest.cast("int")).otherwise(zone)
 
 
-def _applies(entry: Column) -> Column:
-    zone_fits = (entry["zone"] == ANY_ZONE) | (entry["zone"] == F.col("applied_zone"))
-    return (entry["shift"].isNull() | (entry["shift"] == F.col("shift"))) & zone_fits
+def _applies() -> Column:
+    zone, shift = F.col("card_zone"), F.col("card_shift")
+    return (
+        covers("fecha", "valid_from", "valid_to")
+        & ((zone == ANY_ZONE) | (zone == _applied_zone()))
+        & (shift.isNull() | (shift == F.col("shift")))
+    )
 
 
 def settle_routes(matches: DataFrame, rules: RouteRules) -> DataFrame:

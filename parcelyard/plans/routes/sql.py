@@ -152,7 +152,9 @@ UNUSED_VEHICLE_CREDITS = f"""
 """
 
 UNUSED_VEHICLE_BALANCE = f"""
-    WITH pay AS (SELECT year_month, branch, count(*) AS n, sum(amount) AS money FROM ({UNUSED_VEHICLE_PAY}) GROUP BY ALL),
+    WITH pay AS (
+        SELECT year_month, branch, count(*) AS n, sum(amount) AS money FROM ({UNUSED_VEHICLE_PAY}) GROUP BY ALL
+    ),
     credit AS (
         SELECT year_month, branch, sum(units) AS n, sum(amount) AS money FROM ({UNUSED_VEHICLE_CREDITS}) GROUP BY ALL
     )
@@ -189,7 +191,8 @@ ROUTE_BRONZE_LOAD = f"""
         SELECT 'dispatches', (SELECT count(*) FROM dispatch_reports), count(*), sum(parcels)
         FROM ({DISPATCH_REPORT_CLEAN})
         UNION ALL SELECT 'rates', count(*), count(*), sum(corta) FROM ({RATE_CARD_CLEAN})
-        UNION ALL SELECT 'requests', (SELECT count(*) FROM {_REQUEST_RECORDS}), count(*), count(fecha) FROM ({_REQUESTS})
+        UNION ALL
+        SELECT 'requests', (SELECT count(*) FROM {_REQUEST_RECORDS}), count(*), count(fecha) FROM ({_REQUESTS})
         UNION ALL SELECT 'credits', count(*), count(*), sum({comma_number("payable")}) FROM {_CREDIT_RECORDS}
     )
     SELECT * REPLACE (coalesce(total, 0) AS total) FROM loads

@@ -22,9 +22,9 @@ def vehicle_calls(requests: DataFrame, settlement: DataFrame) -> DataFrame:
 
     Both sides are reduced first, so a request does not meet every route of its plate.
     """
-    days = requests.dropna(subset=["fecha"]).groupBy("fecha", "patente").agg(F.min(F.lower("unit_type")).alias("unit_type"))
-    plates = settlement.dropna(subset=["branch"]).groupBy("patente", "branch").agg(F.min("legajo_nro").alias("legajo_nro"))
-    return lookup(days, plates, "patente", "inner")
+    days = requests.groupBy("fecha", "patente").agg(F.min(F.lower("unit_type")).alias("unit_type"))
+    plates = settlement.groupBy("patente", "branch").agg(F.min("legajo_nro").alias("legajo_nro"))
+    return lookup(days.dropna(subset=["fecha"]), plates.dropna(subset=["branch"]), "patente", "inner")
 
 
 def pay_calls(calls: DataFrame, card: DataFrame, rules: RouteRules) -> DataFrame:

@@ -36,7 +36,8 @@ def daily_backlog(shipments: DataFrame, scans: DataFrame, first: date, last: dat
         move(overdue_from, F.lit(0), falls_due),
         move(ended, -opens, -falls_due),
     )
-    changes = parcels.select("sucursal", F.inline(moves)).groupBy("sucursal", "day").agg(F.sum("opened").alias("opened"), F.sum("overdue").alias("overdue"))
+    by_day = parcels.select("sucursal", F.inline(moves)).groupBy("sucursal", "day")
+    changes = by_day.agg(F.sum("opened").alias("opened"), F.sum("overdue").alias("overdue"))
 
     so_far = Window.partitionBy("sucursal").orderBy("day")
     levels = changes.withColumns(

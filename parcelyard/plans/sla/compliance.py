@@ -108,4 +108,8 @@ def _unless_negative(days: Column) -> Column:
 
 def _verdict(days: Column, subject: str) -> Column:
     promised = F.col("sla")
-    return F.when(promised.isNull(), "CP sin SLA").when(days <= promised, f"CUMPLE SLA {subject}").otherwise(f"NO CUMPLE SLA {subject}")
+    return (
+        F.when(promised.isNull(), "CP sin SLA")
+        .when(days <= promised, f"CUMPLE SLA {subject}")
+        .otherwise(f"NO CUMPLE SLA {subject}")
+    )

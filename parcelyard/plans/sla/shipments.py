@@ -32,13 +32,14 @@ def health_shipments(shipments: DataFrame, lists: MasterLists, run_date: date, r
 
     A shipment does not say which service it used. All services of a member of the line count.
     """
-    recent = shipments.where((F.col("linea") == PARCEL_LINE) & within_last_days("fecha_ge", rules.shipment_days, run_date))
+    parcels = shipments.where(F.col("linea") == PARCEL_LINE)
+    recent = parcels.where(within_last_days("fecha_ge", rules.shipment_days, run_date))
     paired = lookup(recent, lists.members("shipper_service", "id_shipper", "id_servicio"), "id_shipper", "inner")
     in_line = flag_listed(paired, lists.members("member", "id_shipper"), "id_shipper", "member").where(
         F.col("member") | is_listed("id_servicio", rules.health_services)
     )
-    targets = lists.rows("sla_target", "id_servicio", "cp", "sla").groupBy("id_servicio", "cp").agg(F.min("sla").alias("sla"))
-    return lookup(in_line, lists.for_join(targets), ["id_servicio", "cp"]).select(
+    promise = ["id_servicio", "cp"]
+    return lookup(in_line, lists.mapping("sla_target", promise, "sla"), promise).select(
         "id_informes_test",
         "id_servicio",
         "id_shipper",
@@ -73,4 +74,5 @@ def waybill_milestones(scans: DataFrame, run_date: date, rules: SlaRules) -> Dat
 
 def first_scan_days(scans: DataFrame, codes: tuple[str, ...], name: str) -> DataFrame:
     """Per waybill, the first day on which it was scanned with one of the codes, however long ago."""
-    return scans.where(F.col("chk_codigo").isin(*codes)).groupBy("gui_numero").agg(F.to_date(F.min("chk_fecha")).alias(name))
+    by_waybill = scans.where(F.col("chk_codigo").isin(*codes)).groupBy("gui_numero")
+    return by_waybill.agg(F.to_date(F.min("chk_fecha")).alias(name))

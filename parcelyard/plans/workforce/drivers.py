@@ -49,13 +49,16 @@ def plate_clusters(personnel: DataFrame) -> DataFrame:
 
     Each holder of a plate is linked to its least holder only, so a much-shared plate adds one edge per holder.
     """
-    holdings = personnel.dropna(subset=["legajo_nro"]).select("legajo_nro", F.upper(blank_to_null("patente")).alias("plate"))
+    plate = F.upper(blank_to_null("patente"))
+    holdings = personnel.dropna(subset=["legajo_nro"]).select("legajo_nro", plate.alias("plate"))
     plates = holdings.dropna().groupBy("plate").agg(F.min("legajo_nro").alias("first_holder"))
     roots = component_roots(lookup(holdings, plates, "plate", "inner").select("legajo_nro", "first_holder"))
 
+    # Every id once, with the plates of which it is the least holder, so that a cluster counts each plate once.
     ids = totals_side_by_side(
         ["legajo_nro"], (holdings, {}), (plates.withColumnRenamed("first_holder", "legajo_nro"), {"plates": F.lit(1)})
     )
-    members = lookup(ids, roots.toDF("legajo_nro", "root"), "legajo_nro").withColumn("cluster", F.coalesce("root", "legajo_nro"))
+    rooted = lookup(ids, roots.toDF("legajo_nro", "root"), "legajo_nro")
+    members = rooted.withColumn("cluster", F.coalesce("root", "legajo_nro"))
     sizes = members.groupBy("cluster").agg(F.count("*").alias("drivers"), F.sum("plates").alias("plates"))
     return lookup(members.select("legajo_nro", "cluster"), sizes, "cluster")

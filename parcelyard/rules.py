@@ -142,6 +142,18 @@ class ModelRules:
     size_classes: int = 5
 
 
+@dataclass(frozen=True)
+class StreamRules:
+    """What the live tables count as late, and how they are laid out."""
+
+    late_after_hours: int = 1
+    rejected_after_days: int = 35
+    attempt_hours: int = 24
+    merge_every_batches: int = 8
+    # About a day's worth of serial numbers. It must not change once a table exists.
+    serials_per_block: int = 1_000_000
+
+
 @dataclass(frozen=True)
 class Rules:
     """All business parameters, by domain."""
@@ -155,6 +167,7 @@ class Rules:
     sla: SlaRules = SlaRules()
     network: NetworkRules = NetworkRules()
     models: ModelRules = ModelRules()
+    streams: StreamRules = StreamRules()
 
     def override(self, changes: Mapping[str, Mapping[str, Any]]) -> Rules:
         """A copy with changes such as `{"freight": {"heavy_kg": 30, "eased_from": "2026-01-01"}}`."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +51,10 @@ class MasterLists:
         """A list as it is kept."""
         return self._stacked.where(F.col("list_name") == name).select(*columns)
 
-    def mapping(self, name: str, key: str, value: str) -> DataFrame:
+    def mapping(self, name: str, key: str | Sequence[str], value: str) -> DataFrame:
         """One row per key of a list, with its least value, ready to be joined to facts."""
-        return self.for_join(self.rows(name, key, value).groupBy(key).agg(F.min(value).alias(value)))
+        keys = [key] if isinstance(key, str) else key
+        return self.for_join(self.rows(name, *keys, value).groupBy(*keys).agg(F.min(value).alias(value)))
 
     def members(self, name: str, *columns: str) -> DataFrame:
         """The distinct entries of a list that have no null, ready to be joined to facts."""

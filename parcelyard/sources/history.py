@@ -63,7 +63,8 @@ def refresh_window(
         raise EmptyWindowError(f"the source of {history.path} has no {date_column} from {start} on")
 
     months = {month for month in history.partitions() if month is not None and month >= first_month}
-    history.replace_partitions(stack([before_window, fresh]), months)
+    # Rebalancing merges each month's small files, and still spreads a large month over many tasks.
+    history.replace_partitions(stack([before_window, fresh]).hint("rebalance", MONTH), months)
 
 
 def _stamped(rows: DataFrame, date_column: str, run_date: date) -> DataFrame:
@@ -97,4 +98,4 @@ def compact(table: Table, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     # Dealing rows out by where they lie is even however alike they are, and the same when a task is retried.
     task = first_task + F.pmod(F.hash("_file") + F.col("_row"), tasks)
     dealt = table.read_with_origin(needed).repartitionById(sum(needed.values()), task.cast("int"))
-    table.rewrite_partitions(dealt.drop("_file", "_row"), needed, max_rows_per_file)
+    table.replace_partitions(dealt.drop("_file", "_row"), needed, max_rows_per_file=max_rows_per_file)

@@ -24,8 +24,8 @@ def record_texts(sheet_rows: DataFrame, sheet: str, fields: Sequence[str]) -> Da
 
     A field is the cell under the leftmost header that equals its own once trimmed; null if either is missing.
     """
-    headers = F.transform("cells", lambda header: F.trim(header))
-    positions = [F.array_position(headers, SHEET_LAYOUTS[sheet][name].header).cast("int").alias(name) for name in fields]
+    layout, headers = SHEET_LAYOUTS[sheet], F.transform("cells", lambda header: F.trim(header))
+    positions = [F.array_position(headers, layout[name].header).cast("int").alias(name) for name in fields]
     rows = _below_headers(sheet_rows.where(F.col("sheet") == sheet), positions)
     records = rows.where(F.array_max("cells").isNotNull())
     return records.select(*RECORD, *(F.get("cells", F.col(name) - 1).alias(name) for name in fields))
@@ -57,7 +57,9 @@ def named_cells(sheet_rows: DataFrame) -> DataFrame:
     cells = rows.select("*", F.posexplode("cells").alias("index", "value")).where(F.col("value").isNotNull())
     index = F.col("index")
     name = F.coalesce(F.get("names", index), _told_apart(_unnamed(index), index, F.col("used")))
-    return cells.select("file_path", "sheet", "row_no", (index + 1).alias("position"), name.alias("column_name"), "value")
+    return cells.select(
+        "file_path", "sheet", "row_no", (index + 1).alias("position"), name.alias("column_name"), "value"
+    )
 
 
 def _below_headers(sheet_rows: DataFrame, from_header: Sequence[Column]) -> DataFrame:

@@ -13,6 +13,7 @@ retention job what it may remove. A table has one writer at a time.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -43,7 +44,6 @@ class _Version:
     schema: dict
     partition_by: str | None
     folders: list[str]
-    last_load: str | None
     last_batch: int | None
 
 
@@ -71,14 +71,10 @@ class Table:
         """Whether a version has been published."""
         return self._version is not None
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream's batch is already in the table, as happens when a restarted stream replays it."""
-        last_batch = self._version.last_batch if self._version else None
-        return last_batch is not None and batch_id <= last_batch
-
-    def partitions(self) -> set[Partition]:
-        """The values of the partition column that have rows."""
-        return {_partition_of(folder) for folder in self._published().folders}
+    def partitions(self, min_loads: int = 1) -> set[Partition]:
+        """The values of the partition column that have rows, from at least so many different writes."""
+        loads = Counter(map(_partition_of, self._published().folders))
+        return {partition for partition, count in loads.items() if count >= min_loads}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows, of all partitions or the given ones, as of opening the table or last writing through it."""
@@ -93,21 +89,15 @@ class Table:
             {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
         )
 
-    def read_last_load(self) -> DataFrame:
-        """The rows that the latest write added."""
-        version = self._published()
-        return self._read([folder for folder in version.folders if folder.split("/")[0] == version.last_load])
-
     def create(self, columns: Mapping[str, str]) -> None:
         """Create the table without rows from `{name: type}`, unless it exists."""
         if not self.exists():
             schema = StructType.fromDDL(", ".join(f"`{name}` {data_type}" for name, data_type in columns.items()))
-            self._publish(schema, [], None, None)
+            self._publish(schema, [])
 
     def replace(self, rows: DataFrame) -> None:
         """Create or replace the table, taking the schema from the rows."""
-        load, folders = self._write(self._clustered(rows))
-        self._publish(rows.schema, folders, load, None)
+        self._publish(rows.schema, self._write(rows))
 
     def replace_mapped(self, rows: DataFrame, mapping: Mapping[str, str]) -> None:
         """Replace the rows of an existing table through a `{target: source}` mapping, keeping its columns and types."""
@@ -116,17 +106,30 @@ class Table:
             raise ValueError(f"the mapping must fill exactly the columns of {self.path}: {', '.join(schema.names)}")
         self.replace(map_columns(rows, mapping).to(schema))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
         """Add rows without touching the files already there. New columns read as null in older rows."""
-        self.replace_partitions(rows, (), batch_id)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], batch_id: int | None = None) -> None:
-        """In one step, drop the given partitions and add the rows. New columns read as null in older rows."""
-        self._swap(self._clustered(rows), partitions, batch_id)
-
-    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[Partition], max_rows_per_file: int) -> None:
-        """Like `replace_partitions`, for rows that the caller has already spread over tasks."""
-        self._swap(rows, partitions, None, maxRecordsPerFile=max_rows_per_file)
+        self.replace_partitions(rows, (), batch_id=batch_id)
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition],
+        *,
+        batch_id: int | None = None,
+        max_rows_per_file: int | None = None,
+    ) -> None:
+        """In one step, drop the given partitions and add the rows. New columns read as null in older rows.
+
+        A stream passes its `batch_id`. A batch that the table already holds, replayed after a restart, is ignored.
+        """
+        schema, kept, last_batch = rows.schema, [], None
+        if self._version:
+            schema = _widened(StructType.fromJson(self._version.schema), schema)
+            kept = [folder for folder in self._version.folders if _partition_of(folder) not in partitions]
+            last_batch = self._version.last_batch
+        if batch_id is None or last_batch is None or batch_id > last_batch:
+            added = self._write(rows, max_rows_per_file)
+            self._publish(schema, kept + added, last_batch if batch_id is None else batch_id)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed loads. A load still being written is among them, so ask between runs."""
@@ -148,34 +151,23 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*map("`{}`".format, schema.names))
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files. Rebalancing still spreads a large partition over many tasks."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
-    def _swap(self, rows: DataFrame, partitions: Collection[Partition], batch_id: int | None, **options) -> None:
-        schema, kept = rows.schema, []
-        if self._version:
-            schema = _widened(StructType.fromJson(self._version.schema), schema)
-            kept = [folder for folder in self._version.folders if _partition_of(folder) not in partitions]
-            batch_id = self._version.last_batch if batch_id is None else batch_id
-        load, added = self._write(rows, **options)
-        self._publish(schema, kept + added, load, batch_id)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.select(*(f"`{name}`" for name in schema.names))
 
-    def _write(self, rows: DataFrame, **options) -> tuple[str, list[str]]:
+    def _write(self, rows: DataFrame, max_rows_per_file: int | None = None) -> list[str]:
         load = f"load={uuid4().hex}"
-        rows.write.options(**options).parquet(f"{self.path}/{load}", partitionBy=self.partition_by)
-        return load, self._folders_of(load)
+        writer = rows.write.option("maxRecordsPerFile", max_rows_per_file) if max_rows_per_file else rows.write
+        writer.parquet(f"{self.path}/{load}", partitionBy=self.partition_by)
+        return self._folders_of(load)
 
     def _folders_of(self, load: str) -> list[str]:
         if not self.partition_by:
             return [load]
         return [f"{load}/{name}" for name in self._folder.names(f"{load}/{self.partition_by}=*")]
 
-    def _publish(self, schema: StructType, folders: list[str], load: str | None, batch_id: int | None) -> None:
+    def _publish(self, schema: StructType, folders: list[str], last_batch: int | None = None) -> None:
         number = self._version.number + 1 if self._version else 1
-        version = _Version(number, schema.jsonValue(), self.partition_by, folders, load, batch_id)
+        version = _Version(number, schema.jsonValue(), self.partition_by, folders, last_batch)
         self._folder.create_json(f"_versions/{number:010d}.json", asdict(version))
         self._version = version
 

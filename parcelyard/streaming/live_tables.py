@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,20 +11,27 @@ from pyspark.sql.streaming import StreamingQuery
 from parcelyard.rules import DEFAULT_RULES, Rules
 from parcelyard.sources.schemas import EXTRACT_SCHEMAS
 from parcelyard.sources.tables import Warehouse
-from parcelyard.streaming import records, scans
+from parcelyard.streaming import attempts, records, scans
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table, the extract that feeds it, how a batch changes it, and the columns that are meant for readers."""
+    """The extract that feeds a table, how a batch changes it, how it is read, and the columns meant for readers."""
 
-    table: str
+    name: str
     extract: str
-    apply_batch: Callable[[Warehouse, DataFrame, int], None]
+    apply_batch: Callable[[Warehouse, DataFrame, int, Rules], None]
+    current_rows: Callable[[Warehouse], DataFrame]
     columns: tuple[str, ...]
 
     def follow(
-        self, landing_dir: str, warehouse: Warehouse, *, every: str | None = None, max_files_per_batch: int | None = None
+        self,
+        landing_dir: str,
+        warehouse: Warehouse,
+        *,
+        every: str | None = None,
+        max_files_per_batch: int | None = None,
+        rules: Rules = DEFAULT_RULES,
     ) -> StreamingQuery:
         """Start or resume the stream over the Parquet files that arrive in a folder.
 
@@ -39,49 +45,58 @@ class LiveTable:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            self.apply_batch(Warehouse(batch.sparkSession, warehouse.folder), batch, batch_id)
+            self.apply_batch(Warehouse(batch.sparkSession, warehouse.folder), batch, batch_id, rules)
 
         writer = reader.parquet(str(landing_dir)).writeStream.foreachBatch(apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{warehouse.folder}/_streams/{self.table}")
+        return writer.start(checkpointLocation=f"{warehouse.folder}/_streams/{self.name}")
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The table as of the last batch."""
-        return warehouse.read(self.table).select(*self.columns)
-
-
-def live_milestones() -> LiveTable:
-    """Each waybill's milestones, last scan and number of scans."""
-    columns = ("gui_numero", "fecha_rc", "fecha_as", "fecha_dv", "fecha_dl", "last_code", "last_time", "scans")
-    return LiveTable(scans.MILESTONES, "scan_events", scans.update_milestones, columns)
-
-
-def live_hourly_counts() -> LiveTable:
-    """Scans per branch, hour and code, and how many of them arrived late."""
-    columns = ("prov_codigo", "hour_start", "chk_codigo", "scans", "late_scans")
-    return LiveTable(scans.HOURLY_COUNTS, "scan_events", scans.update_hourly_counts, columns)
-
-
-def live_attempts() -> LiveTable:
-    """Each out-for-delivery scan with its outcome, or as still open."""
-    columns = ("id_movimiento", "gui_numero", "prov_codigo", "left_at", "outcome", "seconds")
-    return LiveTable(scans.ATTEMPTS, "scan_events", scans.update_attempts, columns)
-
-
-def live_claim_cases() -> LiveTable:
-    """Each claim case's most advanced status."""
-    columns = ("case_id", "status", "status_rank", "amount", "records")
-    return LiveTable(records.CLAIM_CASES, "sheet_rows", records.update_claim_cases, columns)
-
-
-def live_dimensions(rules: Rules = DEFAULT_RULES) -> LiveTable:
-    """Each parcel's latest measurement per branch."""
-    columns = ("codigo", "ciu_codigo", "aud_fecha_proc", "id_shipper", "peso_final_cubi", "alto_cu", "largo_cu", "ancho_cu")
-    update = partial(records.update_dimensions, rules=rules.network)
-    return LiveTable(records.DIMENSIONS, "parcel_measurements", update, columns)
-
-
-def live_earnings(rules: Rules = DEFAULT_RULES) -> LiveTable:
-    """Each carrier's trips and earnings per half-month."""
-    columns = ("legajo_nro", "period", "trips", "resettled", "delivered", "earnings")
-    return LiveTable(records.EARNINGS, "trip_headers", partial(records.update_earnings, rules=rules.freight), columns)
+        return self.current_rows(warehouse).select(*self.columns)
+
+
+MILESTONES = LiveTable(
+    "milestones",
+    "scan_events",
+    scans.update_milestones,
+    scans.MILESTONES.read,
+    ("gui_numero", "fecha_rc", "fecha_as", "fecha_dv", "fecha_dl", "last_code", "last_time", "scans"),
+)
+HOURLY_COUNTS = LiveTable(
+    "hourly_counts",
+    "scan_events",
+    scans.update_hourly_counts,
+    scans.HOURLY_COUNTS.read,
+    ("prov_codigo", "hour_start", "chk_codigo", "scans", "late_scans"),
+)
+ATTEMPTS = LiveTable(
+    "attempts",
+    "scan_events",
+    attempts.update_attempts,
+    attempts.ATTEMPTS.read,
+    ("id_movimiento", "gui_numero", "prov_codigo", "left_at", "outcome", "seconds"),
+)
+CLAIM_CASES = LiveTable(
+    "claim_cases",
+    "sheet_rows",
+    records.update_claim_cases,
+    records.CLAIM_CASES.read,
+    ("case_id", "status", "status_rank", "amount", "records"),
+)
+DIMENSIONS = LiveTable(
+    "dimensions",
+    "parcel_measurements",
+    records.update_dimensions,
+    records.DIMENSIONS.read,
+    ("codigo", "ciu_codigo", "aud_fecha_proc", "id_shipper", "peso_final_cubi", "alto_cu", "largo_cu", "ancho_cu"),
+)
+EARNINGS = LiveTable(
+    "earnings",
+    "trip_headers",
+    records.update_earnings,
+    records.read_earnings,
+    ("legajo_nro", "period", "trips", "resettled", "delivered", "earnings"),
+)
+
+LIVE_TABLES = {live.name: live for live in (MILESTONES, HOURLY_COUNTS, ATTEMPTS, CLAIM_CASES, DIMENSIONS, EARNINGS)}

@@ -11,41 +11,46 @@ from parcelyard.functions.values import or_zero
 from parcelyard.plans.claims.cases import status_rank
 from parcelyard.plans.freight.trips import TRIP, without_test_accounts
 from parcelyard.plans.network.measurements import MEASURED_PARCEL, latest_measurements, usable_measurements
-from parcelyard.rules import FreightRules, NetworkRules
+from parcelyard.rules import Rules
 from parcelyard.sources.history import MONTH
 from parcelyard.sources.sheets import RECORD, sheet_records
 from parcelyard.sources.tables import Warehouse
-from parcelyard.streaming.upserts import BLOCK, serial_block, touched_partitions, upsert
+from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block
 
-CLAIM_CASES = "gold.live_claim_cases"
-DIMENSIONS = "gold.live_parcel_dimensions"
-CURRENT_TRIPS = "silver.live_trips"
 EARNINGS = "gold.live_carrier_earnings"
 
 
-def update_claim_cases(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def _combine_cases(rows: DataFrame) -> DataFrame:
+    # A null rank sorts first in a struct, so a record with an unknown status never displaces a ranked one.
+    current = F.max(F.struct("status_rank", *RECORD, "status", "amount"))
+    cases = rows.groupBy("case_id", BLOCK).agg(current.alias("current"), F.sum("records").alias("records"))
+    return cases.select("case_id", "current.*", "records", BLOCK)
+
+
+CLAIM_CASES = KeyedTable("gold.live_claim_cases", BLOCK, _combine_cases)
+
+
+def update_claim_cases(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: Rules) -> None:
     """Fold a batch of whole exported files into each case's most advanced record and its number of records."""
     records = sheet_records(batch, "claims", ["case_id", "status", "amount"]).dropna(subset=["case_id"])
-    changes = records.withColumns(
-        {
-            "case_id": F.col("case_id").cast("string"),
-            "status_rank": status_rank(),
-            "records": F.lit(1),
-            BLOCK: serial_block("case_id"),
-        }
+    changes = records.select(
+        F.col("case_id").cast("string"),
+        status_rank().alias("status_rank"),
+        *RECORD,
+        "status",
+        "amount",
+        F.lit(1).alias("records"),
+        serial_block("case_id", rules.streams),
     )
-    upsert(warehouse.table(CLAIM_CASES, BLOCK), changes, _combine_cases, batch_id)
+    CLAIM_CASES.upsert(warehouse, changes, batch_id, rules.streams)
 
 
-def _combine_cases(rows: DataFrame) -> DataFrame:
-    current = F.max(F.struct("status_rank", *RECORD, "status", "amount"))
-    cases = rows.groupBy("case_id", BLOCK).agg(current.alias("current"), F.sum("records").alias("records"))
-    return cases.select("case_id", "current.*", "records", BLOCK)
+DIMENSIONS = KeyedTable("gold.live_parcel_dimensions", BLOCK, latest_measurements)
 
 
-def update_dimensions(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: NetworkRules) -> None:
+def update_dimensions(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: Rules) -> None:
     """Keep each parcel's latest measurement per branch, whatever the order of arrival."""
-    changes = usable_measurements(batch, rules).select(
+    changes = usable_measurements(batch, rules.network).select(
         *MEASURED_PARCEL,
         "aud_fecha_proc",
         "id_shipper",
@@ -53,20 +58,9 @@ def update_dimensions(warehouse: Warehouse, batch: DataFrame, batch_id: int, rul
         "alto_cu",
         "largo_cu",
         "ancho_cu",
-        serial_block(whole_number("codigo")),
+        serial_block(whole_number("codigo"), rules.streams),
     )
-    upsert(warehouse.table(DIMENSIONS, BLOCK), changes, latest_measurements, batch_id)
-
-
-def update_earnings(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: FreightRules) -> None:
-    """Merge a batch into the current settlement of each trip, then total the months that it touched again."""
-    changes = without_test_accounts(batch.dropna(subset=TRIP), rules).select(
-        *TRIP, "id_liquidacion", "entregadas", "tot_a_pagar", F.lit(1).alias("settlements"), month_label("fecha_caratula").alias(MONTH)
-    )
-    months = touched_partitions(changes, MONTH)
-    trips = warehouse.table(CURRENT_TRIPS, MONTH)
-    upsert(trips, changes, _combine_settlements, batch_id, months)
-    warehouse.table(EARNINGS, MONTH).replace_partitions(_earnings(trips.read(months)), months)
+    DIMENSIONS.upsert(warehouse, changes, batch_id, rules.streams)
 
 
 def _combine_settlements(rows: DataFrame) -> DataFrame:
@@ -76,6 +70,30 @@ def _combine_settlements(rows: DataFrame) -> DataFrame:
     )
 
 
+CURRENT_TRIPS = KeyedTable("silver.live_trips", MONTH, _combine_settlements)
+
+
+def update_earnings(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: Rules) -> None:
+    """Merge a batch into the current settlement of each trip, then total the months that it touched again."""
+    changes = without_test_accounts(batch.dropna(subset=TRIP), rules.freight).select(
+        *TRIP,
+        "id_liquidacion",
+        "entregadas",
+        "tot_a_pagar",
+        F.lit(1).alias("settlements"),
+        month_label("fecha_caratula").alias(MONTH),
+    )
+    CURRENT_TRIPS.upsert(warehouse, changes, batch_id, rules.streams)
+    months = {month for (month,) in changes.select(MONTH).distinct().collect()}
+    earnings = _earnings(CURRENT_TRIPS.read(warehouse, months))
+    warehouse.table(EARNINGS, MONTH).replace_partitions(earnings, months, batch_id=batch_id)
+
+
+def read_earnings(warehouse: Warehouse) -> DataFrame:
+    """The earnings as of the last batch."""
+    return warehouse.read(EARNINGS)
+
+
 def _earnings(trips: DataFrame) -> DataFrame:
     return trips.groupBy("legajo_nro", half_month_label("fecha_caratula").alias("period"), MONTH).agg(
         F.count("*").alias("trips"),

@@ -1,82 +1,41 @@
-"""Live tables over the scan log: milestones per waybill, counts per hour, and delivery attempts."""
+"""Live tables that count scans, and so must see each scan once: milestones per waybill, and scans per hour."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date, timedelta
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.functions.dates import hour_start, month_label, seconds_between
-from parcelyard.operators.joins import lookup
-from parcelyard.operators.selection import first_per_key
-from parcelyard.operators.sequences import hot_keys, with_next_value
+from parcelyard.functions.dates import hour_start, month_label
+from parcelyard.operators.joins import broadcast_if_few
 from parcelyard.plans.sla.shipments import DELIVERY_CODES, REPEATABLE_MILESTONES, day_if_scanned_as
+from parcelyard.rules import Rules
 from parcelyard.sources.history import MONTH
 from parcelyard.sources.tables import Table, Warehouse
-from parcelyard.streaming.upserts import BLOCK, serial_block, upsert
+from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block
 
-MILESTONES = "gold.live_milestones"
-HOURLY_COUNTS = "gold.live_hourly_scans"
-REJECTED_SCANS = "bronze.quarantined_scans"
-ATTEMPTS = "gold.live_delivery_attempts"
+QUARANTINE = "bronze.quarantined_scans"
 
-MAX_DELAY = timedelta(days=35)
-LATE_AFTER = timedelta(hours=1)
 
-OUT_FOR_DELIVERY = "ER"
-OUTCOME_CODES = (*DELIVERY_CODES, "CA", "NT", "ST")
-MAX_ATTEMPT = timedelta(days=1)
+@contextmanager
+def unseen_scans(seen: Table, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    """The batch's scans, once each, less those of earlier batches. They are noted as seen when the block succeeds.
 
-
-@dataclass(frozen=True)
-class Arrivals:
-    """The scans of a batch that were not seen before, and the days on which the batch's scans were made."""
-
-    scans: DataFrame
-    days: frozenset[date]
-
-    def months(self, margin_days: int = 0) -> set[str]:
-        """The months of those days and of the days up to `margin_days` around them."""
-        near = (day.toordinal() + shift for day in self.days for shift in (-margin_days, 0, margin_days))
-        return {date.fromordinal(day).isoformat()[:7] for day in near if 1 <= day <= date.max.toordinal()}
-
-
-def record_arrivals(log: Table, batch: DataFrame, batch_id: int) -> Arrivals:
-    """Add the batch's scans to a log that holds each scan once, by month, and return those that were new.
-
-    A resent scan is an exact copy, time of arrival included. So only the log's files for the same months and the same
-    span of arrival can hold it, and the rest are skipped.
+    A resent scan is an exact copy, time of arrival included. So only the numbers noted for the batch's own span of
+    arrival can repeat, which are next to none unless files come out of order.
     """
-    days, earliest, latest = batch.agg(
-        F.collect_set(F.to_date("chk_fecha")), F.min("aud_fecha_proc").cast("string"), F.max("aud_fecha_proc").cast("string")
-    ).first()
-    arrived = Arrivals(batch.distinct(), frozenset(days))
-    if not log.has_batch(batch_id):
-        scans = arrived.scans
-        if log.exists():
-            span = F.col("aud_fecha_proc").between(*(F.lit(time).cast("timestamp_ntz") for time in (earliest, latest)))
-            scans = scans.join(log.read({*arrived.months(), None}).where(span), "id_movimiento", "left_anti")
-        log.append(scans.withColumn(MONTH, month_label("chk_fecha")), batch_id)
-    return Arrivals(log.read_last_load(), arrived.days)
-
-
-def update_milestones(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Fold a batch into each waybill's milestones, last scan and number of scans."""
-    log = warehouse.table("silver.milestone_scans", MONTH)
-    scans = record_arrivals(log, batch.dropna(subset=["gui_numero", "chk_fecha"]), batch_id).scans
-    changes = scans.select(
-        "gui_numero",
-        *(day_if_scanned_as(code).alias(name) for name, code in REPEATABLE_MILESTONES.items()),
-        day_if_scanned_as(*DELIVERY_CODES).alias("fecha_dl"),
-        F.col("chk_fecha").alias("last_time"),
-        F.col("id_movimiento").alias("last_scan"),
-        F.col("chk_codigo").alias("last_code"),
-        F.lit(1).alias("scans"),
-        serial_block("gui_numero"),
-    )
-    upsert(warehouse.table(MILESTONES, BLOCK), changes, _combine_milestones, batch_id)
+    arrival = F.col("aud_fecha_proc")
+    scans = batch.distinct()
+    if seen.exists():
+        first, last = batch.agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).first()
+        months = {month for month in seen.partitions() if first and first[:7] <= month <= last[:7]}
+        same_span = seen.read(months).where(arrival.between(first, last)).select("id_movimiento")
+        scans = scans.join(broadcast_if_few(same_span), "id_movimiento", "left_anti")
+    yield scans
+    seen.append(batch.select("id_movimiento", arrival, month_label(arrival).alias(MONTH)), batch_id=batch_id)
 
 
 def _combine_milestones(rows: DataFrame) -> DataFrame:
@@ -89,24 +48,23 @@ def _combine_milestones(rows: DataFrame) -> DataFrame:
     return combined.select("*", "last.*").drop("last")
 
 
-def update_hourly_counts(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Add a batch to the counts per branch, hour and code, setting aside scans that are undated or far too late."""
-    arrivals = record_arrivals(warehouse.table("silver.counted_scans", MONTH), batch, batch_id)
-    delay = F.col("aud_fecha_proc") - F.col("chk_fecha")
+MILESTONES = KeyedTable("gold.live_milestones", BLOCK, _combine_milestones)
 
-    quarantine = warehouse.table(REJECTED_SCANS)
-    if not quarantine.has_batch(batch_id):
-        quarantine.append(arrivals.scans.where(delay.isNull() | (delay > MAX_DELAY)).drop(MONTH), batch_id)
-
-    changes = arrivals.scans.where(delay <= MAX_DELAY).select(
-        "prov_codigo",
-        hour_start("chk_fecha").alias("hour_start"),
-        "chk_codigo",
-        MONTH,
-        F.lit(1).alias("scans"),
-        (delay > LATE_AFTER).cast("int").alias("late_scans"),
-    )
-    upsert(warehouse.table(HOURLY_COUNTS, MONTH), changes, _combine_counts, batch_id, arrivals.months())
+
+def update_milestones(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: Rules) -> None:
+    """Fold a batch into each waybill's milestones, last scan and number of scans."""
+    with unseen_scans(warehouse.table("silver.scans_in_milestones", MONTH), batch, batch_id) as scans:
+        changes = scans.dropna(subset=["gui_numero", "chk_fecha"]).select(
+            "gui_numero",
+            *(day_if_scanned_as(code).alias(name) for name, code in REPEATABLE_MILESTONES.items()),
+            day_if_scanned_as(*DELIVERY_CODES).alias("fecha_dl"),
+            F.col("chk_fecha").alias("last_time"),
+            F.col("id_movimiento").alias("last_scan"),
+            F.col("chk_codigo").alias("last_code"),
+            F.lit(1).alias("scans"),
+            serial_block("gui_numero", rules.streams),
+        )
+        MILESTONES.upsert(warehouse, changes, batch_id, rules.streams)
 
 
 def _combine_counts(rows: DataFrame) -> DataFrame:
@@ -114,45 +72,21 @@ def _combine_counts(rows: DataFrame) -> DataFrame:
     return hours.agg(F.sum("scans").alias("scans"), F.sum("late_scans").alias("late_scans"))
 
 
-def update_attempts(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Pair attempts and outcomes again, for the batch's waybills and the days around its scans.
-
-    A pairing made at the edge of those days may miss an outcome, but never invents one. Keeping the earliest outcome
-    that an attempt was ever given therefore leaves the right one.
-    """
-    log = warehouse.table("silver.attempt_scans", MONTH)
-    relevant = batch.dropna(subset=["gui_numero", "chk_fecha"]).where(F.col("chk_codigo").isin(OUT_FOR_DELIVERY, *OUTCOME_CODES))
-    arrivals = record_arrivals(log, relevant, batch_id)
-
-    day, margin = F.to_date("chk_fecha"), MAX_ATTEMPT.days
-    months = arrivals.months(margin)
-    around = F.explode(F.sequence(F.date_sub(day, margin), F.date_add(day, margin)))
-    affected = arrivals.scans.select("gui_numero", around.alias("day")).distinct()
-    logged = log.read(months)
-    nearby = lookup(logged.withColumn("day", day), affected, ["gui_numero", "day"], "left_semi")
-    changes = pair_attempts(nearby, hot_keys(logged, "gui_numero")).withColumn(MONTH, month_label("left_at"))
-    upsert(warehouse.table(ATTEMPTS, MONTH), changes, _earliest_outcomes, batch_id, months)
-
-
-def pair_attempts(scans: DataFrame, hot_waybills: list[int]) -> DataFrame:
-    """One row per out-for-delivery scan, with the waybill's first outcome in the day that follows it, if any."""
-    leaves = F.col("chk_codigo") == OUT_FOR_DELIVERY
-    events = scans.select("gui_numero", "chk_fecha", leaves.alias("leaves"), "id_movimiento", "chk_codigo", "prov_codigo")
-    outcome = F.when(F.col("chk_codigo").isin(*OUTCOME_CODES), F.struct("chk_fecha", "id_movimiento", "chk_codigo"))
-    # An outcome of the very same instant sorts before the attempt, so it cannot close it.
-    followed = with_next_value(events, "gui_numero", ["chk_fecha", "leaves", "id_movimiento"], outcome, hot_waybills)
-    closing = F.when(F.col("next.chk_fecha") - F.col("chk_fecha") <= MAX_ATTEMPT, F.col("next"))
-    return followed.where("leaves").select(
-        "id_movimiento",
-        "gui_numero",
-        "prov_codigo",
-        F.col("chk_fecha").alias("left_at"),
-        closing["chk_codigo"].alias("outcome"),
-        seconds_between("chk_fecha", closing["chk_fecha"]).alias("seconds"),
-        closing["chk_fecha"].alias("closed_at"),
-        closing["id_movimiento"].alias("closed_by"),
-    )
+HOURLY_COUNTS = KeyedTable("gold.live_hourly_scans", MONTH, _combine_counts)
 
 
-def _earliest_outcomes(attempts: DataFrame) -> DataFrame:
-    return first_per_key(attempts, ["id_movimiento"], [F.asc_nulls_last("closed_at"), "closed_by"])
+def update_hourly_counts(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: Rules) -> None:
+    """Add a batch to the counts per branch, hour and code, setting aside scans that are undated or far too late."""
+    delay = F.col("aud_fecha_proc") - F.col("chk_fecha")
+    rejected = delay.isNull() | (delay > timedelta(days=rules.streams.rejected_after_days))
+    with unseen_scans(warehouse.table("silver.scans_in_hourly_counts", MONTH), batch, batch_id) as scans:
+        warehouse.table(QUARANTINE).append(scans.where(rejected), batch_id=batch_id)
+        changes = scans.where(~rejected).select(
+            "prov_codigo",
+            hour_start("chk_fecha").alias("hour_start"),
+            "chk_codigo",
+            month_label("chk_fecha").alias(MONTH),
+            F.lit(1).alias("scans"),
+            (delay > timedelta(hours=rules.streams.late_after_hours)).cast("int").alias("late_scans"),
+        )
+        HOURLY_COUNTS.upsert(warehouse, changes, batch_id, rules.streams)

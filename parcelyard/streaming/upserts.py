@@ -1,48 +1,56 @@
-"""Merging a batch into the part of a table that it touches."""
+"""Keyed tables that take in a batch at a cost that follows the batch, not the table.
+
+Scans arrive weeks late, so a small batch touches a large part of a table. Rewriting that part every time would not keep
+up. A batch is therefore written beside the rows it updates and merged with them on reading, and every few batches the
+partitions that have such pending rows are rewritten with one row per key.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.values import ColumnOrName, as_column
-from parcelyard.sources.tables import Partition, Table
+from parcelyard.rules import StreamRules
+from parcelyard.sources.tables import Partition, Warehouse
 
 BLOCK = "block"
-SERIALS_PER_BLOCK = 10_000_000
 MAX_BLOCKS = 4_096
 
 
-def serial_block(serial: ColumnOrName) -> Column:
-    """A partition for keys that are issued in sequence, so that a batch of recent keys touches few partitions."""
-    run = F.floor(as_column(serial) / SERIALS_PER_BLOCK)
-    return F.pmod(run, F.lit(MAX_BLOCKS)).cast("string").alias(BLOCK)
-
-
-def touched_partitions(rows: DataFrame, partition: ColumnOrName) -> set[Partition]:
-    """The distinct months or blocks of a batch."""
-    return {value for (value,) in rows.select(partition).distinct().collect()}
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one current row per key.
 
-
-def upsert(
-    table: Table,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    batch_id: int,
-    touched: Collection[Partition] | None = None,
-) -> None:
-    """Merge a batch into a partitioned table exactly once, reading and writing only the partitions it touches.
-
-    `changes` has the table's columns, and `combine` reduces any such rows to one per key. A key must always fall in
-    the same partition. Pass `touched` where the partitions are known without computing the changes.
+    `combine` reduces any rows of the table's shape to one per key, with the same result in any order and grouping.
+    A key must always fall in the same partition.
     """
-    if table.has_batch(batch_id):
-        return
-    if not table.exists():
-        table.append(combine(changes), batch_id)
-        return
-    if touched is None:
-        touched = touched_partitions(changes, table.partition_by)
-    table.replace_partitions(combine(changes.unionByName(table.read(touched))), touched, batch_id)
+
+    name: str
+    partition_by: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def upsert(self, warehouse: Warehouse, changes: DataFrame, batch_id: int, rules: StreamRules) -> None:
+        """Insert or update the keys of a batch, exactly once."""
+        table = warehouse.table(self.name, self.partition_by)
+        merged: Collection[Partition] = ()
+        if table.exists() and batch_id % rules.merge_every_batches == 0:
+            merged = table.partitions(min_loads=2)
+            changes = changes.unionByName(table.read(merged))
+        table.replace_partitions(self.combine(changes).hint("rebalance", self.partition_by), merged, batch_id=batch_id)
+
+    def read(self, warehouse: Warehouse, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current row of every key, in all partitions or the given ones."""
+        table = warehouse.table(self.name)
+        wanted = table.partitions() if partitions is None else set(partitions)
+        pending = wanted & table.partitions(min_loads=2)
+        return table.read(wanted - pending).unionByName(self.combine(table.read(pending)))
+
+
+def serial_block(serial: ColumnOrName, rules: StreamRules) -> Column:
+    """A partition for keys that are issued in sequence, so that old keys settle where no batch touches them."""
+    run = F.floor(as_column(serial) / rules.serials_per_block)
+    return F.pmod(run, F.lit(MAX_BLOCKS)).cast("string").alias(BLOCK)

@@ -8,8 +8,6 @@ from pathlib import Path
 
 import pytest
 
-pytest.register_assert_rewrite("tests.helpers")
-
 from parcelyard.session import build_session
 from parcelyard.sources.tables import Warehouse
 from tests.helpers import write_extracts
@@ -21,7 +19,11 @@ def spark():
     # A zone with daylight saving shows up any result that wrongly depends on the session's time zone.
     session = build_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"},
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.driver.memory": "4g",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -38,12 +38,16 @@ _HOT_KEYS = {
     "dispatch_reports": ["patente"],
     "fleet_documents": ["entidad", "id_tabla"],
 }
-_ODD_CELLS = ["", "  ", "1e3", "+5", "007", "-0", "5\n", "1.", "1.2,5", "٣", "30/2/2026", "1/9/2026 24:00:00", "Column9"]
+_ODD_CELLS = [
+    "", "  ", "1e3", "+5", "007", "-0", "5\n", "1.", "1.2,5", "٣", "30/2/2026", "1/9/2026 24:00:00", "Column9"
+]
 
 
 def write_messy_copy(source: str, target: Path, seed: int) -> str:
     random = Random(seed)
-    return write_extracts(target, **{name: _damaged(name, read_extract(source, name), random) for name in EXTRACT_SCHEMAS})
+    return write_extracts(
+        target, **{name: _damaged(name, read_extract(source, name), random) for name in EXTRACT_SCHEMAS}
+    )
 
 
 def _damaged(name: str, rows: list[dict], random: Random) -> list[dict]:
