@@ -8,6 +8,7 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +72,10 @@ def nightly_steps(
 def run_steps(steps: Mapping[str, Step], warehouse: Warehouse, run_date: date) -> DataFrame:
     """Run the steps that have not yet succeeded for the run date, each as soon as those it waits for have.
 
-    Returns each `job` with the `attempt` in which it succeeded and the `row_count` of its table.
+    Returns each `job` with the `attempt` in which it succeeded and the `row_count` of its table. Steps that wait for
+    each other are refused.
     """
+    TopologicalSorter({name: step.inputs.values() for name, step in steps.items()}).prepare()
     record = Folder(warehouse.spark, f"{warehouse.folder}/_runs/{run_date}")
     attempt = len(record.names("attempt-*.json")) + 1
     record.create_json(f"attempt-{attempt}.json", list(steps))

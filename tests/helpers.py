@@ -10,8 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelyard.sources.files import Folder
 from parcelyard.sources.schemas import EXTRACT_SCHEMAS
 
 _ARROW_TYPES = {
@@ -114,6 +117,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def failing(rows: DataFrame, at: Column) -> DataFrame:
+    """Rows whose computation fails on reaching one that meets the condition."""
+    return rows.where(F.assert_true(~at, "made to fail").isNull())
+
+
+@contextmanager
+def stopping_before_publishing(table: str, message: str = "made to fail") -> Iterator[None]:
+    """Expect the block to fail, as it will once it has written a table's files and is about to publish them."""
+    create_json = Folder.create_json
+
+    def stop(folder: Folder, name: str, content) -> None:
+        if folder.path.endswith(table):
+            raise RuntimeError("made to fail")
+        create_json(folder, name, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=message):
+        patch.setattr(Folder, "create_json", stop)
+        yield
+
+
 def _sort_key(value) -> tuple:
     if isinstance(value, (tuple, list)):
         return False, [_sort_key(item) for item in value]
