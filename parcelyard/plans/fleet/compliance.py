@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.text import flag_text
 from parcelyard.functions.values import is_listed
+from parcelyard.operators.columns import stack
 from parcelyard.operators.joins import flag_listed, lookup
 from parcelyard.operators.periods import covers
 from parcelyard.plans.fleet.entities import DRIVER, TRAILER, enabled, entity_id
@@ -35,13 +36,15 @@ def document_requirements(documents: DataFrame, trucks: DataFrame, lists: Master
             "document"
         ), "fecha_vto", "obligatorio"
     )
+    satellite = F.col("document").eqNullSafe(rules.satellite_certificate)
+    # Only these certificates need their truck, so the other documents are not shuffled.
+    flagged = stack([held.where(~satellite), flag_listed(held.where(satellite), exempt, "id", "exempt")])
     mandatory = (
         F.when(is_listed("document", rules.never_mandatory), False)
         .when(is_listed("document", rules.always_mandatory), True)
-        .when((F.col("document") == rules.satellite_certificate) & F.col("exempt"), False)
+        .when(F.col("exempt"), False)
         .otherwise(F.col("obligatorio"))
     )
-    flagged = flag_listed(held, exempt, "id", "exempt")
     return flagged.select("id", "document", "fecha_vto", flag_text(mandatory).alias("mandatory"))
 
 

@@ -54,4 +54,4 @@ def major_flows(lines: DataFrame, min_share: float) -> DataFrame:
     addressed = lines.select("id_shipper", "codigo_postal").dropna()
     flows = addressed.groupBy("id_shipper", "codigo_postal").agg(F.count("*").alias("lines"))
     with_total = flows.withColumn("total_lines", flows.agg(F.sum("lines")).scalar())
-    return with_total.where(F.col("lines") >= F.col("total_lines") * F.lit(str(min_share)).cast("decimal(12, 10)"))
+    return with_total.where(F.col("lines") / F.col("total_lines") >= min_share)

@@ -63,8 +63,12 @@ def refresh_window(
         raise EmptyWindowError(f"the source of {history.path} has no {date_column} from {start} on")
 
     months = {month for month in history.partitions() if month is not None and month >= first_month}
-    # Rebalancing merges each month's small files, and still spreads a large month over many tasks.
-    history.replace_partitions(stack([before_window, fresh]).hint("rebalance", MONTH), months)
+    history.replace_partitions(_merge_small_files(stack([before_window, fresh]), date_column), months)
+
+
+def _merge_small_files(rows: DataFrame, date_column: str) -> DataFrame:
+    """Lay rows out as full-sized files: small days share a task, and a very large day is spread over several."""
+    return rows.hint("rebalance", date_column)
 
 
 def _stamped(rows: DataFrame, date_column: str, run_date: date) -> DataFrame:
