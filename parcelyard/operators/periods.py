@@ -5,6 +5,9 @@ Periods include both ends. A null end means that the period is still open.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,33 @@ def each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.explode(F.when(as_column(first) <= as_column(last), F.sequence(first, last)))
 
 
+def daily_stock(
+    rows: DataFrame, key: str, spans: Mapping[str, tuple[Column, Column]], first: date, last: date
+) -> DataFrame:
+    """Per key and `day` from `first` to `last`, how many rows' span `{name: (start, end)}` covers it, zeros included.
+
+    A row is not listed under every day that it covers. It adds 1 on its first day and takes 1 off after its last, and
+    a running sum over the few days of each key gives the stock.
+    """
+
+    def move(day: Column, name: str | None = None, step: Column | None = None) -> Column:
+        steps = ((step if each == name else F.lit(0)).alias(each) for each in spans)
+        return F.struct(F.greatest(day, F.lit(first)).alias("day"), *steps)
+
+    # The first, empty move makes every key's series start on the first day.
+    moves = [move(F.lit(first))]
+    for name, (start, end) in spans.items():
+        counts = F.when(covers(start, start, end), 1).otherwise(0)
+        moves += [move(start, name, counts), move(F.date_add(F.least(end, F.lit(last)), 1), name, -counts)]
+    by_day = rows.select(key, F.inline(F.array(*moves))).groupBy(key, "day")
+    changes = by_day.agg(*(F.sum(name).alias(name) for name in spans))
+
+    so_far = Window.partitionBy(key).orderBy("day")
+    holds_until = F.least(F.date_sub(F.lead("day").over(so_far), 1), F.lit(last))
+    levels = changes.withColumns({**{name: F.sum(name).over(so_far) for name in spans}, "_until": holds_until})
+    return levels.select(key, each_day("day", "_until").alias("day"), *spans)
+
+
 def common_stretches(periods: DataFrame, key: str) -> DataFrame:
     """Cut a key's overlapping periods `desde`, `hasta` wherever one starts or ends.
 

@@ -11,7 +11,7 @@ from parcelyard.functions.text import flag_text
 from parcelyard.functions.values import is_listed
 from parcelyard.operators.columns import stack
 from parcelyard.operators.joins import flag_listed, lookup
-from parcelyard.operators.periods import covers
+from parcelyard.operators.periods import covers, daily_stock
 from parcelyard.plans.fleet.entities import DRIVER, TRAILER, enabled, entity_id
 from parcelyard.plans.routes.cleaning import bare_plate
 from parcelyard.rules import FleetRules
@@ -112,6 +112,21 @@ def truck_readiness(trucks: DataFrame, statuses: DataFrame, carriers: DataFrame)
     )
 
 
+def readiness_outlook(trucks: DataFrame, requirements: DataFrame, first: date, last: date) -> DataFrame:
+    """Per branch and day, the enabled trucks and those that would still be ready if no document were renewed."""
+    by_entity = _mandatory(requirements).groupBy("id")
+    valid = by_entity.agg(F.when(F.count("fecha_vto") == F.count("*"), F.min("fecha_vto")))
+    rows = enabled(trucks).withColumn("driver_ref", entity_id(F.lit(DRIVER), "cod_chofer"))
+    rows = lookup(rows, valid.toDF("id", "truck_until"), "id")
+    rows = lookup(rows, valid.toDF("driver_ref", "driver_until"), "driver_ref")
+    documented = F.col("truck_until").isNotNull() & F.col("driver_until").isNotNull()
+    spans = {
+        "trucks": (F.lit(first), F.lit(last)),
+        "ready_trucks": (F.when(documented, F.lit(first)), F.least("truck_until", "driver_until")),
+    }
+    return daily_stock(rows, "branch", spans, first, last)
+
+
 def routes_after_expiry(reports: DataFrame, trucks: DataFrame, requirements: DataFrame) -> DataFrame:
     """Per route and truck with its plate, how many mandatory documents had `lapsed`, and since how many days.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -130,6 +130,16 @@ def entity_compliance(
     return compliance.entity_statuses(_graded(Extracts(spark, source_dir), run_date, rules))
 
 
+def fleet_readiness_outlook(
+    spark: SparkSession, source_dir: str, *, run_date: date = DEFAULT_RUN_DATE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Count each branch's ready trucks on every coming day if no document is renewed, to plan the renewals."""
+    extracts, last = Extracts(spark, source_dir), run_date + timedelta(days=rules.fleet.outlook_days)
+    trucks = _trucks(extracts)
+    by_branch = entities.with_listed_branch(trucks, extracts.lists)
+    return compliance.readiness_outlook(by_branch, _requirements(extracts, trucks, rules), run_date, last)
+
+
 def preferred_trucks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show each driver's enabled trucks, or else their first, so that no driver with a truck is lost."""
     return entities.usable_trucks(_raw(Extracts(spark, source_dir), TRUCK))

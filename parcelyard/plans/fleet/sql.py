@@ -80,6 +80,21 @@ FLEET_READINESS = f"""
     LEFT JOIN compliance towed ON towed.id = trailer_ref
 """
 
+_COMING_DAYS = "DATE '2026-09-30' + unnest(range(61))::INT AS day"
+
+FLEET_READINESS_OUTLOOK = f"""
+    WITH in_order AS (
+        SELECT id, day FROM (SELECT *, {_COMING_DAYS} FROM ({DOCUMENT_STATUS})) WHERE mandatory = 'TRUE'
+        GROUP BY ALL HAVING bool_and((fecha_vto >= day) IS TRUE)
+    )
+    SELECT if(branch IN (SELECT prov_codigo FROM {master_list("branch")}), branch, NULL) AS branch, t.day,
+        count(*) AS trucks, count(own.id || held.id) AS ready_trucks
+    FROM (SELECT *, {_COMING_DAYS} FROM ({FLEET_TRUCKS}) WHERE disabled = 'FALSE') t
+    LEFT JOIN in_order own ON own.id = t.id AND own.day = t.day
+    LEFT JOIN in_order held ON held.id = 'Choferes - ' || cod_chofer AND held.day = t.day
+    GROUP BY 1, 2
+"""
+
 DRIVER_ASSIGNMENT = f"""
     SELECT d.numero, nombre, d.branch, count(t.numero) AS trucks,
         coalesce(arg_min(t.id, t.numero), 'SIN CAMION ASIGNADO') AS assigned

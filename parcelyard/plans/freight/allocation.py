@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelyard.functions.values import is_listed, or_zero, total
 from parcelyard.operators.periods import covers
 from parcelyard.plans.freight.trips import TRIP, with_header
+from parcelyard.plans.scan_codes import RECIPIENT_ABSENT
 from parcelyard.rules import FreightRules
 
 LARGE_VAN = "CAMIONETA GRANDE"
@@ -20,13 +21,14 @@ SHARES = ["zone_share", "minimum_share", "day_rate_share", "productivity_share"]
 SURCHARGES = ["insurer", "heavy", "agency", "absent", "pharma"]
 
 
-def allocate_costs(lines: DataFrame, settlements: DataFrame, zone_periods: DataFrame, rules: FreightRules) -> DataFrame:
-    """The cost table: one row per clean line, with every share, surcharge and class.
+def allocate_costs(flagged_lines: DataFrame, amounts: DataFrame, rules: FreightRules) -> DataFrame:
+    """The cost table: one row per line, with every share, surcharge and class, given the `trip_amounts`.
 
-    What depends only on the trip is worked out once per trip. The lines are shuffled once, to meet it.
+    The lines are shuffled at most once, to meet their trip. The rest is arithmetic on the row.
     """
     allocated = (
-        with_header_and_zone_share(lines, with_piece_amounts(settlements, rules), zone_periods)
+        with_header(flagged_lines, amounts)
+        .transform(with_zone_share)
         .transform(with_piece_shares)
         .transform(with_surcharges, rules)
         .transform(with_classes, rules)
@@ -36,24 +38,36 @@ def allocate_costs(lines: DataFrame, settlements: DataFrame, zone_periods: DataF
     return allocated.select(*line, *SHARES, *SURCHARGES, "parcel_type", "segment", real_cost.alias("real_cost"))
 
 
-def with_header_and_zone_share(lines: DataFrame, settlements: DataFrame, zone_periods: DataFrame) -> DataFrame:
-    """Attach the header, and split its zone surcharge among the lines whose zone carried one that day.
+def trip_amounts(settlements: DataFrame, flagged_lines: DataFrame, rules: FreightRules) -> DataFrame:
+    """Each trip with all the amounts that its lines take a share of, worked out once."""
+    return with_zone_amount(with_piece_amounts(settlements, rules), flagged_lines)
 
-    The divisor counts all such lines but only closed ones take a share, so the shares can add up to less than the
-    surcharge. It is counted in a narrow, pre-aggregated pass and travels with the header; a window would put all the
-    lines of a very large trip in one task.
-    """
+
+def flag_surcharged(lines: DataFrame, zone_periods: DataFrame) -> DataFrame:
+    """Mark as `flagged` the clean lines whose zone carried a surcharge that day, in however many versions."""
     in_force = zone_periods.alias("period").where(
         (F.col("period.prov_codigo") == F.col("line.prov_codigo").outer())
         & (F.col("period.zona") == F.col("line.zona").outer())
         & covers(F.col("line.fecha_caratula").outer())
         & F.col("period.tot_zona").isNotNull()
     )
-    lines = lines.alias("line").withColumn("flagged", in_force.exists())
-    divisors = lines.where("flagged").groupBy(*TRIP).count()
-    trips = settlements.join(divisors, TRIP, "left").withColumn("zone_per_line", F.col("tot_zona") / F.col("count"))
+    return lines.alias("line").withColumn("flagged", in_force.exists())
+
+
+def with_zone_amount(settlements: DataFrame, flagged_lines: DataFrame) -> DataFrame:
+    """Divide each trip's zone surcharge by the number of its flagged lines.
+
+    They are counted in a narrow, pre-aggregated pass; a window would put all lines of a very large trip in one task.
+    """
+    divisors = flagged_lines.where("flagged").groupBy(*TRIP).agg(F.count("*").alias("flagged_lines"))
+    per_line = F.col("tot_zona") / F.col("flagged_lines")
+    return settlements.join(divisors, TRIP, "left").withColumn("zone_per_line", per_line)
+
+
+def with_zone_share(lines: DataFrame) -> DataFrame:
+    """Give each flagged line its header's zone amount. Only closed ones take it, so part of it can stay unallocated."""
     share = F.when(F.col("flagged") & F.col("closed"), F.col("zone_per_line")).otherwise(0.0)
-    return with_header(lines, trips).withColumn("zone_share", share)
+    return lines.withColumn("zone_share", share)
 
 
 def with_piece_amounts(settlements: DataFrame, rules: FreightRules) -> DataFrame:
@@ -128,7 +142,7 @@ def with_piece_shares(lines: DataFrame) -> DataFrame:
 def with_surcharges(lines: DataFrame, rules: FreightRules) -> DataFrame:
     """Show the five surcharges that a line's cost contains. One that applies is null while the cost is unknown."""
     base, cost, paid = F.col("tarifa_base"), F.col("costo_paq"), or_zero("p_pagado")
-    absent = F.col("chk_codigo") == "CA"
+    absent = F.col("chk_codigo") == RECIPIENT_ABSENT
     visit_rate = F.when(absent, base * rules.absent_rate).otherwise(base)
     product_rate = F.when(F.col("id_producto") == rules.parcel_product, base).otherwise(base * rules.postal_rate)
 

@@ -11,6 +11,7 @@ from parcelyard.operators.joins import lookup
 from parcelyard.operators.selection import first_per_key
 from parcelyard.plans.freight.allocation import SHARES, SURCHARGES
 from parcelyard.plans.freight.trips import CLOSING_CODES, TRIP
+from parcelyard.plans.scan_codes import DELIVERED
 from parcelyard.rules import FreightRules
 
 
@@ -52,7 +53,7 @@ def reconcile_trips(headers: DataFrame, lines: DataFrame, rules: FreightRules) -
         .groupBy(*TRIP)
         .agg(
             F.count("*").alias("lines"),
-            F.count_if(F.col("chk_codigo") == "DL").alias("delivered_lines"),
+            F.count_if(F.col("chk_codigo") == DELIVERED).alias("delivered_lines"),
             F.sum(F.col("costo_paq") * F.col("p_pagado")).alias("line_cost"),
         )
     )
@@ -71,6 +72,23 @@ def reconcile_trips(headers: DataFrame, lines: DataFrame, rules: FreightRules) -
     return trips.withColumn("finding", finding)
 
 
+def paid_more_than_once(lines: DataFrame) -> DataFrame:
+    """The barcodes with several paid, closed lines. A parcel ends once, so all but the dearest line is `overpaid`.
+
+    The same first and last manifest point to a repeated row, and different ones to a parcel claimed on two trips.
+    """
+    cost = F.col("costo_paq") * F.col("p_pagado")
+    paid = lines.where(F.col("closed") & F.col("id_pieza").isNotNull() & (cost > 0))
+    parcels = paid.groupBy("id_pieza").agg(
+        F.count("*").alias("paid_lines"),
+        F.min("nro_caratula").alias("first_manifest"),
+        F.max("nro_caratula").alias("last_manifest"),
+        F.sum(cost).alias("paid"),
+        (F.sum(cost) - F.max(cost)).alias("overpaid"),
+    )
+    return parcels.where(F.col("paid_lines") > 1)
+
+
 def measured_weights(measurements: DataFrame, rules: FreightRules) -> DataFrame:
     """Each barcode's latest credible `weight`, by `id_pieza`.
 

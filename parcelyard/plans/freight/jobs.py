@@ -74,7 +74,9 @@ def freight_cost_breakdown(
     """Publish the cost table: each parcel line with its shares of the trip's pay, its surcharges and its segment."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)
     settlements = trips.latest_settlements(_publish_trips(extracts, warehouse, rules))
-    return warehouse.publish("gold.freight_cost_breakdown", _costs(extracts, settlements, rules))
+    lines = _flagged_lines(extracts, rules)
+    amounts = warehouse.publish("silver.trip_amounts", allocation.trip_amounts(settlements, lines, rules.freight))
+    return warehouse.publish("gold.freight_cost_breakdown", allocation.allocate_costs(lines, amounts, rules.freight))
 
 
 def freight_lines(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -87,10 +89,9 @@ def freight_lines(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAUL
 def freight_zone_share(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show which lines lay in a surcharged zone, and their share of the trip's zone surcharge."""
     extracts = Extracts(spark, source_dir)
-    lines = allocation.with_header_and_zone_share(
-        _lines(extracts, rules), _settlements(extracts, rules), _zone_periods(extracts)
-    )
-    return lines.select("id_pieza", "trip_id", "flagged", "zone_share")
+    lines = _flagged_lines(extracts, rules)
+    with_amounts = trips.with_header(lines, allocation.with_zone_amount(_settlements(extracts, rules), lines))
+    return allocation.with_zone_share(with_amounts).select("id_pieza", "trip_id", "flagged", "zone_share")
 
 
 def freight_minimum_day_rate(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -120,7 +121,9 @@ def freight_classify(spark: SparkSession, source_dir: str, *, rules: Rules = DEF
 def freight_cost_summary(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Total the delivery cost by month, branch and segment, with subtotals and the cost per closed line."""
     extracts = Extracts(spark, source_dir)
-    return audits.summarise_costs(_costs(extracts, _settlements(extracts, rules), rules))
+    lines = _flagged_lines(extracts, rules)
+    amounts = allocation.trip_amounts(_settlements(extracts, rules), lines, rules.freight)
+    return audits.summarise_costs(allocation.allocate_costs(lines, amounts, rules.freight))
 
 
 def trip_reconciliation(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -136,6 +139,18 @@ def billed_weight_audit(spark: SparkSession, source_dir: str, *, rules: Rules =
     return audits.audit_billed_weights(extracts.table("parcel_lines"), weights, rules.freight)
 
 
+def double_paid_parcels(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """List the parcels whose delivery or return was paid more than once, with the amount to recover."""
+    return audits.paid_more_than_once(_lines(Extracts(spark, source_dir), rules))
+
+
+def freight_history_gaps(
+    spark: SparkSession, source_dir: str, *, window_days: int = landing.TRIP_WINDOW_DAYS
+) -> DataFrame:
+    """Total the headers and lines that were settled too late for the trip-day histories ever to pick them up."""
+    return landing.settled_after_window(_sources(Extracts(spark, source_dir)), window_days)
+
+
 def rate_history(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show the periods of the piece rate, as rebuilt from the parcel lines."""
     return piece_rate.rate_periods(Extracts(spark, source_dir).table("parcel_lines"), rules.piece_rate)
@@ -173,10 +188,6 @@ def _lines_with_piece_shares(extracts: Extracts, rules: Rules) -> DataFrame:
     return allocation.with_piece_shares(trips.with_header(_lines(extracts, rules), settlements))
 
 
-def _zone_periods(extracts: Extracts) -> DataFrame:
-    lists = extracts.lists
-    return lists.for_join(lists.rows("zone_surcharge", "prov_codigo", "zona", "tot_zona", "desde", "hasta"))
-
-
-def _costs(extracts: Extracts, settlements: DataFrame, rules: Rules) -> DataFrame:
-    return allocation.allocate_costs(_lines(extracts, rules), settlements, _zone_periods(extracts), rules.freight)
+def _flagged_lines(extracts: Extracts, rules: Rules) -> DataFrame:
+    zone_periods = extracts.lists.rows("zone_surcharge", "prov_codigo", "zona", "tot_zona", "desde", "hasta")
+    return allocation.flag_surcharged(_lines(extracts, rules), extracts.lists.for_join(zone_periods))

@@ -170,6 +170,22 @@ BILLED_WEIGHT_AUDIT = """
     GROUP BY id_shipper
 """
 
+DOUBLE_PAID_PARCELS = f"""
+    WITH paid_lines AS (
+        SELECT *, costo_paq * p_pagado AS cost, row_number() OVER (PARTITION BY id_pieza ORDER BY cost DESC) AS n
+        FROM parcel_lines WHERE {_REAL_ACCOUNT} AND chk_codigo IN ('DL', 'DV') AND costo_paq * p_pagado > 0
+    )
+    SELECT id_pieza, count(*) AS paid_lines, min(nro_caratula) AS first_manifest, max(nro_caratula) AS last_manifest,
+        sum(cost) AS paid, sum(cost) FILTER (n > 1) AS overpaid
+    FROM paid_lines WHERE id_pieza IS NOT NULL GROUP BY id_pieza HAVING count(*) > 1
+"""
+
+FREIGHT_HISTORY_GAPS = f"""
+    SELECT table_name, strftime(fecha_caratula, '%Y-%m') AS month,
+        (fecha_liquidacion - fecha_caratula - 35 + 6) // 7 AS weeks_over, count(*) AS row_count, sum(amount) AS amount
+    FROM ({HEADERS_AND_LINES}) WHERE fecha_caratula < fecha_liquidacion - 35 GROUP BY ALL
+"""
+
 _DAILY_RATES = """
     SELECT fecha_caratula AS day, max(tarifa_base) AS base FROM parcel_lines
     WHERE legajo_nro LIKE 'P2%' AND tarifa_base IS NOT NULL AND fecha_caratula > DATE '2026-07-01' GROUP BY ALL

@@ -10,12 +10,13 @@ from parcelyard.functions.parsing import fraction
 from parcelyard.functions.values import is_listed, or_zero, total
 from parcelyard.operators.joins import lookup
 from parcelyard.operators.selection import first_per_key
+from parcelyard.plans.scan_codes import DELIVERED, RETURNED
 from parcelyard.rules import FreightRules
 
 TRIP = ["legajo_nro", "prov_codigo", "fecha_caratula"]
 
-# Outcomes that close a line, delivered and returned. Only closed lines bear a share of the trip's costs.
-CLOSING_CODES = ("DL", "DV")
+# Outcomes that close a line. Only closed lines bear a share of the trip's costs.
+CLOSING_CODES = (DELIVERED, RETURNED)
 
 NO_VEHICLE = "NO APLICA"
 SMALL_VAN = "CAMIONETA CHICA"

@@ -31,6 +31,11 @@ def unreadable_cell_report(spark: SparkSession, source_dir: str, warehouse_dir:
     return quality.count_faults(cells)
 
 
+def master_list_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the branches, shippers, cities, postcodes and centres that are in use but missing from a master list."""
+    return quality.unlisted_keys(Extracts(spark, source_dir))
+
+
 def lookup_dimensions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish one table for each small dimension, and return them stacked."""
     extracts = Extracts(spark, source_dir)

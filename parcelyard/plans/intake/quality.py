@@ -1,4 +1,4 @@
-"""Finding the sheet values that typing would silently turn into null."""
+"""Finding what the jobs silently turn into null: unreadable sheet values, and keys that the master lists lack."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.text import blank_to_null
 from parcelyard.operators.columns import stack
+from parcelyard.operators.joins import lookup
+from parcelyard.sources.extracts import Extracts
 from parcelyard.sources.layouts import SHEET_LAYOUTS, Field
 from parcelyard.sources.sheets import record_texts
 
@@ -19,6 +21,19 @@ CHECKED_FIELDS = {
     "unused_requests": ("fecha",),
 }
 
+# Each extract's column that refers to a master list, with that list and its key.
+LIST_LOOKUPS = (
+    ("scan_events", "prov_codigo", "branch", "prov_codigo"),
+    ("shipments", "sucursal", "branch", "prov_codigo"),
+    ("shipments", "id_shipper", "shipper", "id_shipper"),
+    ("shipments", "id_shipper", "shipper_service", "id_shipper"),
+    ("shipments", "id_ciudad_destino", "city", "id_ciudad"),
+    ("shipments", "cp", "sla_target", "cp"),
+    ("parcel_lines", "id_shipper", "shipper", "id_shipper"),
+    ("route_reports", "service_center", "service_center", "svc"),
+    ("dispatch_reports", "subca", "service_center", "svc"),
+)
+
 
 def check_cells(sheet_rows: DataFrame, checked: Mapping[str, Sequence[str]] = CHECKED_FIELDS) -> DataFrame:
     """One row per record and checked field, with its `value` and whether that is `missing` or `unreadable`."""
@@ -48,6 +63,24 @@ def count_faults(cells: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_keys(extracts: Extracts, lookups: Sequence[tuple[str, str, str, str]] = LIST_LOOKUPS) -> DataFrame:
+    """Each value that an extract refers to and a master list lacks, with the number of rows that it affects.
+
+    The values are counted first, so only the distinct ones meet the list.
+    """
+
+    def unlisted(table: str, column: str, list_name: str, key: str) -> DataFrame:
+        used = extracts.table(table).select(F.col(column).alias(key)).dropna().groupBy(key).count()
+        return lookup(used, extracts.lists.members(list_name, key), key, "left_anti").select(
+            F.lit(list_name).alias("list_name"),
+            F.col(key).cast("string").alias("value"),
+            F.lit(table).alias("table_name"),
+            F.col("count").alias("row_count"),
+        )
+
+    return stack(unlisted(*each) for each in lookups)
+
+
 def _check(name: str, field: Field) -> Column:
     missing = blank_to_null(name).isNull()
     return F.struct(

@@ -64,3 +64,24 @@ LOOKUP_DIMENSIONS = f"""
         UNION ALL SELECT 'vehicle_type', cod_tipo_vehiculo, tipo_vehiculo FROM fleet_documents
     ) WHERE code IS NOT NULL
 """
+
+MASTER_LIST_GAPS = """
+    WITH uses AS (
+        SELECT 'branch' AS list_name, prov_codigo AS value, 'scan_events' AS table_name FROM scan_events
+        UNION ALL SELECT 'branch', sucursal, 'shipments' FROM shipments
+        UNION ALL SELECT unnest(['shipper', 'shipper_service']), id_shipper::VARCHAR, 'shipments' FROM shipments
+        UNION ALL SELECT 'city', id_ciudad_destino::VARCHAR, 'shipments' FROM shipments
+        UNION ALL SELECT 'sla_target', cp, 'shipments' FROM shipments
+        UNION ALL SELECT 'shipper', id_shipper::VARCHAR, 'parcel_lines' FROM parcel_lines
+        UNION ALL SELECT 'service_center', service_center, 'route_reports' FROM route_reports
+        UNION ALL SELECT 'service_center', subca, 'dispatch_reports' FROM dispatch_reports
+    ),
+    known AS (
+        SELECT list_name,
+            CASE list_name WHEN 'branch' THEN prov_codigo WHEN 'city' THEN id_ciudad::VARCHAR WHEN 'sla_target' THEN cp
+                WHEN 'service_center' THEN svc ELSE id_shipper::VARCHAR END AS value
+        FROM master_lists
+    )
+    SELECT *, count(*) AS row_count FROM uses ANTI JOIN known USING (list_name, value)
+    WHERE value IS NOT NULL GROUP BY ALL
+"""

@@ -21,7 +21,8 @@ from parcelyard.functions.dates import MISSING_DATE
 from parcelyard.functions.values import band_from, or_zero
 from parcelyard.operators.joins import lookup
 from parcelyard.operators.selection import least_per_key
-from parcelyard.plans.sla.shipments import DELIVERY_CODES, PARCEL_LINE, first_scan_days
+from parcelyard.plans.scan_codes import DELIVERY_CODES
+from parcelyard.plans.sla.shipments import PARCEL_LINE, first_scan_days
 from parcelyard.rules import RouteRules
 from parcelyard.sources.scratch import materialize
 

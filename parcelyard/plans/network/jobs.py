@@ -65,6 +65,11 @@ def branch_transit_paths(spark: SparkSession, source_dir: str, *, rules: Rules =
     return shortest_paths(links, "seconds")
 
 
+def first_attempt_success(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report per branch and week how many parcels were delivered at the first attempt, and why the rest were not."""
+    return scans.first_attempts(Extracts(spark, source_dir).table("scan_events"))
+
+
 def approx_waybills_per_branch_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate how many different waybills pass each branch, and the whole network, every week."""
     return scans.weekly_waybills(Extracts(spark, source_dir).table("scan_events"))

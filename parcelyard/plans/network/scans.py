@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.dates import month_label, seconds_between, week_start
 from parcelyard.operators.ranking import lower_median, with_position
+from parcelyard.operators.selection import first_per_key
 from parcelyard.operators.sequences import HOT_KEY_ROWS, hot_keys, with_next_value
-from parcelyard.plans.sla.shipments import DELIVERY_CODES
-
-PICKUP_CODE = "PI"
+from parcelyard.plans.scan_codes import DELIVERY_CODES, NOT_VISITED_CODES, OUTCOME_CODES, PICKED_UP, RECIPIENT_ABSENT
 
 # 2^14 registers give a standard error of 0.8%; an accuracy of 1,000 keeps a quantile within 0.1% of its place.
 SKETCH_BITS = 14
@@ -45,10 +44,10 @@ def weekly_waybills(scans: DataFrame) -> DataFrame:
 def delivery_time_quantiles(scans: DataFrame) -> DataFrame:
     """Estimated quantiles of the seconds from first pickup to first delivery, per delivering branch and month."""
     code = F.col("chk_codigo")
-    ends = scans.dropna(subset=["gui_numero", "chk_fecha"]).where(code.isin(PICKUP_CODE, *DELIVERY_CODES))
+    ends = scans.dropna(subset=["gui_numero", "chk_fecha"]).where(code.isin(PICKED_UP, *DELIVERY_CODES))
     journeys = ends.groupBy("gui_numero").agg(
-        F.min(F.when(code == PICKUP_CODE, F.col("chk_fecha"))).alias("picked_up"),
-        F.min(F.when(code != PICKUP_CODE, F.struct("chk_fecha", "id_movimiento", "prov_codigo"))).alias("delivery"),
+        F.min(F.when(code == PICKED_UP, F.col("chk_fecha"))).alias("picked_up"),
+        F.min(F.when(code != PICKED_UP, F.struct("chk_fecha", "id_movimiento", "prov_codigo"))).alias("delivery"),
     )
     delivered = F.col("delivery.chk_fecha")
     seconds = seconds_between("picked_up", delivered)
@@ -60,6 +59,20 @@ def delivery_time_quantiles(scans: DataFrame) -> DataFrame:
     )
 
 
+def first_attempts(scans: DataFrame) -> DataFrame:
+    """Per branch and week, how the first delivery attempt of each waybill ended, and the share that succeeded."""
+    ended_as = F.col("chk_codigo").isin
+    outcomes = scans.dropna(subset=["gui_numero", "chk_fecha"]).where(ended_as(*OUTCOME_CODES))
+    firsts = first_per_key(outcomes, ["gui_numero"], ["chk_fecha", "id_movimiento"])
+    weekly = firsts.groupBy("prov_codigo", week_start("chk_fecha").alias("week_start")).agg(
+        F.count("*").alias("waybills"),
+        F.count_if(ended_as(*DELIVERY_CODES)).alias("delivered"),
+        F.count_if(ended_as(RECIPIENT_ABSENT)).alias("absent"),
+        F.count_if(ended_as(*NOT_VISITED_CODES)).alias("not_visited"),
+    )
+    return weekly.withColumn("success_rate", F.col("delivered") / F.col("waybills"))
+
+
 def branch_links(scans: DataFrame, min_hops: int, hot_waybill_scans: int = HOT_KEY_ROWS) -> DataFrame:
     """The directed links between branches that waybills took at least `min_hops` times, with their median `seconds`.
 

@@ -72,6 +72,18 @@ BRANCH_TRANSIT_PATHS = f"""
     SELECT origin, destination, seconds, links FROM relaxed QUALIFY step = max(step) OVER ()
 """
 
+FIRST_ATTEMPT_SUCCESS = """
+    WITH firsts AS (
+        SELECT DISTINCT ON (gui_numero) * FROM scan_events
+        WHERE gui_numero IS NOT NULL AND chk_fecha IS NOT NULL AND chk_codigo IN ('DL', 'EI', 'CA', 'NT', 'ST')
+        ORDER BY gui_numero, chk_fecha, id_movimiento
+    )
+    SELECT prov_codigo, date_trunc('week', chk_fecha)::DATE AS week_start, count(*) AS waybills,
+        count(*) FILTER (chk_codigo IN ('DL', 'EI')) AS delivered, count(*) FILTER (chk_codigo = 'CA') AS absent,
+        count(*) FILTER (chk_codigo IN ('NT', 'ST')) AS not_visited, delivered / waybills AS success_rate
+    FROM firsts GROUP BY 1, 2
+"""
+
 MAJOR_FLOWS = """
     SELECT id_shipper, codigo_postal, count(*) AS lines, (sum(count(*)) OVER ())::BIGINT AS total_lines
     FROM parcel_lines WHERE id_shipper IS NOT NULL AND codigo_postal IS NOT NULL

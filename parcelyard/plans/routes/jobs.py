@@ -11,7 +11,7 @@ from parcelyard.functions.values import or_zero
 from parcelyard.operators.aggregates import totals_side_by_side
 from parcelyard.operators.columns import stack
 from parcelyard.plans.freight.trips import latest_settlements, without_test_accounts
-from parcelyard.plans.routes import cleaning, enrichment, payouts, pricing, unused_vehicles
+from parcelyard.plans.routes import cleaning, enrichment, payouts, pricing, reconciliation, unused_vehicles
 from parcelyard.plans.workforce.drivers import current_drivers
 from parcelyard.rules import DEFAULT_RULES, Rules
 from parcelyard.session import run_concurrently
@@ -148,6 +148,13 @@ def routes_without_rate(spark: SparkSession, source_dir: str, *, rules: Rules =
     return unmatched.select("id_ruta", "fecha", "patente", "branch", "zone", "shift", "reason")
 
 
+def route_dispatch_reconciliation(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Check that the route report and the dispatch system both know each route, with one day, plate and load."""
+    extracts = Extracts(spark, source_dir)
+    reports = cleaning.clean_routes(extracts.table("route_reports"))
+    return reconciliation.reconcile_routes(reports, _dispatches(extracts, rules), rules.routes)
+
+
 def unused_vehicle_balance(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Compare the pay for unused vehicles with the marketplace's credits, per month and branch."""
     extracts = Extracts(spark, source_dir)

@@ -34,6 +34,21 @@ DOMINANT_BRANCH = f"""
     QUALIFY row_number() OVER (PARTITION BY patente ORDER BY days DESC, branch NULLS LAST) = 1
 """
 
+ROUTE_DISPATCH_RECONCILIATION = f"""
+    WITH mentions AS (
+        SELECT 'report' AS system, id_ruta, fecha, replace(patente, 'SDD-', '') AS plate, despachados AS parcels
+        FROM route_reports WHERE fecha > DATE '2026-01-01'
+        UNION ALL
+        SELECT 'dispatch', route_id, fecha, patente, parcels FROM ({DISPATCH_REPORT_CLEAN})
+    )
+    SELECT id_ruta, min(fecha) AS first_day,
+        count(*) FILTER (system = 'report') AS reports, count(*) FILTER (system = 'dispatch') AS dispatches,
+        CASE WHEN dispatches = 0 THEN 'NO DISPATCH' WHEN reports = 0 THEN 'NO REPORT'
+            WHEN count(DISTINCT fecha) > 1 THEN 'DAY' WHEN count(DISTINCT plate) > 1 THEN 'PLATE'
+            WHEN count(DISTINCT parcels) > 1 THEN 'PARCELS' ELSE 'OK' END AS finding
+    FROM mentions WHERE id_ruta IS NOT NULL GROUP BY id_ruta
+"""
+
 ROUTE_ENRICH = f"""
     WITH dispatches AS ({DISPATCH_REPORT_CLEAN}),
     holders AS (SELECT * FROM ({DRIVER_MASTER}) QUALIFY legajo_nro = min(legajo_nro) OVER (PARTITION BY patente)),

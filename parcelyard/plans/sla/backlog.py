@@ -4,47 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.functions.dates import END_OF_TIME
 from parcelyard.operators.joins import lookup
-from parcelyard.operators.periods import each_day
-from parcelyard.plans.sla.shipments import DELIVERY_CODES, RETURN_CODE, dated_parcels, first_scan_days
+from parcelyard.operators.periods import daily_stock
+from parcelyard.plans.scan_codes import DELIVERY_CODES, RETURNED
+from parcelyard.plans.sla.shipments import dated_parcels, first_scan_days
 
 
 def daily_backlog(shipments: DataFrame, scans: DataFrame, first: date, last: date) -> DataFrame:
-    """Per branch and day, the parcels neither delivered nor returned by its end, and those of them past their due date.
-
-    A parcel is not listed under every day that it is open. It adds 1 on the day it opens or falls overdue and takes 1
-    off on the day it ends, and a running sum over each branch's days gives the stock.
-    """
-    endings = first_scan_days(scans, (*DELIVERY_CODES, RETURN_CODE), "ended")
+    """Per branch and day, the parcels neither delivered nor returned by its end, and those past their due date."""
+    endings = first_scan_days(scans, (*DELIVERY_CODES, RETURNED), "ended")
     parcels = lookup(dated_parcels(shipments).dropna(subset=["sucursal"]), endings, "gui_numero")
-    created, ended, due = F.col("fecha_ge"), F.coalesce("ended", F.lit(END_OF_TIME)), F.col("vto_sla_servicio")
-    overdue_from = F.greatest(created, F.date_add(due, 1))
-    opens = (created < ended).cast("int")
-    falls_due = (due.isNotNull() & (overdue_from < ended)).cast("int")
-
-    def move(day: Column, opened: Column, overdue: Column) -> Column:
-        return F.struct(F.greatest(day, F.lit(first)).alias("day"), opened.alias("opened"), overdue.alias("overdue"))
-
-    # The first, empty move makes every branch's series start on the first day.
-    moves = F.array(
-        move(F.lit(first), F.lit(0), F.lit(0)),
-        move(created, opens, F.lit(0)),
-        move(overdue_from, F.lit(0), falls_due),
-        move(ended, -opens, -falls_due),
-    )
-    by_day = parcels.select("sucursal", F.inline(moves)).groupBy("sucursal", "day")
-    changes = by_day.agg(F.sum("opened").alias("opened"), F.sum("overdue").alias("overdue"))
-
-    so_far = Window.partitionBy("sucursal").orderBy("day")
-    levels = changes.withColumns(
-        {
-            "open_parcels": F.sum("opened").over(so_far),
-            "overdue_parcels": F.sum("overdue").over(so_far),
-            "holds_until": F.least(F.date_sub(F.lead("day").over(so_far), 1), F.lit(last)),
-        }
-    )
-    return levels.select("sucursal", each_day("day", "holds_until").alias("day"), "open_parcels", "overdue_parcels")
+    created, due, last_open = F.col("fecha_ge"), F.col("vto_sla_servicio"), F.date_sub("ended", 1)
+    overdue_from = F.when(due.isNotNull(), F.greatest(created, F.date_add(due, 1)))
+    spans = {"open_parcels": (created, last_open), "overdue_parcels": (overdue_from, last_open)}
+    return daily_stock(parcels, "sucursal", spans, first, last)

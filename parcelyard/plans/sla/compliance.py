@@ -9,11 +9,9 @@ from parcelyard.functions.dates import known_date, week_start
 from parcelyard.functions.values import is_listed
 from parcelyard.operators.joins import lookup
 from parcelyard.operators.selection import first_per_key
+from parcelyard.plans.scan_codes import NOT_VISITED_CODES
 from parcelyard.plans.sla.shippers import UNGROUPED
 
-# A first visit with one of these codes never reached the door.
-NOT_VISITED_CODES = ("NT", "ST")
-
 
 def one_per_order(shipments: DataFrame) -> DataFrame:
     """One row per `shipment_key`, the shipper's own code for an order: its first shipment, under its first service."""

@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from parcelyard.functions.dates import known_date, within_last_days
 from parcelyard.functions.values import is_listed
 from parcelyard.operators.joins import flag_listed, lookup
+from parcelyard.plans.scan_codes import AT_LAST_BRANCH, DELIVERY_CODES, RECEIVED, RETURNED
 from parcelyard.rules import SlaRules
 from parcelyard.sources.extracts import MasterLists
 
 PARCEL_LINE = "PAQUETERIA"
 
-DELIVERY_CODES = ("DL", "EI")
-RETURN_CODE = "DV"
-
-# Milestones that a parcel may pass again, so that the latest scan counts: received, at the last branch, returned.
-REPEATABLE_MILESTONES = {"fecha_rc": "RC", "fecha_as": "AS", "fecha_dv": RETURN_CODE}
+# Milestones that a parcel may pass again, so that the latest scan counts.
+REPEATABLE_MILESTONES = {"fecha_rc": RECEIVED, "fecha_as": AT_LAST_BRANCH, "fecha_dv": RETURNED}
 
 
 def dated_parcels(shipments: DataFrame) -> DataFrame:
@@ -61,10 +59,10 @@ def day_if_scanned_as(*codes: str) -> Column:
 
 def waybill_milestones(scans: DataFrame, run_date: date, rules: SlaRules) -> DataFrame:
     """Per waybill, the latest recent day of each repeatable milestone and the first of delivery, from one pass."""
-    code = F.col("chk_codigo")
+    scanned_as = F.col("chk_codigo").isin
     relevant = scans.dropna(subset=["gui_numero"]).where(
-        (code.isin(*REPEATABLE_MILESTONES.values()) & within_last_days("chk_fecha", rules.shipment_days, run_date))
-        | (code.isin(*DELIVERY_CODES) & within_last_days("chk_fecha", rules.delivery_days, run_date))
+        (scanned_as(*REPEATABLE_MILESTONES.values()) & within_last_days("chk_fecha", rules.shipment_days, run_date))
+        | (scanned_as(*DELIVERY_CODES) & within_last_days("chk_fecha", rules.delivery_days, run_date))
     )
     return relevant.groupBy("gui_numero").agg(
         *(F.max(day_if_scanned_as(code)).alias(name) for name, code in REPEATABLE_MILESTONES.items()),

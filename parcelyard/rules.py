@@ -97,6 +97,7 @@ class FleetRules:
     """Which documents a vehicle or person must hold."""
 
     warning_days: int = 10
+    outlook_days: int = 60
     never_mandatory: tuple[str, ...] = ("Ruta",)
     always_mandatory: tuple[str, ...] = ("ART/AP", "Form 005 (DDJJ)")
     # The trailing space is part of the name in the fleet system.

@@ -12,15 +12,12 @@ from parcelyard.functions.dates import month_label, seconds_between
 from parcelyard.operators.joins import broadcast_if_few, lookup
 from parcelyard.operators.selection import first_per_key
 from parcelyard.operators.sequences import hot_keys, with_next_value
-from parcelyard.plans.sla.shipments import DELIVERY_CODES
+from parcelyard.plans.scan_codes import OUT_FOR_DELIVERY, OUTCOME_CODES
 from parcelyard.rules import Rules
 from parcelyard.sources.history import MONTH
 from parcelyard.sources.tables import Table, Warehouse
 from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block
 
-OUT_FOR_DELIVERY = "ER"
-OUTCOME_CODES = (*DELIVERY_CODES, "CA", "NT", "ST")
-
 
 def _earliest_outcomes(attempts: DataFrame) -> DataFrame:
     return first_per_key(attempts, ["id_movimiento"], [F.asc_nulls_last("closed_at"), "closed_by"])

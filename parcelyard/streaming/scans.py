@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.dates import hour_start, month_label
 from parcelyard.operators.joins import broadcast_if_few
-from parcelyard.plans.sla.shipments import DELIVERY_CODES, REPEATABLE_MILESTONES, day_if_scanned_as
+from parcelyard.plans.scan_codes import DELIVERY_CODES
+from parcelyard.plans.sla.shipments import REPEATABLE_MILESTONES, day_if_scanned_as
 from parcelyard.rules import Rules
 from parcelyard.sources.history import MONTH
 from parcelyard.sources.tables import Table, Warehouse
