@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ def lookup(
     """
     keys = {key: f"_table_{key}" for key in ([on] if isinstance(on, str) else on)}
     if not match_nulls:
-        table = table.dropna(subset=list(keys))
+        table = table.where(reduce(and_, map(F.isnotnull, keys)))
     conditions = [F.col(own).eqNullSafe(F.col(other)) for own, other in keys.items()]
     if where is not None:
         conditions.append(where)

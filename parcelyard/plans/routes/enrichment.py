@@ -51,4 +51,5 @@ def enrich_routes(routes: DataFrame, dispatches: DataFrame, drivers: DataFrame,
 
 
 def _sightings(dispatches: DataFrame) -> DataFrame:
-    return loaded_dispatches(dispatches).dropna(subset=["patente"]).select("patente", "fecha", "branch").distinct()
+    """Where each plate was on each day. Both lookups start from these rows, and share their shuffle."""
+    return loaded_dispatches(dispatches).where(F.isnotnull("patente")).select("patente", "fecha", "branch").distinct()

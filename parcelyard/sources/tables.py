@@ -73,7 +73,7 @@ class Table:
 
     def partitions(self, min_loads: int = 1) -> set[Partition]:
         """The values of the partition column that have rows, from at least so many different writes."""
-        loads = Counter(map(_partition_of, self._published().folders))
+        loads = Counter(map(_partition_of, self._version.folders if self._version else ()))
         return {partition for partition, count in loads.items() if count >= min_loads}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -203,6 +203,11 @@ class Warehouse:
         names = (f"{layer}.{name}" for layer in ("bronze", "silver", "gold") for name in root.names(f"{layer}/*"))
         return [name for name in names if self.table(name).exists()]
 
+    def register_views(self) -> None:
+        """Make the current version of every table available to SQL, as a view named like `gold_freight_cost`."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(name.replace(".", "_"))
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(name).read()

@@ -15,28 +15,33 @@ from parcelyard.plans.scan_codes import DELIVERY_CODES
 from parcelyard.plans.sla.shipments import REPEATABLE_MILESTONES, day_if_scanned_as
 from parcelyard.rules import Rules
 from parcelyard.sources.history import MONTH
-from parcelyard.sources.tables import Table, Warehouse
+from parcelyard.sources.tables import Warehouse
 from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block
 
 QUARANTINE = "bronze.quarantined_scans"
 
 
 @contextmanager
-def unseen_scans(seen: Table, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-    """The batch's scans, once each, less those of earlier batches. They are noted as seen when the block succeeds.
+def unseen_scans(warehouse: Warehouse, ledger: str, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    """The batch's scans, once each, less those of earlier batches. They enter the ledger when the block succeeds.
 
-    A resent scan is an exact copy, time of arrival included. So only the numbers noted for the batch's own span of
-    arrival can repeat, which are next to none unless files come out of order.
+    A resent scan is an exact copy, time of arrival included. The ledger therefore files each batch's scan numbers under
+    its days of arrival, and only those within this batch's span are read: next to none, unless files come out of order.
     """
-    arrival = F.col("aud_fecha_proc")
-    scans = batch.distinct()
-    if seen.exists():
-        first, last = batch.agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).first()
-        months = {month for month in seen.partitions() if first and first[:7] <= month <= last[:7]}
-        same_span = seen.read(months).where(arrival.between(first, last)).select("id_movimiento")
+    seen, arrival = warehouse.table(ledger, partition_by="days"), F.col("aud_fecha_proc")
+    first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        yield batch
+        return
+
+    scans, first_day, last_day = batch.distinct(), str(first.date()), str(last.date())
+    overlapping = [days for days in seen.partitions() if days[:10] <= last_day and first_day <= days[-10:]]
+    if overlapping:
+        same_span = seen.read(overlapping).where(arrival.between(str(first), str(last))).select("id_movimiento")
         scans = scans.join(broadcast_if_few(same_span), "id_movimiento", "left_anti")
     yield scans
-    seen.append(batch.select("id_movimiento", arrival, month_label(arrival).alias(MONTH)), batch_id=batch_id)
+    days = F.lit(f"{first_day}_{last_day}").alias("days")
+    seen.append(batch.select("id_movimiento", arrival, days), batch_id=batch_id)
 
 
 def _combine_milestones(rows: DataFrame) -> DataFrame:
@@ -54,7 +59,7 @@ MILESTONES = KeyedTable("gold.live_milestones", BLOCK, _combine_milestones)
 
 def update_milestones(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: Rules) -> None:
     """Fold a batch into each waybill's milestones, last scan and number of scans."""
-    with unseen_scans(warehouse.table("silver.scans_in_milestones", MONTH), batch, batch_id) as scans:
+    with unseen_scans(warehouse, "silver.scans_in_milestones", batch, batch_id) as scans:
         changes = scans.dropna(subset=["gui_numero", "chk_fecha"]).select(
             "gui_numero",
             *(day_if_scanned_as(code).alias(name) for name, code in REPEATABLE_MILESTONES.items()),
@@ -80,7 +85,7 @@ def update_hourly_counts(warehouse: Warehouse, batch: DataFrame, batch_id: int,
     """Add a batch to the counts per branch, hour and code, setting aside scans that are undated or far too late."""
     delay = F.col("aud_fecha_proc") - F.col("chk_fecha")
     rejected = delay.isNull() | (delay > timedelta(days=rules.streams.rejected_after_days))
-    with unseen_scans(warehouse.table("silver.scans_in_hourly_counts", MONTH), batch, batch_id) as scans:
+    with unseen_scans(warehouse, "silver.scans_in_hourly_counts", batch, batch_id) as scans:
         warehouse.table(QUARANTINE).append(scans.where(rejected), batch_id=batch_id)
         changes = scans.where(~rejected).select(
             "prov_codigo",

@@ -16,6 +16,12 @@ def test_replacing_changes_rows_and_schema_but_not_what_a_reader_holds(spark, wa
     assert rows_of(old) == [(1,)]
 
 
+def test_tables_can_be_queried_in_sql(spark, warehouse):
+    warehouse.publish("gold.numbers", spark.range(3))
+    warehouse.register_views()
+    assert rows_of(spark.sql("SELECT sum(id) FROM gold_numbers")) == [(3,)]
+
+
 def test_a_failed_write_publishes_nothing(spark, warehouse):
     with pytest.raises(Exception, match="made to fail"):
         warehouse.publish("gold.t", failing(spark.range(100), F.col("id") == 99))
