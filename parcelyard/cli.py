@@ -13,10 +13,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from parcelyard.plans.freight.landing import CONTROL_AMOUNTS, extract_recent
 from parcelyard.plans.nightly import nightly_refresh
 from parcelyard.rules import DEFAULT_RULES, Rules
 from parcelyard.session import build_session
-from parcelyard.sources.database import Database
+from parcelyard.sources.database import Database, Slices
 from parcelyard.sources.history import MAX_ROWS_PER_FILE, compact
 from parcelyard.sources.tables import Warehouse
 from parcelyard.streaming.live_tables import LIVE_TABLES
@@ -79,6 +80,13 @@ def _run(arguments: Namespace) -> None:
     result.show(truncate=False)
 
 
+def _extract(arguments: Namespace) -> None:
+    """Land the recent settlement headers or lines of the operational database in bronze."""
+    since = arguments.rules.freight.recent_from
+    slices = Slices("fecha_liquidacion", since, max(since, date.today()), arguments.slices)
+    extract_recent(arguments.database, _warehouse(arguments), arguments.table, since, slices)
+
+
 def _follow(arguments: Namespace) -> None:
     """Keep a live table current from the files that arrive in a folder."""
     stream = LIVE_TABLES[arguments.table].follow(
@@ -126,16 +134,20 @@ def _parser() -> ArgumentParser:
         return subparser
 
     add_command(_list)
-    run, follow, merge, unused = map(add_command, (_run, _follow, _compact, _unused))
-    for subparser in (run, follow, merge, unused):
+    run, extract, follow, merge, unused = map(add_command, (_run, _extract, _follow, _compact, _unused))
+    for subparser in (run, extract, follow, merge, unused):
         subparser.add_argument("--warehouse", required=True, help="folder of the bronze, silver and gold tables")
-    for subparser in (run, follow):
+    for subparser in (run, extract, follow):
         subparser.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="JSON file of changed rules")
 
     run.add_argument("job", choices=available_jobs(), metavar="job")
     run.add_argument("--source", required=True, help="folder of the extracts")
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd; today if left out")
-    run.add_argument("--database", type=_database_file, help="JSON file with a JDBC url and its options")
+    run.add_argument("--database", type=_database_file, help="JSON file with a JDBC url and options")
+
+    extract.add_argument("table", choices=CONTROL_AMOUNTS)
+    extract.add_argument("--database", type=_database_file, required=True, help="JSON file with a JDBC url and options")
+    extract.add_argument("--slices", type=int, default=8, help="how many connections read at once")
 
     follow.add_argument("table", choices=LIVE_TABLES)
     follow.add_argument("--landing", required=True, help="folder in which the extract's Parquet files arrive")

@@ -11,6 +11,9 @@ from parcelyard.operators.selection import first_per_key
 from parcelyard.operators.sequences import HOT_KEY_ROWS, hot_keys, with_next_value
 from parcelyard.plans.scan_codes import DELIVERY_CODES, NOT_VISITED_CODES, OUTCOME_CODES, PICKED_UP, RECIPIENT_ABSENT
 
+# Spark numbers its files with five digits, so more than this would not sort by name.
+MAX_EXPORT_FILES = 100_000
+
 # 2^14 registers give a standard error of 0.8%; an accuracy of 1,000 keeps a quantile within 0.1% of its place.
 SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1_000
@@ -19,6 +22,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def ordered_scans(scans: DataFrame) -> DataFrame:
     """Every scan once, in the order and with the `position` of an export: by branch, newest first."""
+    if int(scans.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_EXPORT_FILES:
+        raise ValueError(f"an ordered export needs spark.sql.shuffle.partitions of at most {MAX_EXPORT_FILES}")
     once_each = scans.select("id_movimiento", "prov_codigo", "chk_fecha", "gui_numero", "chk_codigo").distinct()
     order = [F.asc_nulls_last("prov_codigo"), F.desc_nulls_last("chk_fecha"), F.asc("id_movimiento")]
     return with_position(once_each, order, "position").select("id_movimiento", "position", *once_each.columns[1:])

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.dates import month_label
@@ -77,29 +77,34 @@ def _stamped(rows: DataFrame, date_column: str, run_date: date) -> DataFrame:
 
 def file_counts(table: Table) -> DataFrame:
     """Per partition, the number of data `files`, their `row_count`, and the rows in the `largest` of them."""
-    per_file = table.read_with_origin().groupBy(table.partition_by, "_file").count()
-    return per_file.groupBy(table.partition_by).agg(
-        F.count("*").alias("files"), F.sum("count").alias("row_count"), F.max("count").alias("largest")
+    row = F.col("_row")
+    partitions = table.read_with_origin().groupBy(_partition(table))
+    return partitions.agg(
+        F.count_if(row == 0).alias("files"), F.count("*").alias("row_count"), F.max(row + 1).alias("largest")
     )
 
 
 def compact(table: Table, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
-    """Rewrite the partitions that have more files than their rows need, or a file that is too large.
+    """Rewrite the partitions that have twice the files that their rows need, or a file that is too large.
 
     Each gets as many tasks as it needs files, so a large partition is not funnelled through one.
     """
     needed = {}
     for partition, files, row_count, largest in file_counts(table).collect():
         fewest = ceil(row_count / max_rows_per_file)
-        if files > 2 * fewest - 1 or largest > max_rows_per_file:
+        if files >= 2 * fewest or largest > max_rows_per_file:
             needed[partition] = fewest
     if not needed:
         return
 
-    place = F.array_position(F.lit([value or "" for value in needed]), F.coalesce(table.partition_by, F.lit("")))
+    place = F.array_position(F.lit([value or "" for value in needed]), F.coalesce(_partition(table), F.lit("")))
     tasks = F.element_at(F.lit(list(needed.values())), place.cast("int"))
     first_task = F.element_at(F.lit([0, *accumulate(needed.values())]), place.cast("int"))
     # Dealing rows out by where they lie is even however alike they are, and the same when a task is retried.
     task = first_task + F.pmod(F.hash("_file") + F.col("_row"), tasks)
     dealt = table.read_with_origin(needed).repartitionById(sum(needed.values()), task.cast("int"))
     table.replace_partitions(dealt.drop("_file", "_row"), needed, max_rows_per_file=max_rows_per_file)
+
+
+def _partition(table: Table) -> Column:
+    return F.col(table.partition_by) if table.partition_by else F.lit(None).cast("string")

@@ -120,16 +120,19 @@ class Table:
     ) -> None:
         """In one step, drop the given partitions and add the rows. New columns read as null in older rows.
 
-        A stream passes its `batch_id`. A batch that the table already holds, replayed after a restart, is ignored.
+        A stream passes its `batch_id`. The last batch, which a restarted stream may replay, is not taken in twice.
         """
         schema, kept, last_batch = rows.schema, [], None
         if self._version:
             schema = _widened(StructType.fromJson(self._version.schema), schema)
             kept = [folder for folder in self._version.folders if _partition_of(folder) not in partitions]
             last_batch = self._version.last_batch
-        if batch_id is None or last_batch is None or batch_id > last_batch:
-            added = self._write(rows, max_rows_per_file)
-            self._publish(schema, kept + added, last_batch if batch_id is None else batch_id)
+        if batch_id is not None and last_batch is not None and batch_id <= last_batch:
+            if batch_id < last_batch:
+                raise ValueError(f"{self.path} is at batch {last_batch}, not {batch_id}: the stream lost its progress")
+            return
+        added = self._write(rows, max_rows_per_file)
+        self._publish(schema, kept + added, last_batch if batch_id is None else batch_id)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed loads. A load still being written is among them, so ask between runs."""
@@ -173,8 +176,9 @@ class Table:
 
 
 def _partition_of(folder: str) -> Partition:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else unquote(value)
+    """A table that is not partitioned counts as one null partition."""
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else unquote(value)
 
 
 def _widened(known: StructType, offered: StructType) -> StructType:
@@ -194,7 +198,7 @@ class Warehouse:
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "warehouse")
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
-        """Open a table, named like `gold.freight_cost`, whether or not it exists yet."""
+        """Open a table, named like `gold.route_settlement`, whether or not it exists yet."""
         return Table(self.spark, f"{self.folder}/{name.replace('.', '/')}", partition_by)
 
     def table_names(self) -> list[str]:
@@ -204,7 +208,7 @@ class Warehouse:
         return [name for name in names if self.table(name).exists()]
 
     def register_views(self) -> None:
-        """Make the current version of every table available to SQL, as a view named like `gold_freight_cost`."""
+        """Make the current version of every table available to SQL, as a view named like `gold_route_settlement`."""
         for name in self.table_names():
             self.read(name).createOrReplaceTempView(name.replace(".", "_"))
 

@@ -53,6 +53,14 @@ def test_an_export_needs_a_database(spark, sample, warehouse, tmp_path):
     assert not export.exported_rows(spark, database).isEmpty()
 
 
+def test_extracting_from_a_database(spark, warehouse, tmp_path):
+    database, days = embedded_database(spark), [(date(2025, 1, 1), None), (date(2026, 1, 1), None)]
+    database.create_table(frame(spark, "fecha_caratula date, fecha_liquidacion date", days), "parcel_lines")
+    (tmp_path / "database.json").write_text(json.dumps({"url": database.url}))
+    main(["extract", "parcel_lines", "--database", str(tmp_path / "database.json"), "--warehouse", warehouse.folder])
+    assert rows_of(warehouse.read("bronze.parcel_lines_since")) == days[1:]
+
+
 def test_following_without_an_interval_catches_up_and_stops(warehouse, tmp_path):
     reading = {"codigo": "1", "feed": "bench", "aud_fecha_proc": datetime(2026, 1, 1)}
     write_extract(tmp_path / "landing" / "a.parquet", "parcel_measurements", [reading])
@@ -60,9 +68,10 @@ def test_following_without_an_interval_catches_up_and_stops(warehouse, tmp_path)
     assert rows_of(DIMENSIONS.read(warehouse), "codigo") == [("1",)]
 
 
-def test_compacting(spark, warehouse):
+@pytest.mark.parametrize("partition_by", ["month", None])
+def test_compacting(spark, warehouse, partition_by):
     for number in range(2):
-        warehouse.table("silver.t", "month").append(frame(spark, "month string, n int", [("2026-01", number)]))
+        warehouse.table("silver.t", partition_by).append(frame(spark, "month string, n int", [("2026-01", number)]))
     main(["compact", "silver.t", "--warehouse", warehouse.folder])
     assert len(warehouse.read("silver.t").inputFiles()) == 1
 

@@ -83,6 +83,12 @@ def test_a_replayed_batch_is_ignored(spark, warehouse):
     assert rows_of(warehouse.read("silver.t")) == [(0,), (1,), (None,)]
 
 
+def test_a_stream_that_starts_over_is_refused(spark, warehouse):
+    warehouse.table("silver.t").append(spark.range(1), batch_id=5)
+    with pytest.raises(ValueError, match="lost its progress"):
+        warehouse.table("silver.t").append(spark.range(1), batch_id=0)
+
+
 def test_a_second_writer_is_refused(spark, warehouse):
     first, second = warehouse.table("gold.t"), warehouse.table("gold.t")
     first.replace(spark.range(1))
