@@ -105,11 +105,12 @@ def _compact(arguments: Namespace) -> None:
 
 
 def _unused(arguments: Namespace) -> None:
-    """List the folders that no table uses any more, for a retention job to remove."""
+    """List the folders and files that no table uses any more, for a retention job to remove."""
     warehouse = _warehouse(arguments)
     for name in warehouse.table_names():
-        for folder in warehouse.table(name).unused_folders():
-            print(folder)
+        table = warehouse.table(name)
+        for path in table.unused_folders() + table.old_version_files():
+            print(path)
 
 
 def _warehouse(arguments: Namespace) -> Warehouse:

@@ -27,6 +27,11 @@ def total(*numbers: ColumnOrName) -> Column:
     return reduce(add, map(or_zero, numbers))
 
 
+def clipped(number: Column, least: float, greatest: float) -> Column:
+    """The number, moved into a range. Null stays null, which it would not with Spark's `least` and `greatest`."""
+    return F.when(number < least, least).when(number > greatest, greatest).otherwise(number)
+
+
 def round_half_even(number: ColumnOrName) -> Column:
     """The nearest whole number, halves going to the even one; a plain cast would truncate."""
     return F.rint(number).try_cast("long")

@@ -35,7 +35,7 @@ def with_periods(monthly: DataFrame) -> DataFrame:
 
 
 def unit_economics(monthly: DataFrame) -> DataFrame:
-    """Ratios worked out again from each record's own figures, because the formulas in the sheets cannot be trusted."""
+    """Each record's parcels per trip and revenue per unit of work, null where the divisor is missing or 0."""
     return monthly.dropna(subset=["month"]).select(
         *RECORD,
         "month",

@@ -32,9 +32,10 @@ def document_requirements(documents: DataFrame, trucks: DataFrame, lists: Master
     satellite_branches = lists.members("satellite_branch", "prov_codigo").toDF("branch")
     exempt = lookup(trucks.dropna(subset=["branch"]), satellite_branches, "branch", "left_anti")
     held = documents.select(
-        entity_id("entidad", "id_tabla").alias("id"), F.col("descripcion_documentacion").alias(
-            "document"
-        ), "fecha_vto", "obligatorio"
+        entity_id("entidad", "id_tabla").alias("id"),
+        F.col("descripcion_documentacion").alias("document"),
+        "fecha_vto",
+        "obligatorio",
     )
     satellite = F.col("document").eqNullSafe(rules.satellite_certificate)
     # Only these certificates need their truck, so the other documents are not shuffled.

@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelyard.functions.values import or_zero
+from parcelyard.functions.values import clipped, or_zero
 from parcelyard.operators.periods import each_day
 from parcelyard.plans.calendars.days import day_range, with_day_kinds
 from parcelyard.plans.sla.shipments import dated_parcels
@@ -60,27 +60,38 @@ def _network_shape(known: DataFrame, holidays: DataFrame, known_until: date, las
     first = known_until - timedelta(weeks=TREND_WEEKS, days=-1)
     days = with_day_kinds(day_range(known.sparkSession, first, last), holidays).join(totals, "fecha", "left")
 
-    all_days = Window.partitionBy()
-    age, volume = F.datediff(F.lit(known_until), "fecha"), or_zero("volume")
-    days = days.withColumn("span", F.max(F.when(volume > 0, age + 1)).over(all_days))
-    observed = (age >= 0) & (age < F.col("span"))
+    age = F.datediff(F.lit(known_until), "fecha")
+    days = days.select("fecha", "is_holiday", or_zero("volume").alias("volume"), age.alias("age"))
+    history_days = F.max(F.when(F.col("volume") > 0, F.col("age") + 1)).over(Window.partitionBy())
+    days = days.withColumn("history_days", history_days)
+    days = days.withColumn("observed", F.col("age").between(0, F.col("history_days") - 1))
+
+    shaped = (
+        days.withColumn("shape", F.exp(-_daily_growth() * F.col("age")))
+        .transform(_fitted_to_volume)
+        .transform(_fitted_to_volume, F.weekday("fecha"))
+        .transform(_fitted_to_volume, F.col("is_holiday"))
+    )
+    recency = F.when(F.col("observed"), F.pow(0.5, F.col("age") / LEVEL_HALF_LIFE_DAYS))
+    level_weight = F.try_divide(recency, F.sum(recency * F.col("shape")).over(Window.partitionBy()))
+    return shaped.select("fecha", "shape", level_weight.alias("level_weight"))
 
-    def ratio(above: Column, below: Column, *within: Column) -> Column:
-        window = Window.partitionBy(*within)
-        dividend, divisor = (F.sum(or_zero(part)).over(window) + _SMOOTHING_PARCELS for part in (above, below))
-        return dividend / divisor
 
-    # Growth compares two halves of whole weeks, so the weekly rhythm cancels out.
-    half = F.floor(F.col("span") / 14) * 7
+def _daily_growth() -> Column:
+    """The growth from the earlier half of the history to the later. Both are whole weeks, so weekdays cancel out."""
+    age, volume, half = F.col("age"), F.col("volume"), F.floor(F.col("history_days") / 14) * 7
     later, earlier = F.when(age < half, volume), F.when(age.between(half, 2 * half - 1), volume)
-    growth = or_zero(F.try_divide(F.log(ratio(later, earlier)), half))
-    growth = F.greatest(F.least(growth, F.lit(MAX_DAILY_GROWTH)), F.lit(-MAX_DAILY_GROWTH))
-    days = days.withColumn("shape", F.exp(-growth * age))
+    growth = or_zero(F.try_divide(F.log(_ratio_of_sums(later, earlier)), half))
+    return clipped(growth, -MAX_DAILY_GROWTH, MAX_DAILY_GROWTH)
+
 
+def _fitted_to_volume(days: DataFrame, *alike: Column) -> DataFrame:
+    """Scale the shape of each group of like days so that, over the history, it adds up to their volume."""
     shape = F.col("shape")
-    for alike in ([], [F.weekday("fecha")], [F.col("is_holiday")]):
-        days = days.withColumn("shape", shape * ratio(volume, F.when(observed, shape), *alike))
+    return days.withColumn("shape", shape * _ratio_of_sums(F.col("volume"), F.when(F.col("observed"), shape), *alike))
+
 
-    recency = F.when(observed, F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS))
-    level_weight = F.try_divide(recency, F.sum(recency * shape).over(all_days))
-    return days.select("fecha", "shape", level_weight.alias("level_weight"))
+def _ratio_of_sums(above: Column, below: Column, *within: Column) -> Column:
+    window = Window.partitionBy(*within)
+    dividend, divisor = (F.sum(or_zero(part)).over(window) + _SMOOTHING_PARCELS for part in (above, below))
+    return dividend / divisor

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.dates import MISSING_DATE
-from parcelyard.functions.values import band_from, or_zero
+from parcelyard.functions.values import band_from, clipped, or_zero
 from parcelyard.operators.joins import lookup
 from parcelyard.operators.selection import least_per_key
 from parcelyard.plans.scan_codes import DELIVERY_CODES
@@ -50,7 +50,7 @@ def score_parcels(outcomes: DataFrame, cutoff: date) -> DataFrame:
         "branch": F.col("sucursal"),
         "created_on": F.weekday("fecha_ge").cast("string"),
         "due_on": F.weekday("vto_sla_servicio").cast("string"),
-        "days_allowed": _clipped(F.datediff("vto_sla_servicio", "fecha_ge"), 0, 14).cast("string"),
+        "days_allowed": clipped(F.datediff("vto_sla_servicio", "fecha_ge"), 0, 14).cast("string"),
         "weight": band_from("peso_tomado", _WEIGHT_STEPS_KG).cast("string"),
     }
     settled = outcomes.where((F.col("fecha_ge") < cutoff) & (F.col("vto_sla_servicio") < cutoff))
@@ -73,8 +73,8 @@ def score_routes(outcomes: DataFrame, cutoff: date) -> DataFrame:
         "centre": F.col("service_center"),
         "shift": F.col("turno_despacho"),
         # Centred on a typical route, which is therefore what a missing value stands for.
-        "distance": F.round((_clipped(F.col("km"), 0, 500) - 125) / 25) / 2,
-        "load": F.round((_clipped(F.col("despachados"), 0, 200) - 70) / 10) / 2,
+        "distance": F.round((clipped(F.col("km"), 0, 500) - 125) / 25) / 2,
+        "load": F.round((clipped(F.col("despachados"), 0, 200) - 70) / 10) / 2,
     }
     past, coming = outcomes.where(F.col("fecha") < cutoff), outcomes.where(F.col("fecha") >= cutoff)
     return with_risk(past, coming, "low", features, "id_transportista").select("id_ruta", "low", "risk")
@@ -114,7 +114,3 @@ def _fit_log_odds(training: DataFrame, label: str, features: list[str]) -> Calla
 
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
-
-
-def _clipped(number: Column, least: float, greatest: float) -> Column:
-    return F.when(number < least, least).when(number > greatest, greatest).otherwise(number)

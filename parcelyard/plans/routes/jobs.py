@@ -2,69 +2,25 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from parcelyard.functions.values import or_zero
-from parcelyard.operators.aggregates import totals_side_by_side
-from parcelyard.operators.columns import stack
 from parcelyard.plans.freight.trips import latest_settlements, without_test_accounts
-from parcelyard.plans.routes import cleaning, enrichment, payouts, pricing, reconciliation, unused_vehicles
+from parcelyard.plans.routes import cleaning, enrichment, landing, payouts, pricing, reconciliation, unused_vehicles
 from parcelyard.plans.workforce.drivers import current_drivers
 from parcelyard.rules import DEFAULT_RULES, Rules
-from parcelyard.session import run_concurrently
 from parcelyard.sources.extracts import Extracts
 from parcelyard.sources.scratch import materialize
-from parcelyard.sources.sheets import with_header_names
 from parcelyard.sources.tables import Warehouse
 
-# Other systems read the bronze dispatch table, so its columns are fixed instead of following the query.
-DISPATCH_TABLE = "bronze.dispatches"
-DISPATCH_COLUMNS = {
-    "route_id": "bigint",
-    "fecha": "date",
-    "patente": "string",
-    "subca": "string",
-    "branch": "string",
-    "parcels": "bigint",
-    "success": "double",
-    "visited": "double",
-}
-
 
 def route_bronze_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Land the route, dispatch, rate, request and credit exports in bronze, and return control totals per table."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)
-    requests, credits = extracts.sheet("unused_requests"), extracts.sheet("credits")
-    sheets = {
-        "bronze.requests": with_header_names(cleaning.first_requests(requests), "unused_requests"),
-        "bronze.credits": with_header_names(credits, "credits"),
-    }
-    run_concurrently(
-        spark, [partial(_land_reports, extracts, warehouse, rules), partial(warehouse.publish_all, sheets)]
-    )
-
-    controls = {
-        "routes": (extracts.table("route_reports"), F.sum("despachados")),
-        "dispatches": (extracts.table("dispatch_reports"), F.sum("parcels")),
-        "rates": (extracts.lists.rows("rate_card"), F.sum("corta")),
-        "requests": (requests, F.count("Fecha")),
-        "credits": (credits, F.sum("TOTAL A PAGAR")),
-    }
-    read, written = [], []
-    for name, (source, amount) in controls.items():
-        tally = [F.lit(name).alias("table_name"), F.count("*").alias("rows")]
-        read.append(source.agg(*tally))
-        written.append(warehouse.read(f"bronze.{name}").agg(*tally, or_zero(amount).cast("double").alias("total")))
-    return totals_side_by_side(
-        ["table_name"], (stack(read), {"rows_read": "rows"}), (
-            stack(written), {"rows_written": "rows", "total": "total"}
-        )
-    )
+    landing.land_reports(extracts, warehouse, rules.routes)
+    landing.land_sheets(extracts, warehouse)
+    return landing.control_totals(extracts, warehouse)
 
 
 def route_enrich(
@@ -89,7 +45,7 @@ def route_settlement(
     extracts, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)
     if drivers is None:
         drivers = _drivers(extracts, rules)
-    reports, dispatches, card = _land_reports(extracts, warehouse, rules)
+    reports, dispatches, card = landing.land_reports(extracts, warehouse, rules.routes)
     routes = warehouse.publish("silver.routes", enrichment.enrich_routes(reports, dispatches, drivers, rules.routes))
     matches = pricing.match_rates(routes, _schedule(extracts, card))
     return warehouse.publish("gold.route_settlement", pricing.settle_routes(matches, rules.routes))
@@ -169,31 +125,6 @@ def carrier_payout_statement(spark: SparkSession, source_dir: str, *, rules: Rul
     return payouts.payout_statement(trips, routes, _unused_pay(extracts, routes, rules))
 
 
-def create_dispatch_table(warehouse: Warehouse) -> None:
-    """Set up the bronze dispatch table, unless it exists."""
-    warehouse.table(DISPATCH_TABLE).create(DISPATCH_COLUMNS)
-
-
-def load_dispatch_table(warehouse: Warehouse, dispatches: DataFrame) -> DataFrame:
-    """Replace the rows of the bronze dispatch table through its fixed mapping. Fails if it was not set up."""
-    table = warehouse.table(DISPATCH_TABLE)
-    table.replace_mapped(dispatches, {name: name for name in DISPATCH_COLUMNS})
-    return table.read()
-
-
-def _land_reports(extracts: Extracts, warehouse: Warehouse, rules: Rules) -> list[DataFrame]:
-    """Publish and return the bronze routes, dispatches and rates."""
-    create_dispatch_table(warehouse)
-    return run_concurrently(
-        warehouse.spark,
-        [
-            partial(warehouse.publish, "bronze.routes", cleaning.clean_routes(extracts.table("route_reports"))),
-            partial(load_dispatch_table, warehouse, _dispatches(extracts, rules)),
-            partial(warehouse.publish, "bronze.rates", cleaning.clean_rate_card(extracts.lists)),
-        ],
-    )
-
-
 def _dispatches(extracts: Extracts, rules: Rules) -> DataFrame:
     return cleaning.clean_dispatches(extracts.table("dispatch_reports"), extracts.lists, rules.routes)
 

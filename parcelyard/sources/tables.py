@@ -140,6 +140,10 @@ class Table:
         present = (folder for load in self._folder.names("load=*") for folder in self._folders_of(load))
         return [f"{self.path}/{folder}" for folder in present if folder not in in_use]
 
+    def old_version_files(self) -> list[str]:
+        """The files that describe earlier versions. Nothing reads them, and many make opening the table slower."""
+        return [f"{self.path}/_versions/{name}" for name in self._folder.names("_versions/*.json")[:-1]]
+
     def _published(self) -> _Version:
         if self._version is None:
             raise MissingTableError(f"there is no table at {self.path}")

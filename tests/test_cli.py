@@ -28,7 +28,8 @@ def test_a_report_is_published_under_the_given_rules(extracts, warehouse, tmp_pa
 
     capsys.readouterr()
     main(["unused", "--warehouse", warehouse.folder])
-    (replaced,) = capsys.readouterr().out.splitlines()
+    replaced, old_version = capsys.readouterr().out.splitlines()
+    assert old_version.endswith("0001.json")
     assert rows_of(warehouse.spark.read.parquet(replaced), "parcel_type") == [("PQ Chico",)]
 
 

@@ -71,6 +71,13 @@ def test_a_route_counts_the_documents_that_had_lapsed_and_were_not_renewed(spark
     assert found == [(1, 1, 1), (2, 1, 2), (3, 2, 3)]
 
 
+def test_the_outlook_starts_from_the_trucks_that_are_ready_today(spark, messy):
+    days = rows_of(jobs.fleet_readiness_outlook(spark, messy).groupBy("day").sum("ready_trucks"))
+    ready = [trucks for _, trucks in days]
+    assert ready[0] == jobs.fleet_readiness(spark, messy).where("ready = 'OK'").count() > 0
+    assert ready == sorted(ready, reverse=True)
+
+
 def test_gold_waits_for_silver_and_a_restart_completes_it(spark, sample, warehouse):
     with stopping_before_publishing("silver/fleet_trucks"):
         jobs.fleet_readiness(spark, sample, warehouse.folder)

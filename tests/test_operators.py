@@ -137,6 +137,19 @@ def test_common_stretches_cover_the_same_days_as_the_periods(spark):
     assert len(key_days) == len(set(key_days))
 
 
+def test_daily_stock_counts_the_spans_that_cover_each_day(spark):
+    random, days = Random(19), [date(2026, 1, d) for d in range(1, 21)]
+    rows = [(random.choice(["a", None]), random.choice([None, *days]), random.choice([None, *days])) for _ in range(60)]
+    rows.append(("never", None, None))
+
+    def stock(key, day):
+        return sum(k == key and start is not None and start <= day <= (end or day) for k, start, end in rows)
+
+    spans = {"n": (F.col("start"), F.col("end"))}
+    found = periods.daily_stock(frame(spark, "k string, start date, end date", rows), "k", spans, days[5], days[14])
+    assert rows_of(found) == [(key, day, stock(key, day)) for key in ("a", "never", None) for day in days[5:15]]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     random = Random(13)
     chain = random.sample(range(150), 150)

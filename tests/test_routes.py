@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from parcelyard.plans.routes import jobs
+from parcelyard.plans.routes import jobs, landing
 from parcelyard.sources.tables import MissingTableError
 from tests.helpers import listed, rows_of, sheet
 
@@ -80,7 +80,7 @@ def test_an_unused_vehicle_is_paid_once_a_day_at_the_nearest_zone(spark, marketp
 
 def test_bronze_keeps_sheet_headers_and_needs_the_dispatch_table_set_up(spark, sample, warehouse):
     with pytest.raises(MissingTableError):
-        jobs.load_dispatch_table(warehouse, jobs.dispatch_report_clean(spark, sample))
+        landing.load_dispatch_table(warehouse, jobs.dispatch_report_clean(spark, sample))
     jobs.route_bronze_load(spark, sample, warehouse.folder)
     assert "ENTITY ID _shipment_ route etc_" in warehouse.read("bronze.credits").columns
     assert len(warehouse.table_names()) == 5
