@@ -71,10 +71,12 @@ def pair_attempts(scans: DataFrame, horizon: timedelta, hot_waybills: Sequence[i
 
 
 def _logged_months_near(log: Table, arrived: DataFrame, horizon: timedelta) -> DataFrame:
+    """The log's months that the batch can reach, found from its distinct days."""
     time = F.col("chk_fecha")
     spans = arrived.select(F.to_date(time - horizon).alias("first"), F.to_date(time + horizon).alias("last")).distinct()
-    months = spans.select(F.explode(F.sequence(F.trunc("first", "month"), "last", F.expr("INTERVAL 1 MONTH"))))
-    return log.read({f"{month:%Y-%m}" for (month,) in months.collect()})
+    month_starts = F.sequence(F.trunc("first", "month"), "last", F.expr("INTERVAL 1 MONTH"))
+    months = spans.select(F.explode(F.transform(month_starts, lambda start: month_label(start))))
+    return log.read({month for (month,) in months.collect()})
 
 
 def _within_reach(logged: DataFrame, arrived: DataFrame, horizon: timedelta) -> DataFrame:
