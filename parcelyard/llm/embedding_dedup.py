@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found exactly by a pigeonhole join over low-dimensional subspaces.
 
 Equal vectors are merged first. Each distinct one is rotated and sent to the grid cells near it in every block (see
-`subspaces`). A cell range-joins its block's coordinates and verifies the cosine of the pairs it answers for. It hands on
+`subspaces`). A cell range-joins its block's coordinates and verifies the cosine of the pairs it answers for. It returns
 a count and one link per vector, never the pairs, so a crowd of near copies adds no more rows than it has members.
 """
 

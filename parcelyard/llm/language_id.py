@@ -57,7 +57,8 @@ def fit_language_model(
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")).dropna()
     words = map_batches(labelled, _count_words, "lang string, feature string, n bigint")
     words = words.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
-    features = map_batches(words, partial(_count_grams, longest_gram), "lang string, size int, feature string, n bigint")
+    columns = "lang string, size int, feature string, n bigint"
+    features = map_batches(words, partial(_count_grams, longest_gram), columns)
     counts = materialize(features.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n")))
     kept = _most_frequent(counts, max_entries).toArrow().sort_by([("feature", "ascending"), ("lang", "ascending")])
 
@@ -155,8 +156,8 @@ def _most_frequent(counts: DataFrame, max_entries: int) -> DataFrame:
             "total": F.sum(F.col("count") * F.col("n")).over(table),
         }
     )
-    floors = ranked.where(F.col("down_to_here") <= share).groupBy("lang", "size", "total").agg(F.min("n").alias("floor"))
-    floors = broadcast_if_few(materialize(floors))
+    floors = ranked.where(F.col("down_to_here") <= share).groupBy("lang", "size", "total")
+    floors = broadcast_if_few(materialize(floors.agg(F.min("n").alias("floor"))))
     return lookup(counts, floors, ["lang", "size"], "inner", where=F.col("n") >= F.col("floor")).drop("floor")
 
 

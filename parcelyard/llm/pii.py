@@ -63,7 +63,7 @@ def fit_pii_model(annotated: DataFrame, min_precision: float = 0.98, max_candida
     sample = candidates.orderBy(F.xxhash64(*candidates.columns), "features").limit(max_candidates).toArrow()
     labels, held_out = sample["personal"].to_numpy(), sample["text_hash"].to_numpy() % 4 == 0
     if len(set(zip(labels, held_out))) < 4:
-        raise ValueError("the examples must propose both personal and harmless spans, and enough of them to hold some out")
+        raise ValueError("the examples must hold enough personal and harmless spans to set some of each aside")
     rows = np.frombuffer(b"".join(sample["features"].to_pylist()), np.uint8).reshape(len(labels), -1)
 
     trees = boosting.fit_trees(rows[~held_out], labels[~held_out])
@@ -76,7 +76,7 @@ def fit_pii_model(annotated: DataFrame, min_precision: float = 0.98, max_candida
 
 
 def redact_pii(docs: DataFrame, model: PiiModel, text_col: str = "text") -> DataFrame:
-    """Add or replace `pii`, a list of `Finding` by kind and start, and `redacted`, the text with `[EMAIL]` and the like.
+    """Add or replace `pii`, a list of `Finding` by kind and start, and `redacted`, the text with `[EMAIL]` and so on.
 
     Whole texts are read. Spans are in code points, with the end excluded. Of proposed spans that overlap, the likeliest
     is taken, and in a tie the earliest and then the longest. Findings that overlap are redacted as one.

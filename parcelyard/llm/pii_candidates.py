@@ -28,7 +28,7 @@ _DIGITS = re.compile("[0-9]+")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DATE = re.compile(r"(?:19|20)\d\d([./-])[01]?\d\1[0-3]?\d\b|\b[0-3]?\d([./-])[0-3]?\d\2(?:19|20)\d\d\b")
 
-# The e-mail pattern also consumes a name that no domain follows, which keeps a long one from being tried at each letter.
+# The e-mail pattern also consumes a name without a domain, so that a long one is not tried again at each letter.
 _STRICT = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"),
     "ip": re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}"),
@@ -112,7 +112,8 @@ def _passes_check(kind: str, value: str) -> bool:
         return "@" in value
     groups = _DIGITS.findall(value)
     if kind == "ip":
-        return ":" not in value and all(len(part := group.lstrip("0")) <= 3 and int(part or 0) <= 255 for group in groups)
+        parts = [group.lstrip("0") for group in groups]
+        return ":" not in value and all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     digits = "".join(groups)
     return 9 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and luhn_sum(digits) % 10 == 0
 

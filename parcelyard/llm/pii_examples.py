@@ -20,7 +20,10 @@ SHAPES = {
         "W@W.T", "W.W@W.W.T", "W.##@W#.W.T", "Wé_W@W.T", "W @ W.T", "W [at] W [dot] T", "W.W(at)W.T", "W{at}W{dot}T",
         "W at W dot T", "W dot W at W dot W dot T",
     ),
-    "ip": ("O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "2001:HHH::HHHH:H", "fe80::HHHH:HH:HHHH", "2HHH" + ":HHHH" * 7),
+    "ip": (
+        "O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "2001:HHH::HHHH:H", "fe80::HHHH:HH:HHHH",
+        "2HHH:HHHH:HHHH:HHHH:HHHH:HHHH:HHHH:HHHH",
+    ),
     "card": (
         "4###############", "5###############", "4############", "4### #### #### ####", "5###-####-####-####",
         "6###.####.####.####", "37## ###### #####",
@@ -32,10 +35,10 @@ SHAPES = {
     ),
 }
 LOOK_ALIKES = (
-    "20##-0N-1#", "1#.0N.19##", "0N/1#/20##", "0N-0N-20## 1#:3#", "1#:3#:4#", "19##-20##", "N## ### ###", "N.###.###.###",
+    "20##-0N-1#", "1#.0N.19##", "0N/1#/20##", "0N-0N-20## 1#:3#", "1#:3#:4#", "19##-20##", "N## ### ###",
     "N##.N##.N##.N##", "#.#.#.#.#.#", "0.#########", "-N#.#######", "1############", "1#########", "978##########",
     "978-#-###-#####-#", "$N######", "HHHH##########HHHHHH", "HHa#######fHHHHHHHHHHHH", "19## 19## 20## 20##",
-    "N## N## N### N## N##", "W at W.T", "W at www.W.T", "W@W.png", "N######",
+    "N## N## N### N## N##", "W at W.T", "W at www.W.T", "N######", "N.###.###.###",
 )
 # Personal or not, according to the word that announces them.
 AMBIGUOUS = {"phone": ("N##N######", "N##-####", "N## N## ####"), "card": ("N###############",)}

@@ -11,7 +11,7 @@ EMBEDDING_NEAR_DEDUP = """
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding) AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
 ), links AS (
     SELECT a.vec_id, b.vec_id AS other
     FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id

@@ -26,7 +26,7 @@ WORDS = {
     Role.NEGATION: "not t no never nobody nor nicht nie kein keine ne pas jamais nunca",
     Role.REPORT: "said says wrote called claimed shouted told sagte schrieb nannte dit écrit dijo escribió llamó",
     Role.LINK: """
-        a an the am are re is s was were be to such so very really all and or little complete total ever
+        a an the am are aren re is isn s was wasn were weren be to such so very really all and or little complete total
         ein eine bist seid es êtes un une espèce de una muy tan
     """,
 }

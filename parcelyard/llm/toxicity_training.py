@@ -34,6 +34,7 @@ _SIGNIFICANT = 8.0
 _CANDIDATES_PER_ENTRY = 100
 # An entry that on average takes this share of the blame for its texts starts with the usual weight.
 _FULL_SHARE = 0.1
+_WORDS_PER_STEM = 3
 _PRIOR_VARIANCE = 4.0
 _STEPS = 400
 
@@ -47,21 +48,21 @@ def fit_lexicon(
     max_labels: int = 30_000,
     max_entries: int = 1_000,
 ) -> Lexicon:
-    """The built-in lexicon with up to `max_entries` learned entries, fitted on at most `max_labels` labelled texts.
+    """The built-in lexicon plus up to `max_entries` entries and their shared stems, from at most `max_labels` labels.
 
     The sample is chosen by a hash of the id. Labels other than 0 and 1, null ids and labels without a document are left
-    out. An id counts once: it is toxic if any of its labels says so, and has the greatest of its texts. Unless both
-    classes occur, there is nothing to learn and the built-in lexicon is returned.
+    out. Copies of a text count once, as toxic if any of their labels says so. Unless both classes occur, there is
+    nothing to learn and the built-in lexicon is returned.
     """
     sample = materialize(_sample(docs, labels, id_col, text_col, label_col, max_labels))
     base_rate = sample.agg(F.avg("toxic")).first()[0]
     if base_rate in (None, 0, 1):
         return Lexicon()
     candidates = _leaning_forms(sample, base_rate, max_entries * _CANDIDATES_PER_ENTRY)
-    prior = Lexicon(_most_blamed(sample, candidates, max_entries) | BUILT_IN_WEIGHTS)
-    columns = "toxic int, entries array<int>, factors array<double>"
-    examples = map_batches(sample, partial(_matched_texts, prior), columns).groupBy("toxic", "entries", "factors").count()
-    weights = _regress(examples.withColumn("order", F.xxhash64("*")).toArrow().sort_by("order"), prior.weights)
+    blamed = _most_blamed(sample, candidates, max_entries)
+    prior = Lexicon(_shared_stems(blamed, candidates) | blamed | BUILT_IN_WEIGHTS)
+    matched = map_batches(sample, partial(_matches, prior), "toxic int, entries array<int>, factors array<double>")
+    weights = _regress(matched.orderBy(F.xxhash64(*matched.columns)).limit(max_labels).toArrow(), prior.weights)
     return Lexicon(dict(zip(prior.entries.to_pylist(), weights)))
 
 
@@ -70,7 +71,7 @@ def _sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, labe
     given = given.where(F.col("toxic").isin(0, 1)).groupBy("id").agg(F.max("toxic").alias("toxic"))
     chosen = F.broadcast(given.orderBy(F.xxhash64("id"), "id").limit(size))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
-    return texts.groupBy("id", "toxic").agg(F.max(text_of("text")).alias("text")).drop("id")
+    return texts.groupBy(text_of("text").alias("text")).agg(F.max("toxic").alias("toxic"))
 
 
 def _leaning_forms(sample: DataFrame, base_rate: float, limit: int) -> Lexicon:
@@ -119,7 +120,14 @@ def _most_blamed(sample: DataFrame, candidates: Lexicon, limit: int) -> dict[str
     return {row.form: USUAL_WEIGHT * min(row.share / _FULL_SHARE, 1) for row in best}
 
 
-def _matched_texts(lexicon: Lexicon, batch: pa.RecordBatch) -> Iterator[tuple]:
+def _shared_stems(weights: dict[str, float], candidates: Lexicon) -> dict[str, float]:
+    """The leaning stems of several fully blamed words. They catch the endings that the sample lacks."""
+    words = [form for form, weight in weights.items() if weight == USUAL_WEIGHT and form.isalpha()]
+    uses = Counter(form for _, forms in entry_forms(pa.array(words, pa.string())) for form in forms.to_pylist())
+    return {stem: USUAL_WEIGHT for stem in candidates.entries.to_pylist() if uses[stem] >= _WORDS_PER_STEM}
+
+
+def _matches(lexicon: Lexicon, batch: pa.RecordBatch) -> Iterator[tuple]:
     """For each text with matches: its label, its entries, and the sum of the grammar's weights on each."""
     factors: dict[int, Counter] = {}
     for match in lexicon.matches(split_clause_words(batch["text"])):
@@ -133,10 +141,10 @@ def _regress(examples: pa.Table, prior: np.ndarray) -> np.ndarray:
     lists = examples["entries"].combine_chunks()
     rows, entries = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     factors = examples["factors"].combine_chunks().flatten().to_numpy()
-    labels, copies = examples["toxic"].to_numpy(), examples["count"].to_numpy()
+    labels = examples["toxic"].to_numpy()
     weights, steps, last_direction = prior.copy(), np.full(len(prior), 0.1), np.zeros(len(prior))
     for _ in range(_STEPS):
-        errors = copies * (sigmoid(CLEAN_LOG_ODDS + np.bincount(rows, weights[entries] * factors, len(labels))) - labels)
+        errors = sigmoid(CLEAN_LOG_ODDS + np.bincount(rows, weights[entries] * factors, len(labels))) - labels
         slope = np.bincount(entries, errors[rows] * factors, len(prior)) + (weights - prior) / _PRIOR_VARIANCE
         direction = np.sign(slope)
         steps = np.minimum(steps * np.where(direction == last_direction, 1.2, 0.5), 0.5)
