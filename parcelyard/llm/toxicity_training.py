@@ -90,14 +90,14 @@ def _leaning_forms(sample: DataFrame, base_rate: float, limit: int) -> Lexicon:
 
 
 def _count_forms(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """In how many texts, and how many toxic ones, each word and stem occurs."""
+    """In how many texts, and how many toxic ones, each word and stem occurs. A text may count a few words of a stem."""
     words = split_words(batch["text"])
     texts, codes = _distinct_pairs(words.texts(), words.codes)
     numbers, forms = zip(*entry_forms(words.distinct))
     encoded = pa.concat_arrays(forms).dictionary_encode()
     forms_of = np.full((len(words.distinct), len(forms)), -1)
     forms_of[np.concatenate(numbers), np.repeat(np.arange(len(forms)), list(map(len, forms)))] = encoded.indices
-    texts, found = _distinct_pairs(np.repeat(texts, len(forms)), forms_of[codes].ravel())
+    texts, found = _distinct_pairs(np.repeat(texts, len(forms)), forms_of[codes].ravel(), _WORDS_PER_STEM)
     toxic = np.bincount(found, batch["toxic"].to_numpy()[texts]).astype(np.int64)
     yield encoded.dictionary, np.bincount(found), toxic
 
@@ -152,8 +152,8 @@ def _regress(examples: pa.Table, prior: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _distinct_pairs(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and an item once, without the items that are -1."""
-    pairs = np.sort(texts[items >= 0] << 32 | items[items >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+def _distinct_pairs(texts: np.ndarray, items: np.ndarray, repeats: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text and an item up to `repeats` times, without the items that are -1."""
+    pairs = np.sort(np.append(np.full(repeats, -1), texts[items >= 0] << 32 | items[items >= 0]))
+    pairs = pairs[repeats:][pairs[repeats:] != pairs[:-repeats]]
     return pairs >> 32, pairs & 0xFFFFFFFF
