@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup(
     facts: DataFrame,
@@ -37,7 +39,7 @@ def lookup(
     return facts.join(table.withColumnsRenamed(keys), conditions, how).drop(*keys.values())
 
 
-def broadcast_if_few(keys: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count narrow rows of fixed width, and mark them for broadcast if they are few enough.
 
     Adaptive execution would find that out too, but only after it has shuffled the other side.

@@ -150,6 +150,9 @@ class StreamRules:
     late_after_hours: int = 1
     rejected_after_days: int = 35
     attempt_hours: int = 24
+    # A waybill with this many scans to pair at once is cut into slices of time.
+    hot_waybill_scans: int = 50_000
+    # A partition's small loads are merged once this many batches have written to it.
     merge_every_batches: int = 8
     # About a day's worth of serial numbers. It must not change once a table exists.
     serials_per_block: int = 1_000_000

@@ -18,6 +18,10 @@ class Folder:
         self._folder = self._as_path(self.path)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder with its file system's scheme, and with special characters escaped."""
+        return self._files.makeQualified(self._folder).toUri().toASCIIString().replace(":///", ":/", 1)
+
     def size(self) -> int:
         """The bytes in all files at or below the path."""
         return self._files.getContentSummary(self._folder).getLength()
@@ -26,10 +30,13 @@ class Folder:
         """The names of the entries that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, if any does."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+    def last_file(self, pattern: str, within: str) -> str | None:
+        """The last file by name in a subfolder's tree, through entries that match a glob pattern. Lists one branch."""
+        for status in reversed(self._matches(f"{within}/{pattern}")):
+            name = f"{within}/{status.getPath().getName()}"
+            if found := self.last_file(pattern, name) if status.isDirectory() else name:
+                return found
+        return None
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""

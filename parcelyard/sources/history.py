@@ -31,7 +31,7 @@ def bootstrap_history(history: Table, source: DataFrame, date_column: str, run_d
     """Copy the whole source if there is no history yet, and tell whether that was so."""
     if history.exists():
         return False
-    history.replace(_stamped(source, date_column, run_date))
+    history.replace(_merge_small_files(_stamped(source, date_column, run_date)))
     return True
 
 
@@ -63,12 +63,12 @@ def refresh_window(
         raise EmptyWindowError(f"the source of {history.path} has no {date_column} from {start} on")
 
     months = {month for month in history.partitions() if month is not None and month >= first_month}
-    history.replace_partitions(_merge_small_files(stack([before_window, fresh]), date_column), months)
+    history.replace_partitions(_merge_small_files(stack([before_window, fresh])), months)
 
 
-def _merge_small_files(rows: DataFrame, date_column: str) -> DataFrame:
-    """Lay rows out as full-sized files: small days share a task, and a very large day is spread over several."""
-    return rows.hint("rebalance", date_column)
+def _merge_small_files(rows: DataFrame) -> DataFrame:
+    """Lay rows out as full-sized files: a small month goes to one task, and a large one is spread over several."""
+    return rows.hint("rebalance", MONTH)
 
 
 def _stamped(rows: DataFrame, date_column: str, run_date: date) -> DataFrame:

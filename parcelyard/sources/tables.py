@@ -9,12 +9,13 @@ new folder, and a small numbered JSON file then names the folders that make up t
 
 Until that file exists, readers see the previous version. Nothing is ever deleted here; `Table.unused_folders` tells a
 retention job what it may remove. A table has one writer at a time.
+
+Read as plain Parquet, a table's folder would return replaced loads too. So it holds a notice that makes that fail.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from urllib.parse import unquote
@@ -32,6 +33,7 @@ from parcelyard.sources.scratch import scratch_folder
 Partition = str | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NOTICE = "not_plain_parquet=read_through_warehouse/notice.json"
 
 
 class MissingTableError(LookupError):
@@ -54,8 +56,8 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
-        newest = self._folder.last_name("_versions/*.json")
-        self._version = _Version(**self._folder.read_json(f"_versions/{newest}")) if newest else None
+        newest = self._folder.last_file("{[0-9],from-}*", within="_versions")
+        self._version = _Version(**self._folder.read_json(newest)) if newest else None
 
     @property
     def path(self) -> str:
@@ -71,24 +73,39 @@ class Table:
         """Whether a version has been published."""
         return self._version is not None
 
-    def partitions(self, min_loads: int = 1) -> set[Partition]:
-        """The values of the partition column that have rows, from at least so many different writes."""
-        loads = Counter(map(_partition_of, self._version.folders if self._version else ()))
-        return {partition for partition, count in loads.items() if count >= min_loads}
+    def partitions(self) -> set[Partition]:
+        """The values of the partition column that have rows."""
+        return set(self.loads())
+
+    def loads(self) -> dict[Partition, list[str]]:
+        """The folders that make up each partition, one for each write, the oldest first."""
+        loads: dict[Partition, list[str]] = {}
+        for folder in self._version.folders if self._version else ():
+            loads.setdefault(_partition_of(folder), []).append(folder)
+        return loads
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows, of all partitions or the given ones, as of opening the table or last writing through it."""
-        return self._read(self._folders_in(partitions))
+        return self.read_loads(self._folders_in(partitions))
 
     def read_with_origin(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Like `read`, with each row's data file as `_file` and its place in that file as `_row`."""
         folders = self._folders_in(partitions)
         if not folders:
-            return self._read([]).withColumns({"_file": F.lit(""), "_row": F.lit(0)})
-        return self._read(folders).withColumns(
+            return self.read_loads([]).withColumns({"_file": F.lit(""), "_row": F.lit(0)})
+        return self.read_loads(folders).withColumns(
             {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
         )
 
+    def read_loads(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some of the `loads`."""
+        schema = StructType.fromJson(self._published().schema)
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.select(*(f"`{name}`" for name in schema.names))
+
     def create(self, columns: Mapping[str, str]) -> None:
         """Create the table without rows from `{name: type}`, unless it exists."""
         if not self.exists():
@@ -108,24 +125,31 @@ class Table:
 
     def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
         """Add rows without touching the files already there. New columns read as null in older rows."""
-        self.replace_partitions(rows, (), batch_id=batch_id)
+        self.replace_loads(rows, (), batch_id=batch_id)
 
     def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], *, max_rows_per_file: int | None = None
+    ) -> None:
+        """In one step, drop the given partitions and add the rows. New columns read as null in older rows."""
+        dropped = set(self._folders_in(partitions)) if self.exists() else ()
+        self.replace_loads(rows, dropped, max_rows_per_file=max_rows_per_file)
+
+    def replace_loads(
         self,
         rows: DataFrame,
-        partitions: Collection[Partition],
+        folders: Collection[str],
         *,
         batch_id: int | None = None,
         max_rows_per_file: int | None = None,
     ) -> None:
-        """In one step, drop the given partitions and add the rows. New columns read as null in older rows.
+        """In one step, drop some of the `loads` and add the rows.
 
         A stream passes its `batch_id`. The last batch, which a restarted stream may replay, is not taken in twice.
         """
         schema, kept, last_batch = rows.schema, [], None
         if self._version:
             schema = _widened(StructType.fromJson(self._version.schema), schema)
-            kept = [folder for folder in self._version.folders if _partition_of(folder) not in partitions]
+            kept = [folder for folder in self._version.folders if folder not in folders]
             last_batch = self._version.last_batch
         if batch_id is not None and last_batch is not None and batch_id <= last_batch:
             if batch_id < last_batch:
@@ -141,8 +165,14 @@ class Table:
         return [f"{self.path}/{folder}" for folder in present if folder not in in_use]
 
     def old_version_files(self) -> list[str]:
-        """The files that describe earlier versions. Nothing reads them, and many make opening the table slower."""
-        return [f"{self.path}/_versions/{name}" for name in self._folder.names("_versions/*.json")[:-1]]
+        """The files that describe earlier versions, or whole folders of them. Nothing reads them."""
+        steps = _version_file(self._published().number).split("/")
+        return [
+            "/".join([self.path, *steps[:depth], name])
+            for depth in range(1, len(steps))
+            for name in self._folder.names("/".join([*steps[:depth], "*"]))
+            if name < steps[depth]
+        ]
 
     def _published(self) -> _Version:
         if self._version is None:
@@ -153,14 +183,6 @@ class Table:
         folders = self._published().folders
         return [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._published().schema)
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.select(*(f"`{name}`" for name in schema.names))
-
     def _write(self, rows: DataFrame, max_rows_per_file: int | None = None) -> list[str]:
         load = f"load={uuid4().hex}"
         writer = rows.write.option("maxRecordsPerFile", max_rows_per_file) if max_rows_per_file else rows.write
@@ -175,10 +197,18 @@ class Table:
     def _publish(self, schema: StructType, folders: list[str], last_batch: int | None = None) -> None:
         number = self._version.number + 1 if self._version else 1
         version = _Version(number, schema.jsonValue(), self.partition_by, folders, last_batch)
-        self._folder.create_json(f"_versions/{number:010d}.json", asdict(version))
+        if not self._folder.names(_NOTICE):
+            self._folder.create_json(_NOTICE, "Only some loads here are current. Read the table through Warehouse.")
+        self._folder.create_json(_version_file(number), asdict(version))
         self._version = version
 
 
+def _version_file(number: int) -> str:
+    """Versions are filed by hundreds within ten thousands, so that finding the newest lists few names."""
+    starts = sorted({number - number % 10_000, number - number % 100} - {0})
+    return "/".join(["_versions", *(f"from-{start:010d}" for start in starts), f"{number:010d}.json"])
+
+
 def _partition_of(folder: str) -> Partition:
     """A table that is not partitioned counts as one null partition."""
     value = folder.partition("/")[2].partition("=")[2]

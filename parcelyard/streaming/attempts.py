@@ -8,15 +8,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.functions.dates import month_label, seconds_between
-from parcelyard.operators.joins import broadcast_if_few, lookup
+from parcelyard.functions.dates import seconds_between
+from parcelyard.operators.joins import MAX_BROADCAST_ROWS, lookup
+from parcelyard.operators.periods import each_day
 from parcelyard.operators.selection import first_per_key
 from parcelyard.operators.sequences import hot_keys, with_next_value
 from parcelyard.plans.scan_codes import OUT_FOR_DELIVERY, OUTCOME_CODES
 from parcelyard.rules import Rules
-from parcelyard.sources.history import MONTH
 from parcelyard.sources.tables import Table, Warehouse
-from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block
+from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block, take_in
+
+# The partition column of the log of scans.
+DAY = "day"
 
 
 def _earliest_outcomes(attempts: DataFrame) -> DataFrame:
@@ -29,31 +32,30 @@ ATTEMPTS = KeyedTable("gold.live_delivery_attempts", BLOCK, _earliest_outcomes)
 def update_attempts(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: Rules) -> None:
     """Pair the batch's scans with each other and with earlier ones, and upsert the pairs that involve a new scan.
 
-    A scan that arrives later can only give an attempt an earlier outcome, so the table keeps the earliest.
+    A scan that arrives later can only give an attempt an earlier outcome, so the table keeps the earliest. Earlier
+    scans are logged by their day and sorted by waybill, and only the days next to a new scan are read.
     """
     horizon = timedelta(hours=rules.streams.attempt_hours)
-    log = warehouse.table("silver.attempt_scans", MONTH)
+    log = warehouse.table("silver.attempt_scans", DAY)
     arrived = (
         batch.dropna(subset=["gui_numero", "chk_fecha"])
         .where(F.col("chk_codigo").isin(OUT_FOR_DELIVERY, *OUTCOME_CODES))
         .drop("aud_fecha_proc")
-        .withColumn(MONTH, month_label("chk_fecha"))
+        .withColumn(DAY, F.to_date("chk_fecha").cast("string"))
     )
-    scans, candidates = arrived.withColumn("is_new", F.lit(True)), arrived
+    scans = arrived.withColumn("is_new", F.lit(True))
     if log.exists():
-        logged = _logged_months_near(log, arrived, horizon)
-        scans = scans.unionByName(_within_reach(logged, arrived, horizon).withColumn("is_new", F.lit(False)))
-        candidates = arrived.unionByName(logged)
+        scans = scans.unionByName(_within_reach(log, arrived, horizon).withColumn("is_new", F.lit(False)))
 
-    pairs = pair_attempts(scans, horizon, hot_keys(candidates, "gui_numero"))
+    pairs = pair_attempts(scans, horizon, hot_keys(scans, "gui_numero", rules.streams.hot_waybill_scans))
     ATTEMPTS.upsert(warehouse, pairs.select("*", serial_block("id_movimiento", rules.streams)), batch_id, rules.streams)
-    log.append(arrived, batch_id=batch_id)
+    take_in(log, arrived, batch_id, rules.streams, order=["gui_numero"])
 
 
 def pair_attempts(scans: DataFrame, horizon: timedelta, hot_waybills: Sequence[int]) -> DataFrame:
     """Each out-for-delivery scan with its waybill's first outcome within the horizon, if either of them `is_new`."""
     code = F.col("chk_codigo")
-    events = scans.drop(MONTH).withColumn("leaves", code == OUT_FOR_DELIVERY)
+    events = scans.drop(DAY).withColumn("leaves", code == OUT_FOR_DELIVERY)
     outcome = F.when(code.isin(*OUTCOME_CODES), F.struct("chk_fecha", "id_movimiento", "chk_codigo", "is_new"))
     # An outcome of the very same instant sorts before the attempt, so it cannot close it.
     followed = with_next_value(events, "gui_numero", ["chk_fecha", "leaves", "id_movimiento"], outcome, hot_waybills)
@@ -70,19 +72,15 @@ def pair_attempts(scans: DataFrame, horizon: timedelta, hot_waybills: Sequence[i
     )
 
 
-def _logged_months_near(log: Table, arrived: DataFrame, horizon: timedelta) -> DataFrame:
-    """The log's months that the batch can reach, found from its distinct days."""
-    time = F.col("chk_fecha")
-    spans = arrived.select(F.to_date(time - horizon).alias("first"), F.to_date(time + horizon).alias("last")).distinct()
-    month_starts = F.sequence(F.trunc("first", "month"), "last", F.expr("INTERVAL 1 MONTH"))
-    months = spans.select(F.explode(F.transform(month_starts, lambda start: month_label(start))))
-    return log.read({month for (month,) in months.collect()})
-
-
-def _within_reach(logged: DataFrame, arrived: DataFrame, horizon: timedelta) -> DataFrame:
+def _within_reach(log: Table, arrived: DataFrame, horizon: timedelta) -> DataFrame:
     """The logged scans that lie close enough to a new scan of the same waybill to pair with it."""
-    reach = arrived.groupBy("gui_numero").agg(
-        (F.min("chk_fecha") - horizon).alias("earliest"), (F.max("chk_fecha") + horizon).alias("latest")
+    earliest, latest = F.col("chk_fecha") - horizon, F.col("chk_fecha") + horizon
+    near_days = arrived.withColumn(DAY, each_day(F.to_date(earliest), F.to_date(latest)))
+    reach = near_days.groupBy("gui_numero", F.col(DAY).cast("string").alias(DAY)).agg(
+        F.min(earliest).alias("earliest"), F.max(latest).alias("latest")
     )
+    waybills_by_day = dict(reach.groupBy(DAY).count().collect())
+    if sum(waybills_by_day.values()) <= MAX_BROADCAST_ROWS:
+        reach = F.broadcast(reach)
     near = F.col("chk_fecha").between(F.col("earliest"), F.col("latest"))
-    return lookup(logged, broadcast_if_few(reach), "gui_numero", "left_semi", where=near)
+    return lookup(log.read(waybills_by_day), reach, ["gui_numero", DAY], "left_semi", where=near)

@@ -95,7 +95,7 @@ EARNINGS = LiveTable(
     "earnings",
     "trip_headers",
     records.update_earnings,
-    records.read_earnings,
+    records.EARNINGS.read,
     ("legajo_nro", "period", "trips", "resettled", "delivered", "earnings"),
 )
 

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.functions.dates import half_month_label, month_label
+from parcelyard.functions.dates import half_month_label
 from parcelyard.functions.parsing import whole_number
 from parcelyard.functions.values import or_zero
+from parcelyard.operators.joins import broadcast_if_few, lookup
+from parcelyard.operators.selection import first_per_key
 from parcelyard.plans.claims.cases import status_rank
 from parcelyard.plans.freight.trips import TRIP, without_test_accounts
 from parcelyard.plans.network.measurements import MEASURED_PARCEL, latest_measurements, usable_measurements
 from parcelyard.rules import Rules
-from parcelyard.sources.history import MONTH
 from parcelyard.sources.sheets import RECORD, sheet_records
 from parcelyard.sources.tables import Warehouse
-from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block
+from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block, take_in
 
-EARNINGS = "gold.live_carrier_earnings"
+_PAY_PERIOD = ["legajo_nro", "period"]
 
 
 def _combine_cases(rows: DataFrame) -> DataFrame:
@@ -32,6 +33,7 @@ CLAIM_CASES = KeyedTable("gold.live_claim_cases", BLOCK, _combine_cases)
 
 def update_claim_cases(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: Rules) -> None:
     """Fold a batch of whole exported files into each case's most advanced record and its number of records."""
+    _refuse_split_files(warehouse, batch, batch_id, rules)
     records = sheet_records(batch, "claims", ["case_id", "status", "amount"]).dropna(subset=["case_id"])
     changes = records.select(
         F.col("case_id").cast("string"),
@@ -45,6 +47,17 @@ def update_claim_cases(warehouse: Warehouse, batch: DataFrame, batch_id: int, ru
     CLAIM_CASES.upsert(warehouse, changes, batch_id, rules.streams)
 
 
+def _refuse_split_files(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: Rules) -> None:
+    """Fail if a file's header row and some of its records come in different batches, which would lose the records."""
+    log, headed = warehouse.table("silver.claim_files"), F.col("headed")
+    files = batch.where(F.col("sheet") == "claims").groupBy("file_path").agg((F.min("row_no") == 1).alias("headed"))
+    if log.exists():
+        earlier = log.read().withColumnRenamed("headed", "was_headed")
+        if split := lookup(earlier, files, "file_path", "left_semi", where=headed != F.col("was_headed")).first():
+            raise ValueError(f"{split.file_path} arrived in parts; deliver each exported file whole")
+    take_in(log, files, batch_id, rules.streams)
+
+
 DIMENSIONS = KeyedTable("gold.live_parcel_dimensions", BLOCK, latest_measurements)
 
 
@@ -64,38 +77,39 @@ def update_dimensions(warehouse: Warehouse, batch: DataFrame, batch_id: int, rul
 
 
 def _combine_settlements(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*TRIP, MONTH).agg(
+    return rows.groupBy(*TRIP, "period").agg(
         *(F.max_by(name, "id_liquidacion").alias(name) for name in ("id_liquidacion", "entregadas", "tot_a_pagar")),
         F.sum("settlements").alias("settlements"),
     )
 
 
-CURRENT_TRIPS = KeyedTable("silver.live_trips", MONTH, _combine_settlements)
+CURRENT_TRIPS = KeyedTable("silver.live_trips", "period", _combine_settlements)
+EARNINGS = KeyedTable(
+    "gold.live_carrier_earnings", "period", lambda rows: first_per_key(rows, _PAY_PERIOD, [F.desc("batch_id")])
+)
 
 
 def update_earnings(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: Rules) -> None:
-    """Merge a batch into the current settlement of each trip, then total the months that it touched again."""
+    """Merge a batch into the current settlement of each trip, then total the drivers' pay periods that it touched."""
     changes = without_test_accounts(batch.dropna(subset=TRIP), rules.freight).select(
         *TRIP,
         "id_liquidacion",
         "entregadas",
         "tot_a_pagar",
         F.lit(1).alias("settlements"),
-        month_label("fecha_caratula").alias(MONTH),
+        half_month_label("fecha_caratula").alias("period"),
     )
     CURRENT_TRIPS.upsert(warehouse, changes, batch_id, rules.streams)
-    months = {month for (month,) in changes.select(MONTH).distinct().collect()}
-    earnings = _earnings(CURRENT_TRIPS.read(warehouse, months))
-    warehouse.table(EARNINGS, MONTH).replace_partitions(earnings, months, batch_id=batch_id)
-
-
-def read_earnings(warehouse: Warehouse) -> DataFrame:
-    """The earnings as of the last batch."""
-    return warehouse.read(EARNINGS)
+    touched = changes.select(*_PAY_PERIOD).distinct()
+    periods = {period for (period,) in changes.select("period").distinct().collect()}
+    stored = warehouse.table(CURRENT_TRIPS.name).read(periods)
+    trips = CURRENT_TRIPS.combine(lookup(stored, broadcast_if_few(touched), _PAY_PERIOD, "left_semi"))
+    earnings = _earnings(trips).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    EARNINGS.upsert(warehouse, earnings, batch_id, rules.streams)
 
 
 def _earnings(trips: DataFrame) -> DataFrame:
-    return trips.groupBy("legajo_nro", half_month_label("fecha_caratula").alias("period"), MONTH).agg(
+    return trips.groupBy(*_PAY_PERIOD).agg(
         F.count("*").alias("trips"),
         F.count_if(F.col("settlements") > 1).alias("resettled"),
         F.sum(or_zero("entregadas")).alias("delivered"),

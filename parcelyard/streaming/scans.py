@@ -13,20 +13,23 @@ from parcelyard.functions.dates import hour_start, month_label
 from parcelyard.operators.joins import broadcast_if_few
 from parcelyard.plans.scan_codes import DELIVERY_CODES
 from parcelyard.plans.sla.shipments import REPEATABLE_MILESTONES, day_if_scanned_as
-from parcelyard.rules import Rules
+from parcelyard.rules import Rules, StreamRules
 from parcelyard.sources.history import MONTH
 from parcelyard.sources.tables import Warehouse
-from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block
+from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block, take_in
 
 QUARANTINE = "bronze.quarantined_scans"
 
 
 @contextmanager
-def unseen_scans(warehouse: Warehouse, ledger: str, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+def unseen_scans(
+    warehouse: Warehouse, ledger: str, batch: DataFrame, batch_id: int, rules: StreamRules
+) -> Iterator[DataFrame]:
     """The batch's scans, once each, less those of earlier batches. They enter the ledger when the block succeeds.
 
     A resent scan is an exact copy, time of arrival included. The ledger therefore files each batch's scan numbers under
     its days of arrival, and only those within this batch's span are read: next to none, unless files come out of order.
+    The batches of a day are merged as they come, so the ledger's folders follow the days.
     """
     seen, arrival = warehouse.table(ledger, partition_by="days"), F.col("aud_fecha_proc")
     first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
@@ -41,7 +44,7 @@ def unseen_scans(warehouse: Warehouse, ledger: str, batch: DataFrame, batch_id:
         scans = scans.join(broadcast_if_few(same_span), "id_movimiento", "left_anti")
     yield scans
     days = F.lit(f"{first_day}_{last_day}").alias("days")
-    seen.append(batch.select("id_movimiento", arrival, days), batch_id=batch_id)
+    take_in(seen, batch.select("id_movimiento", arrival, days), batch_id, rules, order=["aud_fecha_proc"])
 
 
 def _combine_milestones(rows: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ MILESTONES = KeyedTable("gold.live_milestones", BLOCK, _combine_milestones)
 
 def update_milestones(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules: Rules) -> None:
     """Fold a batch into each waybill's milestones, last scan and number of scans."""
-    with unseen_scans(warehouse, "silver.scans_in_milestones", batch, batch_id) as scans:
+    with unseen_scans(warehouse, "silver.scans_in_milestones", batch, batch_id, rules.streams) as scans:
         changes = scans.dropna(subset=["gui_numero", "chk_fecha"]).select(
             "gui_numero",
             *(day_if_scanned_as(code).alias(name) for name, code in REPEATABLE_MILESTONES.items()),
@@ -85,8 +88,8 @@ def update_hourly_counts(warehouse: Warehouse, batch: DataFrame, batch_id: int,
     """Add a batch to the counts per branch, hour and code, setting aside scans that are undated or far too late."""
     delay = F.col("aud_fecha_proc") - F.col("chk_fecha")
     rejected = delay.isNull() | (delay > timedelta(days=rules.streams.rejected_after_days))
-    with unseen_scans(warehouse, "silver.scans_in_hourly_counts", batch, batch_id) as scans:
-        warehouse.table(QUARANTINE).append(scans.where(rejected), batch_id=batch_id)
+    with unseen_scans(warehouse, "silver.scans_in_hourly_counts", batch, batch_id, rules.streams) as scans:
+        take_in(warehouse.table(QUARANTINE), scans.where(rejected), batch_id, rules.streams)
         changes = scans.where(~rejected).select(
             "prov_codigo",
             hour_start("chk_fecha").alias("hour_start"),

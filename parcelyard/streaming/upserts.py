@@ -1,13 +1,13 @@
-"""Keyed tables that take in a batch at a cost that follows the batch, not the table.
+"""Tables that take in a batch at a cost that follows the batch, not the table.
 
 Scans arrive weeks late, so a small batch touches a large part of a table. Rewriting that part every time would not keep
-up. A batch is therefore written beside the rows it updates and merged with them on reading, and every few batches the
-partitions that have such pending rows are rewritten with one row per key.
+up. A batch is therefore written beside the rows it updates and combined with them on reading. Where a partition's loads
+pile up, the small ones are merged with each other, and with a large one only once they come near its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.values import ColumnOrName, as_column
 from parcelyard.rules import StreamRules
-from parcelyard.sources.tables import Partition, Warehouse
+from parcelyard.sources.files import Folder
+from parcelyard.sources.tables import Table, Warehouse
 
 BLOCK = "block"
-MAX_BLOCKS = 4_096
+
+_BLOCK_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -35,22 +37,45 @@ class KeyedTable:
 
     def upsert(self, warehouse: Warehouse, changes: DataFrame, batch_id: int, rules: StreamRules) -> None:
         """Insert or update the keys of a batch, exactly once."""
-        table = warehouse.table(self.name, self.partition_by)
-        merged: Collection[Partition] = ()
-        if table.exists() and batch_id % rules.merge_every_batches == 0:
-            merged = table.partitions(min_loads=2)
-            changes = changes.unionByName(table.read(merged))
-        table.replace_partitions(self.combine(changes).hint("rebalance", self.partition_by), merged, batch_id=batch_id)
-
-    def read(self, warehouse: Warehouse, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current row of every key, in all partitions or the given ones."""
+        take_in(warehouse.table(self.name, self.partition_by), changes, batch_id, rules, combine=self.combine)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current row of every key."""
         table = warehouse.table(self.name)
-        wanted = table.partitions() if partitions is None else set(partitions)
-        pending = wanted & table.partitions(min_loads=2)
-        return table.read(wanted - pending).unionByName(self.combine(table.read(pending)))
+        pending = {partition for partition, loads in table.loads().items() if len(loads) > 1}
+        return table.read(table.partitions() - pending).unionByName(self.combine(table.read(pending)))
+
+
+def take_in(
+    table: Table,
+    rows: DataFrame,
+    batch_id: int,
+    rules: StreamRules,
+    *,
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    order: Sequence[str] = (),
+) -> None:
+    """Add a batch exactly once, and merge the loads that are due in the same step. Files are sorted by `order`."""
+    crowded = (loads for loads in table.loads().values() if len(loads) >= rules.merge_every_batches)
+    due = [load for loads in crowded for load in _of_like_size(table, loads)]
+    if due:
+        rows = rows.unionByName(table.read_loads(due))
+    partition = [table.partition_by] if table.partition_by else []
+    rows = combine(rows).hint("rebalance", *partition)
+    table.replace_loads(rows.sortWithinPartitions(*partition, *order) if order else rows, set(due), batch_id=batch_id)
+
+
+def _of_like_size(table: Table, loads: list[str]) -> list[str]:
+    """The loads from the first that is at most twice the size of all later ones. So a row is rewritten log n times."""
+    sizes = [Folder(table.spark, f"{table.path}/{load}").size() for load in loads]
+    return next((loads[first:] for first, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[first + 1 :])), [])
 
 
 def serial_block(serial: ColumnOrName, rules: StreamRules) -> Column:
-    """A partition for keys that are issued in sequence, so that old keys settle where no batch touches them."""
+    """A partition for keys that are issued in sequence, so that old keys settle where no batch touches them.
+
+    After the first 4,096, blocks widen as the serials double. Stray huge keys thus cannot make endless partitions.
+    """
     run = F.floor(as_column(serial) / rules.serials_per_block)
-    return F.pmod(run, F.lit(MAX_BLOCKS)).cast("string").alias(BLOCK)
+    width = F.pow(2, F.greatest(F.length(F.bin(F.abs(run))) - _BLOCK_BITS, F.lit(0))).cast("bigint")
+    return (run - F.pmod(run, width)).cast("string").alias(BLOCK)

@@ -1,14 +1,21 @@
 """Each live table must end up as a query over the whole extract would, however the rows arrive."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelyard.rules import DEFAULT_RULES
-from parcelyard.streaming import live_tables, scans, sql
-from tests.helpers import assert_matches_sql, read_extract, rows_of, stopping_before_publishing, write_extract
-
-MERGING_OFTEN = DEFAULT_RULES.override({"streams": {"merge_every_batches": 2, "serials_per_block": 10_000}})
+from parcelyard.sources.extracts import Extracts
+from parcelyard.sources.tables import Table
+from parcelyard.streaming import attempts, live_tables, records, scans, sql
+from parcelyard.streaming.upserts import serial_block
+from tests.helpers import assert_matches_sql, read_extract, rows_of, sheet, stopping_before_publishing, write_extract
+
+# Also slices the waybill that holds a third of the messy scans.
+MERGING_OFTEN = DEFAULT_RULES.override(
+    {"streams": {"merge_every_batches": 2, "serials_per_block": 10_000, "hot_waybill_scans": 100}}
+)
 
 
 def deliveries(folder, extract):
@@ -86,3 +93,79 @@ def test_a_running_stream_takes_in_new_files_and_merges_them(spark, warehouse, t
     finally:
         stream.stop()
     assert rows_of(warehouse.read(scans.MILESTONES.name), "last_code", "scans") == [("AS", 2)]
+
+
+@pytest.fixture
+def feed(spark, extracts, warehouse):
+    """Applies rows to a live table as its next batch, without the cost of starting a stream."""
+    batch_ids = iter(range(1_000))
+
+    def apply(live, rows, rules=DEFAULT_RULES):
+        batch = Extracts(spark, extracts(**{live.extract: rows})).table(live.extract)
+        live.apply_batch(warehouse, batch, next(batch_ids), rules)
+
+    return apply
+
+
+def test_a_late_scan_opens_only_the_days_beside_it_and_slicing_counts_resent_scans_once(feed, warehouse, monkeypatch):
+    noon = datetime(2026, 9, 1, 12)
+    feed(live_tables.ATTEMPTS, [scan(n, "ER", noon + timedelta(days=n)) for n in range(20)] * 2)
+
+    opened, sliced, read, pair = set(), [], Table.read_loads, attempts.pair_attempts
+    monkeypatch.setattr(Table, "read_loads", lambda table, loads: opened.update(loads) or read(table, loads))
+    monkeypatch.setattr(attempts, "pair_attempts", lambda *given: sliced.extend(given[2]) or pair(*given))
+    late = [scan(50, "DL", noon + timedelta(days=4, hours=1)), scan(51, "CA", noon + timedelta(days=15, hours=20))]
+    feed(live_tables.ATTEMPTS, late * 2, DEFAULT_RULES.override({"streams": {"hot_waybill_scans": 2}}))
+
+    assert sorted(load[-2:] for load in opened) == ["04", "05", "06", "16", "17", "18"] and sliced == [1]
+    closed = {4: 3_600, 15: 72_000}
+    assert rows_of(live_tables.ATTEMPTS.read(warehouse), "id_movimiento", "seconds") == [
+        (n, closed.get(n)) for n in range(20)
+    ]
+
+
+def test_a_late_settlement_rewrites_only_its_own_driver_s_earnings(feed, warehouse):
+    def trip(number, driver, day, pay):
+        keys = {"legajo_nro": driver, "prov_codigo": "BRU", "fecha_caratula": date(2026, 9, day)}
+        return {**keys, "id_liquidacion": number, "tot_a_pagar": pay}
+
+    first = [trip(1, "P1", 1, 10.0), trip(2, "P1", 2, 20.0), trip(3, "P1", 16, 1.0), trip(4, "P2", 1, 5.0)]
+    feed(live_tables.EARNINGS, first)
+    feed(live_tables.EARNINGS, [trip(5, "P1", 1, 15.0)])
+
+    table = warehouse.table(records.EARNINGS.name)
+    assert {period: len(loads) for period, loads in table.loads().items()} == {"2026-09 Q1": 2, "2026-09 Q2": 1}
+    assert rows_of(table.read_loads(table.loads()["2026-09 Q1"][1:]), "legajo_nro") == [("P1",)]
+    assert rows_of(live_tables.EARNINGS.read(warehouse), "legajo_nro", "trips", "resettled", "earnings") == [
+        ("P1", 1, 0, 1.0),
+        ("P1", 2, 1, 35.0),
+        ("P2", 1, 0, 5.0),
+    ]
+
+
+def test_folders_follow_days_not_batches_and_late_rows_do_not_rewrite_their_block(feed, warehouse):
+    start = datetime(2026, 9, 1)
+    feed(live_tables.MILESTONES, [{**scan(n, "RC", start), "gui_numero": n} for n in range(100, 50_000)])
+    (settled,) = warehouse.table(scans.MILESTONES.name).loads()["0"]
+    for number in range(1, 31):
+        feed(live_tables.MILESTONES, [scan(number, "TR", start + timedelta(hours=number))] * 2)
+    feed(live_tables.MILESTONES, [scan(3, "TR", start + timedelta(hours=3))])
+
+    most = DEFAULT_RULES.streams.merge_every_batches
+    ledger, block = (warehouse.table(name).loads() for name in ("silver.scans_in_milestones", scans.MILESTONES.name))
+    assert len(ledger) == 2 and all(len(loads) <= most for loads in [*ledger.values(), *block.values()])
+    assert block["0"][0] == settled
+    assert rows_of(live_tables.MILESTONES.read(warehouse).where("gui_numero = 1"), "scans") == [(30,)]
+
+
+def test_new_serials_never_return_to_a_settled_block(spark):
+    serials = spark.range(0, 10**12, 10**7).select("id", serial_block("id", DEFAULT_RULES.streams))
+    blocks = [block for _, block in rows_of(serials.withColumn("block", F.col("block").cast("long")))]
+    assert blocks == sorted(blocks) and 4_096 < len(set(blocks)) < 20_000
+
+
+def test_claim_records_that_arrive_apart_from_their_header_stop_the_stream(feed):
+    header, record = sheet("claims", ["ID DEL CASO"], ["1"])
+    feed(live_tables.CLAIM_CASES, [header])
+    with pytest.raises(ValueError, match="a.xlsx arrived in parts"):
+        feed(live_tables.CLAIM_CASES, [record])

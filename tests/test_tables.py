@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelyard.sources.scratch import materialize, shared_folder
 from parcelyard.sources.tables import MissingTableError
@@ -16,6 +17,27 @@ def test_replacing_changes_rows_and_schema_but_not_what_a_reader_holds(spark, wa
     assert rows_of(old) == [(1,)]
 
 
+@pytest.mark.parametrize("partition_by", [None, "p"])
+def test_reading_a_table_s_folder_as_plain_parquet_fails(spark, warehouse, partition_by):
+    table, rows = warehouse.table("gold.t", partition_by), frame(spark, "p string, n int", [("a", 1)])
+    for _ in range(2):
+        table.replace(rows)
+    for reader in (spark.read, spark.read.schema(rows.schema)):
+        with pytest.raises(Exception, match="read_through_warehouse"):
+            reader.parquet(table.path).collect()
+
+
+def test_versions_are_filed_so_that_no_folder_lists_them_all(spark, warehouse):
+    table = warehouse.table("gold.t")
+    for number in range(1, 206):
+        table._publish(StructType().add(f"version_{number}", "integer"), [])
+    versions = Path(table.path, "_versions")
+    (versions / "from-0000000300").mkdir()
+    assert warehouse.read("gold.t").columns == ["version_205"]
+    assert max(len(list(folder.glob("*.json"))) for folder in [versions, *versions.glob("from-*")]) == 100
+    assert len(table.old_version_files()) == 99 + 1 + 5
+
+
 def test_tables_can_be_queried_in_sql(spark, warehouse):
     warehouse.publish("gold.numbers", spark.range(3))
     warehouse.register_views()
