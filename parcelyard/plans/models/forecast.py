@@ -1,7 +1,8 @@
 """Forecasting each branch's daily parcels.
 
 A forecast is the branch's level times the network's shape for the day. Growth and the effects of weekdays and holidays
-are learnt from the whole network, because a small branch has too few parcels to show them.
+are learnt from the whole network, because a small branch has too few parcels to show them. All of the history
+counts, recent days more than older ones.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from parcelyard.operators.periods import each_day
 from parcelyard.plans.calendars.days import day_range, with_day_kinds
 from parcelyard.plans.sla.shipments import dated_parcels
 
-TREND_WEEKS = 24
+TREND_HALF_LIFE_DAYS = 84
 LEVEL_HALF_LIFE_DAYS = 42
 MAX_DAILY_GROWTH = 0.02
 
 # Added above and below every ratio, so that a few parcels cannot make an extreme one.
 _SMOOTHING_PARCELS = 5.0
+# Keeps a shrinking trend from exploding on a stray date far in the past.
+_MAX_LOG_SHAPE = 3.0
 
 
 def daily_volume(shipments: DataFrame) -> DataFrame:
@@ -54,20 +57,22 @@ def forecast_volume(volume: DataFrame, holidays: DataFrame, known_until: date, h
 def _network_shape(known: DataFrame, holidays: DataFrame, known_until: date, last: date) -> DataFrame:
     """Per day, the relative volume expected as `shape`, and what a parcel of that day adds to its branch's level.
 
-    The windows run over these two hundred or so days only.
+    Weeks are counted back from `known_until`. One in which the whole network had no parcel is taken for a gap in the
+    extract. The windows run over one row per day.
     """
     totals = known.groupBy("fecha").agg(F.sum("volume").alias("volume"))
-    first = known_until - timedelta(weeks=TREND_WEEKS, days=-1)
-    days = with_day_kinds(day_range(known.sparkSession, first, last), holidays).join(totals, "fecha", "left")
-
     age = F.datediff(F.lit(known_until), "fecha")
+    week_end = F.date_add("fecha", age % 7)
+    history = totals.select(each_day(F.date_sub(week_end, 6), week_end).alias("fecha")).distinct()
+    ahead = day_range(known.sparkSession, known_until + timedelta(days=1), last)
+    days = with_day_kinds(history.union(ahead), holidays).join(totals, "fecha", "left")
     days = days.select("fecha", "is_holiday", or_zero("volume").alias("volume"), age.alias("age"))
-    history_days = F.max(F.when(F.col("volume") > 0, F.col("age") + 1)).over(Window.partitionBy())
-    days = days.withColumn("history_days", history_days)
-    days = days.withColumn("observed", F.col("age").between(0, F.col("history_days") - 1))
+    oldest = F.max(F.when(F.col("volume") > 0, F.col("age"))).over(Window.partitionBy())
+    days = days.withColumn("observed", F.col("age").between(0, oldest))
 
     shaped = (
-        days.withColumn("shape", F.exp(-_daily_growth() * F.col("age")))
+        _with_growth(days)
+        .withColumn("shape", F.exp(F.least(-F.col("growth") * F.col("age"), F.lit(_MAX_LOG_SHAPE))))
         .transform(_fitted_to_volume)
         .transform(_fitted_to_volume, F.weekday("fecha"))
         .transform(_fitted_to_volume, F.col("is_holiday"))
@@ -77,12 +82,25 @@ def _network_shape(known: DataFrame, holidays: DataFrame, known_until: date, las
     return shaped.select("fecha", "shape", level_weight.alias("level_weight"))
 
 
-def _daily_growth() -> Column:
-    """The growth from the earlier half of the history to the later. Both are whole weeks, so weekdays cancel out."""
-    age, volume, half = F.col("age"), F.col("volume"), F.floor(F.col("history_days") / 14) * 7
-    later, earlier = F.when(age < half, volume), F.when(age.between(half, 2 * half - 1), volume)
-    growth = or_zero(F.try_divide(F.log(_ratio_of_sums(later, earlier)), half))
-    return clipped(growth, -MAX_DAILY_GROWTH, MAX_DAILY_GROWTH)
+def _with_growth(days: DataFrame) -> DataFrame:
+    """Add the daily `growth`: the slope of the whole weeks' log volumes, weighted by volume and recency."""
+    age, week, everything = F.col("age"), Window.partitionBy(F.floor(F.col("age") / 7)), Window.partitionBy()
+    volume = F.when(F.bool_and("observed").over(week), F.sum("volume").over(week))
+    days = days.withColumns(
+        {
+            "weight": volume * F.pow(0.5, F.min(age).over(week) / TREND_HALF_LIFE_DAYS),
+            "time": -F.min(age).over(week),
+            "size": F.log(volume),
+        }
+    )
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(F.col("weight") * value).over(everything), F.sum("weight").over(everything))
+
+    time, size = F.col("time"), F.col("size")
+    centred = days.withColumns({"time": time - mean(time), "size": size - mean(size)})
+    slope = or_zero(mean(time * size) / (mean(time * time) + 1))
+    return centred.withColumn("growth", clipped(slope, -MAX_DAILY_GROWTH, MAX_DAILY_GROWTH))
 
 
 def _fitted_to_volume(days: DataFrame, *alike: Column) -> DataFrame:

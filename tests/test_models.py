@@ -87,6 +87,14 @@ def test_the_forecast_learns_weekdays_and_holidays_and_ignores_the_future(spark)
     assert {(branch, day): value for branch, day, _, value in rows_of(result)} == pytest.approx(expected, rel=0.15)
 
 
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    rows = [("BRU", KNOWN_UNTIL - timedelta(days=age), 100) for age in range(400)]
+    volume = frame(spark, "sucursal string, fecha date, volume bigint", [*rows, ("OLD", rows[-1][1], 50)])
+    result = forecast.forecast_volume(volume, frame(spark, "fecha date", []), KNOWN_UNTIL, 1)
+    (_, steady), (_, old) = rows_of(result, "sucursal", "forecast")
+    assert steady == pytest.approx(100, rel=0.02) and 0 < old < 0.1
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_size_classes_are_tight_and_numbered_from_small_to_large(spark, data_dir, scale):
     sizes = jobs.parcel_size_classes(spark, data_dir / scale).toArrow().to_pandas()
