@@ -13,17 +13,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from parcelyard.plans.fleet.landing import FLEET_QUERIES
 from parcelyard.plans.freight.landing import CONTROL_AMOUNTS, extract_recent
 from parcelyard.plans.nightly import nightly_refresh
+from parcelyard.plans.routes.landing import create_dispatch_table
 from parcelyard.rules import DEFAULT_RULES, Rules
 from parcelyard.session import build_session
-from parcelyard.sources.database import Database, Slices
+from parcelyard.sources.database import Database, NativeQuery, Slices, land_queries
 from parcelyard.sources.history import MAX_ROWS_PER_FILE, compact
 from parcelyard.sources.tables import Warehouse
 from parcelyard.streaming.live_tables import LIVE_TABLES
 
 DOMAINS = (
     "freight",
+    "billing",
     "routes",
     "workforce",
     "fleet",
@@ -62,6 +65,11 @@ def _list(_: Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _init(arguments: Namespace) -> None:
+    """Create the tables whose columns are fixed, which their loads expect to find."""
+    create_dispatch_table(_warehouse(arguments))
+
+
 def _run(arguments: Namespace) -> None:
     """Run a job. A report, which has no table of its own, is published as gold.<job>."""
     job, warehouse = available_jobs()[arguments.job], _warehouse(arguments)
@@ -71,10 +79,12 @@ def _run(arguments: Namespace) -> None:
         "run_date": arguments.run_date,
         "rules": arguments.rules,
         "database": arguments.database,
+        "table_name": arguments.table_name,
     }
     if "database" in parameters and arguments.database is None:
         raise SystemExit(f"{arguments.job} needs --database")
-    result = job(warehouse.spark, arguments.source, **{name: offered[name] for name in offered if name in parameters})
+    source = arguments.source if len(arguments.source) > 1 else arguments.source[0]
+    result = job(warehouse.spark, source, **{name: offered[name] for name in offered if name in parameters})
     if "warehouse_dir" not in parameters and "database" not in parameters:
         result = warehouse.publish(f"gold.{arguments.job}", result)
     result.show(truncate=False)
@@ -87,6 +97,11 @@ def _extract(arguments: Namespace) -> None:
     extract_recent(arguments.database, _warehouse(arguments), arguments.table, since, slices)
 
 
+def _land(arguments: Namespace) -> None:
+    """Land named queries of an operational database in bronze: the given ones, or else those of the fleet system."""
+    land_queries(arguments.database, _warehouse(arguments), arguments.queries)
+
+
 def _follow(arguments: Namespace) -> None:
     """Keep a live table current from the files that arrive in a folder."""
     stream = LIVE_TABLES[arguments.table].follow(
@@ -125,6 +140,11 @@ def _database_file(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
 
 
+def _queries_file(path: str) -> dict[str, str | NativeQuery]:
+    queries = json.loads(Path(path).read_text(encoding="utf-8"))
+    return {name: query if isinstance(query, str) else NativeQuery(**query) for name, query in queries.items()}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="parcelyard", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -135,21 +155,26 @@ def _parser() -> ArgumentParser:
         return subparser
 
     add_command(_list)
-    run, extract, follow, merge, unused = map(add_command, (_run, _extract, _follow, _compact, _unused))
-    for subparser in (run, extract, follow, merge, unused):
+    init, run, extract, land, follow = map(add_command, (_init, _run, _extract, _land, _follow))
+    merge, unused = map(add_command, (_compact, _unused))
+    for subparser in (init, run, extract, land, follow, merge, unused):
         subparser.add_argument("--warehouse", required=True, help="folder of the bronze, silver and gold tables")
     for subparser in (run, extract, follow):
         subparser.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="JSON file of changed rules")
+    for subparser in (run, extract, land):
+        needed = subparser is not run
+        subparser.add_argument("--database", type=_database_file, required=needed, help="JSON file with a JDBC url")
 
     run.add_argument("job", choices=available_jobs(), metavar="job")
-    run.add_argument("--source", required=True, help="folder of the extracts")
+    run.add_argument("--source", required=True, nargs="+", help="folders of extracts or warehouses, searched in order")
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd; today if left out")
-    run.add_argument("--database", type=_database_file, help="JSON file with a JDBC url and options")
+    run.add_argument("--table-name", help="the one named table to land from the workbooks")
 
     extract.add_argument("table", choices=CONTROL_AMOUNTS)
-    extract.add_argument("--database", type=_database_file, required=True, help="JSON file with a JDBC url and options")
     extract.add_argument("--slices", type=int, default=8, help="how many connections read at once")
 
+    land.add_argument("--queries", type=_queries_file, default=FLEET_QUERIES, help="JSON file of names and queries")
+
     follow.add_argument("table", choices=LIVE_TABLES)
     follow.add_argument("--landing", required=True, help="folder in which the extract's Parquet files arrive")
     follow.add_argument("--every", help="interval such as '5 minutes'; if left out, catch up and stop")

@@ -5,7 +5,7 @@ Periods include both ends. A null end means that the period is still open.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,6 +65,14 @@ def common_stretches(periods: DataFrame, key: str) -> DataFrame:
     return lookup(stretches, periods, key, "inner", where=covers("valid_from"))
 
 
+def merged_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same days per key in periods `desde`, `hasta` that do not overlap, so that a join finds at most one."""
+    valid = periods.where(covers("desde")).withColumn("hasta", F.coalesce("hasta", F.lit(END_OF_TIME)))
+    earlier = Window.partitionBy(*keys).orderBy("desde", "hasta").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.greatest("desde", F.date_add(F.max("hasta").over(earlier), 1))
+    return valid.select(*keys, start.alias("desde"), "hasta").where(covers("desde"))
+
+
 def periods_of_change(daily: DataFrame, day: str, value: str) -> DataFrame:
     """Turn one value per day into gapless periods `valid_from`, `valid_to` that start wherever the value changes.
 

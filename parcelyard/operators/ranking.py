@@ -36,13 +36,16 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return upper_half.groupBy(*keys, "observations").agg(F.min(value).alias(value))
 
 
-def with_position(rows: DataFrame, order: Sequence[Column], position: str) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[Column], position: str, max_ranges: int | None = None) -> DataFrame:
     """Sort by a total order and add each row's `position`, from 0. Partitions come out in that order too.
 
     The rows are range-partitioned and numbered within their partition, then shifted by the sizes of the partitions
     before it. The checkpoint pins the sampled range bounds, so both passes and any retried task see the same split.
+    There are as many ranges as the session has shuffle partitions, up to `max_ranges`.
     """
-    numbered = checkpoint(rows.orderBy(*order)).withColumns(
+    too_many = max_ranges and int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > max_ranges
+    ranged = rows.repartitionByRange(max_ranges, *order) if too_many else rows.repartitionByRange(*order)
+    numbered = checkpoint(ranged.sortWithinPartitions(*order)).withColumns(
         {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
     ranges = numbered.groupBy("_range").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first_serial"))

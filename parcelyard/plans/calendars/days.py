@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelyard.functions import dates
-from parcelyard.operators.joins import flag_listed
+from parcelyard.operators.joins import broadcast_if_few, flag_listed, lookup
 from parcelyard.operators.periods import each_day
 
 OPERATIONAL_FROM = date(2026, 1, 1)
 OPERATIONAL_TO = date(2035, 12, 31)
 HOLIDAYS_FROM = date(2025, 1, 1)
 
+# One mistyped year can stretch a calendar that spans its facts to millions of days.
+MAX_BROADCAST_DAYS = 100_000
+
 # The reporting periods longer than a month: how each label starts, and the months in one.
 _LONG_PERIODS = {
     "quarter_label": ("Tri", 3),
@@ -72,6 +76,14 @@ def business_days_spanning(facts: DataFrame, day: str, holidays: DataFrame) -> D
     return with_day_kinds(days, holidays).select("fecha", "is_business", index.alias("business_index"))
 
 
+def with_business_index(facts: DataFrame, calendar: DataFrame, days: Iterable[str]) -> DataFrame:
+    """Add `<day>_index` for each date column, null outside the calendar."""
+    index = broadcast_if_few(calendar.select("fecha", "business_index"), MAX_BROADCAST_DAYS)
+    for day in days:
+        facts = lookup(facts, index.toDF(day, f"{day}_index"), day)
+    return facts
+
+
 def with_report_labels(calendar: DataFrame) -> DataFrame:
     """Add the periods by which commercial reports are cut, in Spanish. Here week 1 starts on 1 January."""
     year, month, week = F.year("fecha"), F.month("fecha"), dates.week_of_year("fecha")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelyard.plans.branches.figures import with_periods
-from parcelyard.plans.claims import cases, damage
+from parcelyard.plans.claims import cases, damage, resolution
 from parcelyard.rules import DEFAULT_RULES, Rules
 from parcelyard.sources.extracts import Extracts
+from parcelyard.sources.scratch import materialize
 from parcelyard.sources.sheets import RECORD
 from parcelyard.sources.tables import Warehouse
 
@@ -52,6 +53,14 @@ def claims_rate_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
     return cases.claim_rates(claims, volume, extracts.lists)
 
 
+def claim_resolution_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report the business days from a claim's opening to its review and to its closing, per branch and month."""
+    extracts = Extracts(spark, source_dir)
+    claims = extracts.sheet("claims", "case_id", "status", "station", *resolution.DATES)
+    dated = materialize(resolution.case_dates(claims, extracts.lists))
+    return resolution.resolution_times(dated, extracts.lists.members("holiday", "fecha"))
+
+
 def _publish_enriched(extracts: Extracts, warehouse: Warehouse, claims: DataFrame) -> DataFrame:
     enriched = cases.enrich_claims(claims, extracts.table("route_reports"), extracts.lists)
     return warehouse.publish("gold.claims", enriched)

@@ -69,6 +69,35 @@ CLAIMS_RATE_BY_BRANCH = f"""
     FROM claimed FULL JOIN handled USING (branch, year_month) WHERE branch IS NOT NULL AND year_month IS NOT NULL
 """
 
+
+def _business_days_until(end: str) -> str:
+    return f"""CASE WHEN {end} >= opened THEN len([
+        day FOR day IN generate_series(opened + 1, {end}, INTERVAL 1 DAY)
+        IF isodow(day) < 6 AND NOT list_contains(holidays, day::DATE)
+    ])::INT END"""
+
+
+CLAIM_RESOLUTION_TIMES = f"""
+    WITH cases AS (
+        SELECT case_id, min(branch) AS branch, min(opened) AS opened, min(review_asked) AS asked, max(closed) AS closed
+        FROM (
+            SELECT * FROM ({_ENRICHED}) WHERE case_id IS NOT NULL
+            QUALIFY rank() OVER (PARTITION BY case_id ORDER BY {STATUS_RANK} DESC NULLS LAST) = 1
+        )
+        GROUP BY case_id
+    ),
+    timed AS (
+        SELECT branch, opened, {_business_days_until("asked")} AS review, {_business_days_until("closed")} AS closing
+        FROM cases, (SELECT coalesce(list(fecha), []) AS holidays FROM {master_list("holiday")} WHERE fecha IS NOT NULL)
+    )
+    SELECT branch, strftime(opened, '%Y-%m') AS month, count(*) AS cases,
+        count(review) AS reviewed_cases, count(closing) AS closed_cases,
+        avg(review) AS review_mean, avg(closing) AS close_mean,
+        list_sort(list(review))[(9 * count(review) + 9) // 10] AS review_p90,
+        list_sort(list(closing))[(9 * count(closing) + 9) // 10] AS close_p90
+    FROM timed GROUP BY 1, 2
+"""
+
 _TICKETS = records(
     "tickets",
     ticket_id="ID",

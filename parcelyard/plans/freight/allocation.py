@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.values import is_listed, or_zero, total
-from parcelyard.operators.periods import covers
-from parcelyard.plans.freight.trips import TRIP, with_header
+from parcelyard.operators.joins import lookup
+from parcelyard.operators.periods import covers, merged_periods
+from parcelyard.plans.freight.trips import TRIP, clean_lines, clean_trips, latest_settlements, with_header
 from parcelyard.plans.scan_codes import RECIPIENT_ABSENT
 from parcelyard.rules import FreightRules
+from parcelyard.sources.extracts import MasterLists
 
 LARGE_VAN = "CAMIONETA GRANDE"
 CHASSIS = "CHASIS"
@@ -21,10 +25,19 @@ SHARES = ["zone_share", "minimum_share", "day_rate_share", "productivity_share"]
 SURCHARGES = ["insurer", "heavy", "agency", "absent", "pharma"]
 
 
-def allocate_costs(flagged_lines: DataFrame, amounts: DataFrame, rules: FreightRules) -> DataFrame:
+def line_costs(headers: DataFrame, lines: DataFrame, lists: MasterLists, rules: FreightRules) -> DataFrame:
+    """The cost table straight from raw headers and lines, for reports that publish nothing on the way."""
+    flagged = flag_surcharged(clean_lines(lines, rules), lists)
+    return allocate_costs(flagged, trip_amounts(latest_settlements(clean_trips(headers, rules)), flagged, rules), rules)
+
+
+def allocate_costs(
+    flagged_lines: DataFrame, amounts: DataFrame, rules: FreightRules, also: Sequence[str] = ()
+) -> DataFrame:
     """The cost table: one row per line, with every share, surcharge and class, given the `trip_amounts`.
 
-    The lines are shuffled at most once, to meet their trip. The rest is arithmetic on the row.
+    The lines are shuffled at most once, to meet their trip. The rest is arithmetic on the row. `also` names further
+    columns of the line or its trip to keep.
     """
     allocated = (
         with_header(flagged_lines, amounts)
@@ -35,7 +48,7 @@ def allocate_costs(flagged_lines: DataFrame, amounts: DataFrame, rules: FreightR
     )
     line = ["id_pieza", "trip_id", "prov_codigo", "fecha_caratula", "id_shipper", "chk_codigo", "zona", "piezas"]
     real_cost = F.col("costo_paq") * F.col("p_pagado")
-    return allocated.select(*line, *SHARES, *SURCHARGES, "parcel_type", "segment", real_cost.alias("real_cost"))
+    return allocated.select(*line, *SHARES, *SURCHARGES, "parcel_type", "segment", real_cost.alias("real_cost"), *also)
 
 
 def trip_amounts(settlements: DataFrame, flagged_lines: DataFrame, rules: FreightRules) -> DataFrame:
@@ -43,15 +56,12 @@ def trip_amounts(settlements: DataFrame, flagged_lines: DataFrame, rules: Freigh
     return with_zone_amount(with_piece_amounts(settlements, rules), flagged_lines)
 
 
-def flag_surcharged(lines: DataFrame, zone_periods: DataFrame) -> DataFrame:
+def flag_surcharged(lines: DataFrame, lists: MasterLists) -> DataFrame:
     """Mark as `flagged` the clean lines whose zone carried a surcharge that day, in however many versions."""
-    in_force = zone_periods.alias("period").where(
-        (F.col("period.prov_codigo") == F.col("line.prov_codigo").outer())
-        & (F.col("period.zona") == F.col("line.zona").outer())
-        & covers(F.col("line.fecha_caratula").outer())
-        & F.col("period.tot_zona").isNotNull()
-    )
-    return lines.alias("line").withColumn("flagged", in_force.exists())
+    zone = ["prov_codigo", "zona"]
+    versions = lists.rows("zone_surcharge", *zone, "tot_zona", "desde", "hasta").dropna(subset=["tot_zona"])
+    marked = lookup(lines, lists.for_join(merged_periods(versions, zone)), zone, where=covers("fecha_caratula"))
+    return marked.withColumn("flagged", F.isnotnull("desde")).drop("desde", "hasta")
 
 
 def with_zone_amount(settlements: DataFrame, flagged_lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.dates import month_label
 from parcelyard.functions.values import is_listed, or_zero, total
+from parcelyard.operators.columns import stack
 from parcelyard.operators.joins import lookup
 from parcelyard.operators.selection import first_per_key
 from parcelyard.plans.freight.allocation import SHARES, SURCHARGES
@@ -19,7 +20,7 @@ def summarise_costs(costs: DataFrame) -> DataFrame:
     """Total the cost table by month, branch and segment; `level` counts the groupings that a row keeps.
 
     Surcharges are part of the real cost, so they are shown but not added. Subtotals are rolled up from the finest
-    totals rather than from the lines, which would be read four times over.
+    totals rather than from the lines, which would be read four times over. Without lines, the grand total is zero.
     """
     groups = ["month", "prov_codigo", "segment"]
     measures = {
@@ -32,7 +33,10 @@ def summarise_costs(costs: DataFrame) -> DataFrame:
     monthly = costs.withColumn("month", month_label("fecha_caratula"))
     finest = monthly.groupBy(*groups).agg(*(measure.alias(name) for name, measure in measures.items()))
     level = len(groups) - F.bit_count(F.grouping_id())
-    rolled = finest.rollup(*groups).agg(level.alias("level"), *(F.sum(name).alias(name) for name in measures))
+    zeros = costs.sparkSession.range(1, numPartitions=1).select(*(F.lit(0).alias(name) for name in measures))
+    sums = [F.sum(name).alias(name) for name in measures]
+    rolled = stack([finest, zeros]).rollup(*groups).agg(level.alias("level"), *sums)
+    rolled = rolled.where((F.col("lines") > 0) | (F.col("level") == 0))
     per_closed = F.try_divide("total_cost", "closed_lines")
     return rolled.select("level", *groups, *measures, per_closed.alias("cost_per_closed"))
 
@@ -72,21 +76,49 @@ def reconcile_trips(headers: DataFrame, lines: DataFrame, rules: FreightRules) -
     return trips.withColumn("finding", finding)
 
 
-def paid_more_than_once(lines: DataFrame) -> DataFrame:
-    """The barcodes with several paid, closed lines. A parcel ends once, so all but the dearest line is `overpaid`.
+def closed_more_than_once(lines: DataFrame, settlements: DataFrame, rules: FreightRules) -> DataFrame:
+    """The barcodes with several closed lines that have a cost, with what was `paid` and how much of it is `overpaid`.
 
-    The same first and last manifest point to a repeated row, and different ones to a parcel claimed on two trips.
+    A parcel ends once, so all that was paid beyond its dearest paid line can be recovered. But the extract repeats rows
+    that were paid once. A settled trip therefore counts as paying a barcode several times only if its header's piece
+    earnings add up that way. `finding` is TWO TRIPS if several settled trips closed the parcel, REPEAT PAID if one paid
+    it several times, NOT SETTLED if the other trips have no header, and otherwise REPEATED ROW.
     """
-    cost = F.col("costo_paq") * F.col("p_pagado")
-    paid = lines.where(F.col("closed") & F.col("id_pieza").isNotNull() & (cost > 0))
-    parcels = paid.groupBy("id_pieza").agg(
-        F.count("*").alias("paid_lines"),
-        F.min("nro_caratula").alias("first_manifest"),
-        F.max("nro_caratula").alias("last_manifest"),
-        F.sum(cost).alias("paid"),
-        (F.sum(cost) - F.max(cost)).alias("overpaid"),
+    cost, copies = F.col("cost"), F.col("count")
+    rows = lines.groupBy(*lines.columns).count().withColumn("cost", F.col("costo_paq") * F.col("p_pagado"))
+    amounts = [F.sum(cost * copies).alias("with_repeats"), F.sum(cost).alias("without_repeats")]
+
+    gap_with, gap_without = (F.abs(F.col("tot_liqui") - F.col(name)) for name in ("with_repeats", "without_repeats"))
+    trips = settlements.join(rows.groupBy(*TRIP).agg(*amounts), TRIP).select(
+        *TRIP,
+        F.lit(True).alias("settled"),
+        (gap_without <= rules.amount_tolerance).alias("adds_up_without"),
+        (gap_with <= rules.amount_tolerance).alias("adds_up_with"),
     )
-    return parcels.where(F.col("paid_lines") > 1)
+    closed = rows.where(is_listed("chk_codigo", CLOSING_CODES) & F.col("id_pieza").isNotNull() & (cost > 0))
+    closings = closed.groupBy("id_pieza", *TRIP).agg(
+        F.sum(copies).alias("lines"), F.max(cost).alias("dearest"), *amounts
+    )
+    once = F.when(F.col("settled"), F.col("dearest")).otherwise(0)
+    paid = (
+        F.when(F.col("adds_up_without"), F.col("without_repeats"))
+        .when(F.col("adds_up_with"), F.col("with_repeats"))
+        .otherwise(once)
+    )
+    finding = (
+        F.when(F.count("settled") > 1, "TWO TRIPS")
+        .when(F.bool_or(paid > once), "REPEAT PAID")
+        .when(F.count("*") > 1, "NOT SETTLED")
+        .otherwise("REPEATED ROW")
+    )
+    parcels = lookup(closings, trips, TRIP).groupBy("id_pieza")
+    return parcels.agg(
+        F.sum("lines").alias("closed_lines"),
+        F.count("*").alias("trips"),
+        F.sum(paid).alias("paid"),
+        (F.sum(paid) - F.max(once)).alias("overpaid"),
+        finding.alias("finding"),
+    ).where(F.col("closed_lines") > 1)
 
 
 def measured_weights(measurements: DataFrame, rules: FreightRules) -> DataFrame:

@@ -11,7 +11,7 @@ from parcelyard.functions.dates import month_label
 from parcelyard.operators.columns import stack
 from parcelyard.plans.freight import allocation, audits, landing, piece_rate, trips
 from parcelyard.rules import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
-from parcelyard.sources.extracts import Extracts
+from parcelyard.sources.extracts import Extracts, MasterLists
 from parcelyard.sources.tables import Warehouse
 
 
@@ -64,7 +64,8 @@ def freight_trips(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish the trip table: every settlement with a trip id, a comparable vehicle type and its productivity."""
-    published = _publish_trips(Extracts(spark, source_dir), Warehouse(spark, warehouse_dir), rules)
+    cleaned = trips.clean_trips(Extracts(spark, source_dir).table("trip_headers"), rules.freight)
+    published = Warehouse(spark, warehouse_dir).publish("silver.freight_trips", cleaned)
     return published.select("id_liquidacion", "trip_id", "vehicle", "cal_min", "piezas", "productivity", "tot_a_pagar")
 
 
@@ -73,10 +74,29 @@ def freight_cost_breakdown(
 ) -> DataFrame:
     """Publish the cost table: each parcel line with its shares of the trip's pay, its surcharges and its segment."""
     extracts, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)
-    settlements = trips.latest_settlements(_publish_trips(extracts, warehouse, rules))
-    lines = _flagged_lines(extracts, rules)
-    amounts = warehouse.publish("silver.trip_amounts", allocation.trip_amounts(settlements, lines, rules.freight))
-    return warehouse.publish("gold.freight_cost_breakdown", allocation.allocate_costs(lines, amounts, rules.freight))
+    return _publish_costs(_sources(extracts), extracts.lists, warehouse, "silver.freight_trips", rules)
+
+
+def freight_source_to_gold(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    window_days: int = landing.TRIP_WINDOW_DAYS,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Land the settlements in bronze, refresh their histories from there, and rebuild the gold tables from those.
+
+    Each stage reads only what the one before it published. Costs thus outlive rows that have left the source, and carry
+    the settlement and the load that they rest on. If either window is empty, histories and gold stay as they are.
+    """
+    extracts, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)
+    sources = _sources(extracts)
+    bronze = dict(zip(sources, warehouse.publish_all({f"bronze.{name}_full": rows for name, rows in sources.items()})))
+    histories = landing.refresh_both_or_neither(bronze, warehouse, run_date, window_days)
+    lineage = ["id_liquidacion", "loaded_on"]
+    return _publish_costs(histories, extracts.lists, warehouse, "gold.freight_trips", rules, *lineage)
 
 
 def freight_lines(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -121,9 +141,8 @@ def freight_classify(spark: SparkSession, source_dir: str, *, rules: Rules = DEF
 def freight_cost_summary(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Total the delivery cost by month, branch and segment, with subtotals and the cost per closed line."""
     extracts = Extracts(spark, source_dir)
-    lines = _flagged_lines(extracts, rules)
-    amounts = allocation.trip_amounts(_settlements(extracts, rules), lines, rules.freight)
-    return audits.summarise_costs(allocation.allocate_costs(lines, amounts, rules.freight))
+    headers, lines = extracts.table("trip_headers"), extracts.table("parcel_lines")
+    return audits.summarise_costs(allocation.line_costs(headers, lines, extracts.lists, rules.freight))
 
 
 def trip_reconciliation(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -140,8 +159,10 @@ def billed_weight_audit(spark: SparkSession, source_dir: str, *, rules: Rules =
 
 
 def double_paid_parcels(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """List the parcels whose delivery or return was paid more than once, with the amount to recover."""
-    return audits.paid_more_than_once(_lines(Extracts(spark, source_dir), rules))
+    """List the parcels that were closed more than once, with the amount to recover where that was really paid."""
+    extracts = Extracts(spark, source_dir)
+    lines = trips.without_test_accounts(extracts.table("parcel_lines"), rules.freight)
+    return audits.closed_more_than_once(lines, _settlements(extracts, rules), rules.freight)
 
 
 def freight_history_gaps(
@@ -171,8 +192,14 @@ def _sources(extracts: Extracts) -> dict[str, DataFrame]:
     return {name: extracts.table(name) for name in landing.CONTROL_AMOUNTS}
 
 
-def _publish_trips(extracts: Extracts, warehouse: Warehouse, rules: Rules) -> DataFrame:
-    return warehouse.publish("silver.freight_trips", trips.clean_trips(extracts.table("trip_headers"), rules.freight))
+def _publish_costs(
+    sources: dict[str, DataFrame], lists: MasterLists, warehouse: Warehouse, trip_table: str, rules: Rules, *also: str
+) -> DataFrame:
+    published = warehouse.publish(trip_table, trips.clean_trips(sources["trip_headers"], rules.freight))
+    lines = allocation.flag_surcharged(trips.clean_lines(sources["parcel_lines"], rules.freight), lists)
+    amounts = allocation.trip_amounts(trips.latest_settlements(published), lines, rules.freight)
+    costs = allocation.allocate_costs(lines, warehouse.publish("silver.trip_amounts", amounts), rules.freight, also)
+    return warehouse.publish("gold.freight_cost_breakdown", costs)
 
 
 def _settlements(extracts: Extracts, rules: Rules) -> DataFrame:
@@ -189,5 +216,4 @@ def _lines_with_piece_shares(extracts: Extracts, rules: Rules) -> DataFrame:
 
 
 def _flagged_lines(extracts: Extracts, rules: Rules) -> DataFrame:
-    zone_periods = extracts.lists.rows("zone_surcharge", "prov_codigo", "zona", "tot_zona", "desde", "hasta")
-    return allocation.flag_surcharged(_lines(extracts, rules), extracts.lists.for_join(zone_periods))
+    return allocation.flag_surcharged(_lines(extracts, rules), extracts.lists)

@@ -4,6 +4,7 @@ from parcelyard.functions.sql import day_text, fraction, whole_number
 from parcelyard.sources.sql import master_list, records
 
 _REAL_ACCOUNT = "legajo_nro IS DISTINCT FROM 'P29999999'"
+_TRIP = "legajo_nro, prov_codigo, fecha_caratula"
 _TRIP_ID = "legajo_nro || prov_codigo || strftime(fecha_caratula, '%Y%m%d')"
 
 HEADERS_AND_LINES = """
@@ -55,7 +56,7 @@ def _surcharge(condition: str, formula: str) -> str:
 
 _CA = "chk_codigo = 'CA'"
 
-_ALLOCATED_LINES = f"""
+ALLOCATED_LINES = f"""
     WITH lines AS ({_LINES}),
     marked AS (
         SELECT *,
@@ -103,34 +104,36 @@ _ALLOCATED_LINES = f"""
 
 FREIGHT_LINES = f"SELECT id_pieza, trip_id, id_liquidacion, closed, zona, vehicle, piezas, productivity FROM ({_LINES})"
 
-FREIGHT_ZONE_SHARE = f"SELECT id_pieza, trip_id, flagged, zone_share FROM ({_ALLOCATED_LINES})"
+FREIGHT_ZONE_SHARE = f"SELECT id_pieza, trip_id, flagged, zone_share FROM ({ALLOCATED_LINES})"
 
 FREIGHT_MINIMUM_DAY_RATE = f"""
-    SELECT id_pieza, trip_id, minimum_mode, minimum_share, day_rate, day_rate_share FROM ({_ALLOCATED_LINES})
+    SELECT id_pieza, trip_id, minimum_mode, minimum_share, day_rate, day_rate_share FROM ({ALLOCATED_LINES})
 """
 
-FREIGHT_PRODUCTIVITY_SHARE = f"SELECT id_pieza, trip_id, productivity_share FROM ({_ALLOCATED_LINES})"
+FREIGHT_PRODUCTIVITY_SHARE = f"SELECT id_pieza, trip_id, productivity_share FROM ({ALLOCATED_LINES})"
 
-FREIGHT_SURCHARGES = f"SELECT id_pieza, chk_codigo, insurer, heavy, agency, absent, pharma FROM ({_ALLOCATED_LINES})"
+FREIGHT_SURCHARGES = f"SELECT id_pieza, chk_codigo, insurer, heavy, agency, absent, pharma FROM ({ALLOCATED_LINES})"
 
-FREIGHT_CLASSIFY = f"SELECT id_pieza, id_shipper, parcel_type, segment FROM ({_ALLOCATED_LINES})"
+FREIGHT_CLASSIFY = f"SELECT id_pieza, id_shipper, parcel_type, segment FROM ({ALLOCATED_LINES})"
 
 FREIGHT_COST_BREAKDOWN = f"""
     SELECT id_pieza, trip_id, prov_codigo, fecha_caratula, id_shipper, chk_codigo, zona, piezas,
         zone_share, minimum_share, day_rate_share, productivity_share, insurer, heavy, agency, absent, pharma,
         parcel_type, segment, real_cost
-    FROM ({_ALLOCATED_LINES})
+    FROM ({ALLOCATED_LINES})
 """
 
+TOTAL_COST = "list_sum([real_cost, zone_share, minimum_share, day_rate_share, productivity_share])"
+
 FREIGHT_COST_SUMMARY = f"""
     WITH costs AS (SELECT *, strftime(fecha_caratula, '%Y-%m') AS month FROM ({FREIGHT_COST_BREAKDOWN})),
     totals AS (
         SELECT (3 - grouping(month) - grouping(prov_codigo) - grouping(segment))::INT AS level,
             month, prov_codigo, segment, count(*) AS lines,
-            count(*) FILTER (chk_codigo IN ('DL', 'DV')) AS closed_lines, sum(coalesce(real_cost, 0)) AS real_cost,
-            sum(list_sum([0, insurer, heavy, agency, absent, pharma])) AS surcharges,
-            sum(list_sum([0, real_cost, zone_share, minimum_share, day_rate_share, productivity_share])) AS total_cost
-        FROM costs GROUP BY ROLLUP (month, prov_codigo, segment) HAVING count(*) > 0
+            count(*) FILTER (chk_codigo IN ('DL', 'DV')) AS closed_lines, coalesce(sum(real_cost), 0) AS real_cost,
+            coalesce(sum(list_sum([insurer, heavy, agency, absent, pharma])), 0) AS surcharges,
+            coalesce(sum({TOTAL_COST}), 0) AS total_cost
+        FROM costs GROUP BY ROLLUP (month, prov_codigo, segment)
     )
     SELECT *, total_cost / nullif(closed_lines, 0) AS cost_per_closed FROM totals
 """
@@ -171,13 +174,30 @@ BILLED_WEIGHT_AUDIT = """
 """
 
 DOUBLE_PAID_PARCELS = f"""
-    WITH paid_lines AS (
-        SELECT *, costo_paq * p_pagado AS cost, row_number() OVER (PARTITION BY id_pieza ORDER BY cost DESC) AS n
-        FROM parcel_lines WHERE {_REAL_ACCOUNT} AND chk_codigo IN ('DL', 'DV') AND costo_paq * p_pagado > 0
+    WITH numbered AS (
+        SELECT *, costo_paq * p_pagado AS cost, row_number() OVER (PARTITION BY l) AS copy
+        FROM parcel_lines l WHERE {_REAL_ACCOUNT}
+    ),
+    judged AS (
+        SELECT *, abs(tot_liqui - sum(cost) FILTER (copy = 1) OVER trip) <= 1.001 AS pays_distinct,
+            abs(tot_liqui - sum(cost) OVER trip) <= 1.001 AS pays_all
+        FROM numbered LEFT JOIN (
+            SELECT DISTINCT ON ({_TRIP}) {_TRIP}, id_liquidacion, tot_liqui
+            FROM trip_headers ORDER BY id_liquidacion DESC
+        ) USING ({_TRIP})
+        WINDOW trip AS (PARTITION BY {_TRIP})
+    ),
+    closings AS (
+        SELECT *, row_number() OVER (PARTITION BY id_pieza, {_TRIP} ORDER BY cost DESC, copy) AS place,
+            CASE WHEN pays_distinct THEN copy = 1 WHEN pays_all THEN true
+                ELSE place = 1 AND id_liquidacion IS NOT NULL END AS was_paid
+        FROM judged WHERE chk_codigo IN ('DL', 'DV') AND cost > 0 AND id_pieza IS NOT NULL
     )
-    SELECT id_pieza, count(*) AS paid_lines, min(nro_caratula) AS first_manifest, max(nro_caratula) AS last_manifest,
-        sum(cost) AS paid, sum(cost) FILTER (n > 1) AS overpaid
-    FROM paid_lines WHERE id_pieza IS NOT NULL GROUP BY id_pieza HAVING count(*) > 1
+    SELECT id_pieza, count(*) AS closed_lines, count(*) FILTER (place = 1) AS trips,
+        sum(if(was_paid, cost, 0)) AS paid, paid - max(if(was_paid, cost, 0)) AS overpaid,
+        CASE WHEN count(DISTINCT id_liquidacion) > 1 THEN 'TWO TRIPS' WHEN count(*) FILTER (was_paid) > 1
+            THEN 'REPEAT PAID' WHEN trips > 1 THEN 'NOT SETTLED' ELSE 'REPEATED ROW' END AS finding
+    FROM closings GROUP BY id_pieza HAVING count(*) > 1
 """
 
 FREIGHT_HISTORY_GAPS = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from parcelyard.operators.columns import stack
 from parcelyard.plans.intake import quality
 from parcelyard.plans.intake.dimensions import small_dimensions
 from parcelyard.sources.extracts import Extracts
+from parcelyard.sources.scratch import materialize
 from parcelyard.sources.sheets import named_cells
 from parcelyard.sources.tables import Warehouse
-from parcelyard.sources.workbooks import scan_workbooks
+from parcelyard.sources.workbooks import WORKBOOK_EXTENSIONS, scan_named_tables, scan_workbooks
 
 
 def land_workbooks(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -19,6 +22,19 @@ def land_workbooks(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     return Warehouse(spark, warehouse_dir).publish("bronze.sheet_rows", scan_workbooks(spark, source_dir))
 
 
+def land_named_tables(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    table_name: str | None = None,
+    extensions: Sequence[str] | None = WORKBOOK_EXTENSIONS,
+) -> DataFrame:
+    """Land the named tables of a folder tree of workbooks in bronze, wherever they stand on their sheets."""
+    tables = scan_named_tables(spark, source_dir, table_name, extensions)
+    return Warehouse(spark, warehouse_dir).publish("bronze.named_table_rows", tables)
+
+
 def sheet_header_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name every cell of every exported sheet by its file's own header row, whether or not its layout is known."""
     return named_cells(Extracts(spark, source_dir).table("sheet_rows"))
@@ -26,9 +42,9 @@ def sheet_header_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unreadable_cell_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Set the unreadable ids, dates and amounts of the sheets aside in a quarantine table, and count them per file."""
-    cells = quality.check_cells(Extracts(spark, source_dir).table("sheet_rows"))
-    Warehouse(spark, warehouse_dir).publish("bronze.quarantined_cells", quality.unreadable_cells(cells))
-    return quality.count_faults(cells)
+    tally = materialize(quality.tally_cells(Extracts(spark, source_dir).table("sheet_rows")))
+    Warehouse(spark, warehouse_dir).publish("bronze.quarantined_cells", quality.unreadable_cells(tally))
+    return quality.count_faults(tally)
 
 
 def master_list_gaps(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from parcelyard.functions.text import blank_to_null
 from parcelyard.operators.columns import stack
 from parcelyard.operators.joins import lookup
 from parcelyard.sources.extracts import Extracts
-from parcelyard.sources.layouts import SHEET_LAYOUTS, Field
-from parcelyard.sources.sheets import record_texts
+from parcelyard.sources.layouts import SHEET_LAYOUTS
+from parcelyard.sources.sheets import field_texts
 
 # The fields that decide whether, when or how much somebody is paid.
 CHECKED_FIELDS = {
@@ -35,57 +35,57 @@ LIST_LOOKUPS = (
 )
 
 
-def check_cells(sheet_rows: DataFrame, checked: Mapping[str, Sequence[str]] = CHECKED_FIELDS) -> DataFrame:
-    """One row per record and checked field, with its `value` and whether that is `missing` or `unreadable`."""
-    return stack(
-        record_texts(sheet_rows, sheet, names).select(
-            "file_path",
-            F.lit(sheet).alias("sheet"),
-            "row_no",
-            F.inline(F.array(*(_check(name, SHEET_LAYOUTS[sheet][name]) for name in names))),
+def tally_cells(sheet_rows: DataFrame, checked: Mapping[str, Sequence[str]] = CHECKED_FIELDS) -> DataFrame:
+    """Per file and checked field, the `count` of cells that are `missing` and that are not.
+
+    Each unreadable cell has a row of its own, with its `row_no` and `value`.
+    """
+    missing = blank_to_null("value").isNull()
+    verdicts = [
+        F.when(
+            (F.col("sheet") == sheet) & (F.col("field") == name),
+            F.struct(F.lit(field.header).alias("header"), (~missing & field.read("value").isNull()).alias("bad")),
         )
         for sheet, names in checked.items()
-    )
+        for name, field in SHEET_LAYOUTS[sheet].items()
+        if name in names
+    ]
+    cells = field_texts(sheet_rows, checked).withColumn("verdict", F.coalesce(*verdicts))
+    if_unreadable = [F.when(F.col("verdict.bad"), F.col(name)).alias(name) for name in ("row_no", "value")]
+    header = F.col("verdict.header").alias("field")
+    return cells.groupBy("file_path", "sheet", header, missing.alias("missing"), *if_unreadable).count()
 
 
-def unreadable_cells(cells: DataFrame) -> DataFrame:
+def unreadable_cells(tally: DataFrame) -> DataFrame:
     """The checked cells that somebody needs to correct."""
-    return cells.where("unreadable").select("file_path", "sheet", "row_no", "field", "value")
+    return tally.dropna(subset=["row_no"]).select("file_path", "sheet", "row_no", "field", "value")
 
 
-def count_faults(cells: DataFrame) -> DataFrame:
+def count_faults(tally: DataFrame) -> DataFrame:
     """Per file and checked field, the records, how many are missing or unreadable, and the first unreadable row."""
-    return cells.groupBy("file_path", "sheet", "field").agg(
-        F.count("*").alias("records"),
-        F.count_if("missing").alias("missing"),
-        F.count_if("unreadable").alias("unreadable"),
-        F.min(F.when(F.col("unreadable"), F.col("row_no"))).alias("first_bad_row"),
+    return tally.groupBy("file_path", "sheet", "field").agg(
+        F.sum("count").alias("records"),
+        F.sum(F.when(F.col("missing"), F.col("count")).otherwise(0)).alias("missing"),
+        F.count("row_no").alias("unreadable"),
+        F.min("row_no").alias("first_bad_row"),
     )
 
 
 def unlisted_keys(extracts: Extracts, lookups: Sequence[tuple[str, str, str, str]] = LIST_LOOKUPS) -> DataFrame:
     """Each value that an extract refers to and a master list lacks, with the number of rows that it affects.
 
-    The values are counted first, so only the distinct ones meet the list.
+    Each extract is read once, and its values are counted first, so only the distinct ones meet the lists.
     """
 
-    def unlisted(table: str, column: str, list_name: str, key: str) -> DataFrame:
-        used = extracts.table(table).select(F.col(column).alias(key)).dropna().groupBy(key).count()
-        return lookup(used, extracts.lists.members(list_name, key), key, "left_anti").select(
-            F.lit(list_name).alias("list_name"),
-            F.col(key).cast("string").alias("value"),
-            F.lit(table).alias("table_name"),
-            F.col("count").alias("row_count"),
-        )
-
-    return stack(unlisted(*each) for each in lookups)
+    def entry(list_name: str, column: str) -> Column:
+        return F.struct(F.lit(list_name).alias("list_name"), F.col(column).cast("string").alias("value"))
 
+    def used(table: str) -> DataFrame:
+        entries = (entry(list_name, column) for name, column, list_name, _ in lookups if name == table)
+        return extracts.table(table).select(F.inline(F.array(*entries)), F.lit(table).alias("table_name"))
 
-def _check(name: str, field: Field) -> Column:
-    missing = blank_to_null(name).isNull()
-    return F.struct(
-        F.lit(field.header).alias("field"),
-        F.col(name).alias("value"),
-        missing.alias("missing"),
-        (~missing & field.read(name).isNull()).alias("unreadable"),
-    )
+    uses = stack(map(used, dict.fromkeys(table for table, *_ in lookups))).dropna()
+    keys = {list_name: key for _, _, list_name, key in lookups}
+    known = stack(extracts.lists.rows(*key).select(F.inline(F.array(entry(*key)))) for key in keys.items())
+    counted = uses.groupBy(*uses.columns).agg(F.count("*").alias("row_count"))
+    return lookup(counted, extracts.lists.for_join(known), known.columns, "left_anti")

@@ -22,11 +22,10 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def ordered_scans(scans: DataFrame) -> DataFrame:
     """Every scan once, in the order and with the `position` of an export: by branch, newest first."""
-    if int(scans.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_EXPORT_FILES:
-        raise ValueError(f"an ordered export needs spark.sql.shuffle.partitions of at most {MAX_EXPORT_FILES}")
     once_each = scans.select("id_movimiento", "prov_codigo", "chk_fecha", "gui_numero", "chk_codigo").distinct()
     order = [F.asc_nulls_last("prov_codigo"), F.desc_nulls_last("chk_fecha"), F.asc("id_movimiento")]
-    return with_position(once_each, order, "position").select("id_movimiento", "position", *once_each.columns[1:])
+    numbered = with_position(once_each, order, "position", MAX_EXPORT_FILES)
+    return numbered.select("id_movimiento", "position", *once_each.columns[1:])
 
 
 def weekly_waybills(scans: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.text import trim_white_space
@@ -15,8 +15,7 @@ from parcelyard.rules import RouteRules
 
 def home_branches(dispatches: DataFrame) -> DataFrame:
     """Per plate, the branch from which it left on most `days`. An unknown branch competes too, and loses ties."""
-    days = _sightings(dispatches).groupBy("patente", "branch").agg(F.count("*").alias("days"))
-    return first_per_key(days, ["patente"], [F.desc("days"), F.asc_nulls_last("branch")])
+    return _whereabouts(dispatches).select("patente", "home.branch", F.col("home.days").cast("bigint").alias("days"))
 
 
 def enrich_routes(routes: DataFrame, dispatches: DataFrame, drivers: DataFrame, rules: RouteRules) -> DataFrame:
@@ -25,14 +24,12 @@ def enrich_routes(routes: DataFrame, dispatches: DataFrame, drivers: DataFrame,
     A route's branch is where its plate was dispatched that day. The dispatch system misses some, and those routes
     take the plate's home branch. A shared plate goes to the driver with the least personnel id.
     """
-    same_day = _sightings(dispatches).groupBy("patente", "fecha").agg(F.min("branch").alias("same_day_branch"))
-    homes = home_branches(dispatches).select("patente", F.col("branch").alias("home_branch"))
     holders = first_per_key(drivers.dropna(subset=["patente"]), ["patente"], ["legajo_nro"]).select(
         "patente", "legajo_nro", "empresa", trim_white_space("descripcion").alias("vehicle")
     )
     driven = routes.where((F.col("fecha") > rules.reports_after) & ~F.col("despachados").eqNullSafe(0))
-    located = lookup(driven, same_day, ["patente", "fecha"])
-    return lookup(located, homes.join(holders, "patente", "full"), "patente").select(
+    same_day_branch = F.get("seen.branch", (F.array_position("seen.fecha", F.col("fecha")) - 1).cast("int"))
+    return lookup(driven, _whereabouts(dispatches).join(holders, "patente", "full"), "patente").select(
         "id_ruta",
         "fecha",
         "nombre_transportista",
@@ -40,7 +37,7 @@ def enrich_routes(routes: DataFrame, dispatches: DataFrame, drivers: DataFrame,
         "despachados",
         "entregados",
         "no_visitado",
-        F.coalesce("same_day_branch", "home_branch").alias("branch"),
+        F.coalesce(same_day_branch, "home.branch").alias("branch"),
         band_up_to("km", rules.zone_limits_km).alias("zone"),
         F.coalesce(F.substring("turno_despacho", 1, 2), F.lit("AM")).alias("shift"),
         F.coalesce("ambulancia", F.lit("NORMAL")).alias("route_class"),
@@ -50,6 +47,20 @@ def enrich_routes(routes: DataFrame, dispatches: DataFrame, drivers: DataFrame,
     )
 
 
-def _sightings(dispatches: DataFrame) -> DataFrame:
-    """Where each plate was on each day. Both lookups start from these rows, and share their shuffle."""
-    return loaded_dispatches(dispatches).where(F.isnotnull("patente")).select("patente", "fecha", "branch").distinct()
+def _whereabouts(dispatches: DataFrame) -> DataFrame:
+    """Per plate, the days and known branches at which it was `seen`, in order, and its `home`.
+
+    Both come from one pass and one shuffle. However often a plate left, its list holds each day and branch once.
+    """
+    sightings = F.sort_array(F.collect_set(F.struct("fecha", "branch"))).alias("sightings")
+    plates = loaded_dispatches(dispatches).dropna(subset=["patente"]).groupBy("patente").agg(sightings)
+
+    def standing(branch: Column) -> Column:
+        days = F.size(F.filter("sightings.branch", lambda other: other.eqNullSafe(branch)))
+        return F.struct(-days, branch.isNull(), branch.alias("branch"), days.alias("days"))
+
+    return plates.select(
+        "patente",
+        F.filter("sightings", lambda sighting: sighting.branch.isNotNull()).alias("seen"),
+        F.array_min(F.transform(F.array_distinct("sightings.branch"), standing)).alias("home"),
+    )

@@ -16,8 +16,13 @@ from parcelyard.sources.tables import Warehouse
 def route_bronze_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Land the route, dispatch, rate, request and credit exports in bronze, and return control totals per table."""
+    """Land the route, dispatch, rate, request and credit exports in bronze, and return control totals per table.
+
+    A given warehouse must have been set up with `parcelyard init`. Only a scratch one is set up here.
+    """
     extracts, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        landing.create_dispatch_table(warehouse)
     landing.land_reports(extracts, warehouse, rules.routes)
     landing.land_sheets(extracts, warehouse)
     return landing.control_totals(extracts, warehouse)
@@ -45,6 +50,7 @@ def route_settlement(
     extracts, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)
     if drivers is None:
         drivers = _drivers(extracts, rules)
+    landing.create_dispatch_table(warehouse)
     reports, dispatches, card = landing.land_reports(extracts, warehouse, rules.routes)
     routes = warehouse.publish("silver.routes", enrichment.enrich_routes(reports, dispatches, drivers, rules.routes))
     matches = pricing.match_rates(routes, _schedule(extracts, card))
@@ -104,11 +110,10 @@ def routes_without_rate(spark: SparkSession, source_dir: str, *, rules: Rules =
     return unmatched.select("id_ruta", "fecha", "patente", "branch", "zone", "shift", "reason")
 
 
-def route_dispatch_reconciliation(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def route_dispatch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check that the route report and the dispatch system both know each route, with one day, plate and load."""
     extracts = Extracts(spark, source_dir)
-    reports = cleaning.clean_routes(extracts.table("route_reports"))
-    return reconciliation.reconcile_routes(reports, _dispatches(extracts, rules), rules.routes)
+    return reconciliation.reconcile_routes(extracts.table("route_reports"), extracts.table("dispatch_reports"))
 
 
 def unused_vehicle_balance(spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -43,9 +43,8 @@ def load_dispatch_table(warehouse: Warehouse, dispatches: DataFrame) -> DataFram
 
 
 def land_reports(extracts: Extracts, warehouse: Warehouse, rules: RouteRules) -> list[DataFrame]:
-    """Publish and return the routes, dispatches and rates."""
+    """Publish and return the routes, dispatches and rates. The dispatch table must have been set up."""
     dispatches = cleaning.clean_dispatches(extracts.table("dispatch_reports"), extracts.lists, rules)
-    create_dispatch_table(warehouse)
     loads = [
         partial(warehouse.publish, "bronze.routes", cleaning.clean_routes(extracts.table("route_reports"))),
         partial(load_dispatch_table, warehouse, dispatches),

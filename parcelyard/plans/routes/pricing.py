@@ -45,15 +45,16 @@ def match_rates(routes: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def unmatched_routes(routes: DataFrame, card: DataFrame, schedule: DataFrame) -> DataFrame:
     """The routes that `match_rates` drops, each with the `reason`."""
-    unmatched = lookup(routes, schedule, "branch", "left_anti", where=_applies()).alias("route")
-    own_card = card.alias("card").where(F.col("card.branch") == F.col("route.branch").outer())
+    unmatched = lookup(routes, schedule, "branch", "left_anti", where=_applies())
+    periods = card.groupBy("branch").agg(F.collect_set(F.struct("desde", "hasta")).alias("periods"))
+    in_force = F.exists("periods", lambda period: covers("fecha", period.desde, period.hasta))
     reason = (
         F.when(F.col("branch").isNull(), "NO BRANCH")
-        .when(~own_card.exists(), "NO CARD")
-        .when(~own_card.where(covers(F.col("route.fecha").outer())).exists(), "NO PERIOD")
-        .otherwise("NO ZONE OR SHIFT")
+        .when(F.col("periods").isNull(), "NO CARD")
+        .when(in_force, "NO ZONE OR SHIFT")
+        .otherwise("NO PERIOD")
     )
-    return unmatched.withColumn("reason", reason)
+    return lookup(unmatched, periods, "branch").withColumn("reason", reason).drop("periods")
 
 
 def _applied_zone() -> Column:

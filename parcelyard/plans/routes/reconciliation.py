@@ -5,24 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelyard.functions.parsing import whole_number
+from parcelyard.functions.text import blank_to_null
 from parcelyard.operators.columns import stack
-from parcelyard.rules import RouteRules
+from parcelyard.plans.routes.cleaning import bare_plate
 
 
-def reconcile_routes(routes: DataFrame, dispatches: DataFrame, rules: RouteRules) -> DataFrame:
-    """One row per route of the clean route or dispatch report, with the first disagreement as `finding`.
+def reconcile_routes(routes: DataFrame, dispatches: DataFrame) -> DataFrame:
+    """One row per route id of the raw route or dispatch report, of any date, with the first fault as `finding`.
 
-    Settlement finds a route's branch by day and plate, so a disagreement on either can price it at the wrong branch.
-    Any two of a route's rows can disagree, from one system or from both. A missing value disagrees with nothing.
+    A route is UNREADABLE if one of its rows has no day, or something other than a number as its load. Settlement skips
+    such rows. It finds a route's branch by day and plate, so a disagreement on either can price it at the wrong branch.
+    Any two of a route's rows can disagree, from one system or both. A missing plate or load disagrees with nothing.
     """
-    reported = routes.where(F.col("fecha") > rules.reports_after).select(
-        "id_ruta", "fecha", "patente", F.col("despachados").alias("parcels"), F.lit(True).alias("reported")
+    shared, load = ["fecha", bare_plate().alias("patente")], whole_number("q_shp")
+    reported = routes.select("id_ruta", *shared, F.col("despachados").alias("parcels"), F.lit(True).alias("reported"))
+    dispatched = dispatches.select(
+        F.col("route_id").alias("id_ruta"),
+        *shared,
+        load.alias("parcels"),
+        F.lit(False).alias("reported"),
+        (load.isNull() & blank_to_null("q_shp").isNotNull()).alias("garbled"),
     )
-    dispatched = dispatches.withColumnRenamed("route_id", "id_ruta").withColumn("reported", F.lit(False))
     report_count, dispatch_count = F.count_if("reported"), F.count_if(~F.col("reported"))
     finding = (
         F.when(dispatch_count == 0, "NO DISPATCH")
         .when(report_count == 0, "NO REPORT")
+        .when(F.bool_or(F.col("garbled") | F.isnull("fecha")), "UNREADABLE")
         .when(_varies("fecha"), "DAY")
         .when(_varies("patente"), "PLATE")
         .when(_varies("parcels"), "PARCELS")

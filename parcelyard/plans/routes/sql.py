@@ -36,14 +36,17 @@ DOMINANT_BRANCH = f"""
 
 ROUTE_DISPATCH_RECONCILIATION = f"""
     WITH mentions AS (
-        SELECT 'report' AS system, id_ruta, fecha, replace(patente, 'SDD-', '') AS plate, despachados AS parcels
-        FROM route_reports WHERE fecha > DATE '2026-01-01'
+        SELECT 'report' AS system, id_ruta, fecha, replace(patente, 'SDD-', '') AS plate, despachados AS parcels,
+            '' AS written
+        FROM route_reports
         UNION ALL
-        SELECT 'dispatch', route_id, fecha, patente, parcels FROM ({DISPATCH_REPORT_CLEAN})
+        SELECT 'dispatch', route_id, fecha, replace(patente, 'SDD-', ''), {whole_number("q_shp")}, trim(q_shp, ' ')
+        FROM dispatch_reports
     )
     SELECT id_ruta, min(fecha) AS first_day,
         count(*) FILTER (system = 'report') AS reports, count(*) FILTER (system = 'dispatch') AS dispatches,
         CASE WHEN dispatches = 0 THEN 'NO DISPATCH' WHEN reports = 0 THEN 'NO REPORT'
+            WHEN count(*) FILTER (fecha IS NULL OR (parcels IS NULL AND written <> '')) > 0 THEN 'UNREADABLE'
             WHEN count(DISTINCT fecha) > 1 THEN 'DAY' WHEN count(DISTINCT plate) > 1 THEN 'PLATE'
             WHEN count(DISTINCT parcels) > 1 THEN 'PARCELS' ELSE 'OK' END AS finding
     FROM mentions WHERE id_ruta IS NOT NULL GROUP BY id_ruta

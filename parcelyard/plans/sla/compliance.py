@@ -9,6 +9,7 @@ from parcelyard.functions.dates import known_date, week_start
 from parcelyard.functions.values import is_listed
 from parcelyard.operators.joins import lookup
 from parcelyard.operators.selection import first_per_key
+from parcelyard.plans.calendars.days import with_business_index
 from parcelyard.plans.scan_codes import NOT_VISITED_CODES
 from parcelyard.plans.sla.shippers import UNGROUPED
 
@@ -27,13 +28,9 @@ def with_milestones(shipments: DataFrame, milestones: DataFrame) -> DataFrame:
 def with_business_legs(tracked: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the business days of the legs `pickup_to_branch` and `last_mile`.
 
-    A leg that runs backwards or leaves the calendar is null. The calendar has one row per day, so it is broadcast.
+    A leg that runs backwards or leaves the calendar is null.
     """
-    rows = tracked
-    index = F.broadcast(calendar.select("fecha", "business_index"))
-    for day in ("fecha_pi", "fecha_as", "fecha_dl"):
-        rows = lookup(rows, index.toDF(day, f"{day}_index"), day)
-    return rows.withColumns(
+    return with_business_index(tracked, calendar, ["fecha_pi", "fecha_as", "fecha_dl"]).withColumns(
         {
             "pickup_to_branch": _unless_negative(F.col("fecha_as_index") - F.col("fecha_pi_index")),
             "last_mile": _unless_negative(F.col("fecha_dl_index") - F.col("fecha_as_index")),

@@ -1,4 +1,4 @@
-"""The driver master and the plate clusters under the default rules, in DuckDB's SQL, for the tests."""
+"""The driver master, the plate clusters and retention under the default rules, in DuckDB's SQL, for the tests."""
 
 DRIVER_MASTER = """
     WITH records AS (
@@ -34,3 +34,24 @@ DRIVER_PLATE_CLUSTERS = """
     )
     SELECT legajo_nro, cluster, drivers, plates FROM members JOIN sizes USING (cluster)
 """
+
+DRIVER_RETENTION = """
+    WITH trips AS (
+        SELECT legajo_nro, prov_codigo, fecha_caratula, date_trunc('month', fecha_caratula) AS month FROM trip_headers
+        WHERE legajo_nro LIKE 'P%' AND legajo_nro <> 'P29999999'
+            AND fecha_caratula > DATE '1900-01-01' AND fecha_caratula <= DATE '2026-09-30'
+    ),
+    starts AS (
+        SELECT DISTINCT ON (legajo_nro) legajo_nro, prov_codigo AS branch, month AS first FROM trips
+        ORDER BY fecha_caratula, prov_codigo NULLS LAST
+    ),
+    followed AS (
+        SELECT *, EXISTS (SELECT 1 FROM trips WHERE legajo_nro = s.legajo_nro AND month = later) AS drives,
+            NOT EXISTS (SELECT 1 FROM trips WHERE legajo_nro = s.legajo_nro AND month >= later) AS has_left
+        FROM (SELECT *, unnest(generate_series(first, DATE '2026-09-01', INTERVAL 1 MONTH)) AS later FROM starts) s
+    )
+    SELECT branch, strftime(first, '%Y-%m') AS cohort, strftime(later, '%Y-%m') AS month,
+        date_diff('month', first, later)::INT AS months_since, count(*) AS drivers, count(*) FILTER (drives) AS active,
+        count(*) FILTER (has_left) AS gone, active / drivers AS retention
+    FROM followed GROUP BY branch, first, later
+"""

@@ -1,4 +1,4 @@
-"""A folder of raw extracts: one Parquet file or folder per table, named `<table>.parquet`."""
+"""Where jobs take their input from: folders of raw extracts, and warehouses in which sources have been landed."""
 
 from __future__ import annotations
 
@@ -7,24 +7,41 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from parcelyard.operators.columns import stack
+from parcelyard.operators.joins import lookup
 from parcelyard.sources.files import Folder
 from parcelyard.sources.schemas import EXTRACT_SCHEMAS
 from parcelyard.sources.sheets import sheet_records
+from parcelyard.sources.tables import MissingTableError, Table, Warehouse
 
 MAX_BROADCAST_LIST_BYTES = 8 * 1024 * 1024
 
+# Sets of bronze tables that hold an extract. The first complete set is read, and failing that the table of its name.
+LANDED_AS = {
+    "trip_headers": [["trip_headers_full"], ["trip_headers_since"]],
+    "parcel_lines": [["parcel_lines_full"], ["parcel_lines_since"]],
+    "fleet_entities": [["trucks", "drivers", "trailers", "carriers"]],
+    "fleet_documents": [["documents"]],
+    "sheet_rows": [["named_table_rows", "sheet_rows"], ["named_table_rows"]],
+}
+
 
 class Extracts:
-    """Reads the extracts with their declared schemas."""
+    """Reads the extracts with their declared schemas, each from the first of the folders that has it.
+
+    A folder has an extract if it holds the file or folder `<name>.parquet`, or if it is a warehouse that landed it.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folders: str | Sequence[str]):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        folders = folders if isinstance(folders, (list, tuple)) else [folders]
+        self.folders = [str(folder).rstrip("/") for folder in folders]
 
     def table(self, name: str) -> DataFrame:
         """All rows of an extract."""
-        return self.spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(self._path(name))
+        return self._find(name)[0]
 
     def sheet(self, name: str, *fields: str) -> DataFrame:
         """The typed records of one kind of exported sheet, with the given fields or else all."""
@@ -33,11 +50,31 @@ class Extracts:
     @cached_property
     def lists(self) -> MasterLists:
         """The small lists: holidays, branches, rate cards, shippers and so on."""
-        size = Folder(self.spark, self._path("master_lists")).size()
-        return MasterLists(self.table("master_lists"), fit_in_memory=size <= MAX_BROADCAST_LIST_BYTES)
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        rows, path = self._find("master_lists")
+        return MasterLists(rows, fit_in_memory=Folder(self.spark, path).size() <= MAX_BROADCAST_LIST_BYTES)
+
+    def _find(self, name: str) -> tuple[DataFrame, str]:
+        """An extract's rows, and where they lie."""
+        for folder in self.folders:
+            if Folder(self.spark, folder).names(f"{name}.parquet"):
+                path = f"{folder}/{name}.parquet"
+                return self.spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(path), path
+            for parts in [*LANDED_AS.get(name, []), [name]]:
+                tables = {part: Warehouse(self.spark, folder).table(f"bronze.{part}") for part in parts}
+                if all(table.exists() for table in tables.values()):
+                    return _as_extract(name, tables), tables[parts[0]].path
+        raise MissingTableError(f"{name} is neither extracted nor landed in {', '.join(self.folders)}")
+
+
+def _as_extract(name: str, tables: dict[str, Table]) -> DataFrame:
+    """Landed tables in an extract's shape. A named table counts as a file of its own, and replaces its whole sheet."""
+    parts = {part: table.read() for part, table in tables.items()}
+    if (named := parts.pop("named_table_rows", None)) is not None:
+        replaced = named.where(F.col("row_no") == 1).select("file_path", "sheet")
+        parts = {part: lookup(rows, replaced, replaced.columns, "left_anti") for part, rows in parts.items()}
+        parts["named"] = named.withColumn("file_path", F.concat_ws("#", "file_path", "table_name"))
+    schema = StructType.fromDDL(EXTRACT_SCHEMAS[name])
+    return stack(parts.values()).select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
 
 
 class MasterLists:

@@ -67,4 +67,9 @@ EXTRACT_SCHEMAS = {
         region string, lat_long string, observaciones string, direccion string, grupo string, ta string, corta string,
         larga string, moto string, auto string, chasis_8 string, chasis_10 string
     """,
+    # One row per charge on a shipper's invoice. Rows with the same id_cargo are resent copies.
+    "parcel_charges": """
+        id_cargo bigint, nro_factura bigint, fecha_factura date, id_shipper bigint, id_pieza bigint, concepto string,
+        importe double
+    """,
 }

@@ -5,7 +5,7 @@ Row 1 of a file's sheet holds its headers. A record is a later row that has a no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,23 @@ def record_texts(sheet_rows: DataFrame, sheet: str, fields: Sequence[str]) -> Da
 
     A field is the cell under the leftmost header that equals its own once trimmed; null if either is missing.
     """
-    layout, headers = SHEET_LAYOUTS[sheet], F.transform("cells", lambda header: F.trim(header))
-    positions = [F.array_position(headers, layout[name].header).cast("int").alias(name) for name in fields]
-    rows = _below_headers(sheet_rows.where(F.col("sheet") == sheet), positions)
-    records = rows.where(F.array_max("cells").isNotNull())
+    positions = [_position(sheet, name).alias(name) for name in fields]
+    records = _records(sheet_rows.where(F.col("sheet") == sheet), positions)
     return records.select(*RECORD, *(F.get("cells", F.col(name) - 1).alias(name) for name in fields))
 
 
+def field_texts(sheet_rows: DataFrame, fields: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The given fields of several kinds of sheet in one pass: a row per record and field, with `field` and `value`."""
+
+    def places(sheet: str) -> Column:
+        found = (F.struct(F.lit(name).alias("field"), _position(sheet, name).alias("place")) for name in fields[sheet])
+        return F.when(F.col("sheet") == sheet, F.array(*found))
+
+    wanted = sheet_rows.where(F.col("sheet").isin(list(fields)))
+    records = _records(wanted, [F.coalesce(*map(places, fields)).alias("places")]).select("*", F.inline("places"))
+    return records.select(*RECORD, "sheet", "field", F.get("cells", F.col("place") - 1).alias("value"))
+
+
 def sheet_records(sheet_rows: DataFrame, sheet: str, fields: Sequence[str] = ()) -> DataFrame:
     """The typed records of one kind of sheet, with the given fields or else all. Unreadable values are null."""
     layout = SHEET_LAYOUTS[sheet]
@@ -62,6 +72,15 @@ def named_cells(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def _position(sheet: str, field: str) -> Column:
+    headers = F.transform("cells", lambda header: F.trim(header))
+    return F.array_position(headers, SHEET_LAYOUTS[sheet][field].header).cast("int")
+
+
+def _records(sheet_rows: DataFrame, from_header: Sequence[Column]) -> DataFrame:
+    return _below_headers(sheet_rows, from_header).where(F.array_max("cells").isNotNull())
+
+
 def _below_headers(sheet_rows: DataFrame, from_header: Sequence[Column]) -> DataFrame:
     """The rows after row 1, each with columns that are worked out once from the row 1 of its file and sheet."""
     headers = sheet_rows.where(F.col("row_no") == 1).select("file_path", "sheet", *from_header)

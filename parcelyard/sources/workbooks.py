@@ -1,34 +1,44 @@
-"""Scanning a folder tree of spreadsheet workbooks into rows of cells."""
+"""Scanning a folder tree of spreadsheet workbooks into rows of cells, by whole sheets or by named tables.
+
+Spark's file sources pass over names that start with `_` or `.`, which people do give to workbooks and folders. So the
+tree is listed, and the files are opened, through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from parcelyard.operators.joins import lookup
 from parcelyard.sources import xlsx
-from parcelyard.sources.schemas import EXTRACT_SCHEMAS
+from parcelyard.sources.files import Folder
+from parcelyard.sources.scratch import materialize
 
 # The second is a misspelling that some offices' exports carry.
 WORKBOOK_EXTENSIONS = ("xlsx", "xslx")
 
+_FILE = "file_path string, modified_at timestamp"
 _ROWS_PER_BATCH = 10_000
 
-# The reader travels with the task, so executors need not have the library installed.
+# The readers travel with the task, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(xlsx)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def list_files(spark: SparkSession, folder: str, extensions: Sequence[str]) -> DataFrame:
-    """The files at any depth with one of the extensions, as `file_path`, `modified_at` and `content`."""
-    files = spark.read.load(
-        str(folder), format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(extensions)}}}"
-    )
-    modified_at = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(F.col("path").alias("file_path"), modified_at.alias("modified_at"), "content")
+class MissingNamedTableError(LookupError):
+    """No workbook has a table of the name that was asked for."""
 
 
 def scan_workbooks(spark: SparkSession, folder: str, extensions: Sequence[str] = WORKBOOK_EXTENSIONS) -> DataFrame:
@@ -37,25 +47,88 @@ def scan_workbooks(spark: SparkSession, folder: str, extensions: Sequence[str] =
     Spark spreads the files over tasks. A task streams its workbooks' rows, so only the compressed file and its shared
     strings are in memory at once.
     """
-    read_rows = xlsx.workbook_rows
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for files in batches:
-            for path, modified_at, content in zip(*files.columns):
-                rows = read_rows(content.as_py())
-                try:
-                    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-                        sheets, numbers, cells = zip(*chunk)
-                        yield pa.record_batch(
-                            {
-                                "file_path": pa.repeat(path, len(chunk)),
-                                "sheet": pa.array(sheets, pa.string()),
-                                "modified_at": pa.repeat(modified_at, len(chunk)),
-                                "row_no": pa.array(numbers, pa.int64()),
-                                "cells": pa.array(cells, pa.list_(pa.string())),
-                            }
-                        )
-                except Exception as error:
-                    raise ValueError(f"cannot read the workbook {path}") from error
-
-    return list_files(spark, folder, extensions).mapInArrow(unpack, EXTRACT_SCHEMAS["sheet_rows"])
+    return _Workbooks(spark, folder, extensions).rows()
+
+
+def scan_named_tables(
+    spark: SparkSession, folder: str, name: str | None = None, extensions: Sequence[str] | None = WORKBOOK_EXTENSIONS
+) -> DataFrame:
+    """All named tables, or those of one name, each as if it were a sheet of its own with the headers in row 1.
+
+    The rows have the shape of `sheet_rows` and a `table_name`. Cells around a table and its totals row are left out.
+    Without `extensions`, every file is taken for a workbook.
+    """
+    workbooks = _Workbooks(spark, folder, extensions)
+    tables = workbooks.tables()
+    tables = materialize(tables.where(F.col("table_name") == name) if name else tables)
+    if name and tables.isEmpty():
+        raise MissingNamedTableError(f"no workbook in {folder} has a table named {name}")
+
+    table, row_no = ["file_path", "table_name", "sheet", "modified_at"], F.col("row_no")
+    ranges = tables.withColumn("width", F.size("headers")).drop("headers", "modified_at")
+    inside = row_no.between(F.col("first_row"), F.col("last_row"))
+    records = lookup(workbooks.rows(), ranges, ["file_path", "sheet"], "inner", where=inside).select(
+        *table,
+        (row_no - F.col("first_row") + 2).alias("row_no"),
+        F.slice("cells", "first_column", "width").alias("cells"),
+    )
+    return records.union(tables.select(*table, F.lit(1), "headers"))
+
+
+class _Workbooks:
+    """The workbooks below a folder. Only its top level is listed here; tasks list the subfolders."""
+
+    def __init__(self, spark: SparkSession, folder: str, extensions: Sequence[str] | None):
+        self._uri = Folder(spark, folder).uri()
+        files, root = _open(self._uri)
+        top = pa.array([entry.path for entry in files.get_file_info(FileSelector(root))], pa.string())
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        walk = partial(_walk, self._uri, ("",) if extensions is None else tuple(f".{name}" for name in extensions))
+        self._paths = _expand(spark.createDataFrame(pa.table({"path": top})), walk, "path string").repartition(tasks)
+
+    def rows(self) -> DataFrame:
+        rows = self._read(xlsx.workbook_rows, "sheet string, row_no bigint, cells array<string>")
+        return rows.select("file_path", "sheet", "modified_at", "row_no", "cells")
+
+    def tables(self) -> DataFrame:
+        place = "first_column int, first_row bigint, last_row bigint"
+        return self._read(xlsx.workbook_tables, f"sheet string, table_name string, headers array<string>, {place}")
+
+    def _read(self, reader: Callable[[bytes], Iterable[tuple]], columns: str) -> DataFrame:
+        rows = _expand(self._paths, partial(_unpack, self._uri, reader), f"{_FILE}, {columns}")
+        return rows.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
+
+
+def _expand(paths: DataFrame, produce: Callable[[list[str]], Iterator[tuple]], columns: str) -> DataFrame:
+    """The rows that tasks produce from their paths, handed to Spark in batches of bounded size."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(columns)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in produce(batch["path"].to_pylist()))
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
+
+    return paths.mapInArrow(run, columns)
+
+
+def _open(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def _walk(uri: str, endings: tuple[str, ...], paths: list[str]) -> Iterator[tuple]:
+    files, _ = _open(uri)
+    for top in files.get_file_info(paths):
+        below: list[FileInfo] = [top] if top.is_file else files.get_file_info(FileSelector(top.path, recursive=True))
+        yield from ((entry.path,) for entry in below if entry.is_file and entry.path.endswith(endings))
+
+
+def _unpack(uri: str, reader: Callable[[bytes], Iterable[tuple]], paths: list[str]) -> Iterator[tuple]:
+    files, root = _open(uri)
+    for entry in files.get_file_info(paths):
+        origin = unquote(uri) + entry.path.removeprefix(root), entry.mtime
+        try:
+            with files.open_input_file(entry.path) as stream:
+                content = stream.read()
+            yield from (origin + row for row in reader(content))
+        except Exception as error:
+            raise ValueError(f"cannot read the workbook {origin[0]}") from error

@@ -1,4 +1,4 @@
-"""Streams the cell values of one xlsx workbook, with the standard library alone. This runs inside tasks."""
+"""Streams the cells and named tables of one xlsx workbook, with the standard library alone. This runs inside tasks."""
 
 from __future__ import annotations
 
@@ -13,10 +13,12 @@ from zipfile import ZipFile
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_BOOK = "xl/workbook.xml"
 
 # Number formats that the file format reserves for dates.
 _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
+_ADDRESS = re.compile(r"([A-Z]+)\$?([0-9]+)")
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
@@ -26,17 +28,56 @@ def workbook_rows(content: bytes) -> Iterator[tuple[str, int, list[str | None]]]
     Cells are text, with None for gaps. Numbers come as stored, and dates as `day/month/year HH:mm:ss`.
     """
     with ZipFile(BytesIO(content)) as package:
-        book = fromstring(package.read("xl/workbook.xml"))
-        if book.tag != f"{_MAIN}workbook":
-            raise ValueError(f"unsupported kind of workbook: {book.tag}")
-        parts = {part.get("Id"): part.get("Target") for part in fromstring(package.read("xl/_rels/workbook.xml.rels"))}
+        book = _book(package)
         values = _CellValues(package, book)
-        for sheet in book.iter(f"{_MAIN}sheet"):
+        for sheet, part in _sheets(package, book):
             row_no = 0
-            for row in _elements(package, posixpath.join("/xl", parts[sheet.get(_RELATION_ID)])[1:], "row"):
+            for row in _elements(package, part, "row"):
                 row_no = int(row.get("r", row_no + 1))
                 if cells := values.of_row(row):
-                    yield sheet.get("name"), row_no, cells
+                    yield sheet, row_no, cells
+
+
+def workbook_tables(content: bytes) -> Iterator[tuple[str, str, list[str], int, int, int]]:
+    """Yield the sheet, name and headers of every named table, its first column, and its first and last record's row."""
+    with ZipFile(BytesIO(content)) as package:
+        for sheet, part in _sheets(package, _book(package)):
+            for definition in _linked_parts(package, part, "/table").values():
+                table = fromstring(package.read(definition))
+                corners = _ADDRESS.findall(table.get("ref"))
+                yield (
+                    sheet,
+                    table.get("displayName"),
+                    [_unescaped(column.get("name")) for column in table.iter(f"{_MAIN}tableColumn")],
+                    _column_number(corners[0][0]),
+                    int(corners[0][1]) + int(table.get("headerRowCount", 1)),
+                    int(corners[-1][1]) - int(table.get("totalsRowCount", 0)),
+                )
+
+
+def _book(package: ZipFile) -> Element:
+    book = fromstring(package.read(_BOOK))
+    if book.tag != f"{_MAIN}workbook":
+        raise ValueError(f"unsupported kind of workbook: {book.tag}")
+    return book
+
+
+def _sheets(package: ZipFile, book: Element) -> Iterator[tuple[str, str]]:
+    """The name and the part of each sheet."""
+    parts = _linked_parts(package, _BOOK)
+    return ((sheet.get("name"), parts[sheet.get(_RELATION_ID)]) for sheet in book.iter(f"{_MAIN}sheet"))
+
+
+def _linked_parts(package: ZipFile, part: str, kind: str = "") -> dict[str, str]:
+    """The parts that a part refers to, by the id of the link."""
+    folder, name = posixpath.split(part)
+    index = f"{folder}/_rels/{name}.rels"
+    links = fromstring(package.read(index)) if index in package.namelist() else ()
+    return {
+        link.get("Id"): posixpath.normpath(posixpath.join("/", folder, link.get("Target")))[1:]
+        for link in links
+        if link.get("Type", "").endswith(kind)
+    }
 
 
 class _CellValues:
@@ -95,6 +136,10 @@ def _text(item: Element) -> str:
     text = item.findtext(f"{_MAIN}t")
     if text is None:
         text = "".join(run.findtext(f"{_MAIN}t", "") for run in item.findall(f"{_MAIN}r"))
+    return _unescaped(text)
+
+
+def _unescaped(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 

@@ -96,9 +96,10 @@ def assert_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> Non
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """The same column names, types and rows as the query."""
+def assert_matches_sql(result: DataFrame, folder: str, sql: str, *, may_be_empty: bool = False) -> None:
+    """The same column names, types and rows as the query. Two empty results prove nothing, unless that is expected."""
     actual, expected = result.toArrow(), run_sql(folder, sql)
+    assert may_be_empty or expected.num_rows
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_rows(rows_of(actual), rows_of(expected))

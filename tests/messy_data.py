@@ -22,13 +22,17 @@ _GUARANTEED = {
     "fleet_entities": {"entidad", "numero"},
     "sheet_rows": {"file_path", "sheet", "modified_at", "row_no"},
     "master_lists": {"list_name"},
+    "parcel_charges": {"id_cargo"},
 }
 _SERIALS = {
     "scan_events": "id_movimiento",
     "shipments": "id_informes_test",
     "trip_headers": "id_liquidacion",
     "sheet_rows": "row_no",
+    "parcel_charges": "id_cargo",
 }
+# In these, rows with the same serial are exact copies.
+_RESENT = {"scan_events", "parcel_charges"}
 _HOT_KEYS = {
     "scan_events": ["gui_numero"],
     "shipments": ["gui_numero"],
@@ -37,6 +41,7 @@ _HOT_KEYS = {
     "route_reports": ["patente"],
     "dispatch_reports": ["patente"],
     "fleet_documents": ["entidad", "id_tabla"],
+    "parcel_charges": ["id_pieza"],
 }
 _ODD_CELLS = [
     "", "  ", "1e3", "+5", "007", "-0", "5\n", "1.", "1.2,5", "٣", "30/2/2026", "1/9/2026 24:00:00", "Column9"
@@ -55,7 +60,7 @@ def _damaged(name: str, rows: list[dict], random: Random) -> list[dict]:
     serial, hot_key = _SERIALS.get(name), _HOT_KEYS.get(name, [])
     hot_values = Counter(tuple(row[column] for column in hot_key) for row in rows if all(row[c] for c in hot_key))
     hot = dict(zip(hot_key, hot_values.most_common(1)[0][0]))
-    if name == "scan_events":
+    if name in _RESENT:
         rows = list({row[serial]: row for row in rows}.values())
 
     def varied(row: dict, rate: float) -> dict:
@@ -67,7 +72,7 @@ def _damaged(name: str, rows: list[dict], random: Random) -> list[dict]:
     near_copies = [varied(row, 0.15) for row in random.sample(damaged, len(damaged) // 4)]
     if serial:
         near_copies = [{**row, serial: row[serial] + 500_000} for row in near_copies]
-    copies = random.sample(damaged, len(damaged) // 8) if name == "scan_events" or not serial else []
+    copies = random.sample(damaged, len(damaged) // 8) if name in _RESENT or not serial else []
     return random.sample(damaged + near_copies + copies, len(damaged) + len(near_copies) + len(copies))
 
 

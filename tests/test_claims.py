@@ -1,7 +1,11 @@
 """Claims and damage tickets on cases worked out by hand."""
 
+from datetime import date
+
 from parcelyard.plans.claims import jobs
-from tests.helpers import rows_of, sheet
+from tests.helpers import listed, rows_of, sheet
+
+STATION = listed("service_center", {"svc": "SBRU1", "prov_codigo": "BRU"})
 
 
 def test_a_case_keeps_all_records_of_its_furthest_stage(spark, extracts):
@@ -41,3 +45,38 @@ def test_line_haul_damage_counts_only_at_the_own_centre(spark, extracts):
     tickets = sheet("tickets", headers, *(("Paquete dañado", "Cerrado", "08:48| 04/04/2026", *at) for at in places))
     cases = rows_of(jobs.damage_cases(spark, extracts(sheet_rows=tickets)), "row_no", "closed")
     assert cases == [(2, "04/04/2026"), (3, "04/04/2026")]
+
+
+def test_claims_are_counted_per_case_against_the_month_s_parcels(spark, extracts):
+    claims = [
+        ["ID DEL CASO", "ESTADO", "VALOR DE LA COMPRA", "FECHA DEL CASO", "ESTACION DE ORIGEN"],
+        ["1", "Con penalidad", "1", "3/5/2026", "SBRU1"],
+        *[["1", "Enviado a facturacion", "$250.50", "3/5/2026", "SBRU1"]] * 2,
+        ["2", "Anulado", "900", "31/5/2026", "SBRU1"],
+        ["3", "Anulado", "900", "1/6/2026", "SBRU1"],
+        ["4", "Anulado", "900", "1/6/2026", "unknown"],
+    ]
+    monthly = [["Mes", "Año", "Sucursal", "Total PQ"], ["Mayo", "2026", "BRU", "3000"], ["Mayo", "2026", "BRU", "1000"]]
+    source = extracts(sheet_rows=sheet("claims", *claims) + sheet("monthly", *monthly), master_lists=STATION)
+    assert rows_of(jobs.claims_rate_by_branch(spark, source)) == [
+        ("BRU", "202605", 2, 1, 250.5, 4000, 0.5),
+        ("BRU", "202606", 1, 0, 0.0, 0, None),
+    ]
+
+
+def test_resolution_times_skip_weekends_holidays_and_earlier_stages(spark, extracts):
+    headers = ["ID DEL CASO", "ESTADO", "FECHA DEL CASO", "FECHA PEDIDO DE REVISION", "FECHA DE CIERRE DE CASO"]
+    cases = [
+        ["1", "Anulado", "4/9/2026", "7/9/2026", "9/9/2026"],
+        ["1", "Con penalidad", "1/8/2026", "1/8/2026", "30/9/2026"],
+        ["2", "Anulado", "11/9/2026", "14/9/2026", "10/9/2026"],
+        ["3", "other", None, "14/9/2026", None],
+    ]
+    source = extracts(
+        sheet_rows=sheet("claims", [*headers, "ESTACION DE ORIGEN"], *([*case, "SBRU1"] for case in cases * 2)),
+        master_lists=STATION + listed("holiday", *[{"fecha": date(2026, 9, 14)}] * 2),
+    )
+    assert rows_of(jobs.claim_resolution_times(spark, source)) == [
+        ("BRU", "2026-09", 2, 2, 1, 0.5, 3.0, 1, 3),
+        ("BRU", None, 1, 0, 0, None, None, None, None),
+    ]

@@ -7,8 +7,9 @@ from parcelyard.cli import available_jobs, main
 from parcelyard.plans.workforce import export
 from parcelyard.rules import DEFAULT_RULES
 from parcelyard.sources.database import embedded_database
+from parcelyard.sources.tables import MissingTableError
 from parcelyard.streaming.live_tables import DIMENSIONS
-from tests.helpers import frame, rows_of, write_extract
+from tests.helpers import frame, in_order, rows_of, write_extract
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -62,6 +63,32 @@ def test_extracting_from_a_database(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read("bronze.parcel_lines_since")) == days[1:]
 
 
+def test_any_named_queries_can_be_landed_again_and_again(spark, warehouse, tmp_path):
+    database, rows = embedded_database(spark), [(1, " año "), (1, ""), (9, None), (None, "x" * 40_000)]
+    database.create_table(frame(spark, "n int, note string", rows), "notes")
+    queries = {
+        "notes": {"sql": "SELECT * FROM notes", "slice_by": '"n"', "slices": 3},
+        "pairs": 'SELECT a."n", COUNT(*) AS pairs FROM notes a JOIN notes b ON a."n" = b."n" GROUP BY a."n"',
+    }
+    options = ["--warehouse", warehouse.folder]
+    for name, content in {"database": {"url": database.url}, "queries": queries}.items():
+        (tmp_path / name).write_text(json.dumps(content))
+        options += [f"--{name}", str(tmp_path / name)]
+    for _ in range(2):
+        main(["land", *options])
+        assert rows_of(warehouse.read("bronze.notes")) == in_order(rows)
+        assert rows_of(warehouse.read("bronze.pairs")) == [(1, 4), (9, 1)]
+
+
+def test_the_route_load_fails_until_the_warehouse_is_set_up(empty, warehouse):
+    command = ["run", "route_bronze_load", "--source", warehouse.folder, empty, "--warehouse", warehouse.folder]
+    with pytest.raises(MissingTableError, match="dispatches"):
+        main(command)
+    main(["init", "--warehouse", warehouse.folder])
+    main(command)
+    assert len(warehouse.table_names()) == 5
+
+
 def test_following_without_an_interval_catches_up_and_stops(warehouse, tmp_path):
     reading = {"codigo": "1", "feed": "bench", "aud_fecha_proc": datetime(2026, 1, 1)}
     write_extract(tmp_path / "landing" / "a.parquet", "parcel_measurements", [reading])

@@ -78,3 +78,33 @@ def test_reporting_labels(spark, extracts):
     calendar = calendars.calendar_from_data(spark, extracts(shipments=[parcel(1, 30)], master_lists=HEALTH_LINE))
     labels = ("2026 - 40", "Tri3 - 2026", "Sem 2 - 2026", "Bi 5 - 2026", "Cu 3 - 2026")
     assert rows_of(calendar) == [(september(30), 1, 1, 2026, 9, "septiembre", 40, *labels)]
+
+
+def test_the_scorecard_counts_parcels_on_their_way_against_the_rate(spark, extracts):
+    source = extracts(
+        shipments=[*(parcel(n, 7) for n in range(4)), parcel(4, 13, cp="2000"), parcel(5, 14, cp="2000")],
+        scan_events=[scan(0, "DL", 8), scan(1, "DL", 9), scan(2, "DL", 12), scan(4, "DL", 23)],
+        master_lists=HEALTH_LINE,
+    )
+    assert rows_of(jobs.sla_scorecard(spark, source)) == [
+        ("Sin Agrupar", september(7), 5, 4, 2, 0.5, 2, 10),
+        ("Sin Agrupar", september(14), 1, 0, 0, None, None, None),
+    ]
+
+
+def test_shippers_get_their_label_address_and_group(spark, extracts):
+    named = {"id_shipper": 1, "nombre": "Sur", "direccion": "\tPje. Gavilán 4 "}
+    source = extracts(
+        master_lists=[
+            *listed("shipper", named, {"id_shipper": 2}, *({"id_shipper": 3, "nombre": name} for name in "ZA")),
+            *listed("member", *({"id_shipper": n} for n in (1, 1, 2))),
+            *listed("paper", *({"id_shipper": n} for n in (1, 1, 9))),
+            *listed("shipper_group", *({"id_shipper": 3, "grupo": name} for name in ("Salud", "Farma", None))),
+        ]
+    )
+    assert rows_of(jobs.shipper_directory(spark, source)) == [(1, "1 - Sur", "PJE GILÁN 4", "SI"), (2, "2", None, "NO")]
+    assert rows_of(jobs.shipper_groups(spark, source)) == [
+        (1, "Sur", "Sin Agrupar", "SI"),
+        (2, None, "Sin Agrupar", "NO"),
+        (3, "A", "Farma", "NO"),
+    ]

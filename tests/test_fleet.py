@@ -87,3 +87,20 @@ def test_gold_waits_for_silver_and_a_restart_completes_it(spark, sample, warehou
     assert_matches_sql(warehouse.read("gold.fleet_drivers"), sample, sql.DRIVER_ASSIGNMENT)
     assert_matches_sql(warehouse.read("gold.fleet_documents"), sample, sql.DOCUMENT_STATUS)
     assert len(warehouse.table_names()) == 15
+
+
+def test_only_enabled_carriers_and_trailers_are_listed_and_only_carriers_get_a_status(spark, extracts):
+    carriers = [entity("Transportistas", n, registro_activo=n == 1) for n in (1, 2, 3)]
+    others = [entity("Semis", 1), entity("Semis", 2, inhabilitado=True), entity("Semis", 3, inhabilitado=None)]
+    documents = [
+        {"entidad": kind, "id_tabla": n, "obligatorio": True, "descripcion_documentacion": "Seguro", "fecha_vto": day}
+        for kind in ("Transportistas", "Semis")
+        for n, day in [(1, date(2020, 1, 1)), (2, date(2030, 1, 1))]
+    ]
+    source = extracts(fleet_entities=[*carriers, *others, entity("Camiones", 1)], fleet_documents=documents)
+    assert rows_of(jobs.active_carriers_trailers(spark, source), "id", "active", "status") == [
+        ("Semis - 1", None, None),
+        ("Transportistas - 1", "TRUE", "NO OK"),
+        ("Transportistas - 2", "FALSE", "OK"),
+        ("Transportistas - 3", "FALSE", None),
+    ]

@@ -4,7 +4,12 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
-from parcelyard.plans.freight.jobs import settlement_day_histories, trip_day_histories
+from parcelyard.plans.freight.jobs import (
+    freight_bronze_load,
+    freight_source_to_gold,
+    settlement_day_histories,
+    trip_day_histories,
+)
 from parcelyard.sources import history
 from parcelyard.sources.history import MONTH, EmptyWindowError, NewColumnsError
 from tests.helpers import frame, rows_of, stopping_before_publishing
@@ -26,6 +31,13 @@ def test_an_existing_history_is_not_copied_again(spark, table):
     assert rows_of(table.read(), "day", "n") == FIRST_LOAD
 
 
+def test_the_first_load_leaves_one_file_per_small_month(spark, warehouse):
+    day = F.date_add(F.lit(date(2026, 1, 1)), (F.col("id") % 90).cast("int"))
+    source, table = spark.range(0, 900, numPartitions=8).select(day.alias("day")), warehouse.table("silver.h", MONTH)
+    history.bootstrap_history(table, source, "day", AUGUST)
+    assert rows_of(history.file_counts(table), "files") == [(1,)] * 3
+
+
 def test_a_refresh_replaces_exactly_the_window_and_can_be_repeated(spark, table):
     source = frame(spark, "day date, n int", [(BEFORE_WINDOW, 2), (WINDOW_START, 2), (WINDOW_START, 2), (None, 2)])
     for _ in range(2):
@@ -101,3 +113,41 @@ def test_the_freight_histories_take_corrections_only_within_their_window(spark,
     ]
     with pytest.raises(EmptyWindowError, match="trip_headers"):
         job(spark, source(3.0, with_headers=False), warehouse.folder, run_date=SEPTEMBER)
+
+
+def settled(day, number, cost):
+    """A trip's header and its one delivered line."""
+    trip = {"legajo_nro": "P1", "prov_codigo": "BRU", "fecha_caratula": day}
+    line = {**trip, "id_pieza": day.day, "chk_codigo": "DL", "costo_paq": cost, "p_pagado": 1.0}
+    return {**trip, "id_liquidacion": number}, line
+
+
+def test_the_histories_can_be_refreshed_from_what_the_bronze_load_landed(spark, extracts, warehouse):
+    header, line = settled(AUGUST, 1, 5.0)
+    freight_bronze_load(spark, extracts(trip_headers=[header], parcel_lines=[line]), warehouse.folder)
+    assert rows_of(trip_day_histories(spark, warehouse.folder, warehouse.folder)) == [
+        ("parcel_lines", AUGUST, SEPTEMBER, 1, 5.0),
+        ("trip_headers", AUGUST, SEPTEMBER, 1, None),
+    ]
+
+
+def test_gold_costs_follow_the_histories_and_survive_a_stopped_or_refused_run(spark, extracts, warehouse):
+    def run(run_date, headers, lines):
+        source = extracts(trip_headers=headers, parcel_lines=lines)
+        freight_source_to_gold(spark, source, warehouse.folder, run_date=run_date)
+
+    def gold():
+        return rows_of(warehouse.read("gold.freight_cost_breakdown"), "id_liquidacion", "loaded_on", "real_cost")
+
+    run(AUGUST, *zip(settled(BEFORE_WINDOW, 1, 10.0), settled(WINDOW_START, 2, 10.0)))
+    headers, lines = zip(settled(BEFORE_WINDOW, 3, 20.0), settled(WINDOW_START, 4, 20.0))
+    with pytest.raises(EmptyWindowError, match="parcel_lines"):
+        run(SEPTEMBER, headers, lines[:1])
+    assert rows_of(warehouse.read("silver.trip_headers_by_fecha_caratula"), "id_liquidacion") == [(1,), (2,)]
+    with stopping_before_publishing("parcel_lines_by_fecha_caratula"):
+        run(SEPTEMBER, headers, lines)
+    assert gold() == [(1, AUGUST, 10.0), (2, AUGUST, 10.0)]
+
+    run(SEPTEMBER, headers, lines)
+    assert gold() == [(1, AUGUST, 10.0), (4, SEPTEMBER, 20.0)]
+    assert rows_of(warehouse.read("gold.freight_trips"), "id_liquidacion") == [(1,), (4,)]

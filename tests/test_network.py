@@ -1,21 +1,25 @@
-"""The scan log's export and estimates."""
+"""The scan log's export and estimates, and the network's tables on cases worked out by hand."""
 
 from bisect import bisect_left, bisect_right
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from parcelyard.plans.network import jobs, scans, sql
 from parcelyard.sources.extracts import Extracts
-from tests.helpers import rows_of, run_sql, settings
+from tests.helpers import listed, rows_of, run_sql, settings, sheet
 
 
-def test_exported_files_give_the_positions_in_name_order(spark, messy, warehouse):
+@pytest.mark.parametrize("most_files", [scans.MAX_EXPORT_FILES, 3])
+def test_exported_files_give_the_positions_in_name_order(spark, messy, warehouse, monkeypatch, most_files):
+    monkeypatch.setattr(scans, "MAX_EXPORT_FILES", most_files)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         exported = jobs.sorted_scan_export(spark, messy, warehouse.folder)
     files = sorted(Path(warehouse.folder).rglob("*.parquet"))
     positions = [position for path in files for position in pq.ParquetFile(path).read()["position"].to_pylist()]
-    assert len(files) > 1 and positions == list(range(exported.count()))
+    assert 1 < len(files) <= most_files and positions == list(range(exported.count()))
 
 
 def test_waybill_estimates_are_within_five_percent(spark, messy):
@@ -38,3 +42,55 @@ def test_delivery_time_quantiles_are_real_times_near_their_place(spark, messy):
 def test_slicing_the_standing_waybill_does_not_change_the_links(spark, messy):
     log = Extracts(spark, messy).table("scan_events")
     assert rows_of(scans.branch_links(log, 3, hot_waybill_scans=500)) == rows_of(scans.branch_links(log, 3))
+
+
+def test_a_parcel_keeps_its_latest_usable_measurement_per_branch(spark, extracts):
+    start = datetime(2025, 9, 30)
+    passes = [
+        ("BRU", "bench", 7003, start, 1.0),
+        ("BRU", "sorter", 7003, datetime(2026, 1, 1), 2.0),
+        ("CEI", "sorter", 1, start, 3.0),
+        ("CEI", "sorter_bi", None, datetime(2026, 1, 1), -1.0),
+        ("DUN", "bench", 1, datetime(2025, 9, 29, 23, 59), 5.0),
+    ]
+    columns = ["ciu_codigo", "feed", "id_shipper", "aud_fecha_proc", "peso_final_cubi"]
+    rows = [{"codigo": "1", "equipo": " M1 ", **dict(zip(columns, values))} for values in passes]
+    latest = jobs.parcel_dimensions(spark, extracts(parcel_measurements=rows * 2))
+    assert rows_of(latest, "sucursal", "equipo", "total_peso") == [("BRU", "M1", 1.0), ("CEI", "M1", -1.0)]
+
+
+def test_a_line_haul_needs_an_own_consignment_of_the_very_same_departure(spark, extracts):
+    key = ["Estado", "Operacion", "Nro_Viaje", "Fecha_Salida_Viaje"]
+    trips = [["F", "A", str(n), f"{day}/9/2025 08:00:00"] for n, day in enumerate([30, 29, 30, 30])]
+    loads = [[*trip, "Troncales Propios"] for trip in (trips[0], trips[0], trips[1], [*trips[2][:3], "30/9/2025"])]
+    rows = sheet("linehaul", [*key, "A_Pagar", "Km"], *([*trip, "$ 1.500,25", "far"] for trip in trips))
+    rows += sheet("consignments", [*key, "CLIENTE"], *loads, [*trips[3], "Otro"])
+    hauls = jobs.linehaul_trips(spark, extracts(sheet_rows=rows))
+    assert rows_of(hauls, "nro_viaje", "departure", "a_pagar", "km") == [("0", date(2025, 9, 30), 1500.25, None)]
+
+
+def test_parcels_and_postal_items_share_the_volume_table(spark, extracts):
+    parcel = {"linea": "PAQUETERIA", "fecha_ge": date(2026, 1, 1), "sucursal": "BRU"}
+    postal = {"linea": "POSTAL", "aud_fecha_proc": date(2025, 12, 1), "id_ciudad_destino": 5}
+    items = [{**parcel, "peso_tomado": 0.0}, parcel, postal]
+    items += [{**parcel, "fecha_ge": date(1900, 1, 1)}, {**postal, "aud_fecha_proc": date(2025, 11, 30)}]
+    source = extracts(
+        shipments=[{"id_informes_test": n, **item} for n, item in enumerate(items)],
+        master_lists=listed("city", *({"id_ciudad": 5, "prov_codigo": branch} for branch in ("DUN", "CEI"))),
+    )
+    assert rows_of(jobs.volume_by_due_date(spark, source), "id_informes_test", "line", "branch", "weight") == [
+        (0, "Paquetería", "BRU", 1.0),
+        (1, "Paquetería", "BRU", None),
+        (2, "Postal", "CEI", 1.0),
+    ]
+
+
+def test_only_a_waybill_s_first_outcome_counts_as_its_first_attempt(spark, extracts):
+    log = [(1, "ER", 6), (1, "DL", 7), (1, "DL", 7), (2, "CA", 8), (2, "DL", 14), (3, "NT", 13), (4, "EI", 9)]
+    rows = [
+        {"id_movimiento": n, "gui_numero": waybill, "chk_codigo": code, "chk_fecha": datetime(2026, 9, day)}
+        for n, (waybill, code, day) in enumerate(log)
+    ]
+    assert rows_of(jobs.first_attempt_success(spark, extracts(scan_events=rows))) == [
+        (None, date(2026, 9, 7), 4, 2, 1, 1, 0.5)
+    ]

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from parcelyard.operators.joins import broadcast_if_few, lookup
 from parcelyard.operators.selection import best_with_ties, first_per_key
+from parcelyard.plans.calendars import days
 from parcelyard.plans.freight import jobs as freight
+from parcelyard.plans.intake import jobs as intake
+from parcelyard.plans.intake.quality import tally_cells
 from parcelyard.plans.routes import jobs as routes
 from parcelyard.plans.sla import jobs as sla
 from parcelyard.plans.workforce import jobs as workforce
 from parcelyard.sources import extracts as extracts_module
+from parcelyard.sources.extracts import Extracts
 from tests.helpers import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
@@ -76,6 +80,28 @@ def test_master_lists_are_broadcast_only_while_small(spark, sample, monkeypatch)
         assert "Broadcast" not in plan_of(routes.route_rate_match(spark, sample))
 
 
+def test_a_calendar_is_broadcast_only_while_short(spark, sample, monkeypatch):
+    monkeypatch.setattr(extracts_module, "MAX_BROADCAST_LIST_BYTES", 0)
+    with settings(spark, NO_BROADCAST):
+        assert "Broadcast" in plan_of(sla.sla_business_days(spark, sample))
+        monkeypatch.setattr(days, "MAX_BROADCAST_DAYS", 10)
+        assert "Broadcast" not in plan_of(sla.sla_business_days(spark, sample))
+
+
+@pytest.mark.parametrize(
+    "report, table, scans",
+    [
+        (routes.route_rate_match, "dispatch_reports", 1),
+        (intake.master_list_gaps, "shipments", 1),
+        (lambda spark, source: tally_cells(Extracts(spark, source).table("sheet_rows")), "sheet_rows", 2),
+    ],
+    ids=["both branch lookups", "five list lookups", "headers and records"],
+)
+def test_large_tables_are_not_read_over_and_over(spark, sample, report, table, scans):
+    with settings(spark, NO_BROADCAST):
+        assert plan_of(report(spark, sample)).count(f"{table}.parquet") == scans
+
+
 def test_the_scan_log_is_read_once_pruned_and_filtered_at_the_source(spark, sample):
     with settings(spark, NO_BROADCAST):
         (scan,) = [line for line in plan_of(sla.sla_scorecard(spark, sample)).splitlines() if "scan_events" in line]

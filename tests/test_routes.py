@@ -80,7 +80,67 @@ def test_an_unused_vehicle_is_paid_once_a_day_at_the_nearest_zone(spark, marketp
 
 def test_bronze_keeps_sheet_headers_and_needs_the_dispatch_table_set_up(spark, sample, warehouse):
     with pytest.raises(MissingTableError):
-        landing.load_dispatch_table(warehouse, jobs.dispatch_report_clean(spark, sample))
+        jobs.route_bronze_load(spark, sample, warehouse.folder)
+    landing.create_dispatch_table(warehouse)
     jobs.route_bronze_load(spark, sample, warehouse.folder)
     assert "ENTITY ID _shipment_ route etc_" in warehouse.read("bronze.credits").columns
     assert len(warehouse.table_names()) == 5
+
+
+def test_every_route_id_of_either_system_is_reconciled(spark, marketplace):
+    old = {"fecha": date(2025, 9, 1)}
+    dispatched = {
+        "OK": old,
+        "UNREADABLE": {"q_shp": "Fiorino"},
+        "DAY": {"fecha": date(2026, 7, 2)},
+        "PLATE": {"patente": "BBB"},
+        "PARCELS": {"q_shp": "49"},
+    }
+    dispatches = [{"route_id": n, **row} for n, row in enumerate([*dispatched.values(), {"fecha": None}])]
+    source = marketplace([old, *[{}] * 6], dispatches=[*dispatches, {"route_id": 7, **old}])
+    findings = by_route(jobs.route_dispatch_reconciliation(spark, source), "finding")
+    assert findings == [*dispatched, "UNREADABLE", "NO DISPATCH", "NO REPORT"]
+
+
+@pytest.fixture
+def fortnight(marketplace):
+    """A driver with a paid and an unpaid route, a trip settled twice, and a call on which the vehicle went unused."""
+    trip = {"legajo_nro": "P2", "prov_codigo": "BRU", "fecha_caratula": date(2026, 7, 15)}
+    credits = [
+        ["PERIODO", "CONCEPTO BILLING", "Sucursal", "ENTITY ID (shipment, route etc)", "TOTAL A PAGAR"],
+        ["202607Q1", "unused_vehicles (+)", "BRU", "3", "$ 1.100,50"],
+        ["202607Q2", "unused_vehicles (+)", "BRU", "x", "-100,50"],
+        ["2026", "unused_vehicles (+)", None, "1", "7"],
+        ["202607Q1", "Unused_vehicles (+)", "BRU", "9", "9"],
+    ]
+    return marketplace(
+        [{}, {"no_visitado": 50.0}],
+        personnel=[{"id_legajo": 1, "legajo_nro": "P2", "ref_estado": "AC", "patente": "AAA", "empresa": "FLETES"}],
+        trip_headers=[{**trip, "id_liquidacion": n, "tot_a_pagar": pay} for n, pay in enumerate([55.0, 70.0])],
+        sheet_rows=[
+            *sheet("unused_requests", ["id", "Fecha", "Patente"], ["1", "16/7/2026", "AAA"]),
+            *sheet("credits", *credits),
+        ],
+    )
+
+
+def test_credits_are_read_by_their_exact_concept(spark, fortnight):
+    assert rows_of(jobs.unused_vehicle_credits(spark, fortnight), "row_no", "year", "month", "units", "amount") == [
+        (2, "2026", "07", 3, 1100.5),
+        (3, "2026", "07", None, -100.5),
+        (4, "2026", "", 1, 7.0),
+    ]
+
+
+def test_pay_for_unused_vehicles_is_held_against_the_credits(spark, fortnight):
+    assert rows_of(jobs.unused_vehicle_balance(spark, fortnight)) == [
+        ("2026", None, 0, 0, 1, 7, None),
+        ("202607", "BRU", 1, 400, 3, 1000, 2.5),
+    ]
+
+
+def test_the_statement_adds_up_each_half_month_and_pays_a_resettled_trip_once(spark, fortnight):
+    assert rows_of(jobs.carrier_payout_statement(spark, fortnight)) == [
+        ("P2", "2026-07 Q1", 1, 70, 2, 1000, 0, 0, 1070),
+        ("P2", "2026-07 Q2", 0, 0, 0, 0, 1, 400, 400),
+    ]

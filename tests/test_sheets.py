@@ -4,10 +4,12 @@ from zipfile import ZipFile
 
 import pytest
 
+from parcelyard.plans.branches.jobs import vehicle_needs
+from parcelyard.plans.claims.jobs import claims_current_status
 from parcelyard.plans.intake import jobs
 from parcelyard.plans.intake.sql import QUARANTINED_CELLS
 from parcelyard.sources.extracts import Extracts
-from parcelyard.sources.workbooks import scan_workbooks
+from parcelyard.sources.workbooks import MissingNamedTableError, scan_named_tables, scan_workbooks
 from tests.helpers import assert_matches_sql, rows_of, sheet
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -28,6 +30,25 @@ def write_workbook(path, sheets, **parts):
             package.writestr(f"xl/{name}.xml", f"<part {MAIN}>{xml}</part>")
 
 
+def text_rows(first_row, *rows):
+    """The XML of consecutive rows, given as words."""
+    cell = '<c t="inlineStr"><is><t>{}</t></is></c>'.format
+    return "".join(f'<row r="{n}">{"".join(map(cell, row.split(",")))}</row>' for n, row in enumerate(rows, first_row))
+
+
+def write_needs_tables(path):
+    """A sheet with a table at C4 that has a totals row, another right beside it, and text all around."""
+    rows = ["x,x,title,x,x,x", "x,x,SUCURSALES,SEMANA,SUCURSALES,x", "x,x,BRU,5,DUN,x", "x,x,CEI,6,x,x", "x,x,Total,11"]
+    write_workbook(path, {"needs": text_rows(3, *rows)})
+    tables = [('ref="C4:D7" totalsRowCount="1"', ["SUCURSALES", "SEMANA"]), ('ref="E4:E5"', ["SUCURSALES"])]
+    with ZipFile(path, "a") as package:
+        links = "".join(f'<Relationship Id="t{n}" Type="x/table" Target="../tables/{n}.xml"/>' for n in (1, 2))
+        package.writestr("xl/worksheets/_rels/0.xml.rels", f"<Relationships>{links}</Relationships>")
+        for n, (place, headers) in enumerate(tables, 1):
+            columns = "".join(f'<tableColumn name="{header}"/>' for header in headers)
+            package.writestr(f"xl/tables/{n}.xml", f'<table {MAIN} displayName="Tabla{n}" {place}>{columns}</table>')
+
+
 def test_every_kind_of_cell_is_read_as_text(spark, tmp_path):
     rows = """
         <row r="2"><c r="B2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c><c r="D2" t="s"><v>2</v></c><c r="E2"/></row>
@@ -62,6 +83,37 @@ def test_all_sheets_of_all_workbooks_are_found_by_extension(spark, tmp_path, war
     ]
 
 
+def test_names_that_start_with_an_underscore_or_a_dot_are_read_too(spark, tmp_path):
+    folder, names = tmp_path / "año 100%", [".c.xlsx", "_2026/d.xlsx", "_b.xlsx", "a.xlsx"]
+    for name in names:
+        write_workbook(folder / name, {"one": text_rows(1, name)})
+    assert rows_of(scan_workbooks(spark, folder), "file_path", "cells") == [(f"file:{folder}/{n}", [n]) for n in names]
+
+
+def test_named_tables_are_cut_out_of_their_sheet(spark, tmp_path):
+    write_needs_tables(tmp_path / "_needs.xlsx")
+    first = [("Tabla1", 1, ["SUCURSALES", "SEMANA"]), ("Tabla1", 2, ["BRU", "5"]), ("Tabla1", 3, ["CEI", "6"])]
+    second = [("Tabla2", 1, ["SUCURSALES"]), ("Tabla2", 2, ["DUN"])]
+    assert rows_of(scan_named_tables(spark, tmp_path), "table_name", "row_no", "cells") == first + second
+    assert rows_of(scan_named_tables(spark, tmp_path, "Tabla2"), "table_name", "row_no", "cells") == second
+    with pytest.raises(MissingNamedTableError, match="Tabla3"):
+        scan_named_tables(spark, tmp_path, "Tabla3")
+
+
+def test_jobs_run_on_landed_sheets_and_named_tables(spark, tmp_path, warehouse, empty):
+    exports, sources = tmp_path / "exports", [warehouse.folder, empty]
+    write_needs_tables(exports / "needs.xlsx")
+    claims = text_rows(1, "ID DEL CASO,ESTADO", "7,Anulado", "7,Con penalidad")
+    write_workbook(exports / "claims.xlsx", {"claims": claims})
+
+    for land in (jobs.land_workbooks, jobs.land_named_tables):
+        land(spark, exports, warehouse.folder)
+        current = claims_current_status(spark, sources, warehouse.folder)
+        assert rows_of(current, "case_id", "status") == [("7", "Anulado")]
+    needs = vehicle_needs(spark, warehouse.folder, warehouse.folder)
+    assert rows_of(needs, "branch", "week") == [("BRU", 5), ("CEI", 6), ("DUN", None)]
+
+
 def test_a_broken_workbook_is_named(spark, tmp_path):
     # The corrupt content is made up for the test.
     (tmp_path / "broken.xlsx").write_text("not a workbook")
