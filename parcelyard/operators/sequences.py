@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from parcelyard.functions.dates import seconds_between
-
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 SLICE_SECONDS = 600
@@ -32,7 +30,8 @@ def with_next_value(rows: DataFrame, key: str, order: Sequence[str], value: Colu
     """Add the column `next`: the first non-null `value` among the later rows of the same key.
 
     This is `lead` if the value is never null, and a forward as-of join if only some rows carry one. `order` is a
-    timestamp followed by tie-breakers. Key and order may not be null; rows equal in both are copies and count once.
+    timestamp followed by tie-breakers, the last a serial number. Key and order may not be null; rows equal in both are
+    copies and count once.
 
     The rows of the `hot` keys are cut into slices of time that different tasks handle.
     """
@@ -55,8 +54,7 @@ def _next_in_whole_keys(rows: DataFrame, key: str, order: Sequence[str]) -> Data
 
 def _next_in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Look within the row's own slice, and failing that take the first value of a later slice."""
-    seconds = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), order[0])
-    sliced = rows.distinct().withColumn("_slice", F.floor(seconds / SLICE_SECONDS))
+    sliced = rows.distinct().withColumn("_slice", _slice(rows, order))
     first_value = F.min_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order)))
     heads = sliced.groupBy(key, "_slice").agg(first_value.alias("_head"))
     beyond = heads.select(key, "_slice", _last_seen("_head", _backwards([key], ["_slice"])).alias("_beyond"))
@@ -65,6 +63,19 @@ def _next_in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
     return found.drop("_slice", "_beyond")
 
 
+def _slice(rows: DataFrame, order: Sequence[str]) -> Column:
+    """Stretches of time, in order. An instant at which a stuck clock put many rows is cut further, by serial number."""
+    elapsed = F.col(order[0]) - F.lit("1970-01-01").cast("timestamp_ntz")
+    micros = (elapsed.cast("decimal(19, 6)") * 1_000_000).cast("long")
+    stuck = hot_keys(rows.select(micros.alias("instant")), "instant", HOT_KEY_ROWS)
+    stretch = F.call_function("div", micros, F.lit(SLICE_SECONDS * 1_000_000))
+    if not stuck:
+        return stretch
+    stuck_before = F.size(F.filter(F.lit(stuck), lambda instant: instant < micros))
+    within = F.when(micros.isin(stuck), F.struct(*order[1:-1], F.floor(F.col(order[-1]) / HOT_KEY_ROWS)))
+    return F.struct(stretch, stuck_before, within)
+
+
 def _backwards(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*map(F.desc, order))
 

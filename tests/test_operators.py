@@ -105,6 +105,17 @@ def test_next_value_is_the_same_whichever_keys_are_sliced(spark, hot):
     assert rows_of(found, "n", "next") == [(event[2], following(event)) for event in events]
 
 
+def test_the_instant_of_a_stuck_clock_is_cut_into_slices_too(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 20)
+    stuck = datetime(2026, 3, 8, 2, 30, 0, 5)
+    events = sorted((1, stuck + timedelta(microseconds=(n % 10 == 0) * (n - 150)), n) for n in range(300))
+    rows = frame(spark, "k int, at timestamp_ntz, n int", events)
+    assert rows.groupBy(sequences._slice(rows, ["at", "n"])).count().agg(F.max("count")).first()[0] <= 20
+    found = sequences.with_next_value(rows, "k", ["at", "n"], F.col("n"), hot=[1])
+    serials = [n for _, _, n in events]
+    assert dict(rows_of(found, "n", "next")) == dict(zip(serials, [*serials[1:], None]))
+
+
 def test_hot_keys_are_found_by_sampling(spark):
     third = F.col("id") % 3
     rows = spark.range(300_000).select(F.when(third == 0, -1).when(third == 1, F.col("id")).alias("k"))
