@@ -3,6 +3,7 @@
 Each domain has modules of pure `DataFrame -> DataFrame` steps, a `jobs` module with the entry points that wire them to
 extracts and tables, and a `sql` module that states the same results in plain SQL for the tests.
 
-An entry point takes a session and the folder of extracts. If it also takes `warehouse_dir`, it publishes tables there
-and returns rows read back from them. If not, it is a report that returns its rows and publishes nothing.
+An entry point takes a session and `source_dir`: a folder of extracts, a warehouse that landed them, or a list of such
+folders to search in order. If it also takes `warehouse_dir`, it publishes tables there and returns rows read back from
+them. If not, it is a report that returns its rows and publishes nothing.
 """
