@@ -6,6 +6,8 @@ return the columns they were given. A null text is treated as empty and stays nu
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from parcelyard.llm.pii import fit_pii_model, redact_pii
 from parcelyard.llm.pii_examples import made_up_examples
 from parcelyard.llm.simhash_dedup import simhash_duplicates
 from parcelyard.llm.toxicity import score_toxicity
+from parcelyard.session import build_session
 from parcelyard.sources.scratch import materialize
 
 
@@ -73,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The text, and the whole row as `document`, where no column that an operator adds can replace one of its own."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder of the documents and labels")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
