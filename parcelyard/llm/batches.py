@@ -7,13 +7,15 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 4 * 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_of(column: str) -> Column:
     """A column of texts as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -22,7 +24,8 @@ def text_of(column: str) -> Column:
 
 def annotate(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
     """Add `columns`, for which `compute` returns one array each from a batch of `source`. No other column is sent."""
-    schema = _batch_schema(rows, columns)
+    _bound_batches(rows.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(values: pa.Array) -> pa.Array:
         return _as_batch(compute(values), schema).to_struct_array()
@@ -41,7 +44,8 @@ def annotate_each(rows: DataFrame, source: Column, compute: Callable[..., tuple]
 
 def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Sequence]], columns: str) -> DataFrame:
     """New rows with `columns`. From each batch, `compute` yields any number of results of one array per column."""
-    schema = _batch_schema(rows, columns)
+    _bound_batches(rows.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,10 +81,10 @@ def members_of(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, np.arange(len(groups)) - bounds_of(sizes)[groups]
 
 
-def _batch_schema(rows: DataFrame, columns: str) -> pa.Schema:
-    """The Arrow form of a result's columns. Also bounds the session's batches, as array code needs many times one."""
-    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return to_arrow_schema(StructType.fromDDL(columns))
+def _bound_batches(spark: SparkSession) -> None:
+    """Array code needs many times the size of its batch, so Spark's default is lowered unless the user chose a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def _as_batch(arrays: Sequence, schema: pa.Schema) -> pa.RecordBatch:

@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 UNSEEN_FREQUENCY = 1e-8
 
 _WHOLE_WORD = 0
+# Longer words are known by their n-grams alone, which bounds the model's size in bytes.
+_LONGEST_WORD = 40
 
 
 class _Table(NamedTuple):
@@ -59,6 +61,7 @@ def fit_language_model(
     words = words.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
     columns = "lang string, size int, feature string, n bigint"
     features = map_batches(words, partial(_count_grams, longest_gram), columns)
+    features = features.where(F.length("feature") <= _LONGEST_WORD)
     counts = materialize(features.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n")))
     kept = _most_frequent(counts, max_entries).toArrow().sort_by([("feature", "ascending"), ("lang", "ascending")])
 

@@ -45,7 +45,10 @@ def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
 
     The columns are `component_id` and `kept`.
     """
-    placed = lookup(rows, component_roots(links), "node").withColumn("root", F.coalesce("root", "node"))
+    roots, placed = component_roots(links), rows.withColumn("root", F.col("node"))
+    # Spark drops a join with an empty side only after shuffling the other, and then leaves its hot key unsplit.
+    if not roots.isEmpty():
+        placed = lookup(rows, roots, "node").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("id").alias("component_id"))
     return lookup(placed, least, "root").withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).drop("root")
 

@@ -32,10 +32,14 @@ from parcelyard.sources.scratch import materialize
 # The log likelihood ratio from which a word's lean to toxic texts is not put down to chance.
 _SIGNIFICANT = 8.0
 _CANDIDATES_PER_ENTRY = 100
-# An entry that on average takes this share of the blame for its texts starts with the usual weight.
-_FULL_SHARE = 0.1
+_LONGEST_ENTRY = 40
+# An entry is trusted if its blame typically comes in shares of this size. The doubt keeps one text from proving that.
+_TRUSTED_SHARE = 0.08
+_DOUBT = 0.5
 _WORDS_PER_STEM = 3
-_PRIOR_VARIANCE = 4.0
+# How freely a weight leaves its start. The others move only for many texts that the trusted entries do not explain.
+_TRUSTED_VARIANCE = 4.0
+_OTHER_VARIANCE = 0.002
 _STEPS = 400
 
 
@@ -83,7 +87,8 @@ def _leaning_forms(sample: DataFrame, base_rate: float, limit: int) -> Lexicon:
     def surprise(seen: Column, rate: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (texts * rate))).otherwise(0)
 
-    leaning = counts.where((toxic >= texts * max(base_rate, 0.5)) & ~F.col("form").isin(list(ROLES)))
+    eligible = ~F.col("form").isin(list(ROLES)) & (F.length("form") <= _LONGEST_ENTRY)
+    leaning = counts.where(eligible & (toxic >= texts * max(base_rate, 0.5)))
     ranked = leaning.withColumn("evidence", surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate))
     best = ranked.where(F.col("evidence") >= _SIGNIFICANT).orderBy(F.desc("evidence"), "form").limit(limit)
     return Lexicon(dict.fromkeys(best.toArrow()["form"].to_pylist(), 0.0) | BUILT_IN_WEIGHTS)
@@ -105,7 +110,8 @@ def _count_forms(batch: pa.RecordBatch) -> Iterator[tuple]:
 def _most_blamed(sample: DataFrame, candidates: Lexicon, limit: int) -> dict[str, float]:
     """Starting weights for the entries with most blame, which each toxic text shares evenly among its entries.
 
-    Copies of one toxic text make all its rare words lean. Being many, each of those gets little blame.
+    Copies of one toxic text make all its rare words lean. Being many, they get their blame in tiny shares, and so
+    start at zero instead of the usual weight.
     """
 
     def blame(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -115,14 +121,15 @@ def _most_blamed(sample: DataFrame, candidates: Lexicon, limit: int) -> dict[str
 
     shares = map_batches(sample.where(F.col("toxic") == 1), blame, "form string, share double")
     share = F.col("share").cast("decimal(10, 9)")
-    totals = shares.groupBy("form").agg(F.sum(share).alias("blame"), F.avg(share).cast("double").alias("share"))
-    best = totals.orderBy(F.desc("blame"), "form").limit(limit).collect()
-    return {row.form: USUAL_WEIGHT * min(row.share / _FULL_SHARE, 1) for row in best}
+    totals = shares.groupBy("form").agg(F.sum(share).alias("blame"), F.sum(share * share).alias("squares"))
+    trusted = F.col("squares") / (F.col("blame") + _DOUBT) >= _TRUSTED_SHARE
+    best = totals.orderBy(F.desc("blame"), "form").limit(limit)
+    return dict(best.select("form", F.when(trusted, USUAL_WEIGHT).otherwise(0.0)).collect())
 
 
 def _shared_stems(weights: dict[str, float], candidates: Lexicon) -> dict[str, float]:
-    """The leaning stems of several fully blamed words. They catch the endings that the sample lacks."""
-    words = [form for form, weight in weights.items() if weight == USUAL_WEIGHT and form.isalpha()]
+    """The leaning stems of several trusted words. They catch the endings that the sample lacks."""
+    words = [form for form, weight in weights.items() if weight and form.isalpha()]
     uses = Counter(form for _, forms in entry_forms(pa.array(words, pa.string())) for form in forms.to_pylist())
     return {stem: USUAL_WEIGHT for stem in candidates.entries.to_pylist() if uses[stem] >= _WORDS_PER_STEM}
 
@@ -142,10 +149,11 @@ def _regress(examples: pa.Table, prior: np.ndarray) -> np.ndarray:
     rows, entries = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     factors = examples["factors"].combine_chunks().flatten().to_numpy()
     labels = examples["toxic"].to_numpy()
+    variances = np.where(prior > 0, _TRUSTED_VARIANCE, _OTHER_VARIANCE)
     weights, steps, last_direction = prior.copy(), np.full(len(prior), 0.1), np.zeros(len(prior))
     for _ in range(_STEPS):
         errors = sigmoid(CLEAN_LOG_ODDS + np.bincount(rows, weights[entries] * factors, len(labels))) - labels
-        slope = np.bincount(entries, errors[rows] * factors, len(prior)) + (weights - prior) / _PRIOR_VARIANCE
+        slope = np.bincount(entries, errors[rows] * factors, len(prior)) + (weights - prior) / variances
         direction = np.sign(slope)
         steps = np.minimum(steps * np.where(direction == last_direction, 1.2, 0.5), 0.5)
         weights, last_direction = np.maximum(weights - steps * direction, 0), direction
