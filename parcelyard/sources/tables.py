@@ -185,7 +185,9 @@ class Table:
 
     def _write(self, rows: DataFrame, max_rows_per_file: int | None = None) -> list[str]:
         load = f"load={uuid4().hex}"
-        writer = rows.write.option("maxRecordsPerFile", max_rows_per_file) if max_rows_per_file else rows.write
+        # The version file says that a load is complete, so Spark need not leave a marker of its own.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer = writer.option("maxRecordsPerFile", max_rows_per_file) if max_rows_per_file else writer
         writer.parquet(f"{self.path}/{load}", partitionBy=self.partition_by)
         return self._folders_of(load)
 
