@@ -47,7 +47,7 @@ def test_scores_match_backing_off_word_by_word(spark, model):
 
 def test_the_whole_text_counts_and_texts_without_letters_are_undetermined(spark, model):
     long = prose(1, 20_000, SYLLABLES["aa"]) + " " + prose(1, 200_000, SYLLABLES["cc"])
-    rows = [(1, None), (2, ""), (3, "12 + 3 ́!"), (4, long), (4, long), (None, long)]
+    rows = [(1, None), (2, ""), (3, "12 + 3 \u0301!"), (4, long), (4, long), (None, long)]
     found = identify_language(documents(spark, rows, "score", "lang"), model)
     assert_rows(
         rows_of(found, "doc_id", "lang_pred", "score", "lang"),

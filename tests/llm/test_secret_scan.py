@@ -26,7 +26,7 @@ HIDDEN = {
     "url url url": quote(quote(quote(SECRET))),
     "escape": r"pass\x77ord\": \"not-a-real-one\u{31}",
     "entity": "&#112;assword&#x3d;&quot;not-a-real-one1",
-    "unicode": "ｐａｓｓ​word＝not-a-real-one𝟏",
+    "unicode": "ｐａｓｓ\u200bword＝not-a-real-one𝟏",
     "base64": b64encode(SECRET).decode(),
     "base64 utf16": b64encode(SECRET.decode().encode("utf-16-le")).decode(),
     "url base64 gzip base64": quote(b64encode(gzip.compress(urlsafe_b64encode(b"???" * 9 + SECRET), mtime=0)), safe=""),
