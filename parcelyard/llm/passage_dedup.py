@@ -30,6 +30,7 @@ UNIT_ENDS = {
     "sentence": r"\s(?:(?=\p{Lu})|(?<=[.!?…]\s)|(?<=\n))",
 }
 
+# 96 bits in all: among a trillion passages, the chance of any collision is below one in 100,000.
 _DIGEST = ["digest_high", "digest_low"]
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -54,12 +55,12 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = docs.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
+        F.col(id_col).alias("doc_id"), F.hash(text_col).alias("text_hash"), F.col(text_col).alias("text")
     )
     passages = map_batches(
         texts.withColumn("text", text_of("text")),
         partial(_passages, regex.compile(UNIT_ENDS[unit]), min_words),
-        f"doc_id {texts.dtypes[0][1]}, text_hash bigint, start int, end int, digest_high bigint, digest_low bigint",
+        f"doc_id {texts.dtypes[0][1]}, text_hash int, start int, end int, digest_high bigint, digest_low int",
     )
     repeats = _later_occurrences(materialize(passages))
     spans = repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
@@ -73,7 +74,7 @@ def remove_repeated_passages(
 
 
 def _later_occurrences(passages: DataFrame) -> DataFrame:
-    """The passages that repeat an earlier one without overlapping it. Half a digest sets most aside as unique."""
+    """The passages that repeat an earlier one without overlapping it. The high bits alone set most aside as unique."""
     shared = passages.groupBy("digest_high").count().where(F.col("count") > 1).drop("count")
     suspects = materialize(lookup(passages, shared, "digest_high", "left_semi"))
     rank = F.struct(F.isnull("doc_id"), *_DOCUMENT, "start", "end")
@@ -90,8 +91,8 @@ def _passages(unit_end: regex.Pattern, min_words: int, batch: pa.RecordBatch) ->
     ]
     if found:
         rows, starts, ends, digests = zip(*found)
-        halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
-        yield *batch.select(_DOCUMENT).take(list(rows)).columns, starts, ends, *halves.T
+        high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+        yield *batch.select(_DOCUMENT).take(list(rows)).columns, starts, ends, high, low.astype(np.int32)
 
 
 def _units(text: str, unit_end: regex.Pattern) -> Iterator[tuple[int, int, int, bytes]]:
