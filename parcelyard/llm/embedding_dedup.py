@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.llm.batches import cut_bytes, joined_bytes, map_batches
+from parcelyard.llm.batches import map_batches
 from parcelyard.llm.linking import in_tiles, join_trees, with_component
 from parcelyard.llm.subspaces import Grid, Subspaces
 from parcelyard.operators.joins import broadcast_if_few, lookup
@@ -72,7 +72,7 @@ def _links(distinct: DataFrame, join: _PigeonholeJoin) -> DataFrame:
     pools = broadcast_if_few(materialize(pools.where(F.col("pool_rows") > 1)))
     pooled = lookup(sized, pools, ["label", "dimensions"], "inner").drop("label")
     carried = ", ".join(f"{name} {kind}" for name, kind in pooled.dtypes)
-    postings = map_batches(pooled, join.postings, f"{carried}, coordinates binary, block int, cell bigint")
+    postings = map_batches(pooled, join.postings, f"{carried}, block int, cell bigint")
     tiles = in_tiles(postings, ["pool", "block", "cell"], join.part_rows)
     return tiles.applyInArrow(lambda tile: join.verify(tile), "node bigint, root bigint, links bigint")
 
@@ -84,23 +84,17 @@ class _PigeonholeJoin:
     min_cosine: float
     block_width: int
     part_rows: int
-    _rotations: dict[int, np.ndarray] = field(default_factory=dict)
+    _spaces: dict[int, Subspaces] = field(default_factory=dict)
 
     def postings(self, batch: pa.RecordBatch) -> Iterator[tuple]:
-        """Each vector with its rotated coordinates, once for every block and cell near it."""
+        """Each vector once for every block and cell near it."""
         shapes = np.column_stack([batch["dimensions"], batch["pool_rows"]])
-        for shape in np.unique(shapes, axis=0):
-            alike = batch.filter((shapes == shape).all(axis=1))
-            space, grid = self._layout(*shape.tolist())
-            if space.dimensions not in self._rotations:
-                self._rotations[space.dimensions] = space.rotation()
-            points = space.coordinates(_as_matrix(alike["vector"]), self._rotations[space.dimensions])
-            packed = cut_bytes(points.ravel(), np.arange(len(points) + 1) * points[0].size)
-            for block in range(space.blocks):
-                rows, cells = grid.cells_near(points[:, block])
-                for some in _portions(len(rows), space.dimensions):
-                    sent = rows[some]
-                    yield *alike.take(sent).columns, packed.take(sent), np.full(len(sent), block), cells[some]
+        for shape in np.unique(shapes, axis=0).tolist():
+            alike, (space, grid) = batch.filter((shapes == shape).all(axis=1)), self._layout(*shape)
+            for block, points in enumerate(space.coordinates(_as_matrix(alike["vector"]))):
+                rows, cells = grid.cells_near(points)
+                for some in _portions(len(rows), shape[0]):
+                    yield *alike.take(rows[some]).columns, np.full_like(rows[some], block), cells[some]
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """Count and connect the candidates of a tile whose exact cosine is high enough."""
@@ -109,7 +103,7 @@ class _PigeonholeJoin:
         vectors = _as_matrix(tile["vector"].combine_chunks())
         squares = np.einsum("ij,ij->i", vectors, vectors)
         roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-        for left, right in self._candidates(tile):
+        for left, right in self._candidates(tile, vectors):
             cosines = np.einsum("ij,ij->i", vectors[left], vectors[right]) / np.sqrt(squares[left] * squares[right])
             left, right = left[cosines >= self.min_cosine], right[cosines >= self.min_cosine]
             np.add.at(links, left, copies[right])
@@ -118,15 +112,15 @@ class _PigeonholeJoin:
         return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
     def _layout(self, dimensions: int, pool_rows: int) -> tuple[Subspaces, Grid]:
-        space = Subspaces(dimensions, self.block_width, self.min_cosine)
-        return space, Grid(space, pool_rows, self.part_rows * 3 // 4)
+        if dimensions not in self._spaces:
+            self._spaces[dimensions] = Subspaces(dimensions, self.block_width, self.min_cosine)
+        return self._spaces[dimensions], Grid(self._spaces[dimensions], pool_rows, self.part_rows * 3 // 4)
 
-    def _candidates(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _candidates(self, tile: pa.Table, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs that this tile answers for: near in its block but in no earlier one, with their midpoint here."""
         key = tile.slice(0, 1).to_pylist()[0]
         space, grid = self._layout(key["dimensions"], key["pool_rows"])
-        packed, _ = joined_bytes(tile["coordinates"].combine_chunks())
-        blocks = packed.view(np.int16).reshape(-1, space.blocks, space.width).swapaxes(0, 1).astype(float, order="C")
+        blocks = space.coordinates(vectors)
         own, parts = blocks[key["block"]], tile["part"].to_numpy()
         for left, right in _range_join(own, space.radius):
             mine = (parts[left] != parts[right]) | (key["low"] == key["high"])
@@ -135,7 +129,7 @@ class _PigeonholeJoin:
                 mine = np.square(earlier[left] - earlier[right]).sum(axis=1) > space.radius**2
             mine &= grid.cell_of((own[left] + own[right]) / 2) == key["cell"]
             left, right = left[mine], right[mine]
-            yield from ((left[some], right[some]) for some in _portions(len(left), space.dimensions))
+            yield from ((left[some], right[some]) for some in _portions(len(left), key["dimensions"]))
 
 
 def _range_join(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -15,6 +15,8 @@ import numpy as np
 from parcelyard.llm.batches import members_of
 
 _UNIT = 30_000
+# Products of whole numbers up to this add up exactly in double precision, in whatever order.
+_EXACT_UNIT = 2**26
 _ROTATION_SEED = 1
 # The chance that two draws of a standard normal variable fall in the same short interval, per unit of its length.
 _COINCIDENCE = 1 / (2 * math.sqrt(math.pi))
@@ -24,22 +26,21 @@ class Subspaces:
     """The blocks of vectors with `dimensions` components, and the distance within which a block proposes a pair."""
 
     def __init__(self, dimensions: int, block_width: int, min_cosine: float):
-        self.dimensions = dimensions
         self.width = min(block_width, dimensions)
         self.blocks = math.ceil(dimensions / self.width)
-        self.radius = math.ceil(_UNIT * math.sqrt((2 - 2 * min_cosine) / self.blocks) + math.sqrt(self.width)) + 1
+        self.radius = math.ceil(_UNIT * math.sqrt((2 - 2 * min_cosine) / self.blocks) + 2 * math.sqrt(self.width))
         self.spread = _UNIT / math.sqrt(self.blocks * self.width)
 
-    def rotation(self) -> np.ndarray:
-        """A fixed random rotation into all blocks' coordinates. It spreads the data's variance evenly over them."""
-        draws = np.random.default_rng(_ROTATION_SEED).standard_normal((self.blocks * self.width, self.dimensions))
+        # A fixed random rotation spreads the data's variance evenly over the blocks.
+        draws = np.random.default_rng(_ROTATION_SEED).standard_normal((self.blocks * self.width, dimensions))
         axes, triangle = np.linalg.qr(draws)
-        return (axes * np.sign(np.diag(triangle))).T
+        self._rotation = np.rint((axes * np.sign(np.diag(triangle))).T * _EXACT_UNIT)
 
-    def coordinates(self, vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-        """The directions of vectors, indexed by vector, block and axis."""
-        directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        return np.rint(directions @ rotation * _UNIT).astype(np.int16).reshape(len(vectors), self.blocks, self.width)
+    def coordinates(self, vectors: np.ndarray) -> np.ndarray:
+        """The directions of vectors, indexed by block, vector and axis."""
+        directions = np.rint(vectors / np.linalg.norm(vectors, axis=1, keepdims=True) * _EXACT_UNIT)
+        rotated = np.rint(directions @ self._rotation * (_UNIT / _EXACT_UNIT**2))
+        return np.ascontiguousarray(rotated.reshape(len(vectors), self.blocks, self.width).swapaxes(0, 1))
 
 
 class Grid:
