@@ -7,7 +7,7 @@ place from its number among the pieces of its length.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from math import isqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -82,9 +82,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _numbered(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Add `number`, counting from 0 within each length.
 
-    The n pieces of a length are dealt into √n slices, so neither a slice nor the list of a length's slices is long.
+    The pieces of a length are dealt into slices of the cube root of their number. A slice is thus small although its
+    pieces carry their ids, and a window over a length's slices sees only their counts.
     """
-    slices = [(length, isqrt(count)) for length, count in histogram.items()]
+    slices = [(length, ceil(count ** (2 / 3))) for length, count in histogram.items()]
     sliced = pieces.join(_broadcast_rows(pieces.sparkSession, slices, ["length", "slices"]), "length")
     sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), "slices"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
