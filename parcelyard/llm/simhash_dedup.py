@@ -88,7 +88,9 @@ def key_masks(fingerprints: int, max_distance: int) -> list[int]:
 
 def _posting_lists(nodes: DataFrame, masks: list[int], part_rows: int) -> DataFrame:
     keys = F.array(*(F.col("node").bitwiseAND(F.lit(mask).cast("bigint")) for mask in masks))
-    postings = nodes.select("node", F.posexplode(keys).alias("positions", "bytes"))
+    # Left to itself, Spark would size these tasks by the fingerprints and not by their many postings.
+    spread = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("node"))
+    postings = spread.select("node", F.posexplode(keys).alias("positions", "bytes"))
     lists = in_tiles(postings, ["positions", "bytes"], part_rows).agg(F.collect_list("node").alias("nodes"))
     return lists.where(F.size("nodes") > 1).select("nodes")
 
