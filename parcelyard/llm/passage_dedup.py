@@ -14,7 +14,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -34,6 +34,10 @@ UNIT_ENDS = {
 _DIGEST = ["digest_high", "digest_low"]
 _DOCUMENT = ["doc_id", "text_hash"]
 
+_COMMON_FROM_ROWS = 1_000
+_MAX_COMMON = 200_000
+_ROWS_PER_SAMPLED = 100
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -74,13 +78,25 @@ def remove_repeated_passages(
 
 
 def _later_occurrences(passages: DataFrame) -> DataFrame:
-    """The passages that repeat an earlier one without overlapping it. The high bits alone set most aside as unique."""
-    shared = passages.groupBy("digest_high").count().where(F.col("count") > 1).drop("count")
-    suspects = materialize(lookup(passages, shared, "digest_high", "left_semi"))
-    rank = F.struct(F.isnull("doc_id"), *_DOCUMENT, "start", "end")
-    earliest = suspects.groupBy(*_DIGEST).agg(F.min(rank).alias("first"))
-    same_document = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    return lookup(suspects, earliest, _DIGEST).where(~same_document | (F.col("start") >= F.col("first.end")))
+    """The passages that repeat an earlier one without overlapping it.
+
+    The occurrences of a digest meet in one shuffle. For a common digest, a sample shows an early document that has
+    it. Occurrences in later documents are repeats for certain and are salted apart, so only about a hundred meet.
+    """
+    document = F.struct(F.isnull("doc_id"), *_DOCUMENT)
+    bounded = passages.join(F.broadcast(_early_documents(passages, document)), _DIGEST, "left")
+    salted = bounded.withColumn("salt", F.when(document > F.col("early"), F.hash(*_DOCUMENT)))
+    first = F.min(F.struct(document.alias("document"), "start", "end")).over(Window.partitionBy(*_DIGEST, "salt"))
+    repeats = F.isnotnull("salt") | (document > F.col("first.document")) | (F.col("start") >= F.col("first.end"))
+    return salted.withColumn("first", first).where(repeats)
+
+
+def _early_documents(passages: DataFrame, document: Column) -> DataFrame:
+    """At most `_MAX_COMMON` digests, beside which any other is a small share, with their earliest sampled document."""
+    sample = passages.where(F.hash(*_DOCUMENT, "start") % _ROWS_PER_SAMPLED == 0)
+    least = max(_COMMON_FROM_ROWS / _ROWS_PER_SAMPLED, sample.count() / _MAX_COMMON)
+    digests = sample.groupBy(*_DIGEST).agg(F.count("*").alias("sampled"), F.min(document).alias("early"))
+    return digests.where(F.col("sampled") >= least).drop("sampled")
 
 
 def _passages(unit_end: regex.Pattern, min_words: int, batch: pa.RecordBatch) -> Iterator[tuple]:

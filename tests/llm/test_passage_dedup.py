@@ -45,6 +45,11 @@ def test_a_text_that_repeats_itself_keeps_its_first_run(spark):
     assert texts_left(spark, [(1, "ha\n" * 1_000)], "line", 3) == [(1, "ha\n" * 3)]
 
 
+def test_a_line_in_a_third_of_all_documents_stays_in_the_first_alone(spark):
+    rows = [(key, f"own {key}\n" + "footer" * (key % 3 == 1)) for key in range(12_000)]
+    assert texts_left(spark, rows) == [(key, f"own {key}\n" + "footer" * (key == 1)) for key, _ in rows]
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"{number} {prose(number, 9)}" for number in range(20_000))
     unchanged = [(1, None), (2, ""), (3, " \n\n"), (4, " \n\n"), (5, "twice"), (5, "twice"), (6, long)]
