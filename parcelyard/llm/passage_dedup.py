@@ -86,9 +86,10 @@ def _later_occurrences(passages: DataFrame) -> DataFrame:
     document = F.struct(F.isnull("doc_id"), *_DOCUMENT)
     bounded = passages.join(F.broadcast(_early_documents(passages, document)), _DIGEST, "left")
     salted = bounded.withColumn("salt", F.when(document > F.col("early"), F.hash(*_DOCUMENT)))
-    first = F.min(F.struct(document.alias("document"), "start", "end")).over(Window.partitionBy(*_DIGEST, "salt"))
-    repeats = F.isnotnull("salt") | (document > F.col("first.document")) | (F.col("start") >= F.col("first.end"))
-    return salted.withColumn("first", first).where(repeats)
+    ranked = Window.partitionBy(*_DIGEST, "salt").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
+    doc_id, text_hash, end = (F.first(name).over(ranked) for name in (*_DOCUMENT, "end"))
+    stays = F.col("doc_id").eqNullSafe(doc_id) & (F.col("text_hash") == text_hash) & (F.col("start") < end)
+    return salted.withColumn("stays", F.isnull("salt") & stays).where(~F.col("stays"))
 
 
 def _early_documents(passages: DataFrame, document: Column) -> DataFrame:
