@@ -1,6 +1,6 @@
 """Removing repeated passages by hashing normalised units: paragraphs, lines, or the sentences within lines.
 
-Only digests and offsets are grouped. The texts are shuffled once, to meet the spans that they lose.
+Only digests and offsets are grouped. A text is shuffled only if it may lose a span, and then once, to meet its spans.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from parcelyard.llm.batches import annotate_each, map_batches, text_of
+from parcelyard.llm.sieve import MAX_SIEVE_BYTES, sift
 from parcelyard.operators.joins import lookup
 from parcelyard.sources.scratch import materialize
 
@@ -33,6 +34,7 @@ UNIT_ENDS = {
 # 96 bits in all: among a trillion passages, the chance of any collision is below one in 100,000.
 _DIGEST = ["digest_high", "digest_low"]
 _DOCUMENT = ["doc_id", "text_hash"]
+_SPANS = "array<struct<start: int, end: int>>"
 
 _COMMON_FROM_ROWS = 1_000
 _MAX_COMMON = 200_000
@@ -45,6 +47,7 @@ def remove_repeated_passages(
     min_words: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
+    sieve_bytes: int = MAX_SIEVE_BYTES,
 ) -> DataFrame:
     """For each row: `doc_id`, the `text` that is left, the `removed` spans of the original, and `removed_chars`.
 
@@ -52,6 +55,7 @@ def remove_repeated_passages(
     than `min_words` words is hashed with as many neighbours as reach that number, so just those runs of units go that
     have that many words and stood together before. The earliest occurrence stays: the one with the least id, null last,
     and then the least offset, so repeats within a text go too. Spans are in code points, with the end excluded.
+    A filter of at most `sieve_bytes` picks the texts to shuffle, and its size changes no result.
 
     Null, empty and blank texts come back as they are, and texts of any length are read whole. Rows that repeat both id
     and text are one document and get the same answer. No rows give no rows, and other columns are ignored.
@@ -68,13 +72,19 @@ def remove_repeated_passages(
     )
     repeats = _later_occurrences(materialize(passages))
     spans = repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
+    return _without_spans(texts, materialize(spans), sieve_bytes)
+
+
+def _without_spans(texts: DataFrame, spans: DataFrame, sieve_bytes: int) -> DataFrame:
+    may_lose, whole = sift(texts, spans.select(*_DOCUMENT), sieve_bytes)
     cut = annotate_each(
-        lookup(texts, spans, _DOCUMENT, match_nulls=True),
+        lookup(may_lose, spans, _DOCUMENT, match_nulls=True),
         F.struct(F.when(F.isnotnull("spans"), text_of("text")).alias("text"), "spans"),
         lambda row: _cut(**row),
-        "left_over string, removed array<struct<start: int, end: int>>, removed_chars bigint",
+        f"left_over string, removed {_SPANS}, removed_chars bigint",
     )
-    return cut.select("doc_id", F.coalesce("left_over", "text").alias("text"), "removed", "removed_chars")
+    cut = cut.select("doc_id", F.coalesce("left_over", "text").alias("text"), "removed", "removed_chars")
+    return cut.union(whole.select("doc_id", "text", F.array().cast(_SPANS), F.lit(0)))
 
 
 def _later_occurrences(passages: DataFrame) -> DataFrame:
