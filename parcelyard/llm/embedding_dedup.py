@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from parcelyard.operators.joins import broadcast_if_few, lookup
 from parcelyard.sources.scratch import materialize
 
 _STRIP_ROWS = 64
+_STRIP_COLUMNS = 2048
+_PART_COMPONENTS = 1 << 21
 _COMPONENTS_AT_ONCE = 1 << 20
 
 
@@ -32,12 +35,13 @@ def embedding_duplicates(
     label_col: str | None = None,
     min_cosine: float = 0.98,
     block_width: int = 8,
-    part_rows: int = 4096,
+    part_rows: int = 32_768,
 ) -> DataFrame:
     """For each row: `vec_id`, `n_links`, `component_id` (the least id that links reach) and `kept`.
 
     Two rows link if their cosine, in double precision, is at least `min_cosine` and their labels, if `label_col` is
-    given, are equal. No link is missed. Cells with more than `part_rows` vectors are compared in tiles.
+    given, are equal. No link is missed. Cells with more than `part_rows` vectors, or more than two million components,
+    are compared in tiles. The larger a cell may be, the fewer cells each vector is sent to.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths never link. A repeated row links with its copies. A null id loses to any
@@ -48,9 +52,10 @@ def embedding_duplicates(
     distinct = materialize(copies.withColumn("node", F.monotonically_increasing_id()))
     links = materialize(_links(distinct, _PigeonholeJoin(min_cosine, block_width, part_rows)))
 
-    counted = lookup(distinct, links.groupBy("node").agg(F.sum("links").alias("links")), "node")
+    members = lookup(rows, distinct, ["label", "vector"]).select("id", "node", "copies")
+    counted = lookup(members, links.groupBy("node").agg(F.sum("links").alias("links")), "node")
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
-    placed = materialize(lookup(rows, counted, ["label", "vector"]).select("id", "node", n_links.alias("n_links")))
+    placed = materialize(counted.select("id", "node", n_links.alias("n_links")))
     alone = placed.where(F.isnull("node")).withColumns({"component_id": F.col("id"), "kept": F.lit(True)})
     together = with_component(placed.dropna(subset="node"), links.select("node", "root")).unionByName(alone)
     return together.select(F.col("id").alias("vec_id"), "n_links", "component_id", "kept")
@@ -73,10 +78,25 @@ def _links(distinct: DataFrame, join: _PigeonholeJoin) -> DataFrame:
     pooled = lookup(sized, pools, ["label", "dimensions"], "inner").drop("label")
     carried = ", ".join(f"{name} {kind}" for name, kind in pooled.dtypes)
     postings = map_batches(pooled, join.postings, f"{carried}, block int, cell bigint")
-    tiles = in_tiles(postings, ["pool", "block", "cell"], join.part_rows)
+    part_rows = F.least(F.lit(join.part_rows), F.ceil(_PART_COMPONENTS / F.col("dimensions")))
+    tiles = in_tiles(postings, ["pool", "dimensions", "block", "cell"], part_rows)
     return tiles.applyInArrow(lambda tile: join.verify(tile), "node bigint, root bigint, links bigint")
 
 
+class _Pairs(NamedTuple):
+    """Pairs of `left` and `right` rows, marked in a matrix, so that one matrix product tests all those of a crowd."""
+
+    left: np.ndarray
+    right: np.ndarray
+    marked: np.ndarray
+
+    def where(self, holds: np.ndarray) -> _Pairs:
+        """The pairs that a second matrix marks too, without the rows that are left in none."""
+        marked = self.marked & holds
+        rows, columns = marked.any(axis=1), marked.any(axis=0)
+        return _Pairs(self.left[rows], self.right[columns], marked[rows].compress(columns, axis=1))
+
+
 @dataclass
 class _PigeonholeJoin:
     """What the tasks do with a pool: the distinct vectors of one label and length."""
@@ -103,47 +123,58 @@ class _PigeonholeJoin:
         vectors = _as_matrix(tile["vector"].combine_chunks())
         squares = np.einsum("ij,ij->i", vectors, vectors)
         roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-        for left, right in self._candidates(tile, vectors):
-            cosines = np.einsum("ij,ij->i", vectors[left], vectors[right]) / np.sqrt(squares[left] * squares[right])
-            left, right = left[cosines >= self.min_cosine], right[cosines >= self.min_cosine]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            join_trees(roots, left, right)
+        for pairs in self._candidates(tile, vectors):
+            lengths = np.sqrt(squares[pairs.left, None] * squares[pairs.right])
+            left, right, linked = pairs.where(vectors[pairs.left] @ vectors[pairs.right].T / lengths >= self.min_cosine)
+            links[left] += np.einsum("ij,j->i", linked, copies[right])
+            links[right] += np.einsum("ij,i->j", linked, copies[left])
+            rows, columns = np.nonzero(linked & (roots[left, None] != roots[right]))
+            join_trees(roots, left[rows], right[columns])
         return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
     def _layout(self, dimensions: int, pool_rows: int) -> tuple[Subspaces, Grid]:
         if dimensions not in self._spaces:
             self._spaces[dimensions] = Subspaces(dimensions, self.block_width, self.min_cosine)
-        return self._spaces[dimensions], Grid(self._spaces[dimensions], pool_rows, self.part_rows * 3 // 4)
+        part_rows = min(self.part_rows, _PART_COMPONENTS // dimensions)
+        return self._spaces[dimensions], Grid(self._spaces[dimensions], pool_rows, part_rows * 3 // 4)
 
-    def _candidates(self, tile: pa.Table, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _candidates(self, tile: pa.Table, vectors: np.ndarray) -> Iterator[_Pairs]:
         """The pairs that this tile answers for: near in its block but in no earlier one, with their midpoint here."""
         key = tile.slice(0, 1).to_pylist()[0]
         space, grid = self._layout(key["dimensions"], key["pool_rows"])
         blocks = space.coordinates(vectors)
         own, parts = blocks[key["block"]], tile["part"].to_numpy()
-        for left, right in _range_join(own, space.radius):
-            mine = (parts[left] != parts[right]) | (key["low"] == key["high"])
+        for pairs in _range_join(own, space.radius):
+            if key["low"] != key["high"]:
+                pairs = pairs.where(parts[pairs.left, None] != parts[pairs.right])
+            pairs = pairs.where(grid.holds_midpoints(key["cell"], own[pairs.left], own[pairs.right]))
             for earlier in blocks[: key["block"]]:
-                left, right = left[mine], right[mine]
-                mine = np.square(earlier[left] - earlier[right]).sum(axis=1) > space.radius**2
-            mine &= grid.cell_of((own[left] + own[right]) / 2) == key["cell"]
-            left, right = left[mine], right[mine]
-            yield from ((left[some], right[some]) for some in _portions(len(left), key["dimensions"]))
+                if pairs.marked.size:
+                    pairs = pairs.where(~_within(earlier[pairs.left], earlier[pairs.right], space.radius))
+            if pairs.marked.size:
+                yield pairs
 
 
-def _range_join(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _range_join(points: np.ndarray, radius: int) -> Iterator[_Pairs]:
     """Each pair of points within the radius once, by sweeping strips of points along the last axis."""
     order = np.argsort(points[:, -1], kind="stable")
-    points = points[order]
-    along, halves = points[:, -1].copy(), np.square(points).sum(axis=1) / 2
+    points, places = points[order], np.arange(len(points))
+    along = points[:, -1].copy()
     for start in range(0, len(points), _STRIP_ROWS):
         strip = slice(start, start + _STRIP_ROWS)
-        ahead = slice(start, along.searchsorted(along[strip][-1] + radius, "right"))
-        near = points[strip] @ points[ahead].T - halves[ahead] >= halves[strip, None] - radius**2 / 2
-        left, right = np.divmod(np.flatnonzero(near), near.shape[1])
-        if (forward := left < right).any():
-            yield order[start + left[forward]], order[start + right[forward]]
+        end = along.searchsorted(along[strip][-1] + radius, "right")
+        for first in range(start, end, _STRIP_COLUMNS):
+            ahead = slice(first, min(first + _STRIP_COLUMNS, end))
+            forward = _Pairs(order[strip], order[ahead], places[strip, None] < places[ahead])
+            if (near := forward.where(_within(points[strip], points[ahead], radius))).marked.size:
+                yield near
+
+
+def _within(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
+    """For every left point and every right one, whether they are within the radius. Whole numbers keep this exact."""
+    products = left @ right.T
+    products -= np.einsum("ij,ij->i", right, right) / 2
+    return products >= (np.einsum("ij,ij->i", left, left)[:, None] - radius**2) / 2
 
 
 def _as_matrix(vectors: pa.Array) -> np.ndarray:

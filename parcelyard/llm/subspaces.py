@@ -62,12 +62,16 @@ class Grid:
         quantile = NormalDist(0, space.spread).inv_cdf
         self._cuts = [np.array([round(quantile(cut / count)) for cut in range(1, count)], float) for count in slabs]
 
-    def cell_of(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        cells = np.zeros(len(points), np.int64)
-        for axis, cuts in enumerate(self._cuts):
-            cells = cells * (len(cuts) + 1) + cuts.searchsorted(points[:, axis], "right")
-        return cells
+    def holds_midpoints(self, cell: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For every left point and every right one, whether their midpoint lies in a cell."""
+        inside = np.ones((len(left), len(right)), bool)
+        for axis, cuts in reversed(list(enumerate(self._cuts))):
+            cell, slab = divmod(cell, len(cuts) + 1)
+            if slab > 0:
+                inside &= right[:, axis] >= 2 * cuts[slab - 1] - left[:, axis, None]
+            if slab < len(cuts):
+                inside &= right[:, axis] < 2 * cuts[slab] - left[:, axis, None]
+        return inside
 
     def cells_near(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's number and a cell within half the radius of it."""

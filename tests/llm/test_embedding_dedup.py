@@ -38,9 +38,21 @@ def test_both_ends_of_a_near_pair_reach_the_cell_of_its_midpoint_in_the_finest_g
     grid = Grid(space, rows=10**10, cell_rows=1_000)
     points, steps = np.rint(random.normal(0, space.spread, (2_000, 8))), random.standard_normal((2_000, 8))
     partners = points + np.trunc(steps / np.linalg.norm(steps, axis=1, keepdims=True) * space.radius)
-    meetings = set(enumerate(grid.cell_of((points + partners) / 2)))
+    shared = set(zip(*grid.cells_near(points))) & set(zip(*grid.cells_near(partners)))
+    meetings = [(row, cell) for row, cell in shared if grid.holds_midpoints(cell, points[[row]], partners[[row]]).all()]
     assert len({cell for _, cell in meetings}) > 1_900
-    assert meetings <= set(zip(*grid.cells_near(points))) & set(zip(*grid.cells_near(partners)))
+    assert sorted(row for row, _ in meetings) == list(range(2_000))
+
+
+def test_a_crowd_of_thousands_around_the_threshold_has_all_its_links_counted(spark):
+    random = np.random.default_rng(0)
+    vectors = random.standard_normal(64) + 0.125 * random.standard_normal((2_500, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.98
+    assert 0.1 < linked.mean() < 0.9
+
+    rows = spark.createDataFrame([(key, vector, 1) for key, vector in enumerate(vectors.tolist())], COLUMNS)
+    assert rows_of(embedding_duplicates(rows), "vec_id", "n_links") == list(enumerate(linked.sum(axis=1) - 1))
 
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
