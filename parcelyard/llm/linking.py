@@ -2,33 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from parcelyard.operators.graphs import component_roots
 from parcelyard.operators.joins import broadcast_if_few, lookup
 from parcelyard.sources.scratch import materialize
 
+# Up to so many parts of a key, all its tiles cost less than finding out which of them are needed.
+_FEW_PARTS = 16
 
-def in_tiles(members: DataFrame, keys: Sequence[str], part_rows: int) -> GroupedData:
+
+def in_tiles(members: DataFrame, keys: Sequence[str], part_rows: int | Column) -> GroupedData:
     """Group rows by `keys` so that no group is much larger than twice `part_rows`, and still every pair meets.
 
     A crowded key's rows are dealt by their `node` into parts, and each pair of parts `low <= high` is a group. Two rows
     meet exactly once if those of the same `part` are compared only where `low` equals `high`.
     """
-    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
-    crowded = broadcast_if_few(materialize(sizes.where(F.col("parts") > 1)))
-    parts = F.coalesce("parts", F.lit(1))
-    dealt = lookup(members, crowded, keys).select(
-        *members.columns,
-        F.pmod(F.hash("node"), parts).alias("part"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("partner"),
-    )
-    tiles = dealt.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-    return tiles.drop("partner").groupBy(*keys, "low", "high")
+    return _tiles(_dealt(members, keys, _crowded(members, keys, part_rows)), keys, _below(F.col("parts")))
+
+
+def connect_in_tiles(
+    members: DataFrame, keys: Sequence[str], part_rows: int, link: Callable[[GroupedData], DataFrame]
+) -> DataFrame:
+    """Links with the same components as those that `link` finds `in_tiles`, without comparing all pairs of a crowd.
+
+    A key with very many rows is first linked within its parts alone. That connects most of a crowd of near copies, at a
+    cost in proportion to its size. Its other tiles then leave out the pairs within its largest component.
+    """
+    crowded, huge = _crowded(members, keys, part_rows), F.col("parts") > _FEW_PARTS
+    dealt = _dealt(members, keys, crowded)
+    links = link(_tiles(dealt, keys, F.when(huge, F.array("part")).otherwise(_below(F.col("parts")))))
+    if crowded.where(huge).isEmpty():
+        return links
+    roots = component_roots(links)
+    rooted = materialize(lookup(dealt.where(huge), roots, "node").withColumn("root", F.coalesce("root", "node")))
+    return roots.union(link(_tiles_with_outsiders(rooted, keys, part_rows)))
 
 
 def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -69,3 +81,44 @@ def survivors(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id", text
     if repeated.isEmpty():
         return single
     return single.union(matched(repeated, "left_semi").dropDuplicates([id_col, text_col]))
+
+
+def _crowded(members: DataFrame, keys: Sequence[str], part_rows: int | Column) -> DataFrame:
+    """The keys that need several `parts`."""
+    sizes = members.groupBy(*keys).agg(_parts(F.count("*"), part_rows).alias("parts"))
+    return materialize(sizes.where(F.col("parts") > 1))
+
+
+def _dealt(members: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+    """Add the `parts` of each row's key, and its own `part`. Each key deals the same nodes differently."""
+    sized = lookup(members, broadcast_if_few(crowded), keys).withColumn("parts", F.coalesce("parts", F.lit(1)))
+    return sized.withColumn("part", F.pmod(F.hash("node", *keys), "parts"))
+
+
+def _tiles(dealt: DataFrame, keys: Sequence[str], partners: Column) -> GroupedData:
+    """Send each row to the tiles that its `part` forms with each of the `partners`."""
+    paired = dealt.withColumn("partner", F.explode(partners))
+    tiles = paired.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+    return tiles.drop("partner", "parts").groupBy(*keys, "low", "high")
+
+
+def _tiles_with_outsiders(rooted: DataFrame, keys: Sequence[str], part_rows: int) -> GroupedData:
+    """Tiles in which all pairs of a key meet that are not both in its core: the rows with its most common `root`."""
+    components = rooted.groupBy(*keys, "root").count()
+    layouts = components.groupBy(*keys).agg(
+        F.max(F.struct("count", "root"))["root"].alias("core"),
+        _parts(F.max("count"), part_rows).alias("core_parts"),
+        _parts(F.sum("count") - F.max("count"), part_rows).alias("outer_parts"),
+    )
+    in_core, core, outer = F.col("root") == F.col("core"), F.col("core_parts"), F.col("outer_parts")
+    placed = lookup(rooted, broadcast_if_few(materialize(layouts.where(outer > 0))), keys, "inner")
+    part = F.when(in_core, outer + F.pmod(F.hash("node"), core)).otherwise(F.pmod(F.hash("node"), outer))
+    return _tiles(placed.withColumn("part", part), keys, _below(F.when(in_core, outer).otherwise(outer + core)))
+
+
+def _parts(rows: Column, part_rows: int | Column) -> Column:
+    return F.ceil(rows / part_rows).cast("int")
+
+
+def _below(parts: Column) -> Column:
+    return F.sequence(F.lit(0), parts - 1)

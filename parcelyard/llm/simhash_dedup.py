@@ -15,12 +15,12 @@ from itertools import combinations, count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from parcelyard.llm.batches import annotate_each, map_batches
-from parcelyard.llm.linking import in_tiles, join_trees, with_component
+from parcelyard.llm.linking import connect_in_tiles, join_trees, with_component
 from parcelyard.sources.scratch import materialize
 
 SEED = 42
@@ -41,7 +41,8 @@ def simhash_duplicates(
     """For each row: `doc_id`, `fingerprint` in hex, `component_id` (the least id that links reach) and `kept`.
 
     Fingerprints link if at most `max_distance` bits differ. Equal ones are indexed once, lists longer than `part_rows`
-    are compared in tiles, and a task hands on only as many links as connect what it saw.
+    are compared in tiles, and a task hands on only as many links as connect what it saw. In the longest lists, pairs
+    that are connected already are not compared (see `linking.connect_in_tiles`).
 
     Whole texts count, however long. Null, empty and blank ones have the fingerprint zero and link like any other. A
     repeated row gets the same answer each time. A null id loses to any other, so `component_id` is null only where no
@@ -54,8 +55,8 @@ def simhash_duplicates(
     hashed = annotate_each(texts, F.col("content"), lambda data: (fingerprint(data, shingle_words),), "node bigint")
     rows = materialize(hashed.drop("content"))
 
-    lists = _posting_lists(rows.select("node").distinct(), key_masks(rows.count(), max_distance), part_rows)
-    links = map_batches(lists, partial(_spanning_links, max_distance=max_distance), "node bigint, root bigint")
+    postings = _postings(rows.select("node").distinct(), key_masks(rows.count(), max_distance))
+    links = connect_in_tiles(postings, ["positions", "bytes"], part_rows, partial(_links, max_distance=max_distance))
     in_hex = F.lpad(F.lower(F.hex("node")), 2 * _BYTES, "0")
     return with_component(rows, links).select(
         F.col("id").alias("doc_id"), in_hex.alias("fingerprint"), "component_id", "kept"
@@ -86,13 +87,16 @@ def key_masks(fingerprints: int, max_distance: int) -> list[int]:
     return [int.from_bytes(mask, "little", signed=True) for mask in masks]
 
 
-def _posting_lists(nodes: DataFrame, masks: list[int], part_rows: int) -> DataFrame:
+def _postings(nodes: DataFrame, masks: list[int]) -> DataFrame:
     keys = F.array(*(F.col("node").bitwiseAND(F.lit(mask).cast("bigint")) for mask in masks))
     # Left to itself, Spark would size these tasks by the fingerprints and not by their many postings.
     spread = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("node"))
-    postings = spread.select("node", F.posexplode(keys).alias("positions", "bytes"))
-    lists = in_tiles(postings, ["positions", "bytes"], part_rows).agg(F.collect_list("node").alias("nodes"))
-    return lists.where(F.size("nodes") > 1).select("nodes")
+    return spread.select("node", F.posexplode(keys).alias("positions", "bytes"))
+
+
+def _links(tiles: GroupedData, max_distance: int) -> DataFrame:
+    lists = tiles.agg(F.collect_list("node").alias("nodes")).where(F.size("nodes") > 1).select("nodes")
+    return map_batches(lists, partial(_spanning_links, max_distance=max_distance), "node bigint, root bigint")
 
 
 def _spanning_links(batch: pa.RecordBatch, max_distance: int) -> Iterator[tuple]:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from parcelyard.llm.batches import BATCH_BYTES, annotate
 from parcelyard.llm.exact_dedup import exact_duplicates
-from parcelyard.llm.linking import in_tiles
+from parcelyard.llm.linking import connect_in_tiles, in_tiles
 from parcelyard.llm.packing import pack
 from parcelyard.llm.secret_scan import scan_secrets
 from parcelyard.llm.simhash_dedup import simhash_duplicates
-from tests.helpers import settings
+from parcelyard.operators.graphs import component_roots
+from tests.helpers import frame, rows_of, settings
 from tests.test_query_plans import AS_IF_LARGE, NO_BROADCAST, plan_of, splits_hot_partition
 
 
@@ -27,6 +28,22 @@ def test_tiles_are_bounded_and_every_pair_of_a_crowded_key_meets_once(spark):
     assert met == Counter([*combinations(range(290), 2), *combinations(range(290, 300), 2)])
 
 
+def test_a_connected_crowd_costs_in_proportion_to_its_size_and_its_rare_links_are_still_found(spark):
+    crowd, rare, tile_sizes = 3_000, {(17, 3_000), (3_000, 3_001), (3_002, 3_003)}, []
+    members = spark.range(crowd + 5).select(F.col("id").alias("node"), F.explode(F.lit([1, 2])).alias("key"))
+
+    def link(tiles):
+        lists = [sorted(tile.nodes) for tile in tiles.agg(F.collect_list("node").alias("nodes")).collect()]
+        tile_sizes.extend(map(len, lists))
+        links = {pair for nodes in lists for pair in rare if set(pair) <= set(nodes)}
+        links |= {(nodes[0], node) for nodes in lists for node in nodes if node < crowd}
+        return frame(spark, "node bigint, root bigint", sorted(links))
+
+    roots = component_roots(connect_in_tiles(members, ["key"], 50, link))
+    assert rows_of(roots, "node", "root") == [*((node, 0) for node in range(1, crowd + 2)), (3_003, 3_002)]
+    assert max(tile_sizes) < 100 and sum(tile_sizes) < 3 * members.count()
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, simhash_duplicates])
 def test_a_text_that_is_a_third_of_all_rows_is_split_over_tasks(spark, operator):
     text = F.when(F.col("id") % 3 > 0, F.col("id").cast("string"))
