@@ -1,7 +1,7 @@
 """Exact duplicates, found by comparing recipes: the identifiers of a text's content-defined chunks, in order.
 
-No text is shuffled whole. Chunks travel once, to prove that each identifier stands for a single content, and copies of
-a chunk are merged before they do. All that follows works on recipes, which are a hundredth the size of the texts.
+No text is shuffled whole. Recipes are about a hundredth the size of the texts. An identifier that occurs once in them
+stands for a single content already, so only the chunks of repeated identifiers travel, to be compared byte for byte.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.llm.batches import annotate_each, map_batches
+from parcelyard.llm.sieve import MAX_SIEVE_BYTES, sift
 from parcelyard.operators.joins import lookup
 from parcelyard.sources.scratch import materialize
 
@@ -24,27 +25,29 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = 2048, id_bytes: int = 16
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    chunk_bytes: int = 2048,
+    id_bytes: int = 16,
+    sieve_bytes: int = MAX_SIEVE_BYTES,
 ) -> DataFrame:
     """For each row: `doc_id`, `keep_id` (the largest id with the same text), `group_size`, `kept` and `text_sha256`.
 
     Texts of any length are compared byte for byte, and null equals the empty text. Chunks average about `chunk_bytes`.
-    Their identifiers are digests of `id_bytes`, doubled for as long as two different chunks share one.
+    Their identifiers are digests of `id_bytes`, doubled for as long as two different chunks share one. A filter of at
+    most `sieve_bytes` picks the chunks to compare; a smaller one costs a larger shuffle, and changes no result.
 
     A repeated row counts each time, and gets the same answer each time. A null id loses to any other, so `keep_id` is
     null only where no copy has an id. No rows give no rows, and other columns are ignored.
     """
     content = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     texts = docs.select(F.col(id_col).alias("doc_id"), content.alias("content"))
-    while not _ambiguous_identifiers(texts, chunk_bytes, id_bytes).isEmpty():
+    recipes = _recipes(texts, chunk_bytes, id_bytes)
+    while not _ambiguous_identifiers(_chunks(texts, chunk_bytes, id_bytes), recipes, sieve_bytes).isEmpty():
         id_bytes *= 2
+        recipes = _recipes(texts, chunk_bytes, id_bytes)
 
-    def describe(data: bytes) -> tuple[bytes, bytes]:
-        recipe = b"".join(_identifier(chunk, id_bytes) for chunk in split_chunks(data, chunk_bytes))
-        return recipe, sha256(data).digest()
-
-    described = annotate_each(texts, F.col("content"), describe, "recipe binary, sha256 binary")
-    recipes = materialize(described.drop("content"))
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return lookup(recipes, groups, "recipe").select(
         "doc_id",
@@ -72,13 +75,25 @@ def _identifier(chunk: bytes, id_bytes: int) -> bytes:
     return blake2b(chunk, digest_size=id_bytes).digest()
 
 
-def _ambiguous_identifiers(texts: DataFrame, chunk_bytes: int, id_bytes: int) -> DataFrame:
-    """Deduplicate all chunks by their bytes, and return the identifiers that are left with more than one."""
+def _recipes(texts: DataFrame, chunk_bytes: int, id_bytes: int) -> DataFrame:
+    def describe(data: bytes) -> tuple[list[bytes], bytes]:
+        return [_identifier(chunk, id_bytes) for chunk in split_chunks(data, chunk_bytes)], sha256(data).digest()
+
+    described = annotate_each(texts, F.col("content"), describe, "recipe array<binary>, sha256 binary")
+    return materialize(described.drop("content"))
+
 
+def _chunks(texts: DataFrame, chunk_bytes: int, id_bytes: int) -> DataFrame:
     def distinct_chunks(batch: pa.RecordBatch) -> Iterator[tuple]:
         chunks = list({chunk for data in batch["content"].to_pylist() for chunk in split_chunks(data, chunk_bytes)})
         yield [_identifier(chunk, id_bytes) for chunk in chunks], chunks
 
-    chunks = map_batches(texts.select("content"), distinct_chunks, "identifier binary, chunk binary")
-    contents = chunks.groupBy("identifier").agg(F.size(F.collect_set("chunk")).alias("contents"))
+    return map_batches(texts.select("content"), distinct_chunks, "identifier binary, chunk binary")
+
+
+def _ambiguous_identifiers(chunks: DataFrame, recipes: DataFrame, sieve_bytes: int) -> DataFrame:
+    """Deduplicate the chunks of repeated identifiers by their bytes, and return the identifiers left with several."""
+    uses = recipes.select(F.explode("recipe").alias("identifier")).groupBy("identifier").count()
+    repeated, _ = sift(chunks, materialize(uses.where(F.col("count") > 1).select("identifier")), sieve_bytes)
+    contents = repeated.groupBy("identifier").agg(F.size(F.collect_set("chunk")).alias("contents"))
     return materialize(contents.where(F.col("contents") > 1))
