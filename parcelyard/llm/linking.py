@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from parcelyard.llm.sieve import sift
 from parcelyard.operators.graphs import component_roots
-from parcelyard.operators.joins import broadcast_if_few, lookup
+from parcelyard.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, lookup
 from parcelyard.sources.scratch import materialize
 
 # Up to so many parts of a key, all its tiles cost less than finding out which of them are needed.
@@ -65,19 +66,28 @@ def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(placed, least, "root").withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).drop("root")
 
 
-def survivors(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def survivors(
+    docs: DataFrame,
+    verdicts: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """The rows of `docs` that a deduplication marked as `kept`, given its result with a `doc_id` for each row.
 
     If an id repeats, null included, it stays when any of its rows is kept, and then with one row for each of its texts.
-    Only the ids that go or repeat are joined, so the texts are not shuffled while those are few.
+    Only the ids that go or repeat are joined. Up to `max_broadcast_rows` of them are broadcast; beyond that, a sieve
+    keeps the other texts out of the shuffle.
     """
     tally = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(tally.where(~F.col("kept") | (F.col("rows") > 1)))
+    few = exceptions.count() <= max_broadcast_rows
+    doubtful, safe = (docs, docs.limit(0)) if few else sift(docs, exceptions.select(F.col("doc_id").alias(id_col)))
 
     def matched(ids: DataFrame, how: str) -> DataFrame:
-        return docs.join(broadcast_if_few(ids.select("doc_id")), docs[id_col].eqNullSafe(ids["doc_id"]), how)
+        return doubtful.join(F.broadcast(ids) if few else ids, docs[id_col].eqNullSafe(ids["doc_id"]), how)
 
-    single, repeated = matched(exceptions, "left_anti"), exceptions.where("kept")
+    single, repeated = matched(exceptions, "left_anti").union(safe), exceptions.where("kept")
     if repeated.isEmpty():
         return single
     return single.union(matched(repeated, "left_semi").dropDuplicates([id_col, text_col]))

@@ -41,15 +41,17 @@ def test_only_identical_texts_are_grouped_and_the_largest_id_stays(spark):
     )
 
 
-def test_colliding_identifiers_are_noticed_and_widened(spark):
+@pytest.mark.parametrize("sieve_bytes", [10**6, 0])
+def test_colliding_identifiers_are_noticed_and_widened(spark, sieve_bytes):
     docs = documents(spark, [(number, f"text {number // 2}") for number in range(1_200)])
-    grouped = exact_duplicates(docs, id_bytes=1)
+    grouped = exact_duplicates(docs, id_bytes=1, sieve_bytes=sieve_bytes)
     assert rows_of(grouped, "doc_id", "keep_id", "group_size") == [(number, number | 1, 2) for number in range(1_200)]
 
 
-def test_survivors_keep_their_columns_and_repeated_rows_stay_once(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [100, 0], ids=["broadcast", "sifted"])
+def test_survivors_keep_their_columns_and_repeated_rows_stay_once(spark, max_broadcast_rows):
     docs = documents(spark, [(1, "a"), (2, "a"), (3, "b"), (3, "b"), (None, "c"), (None, "d")], "kept", "rows")
-    assert rows_of(survivors(docs, exact_duplicates(docs))) == [
+    assert rows_of(survivors(docs, exact_duplicates(docs), max_broadcast_rows=max_broadcast_rows)) == [
         (key, text, "own", "own") for key, text in [(2, "a"), (3, "b"), (None, "c"), (None, "d")]
     ]
 
