@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -37,6 +38,17 @@ def test_components_match_comparing_all_pairs(spark, part_rows):
     assert rows_of(found) == [(key, f"{prints[key]:016x}", least[key], least[key] == key) for key in texts]
 
 
+def test_a_crowd_that_fills_many_parts_matches_comparing_all_pairs(spark):
+    texts = {key: f"{prose(0, 300)} {prose(key, 2 + key % 30)}" for key in range(1, 200)}
+    prints = {key: plain_fingerprint(text) for key, text in texts.items()}
+    least = least_reachable(prints, lambda left, right: (left ^ right).bit_count() <= 4)
+    assert max(Counter(value & 0xFF for value in set(prints.values())).values()) > 40
+    assert 3 < len(set(least.values())) < 150
+
+    found = simhash_duplicates(documents(spark, texts.items()), part_rows=2)
+    assert rows_of(found, "doc_id", "component_id") == sorted(least.items())
+
+
 @pytest.mark.parametrize("fingerprints, keys", [(10, 5), (10**6, 15), (10**9, 35), (10**13, 70)])
 def test_at_any_size_some_key_avoids_any_four_changed_bytes(fingerprints, keys):
     masks = key_masks(fingerprints, 4)
