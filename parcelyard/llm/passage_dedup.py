@@ -1,15 +1,16 @@
-"""Removing repeated passages by hashing normalised units: paragraphs, lines, or the sentences within lines.
+"""Removing repeated passages by hashing normalised units: paragraphs, lines, the sentences within lines, or words.
 
-Only digests and offsets are grouped. A text is shuffled only if it may lose a span, and then once, to meet its spans.
+Only digests and offsets are grouped. A text is shuffled only to meet its spans: those that it loses, and those that
+must be compared word by word.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from xxhash import xxh3_128_digest
 
 from parcelyard.llm.batches import annotate_each, map_batches, text_of
 from parcelyard.llm.sieve import MAX_SIEVE_BYTES, sift
+from parcelyard.llm.word_runs import stretches, word_runs
 from parcelyard.operators.joins import lookup
 from parcelyard.sources.scratch import materialize
 
@@ -39,6 +41,8 @@ _SPANS = "array<struct<start: int, end: int>>"
 _COMMON_FROM_ROWS = 1_000
 _MAX_COMMON = 200_000
 _ROWS_PER_SAMPLED = 100
+# A batch may hold a passage for each word, so they are handed on in parts rather than all held as Python objects.
+_PASSAGES_AT_ONCE = 10_000
 
 
 def remove_repeated_passages(
@@ -57,6 +61,9 @@ def remove_repeated_passages(
     and then the least offset, so repeats within a text go too. Spans are in code points, with the end excluded.
     A filter of at most `sieve_bytes` picks the texts to shuffle, and its size changes no result.
 
+    `unit` is one of `UNIT_ENDS`, or "word" for whatever stands between white space. By words, every repeated passage
+    of at least `min_words` words goes, wherever in a line or sentence it starts and ends.
+
     Null, empty and blank texts come back as they are, and texts of any length are read whole. Rows that repeat both id
     and text are one document and get the same answer. No rows give no rows, and other columns are ignored.
     """
@@ -65,14 +72,42 @@ def remove_repeated_passages(
     texts = docs.select(
         F.col(id_col).alias("doc_id"), F.hash(text_col).alias("text_hash"), F.col(text_col).alias("text")
     )
-    passages = map_batches(
-        texts.withColumn("text", text_of("text")),
-        partial(_passages, regex.compile(UNIT_ENDS[unit]), min_words),
-        f"doc_id {texts.dtypes[0][1]}, text_hash int, start int, end int, digest_high bigint, digest_low int",
-    )
-    repeats = _later_occurrences(materialize(passages))
-    spans = repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
-    return _without_spans(texts, materialize(spans), sieve_bytes)
+    if unit == "word":
+        repeats = _repeated_words(texts, min_words, sieve_bytes)
+    else:
+        repeats = _repeated_units(texts, unit, min_words)
+    return _without_spans(texts, materialize(_by_document(repeats)), sieve_bytes)
+
+
+def _repeated_units(texts: DataFrame, unit: str, min_words: int) -> DataFrame:
+    unit_end = regex.compile(UNIT_ENDS[unit])
+    return _repeats(_judged(_passages(texts, lambda text: _shortest_runs(list(_units(text, unit_end)), min_words))))
+
+
+def _repeated_words(texts: DataFrame, min_words: int, sieve_bytes: int) -> DataFrame:
+    """Spans that cover just the runs of `min_words` words that stood before, without shuffling a digest for each word.
+
+    Equal runs lie in stretches with the same anchor. A stretch that repeats as a whole is settled by its one digest.
+    Of the others, those that still share an anchor, as at the edges of a passage, are compared run by run.
+    """
+    found = _passages(texts, partial(stretches, length=min_words), "anchor bigint", "runs int")
+    may_repeat, _ = sift(found, materialize(_shared_anchors(found, min_words)), sieve_bytes)
+    judged = materialize(_judged(may_repeat))
+    distinct = judged.where("stays")
+    unsettled = materialize(_by_document(lookup(distinct, _shared_anchors(distinct, min_words), "anchor", "inner")))
+    to_compare, _ = sift(texts, unsettled.select(*_DOCUMENT), sieve_bytes)
+    to_compare = lookup(to_compare, unsettled, _DOCUMENT, "inner", match_nulls=True)
+    return _repeats(judged).union(_repeats(_judged(_passages(to_compare, partial(_runs_within, min_words)))))
+
+
+def _shared_anchors(found: DataFrame, min_words: int) -> DataFrame:
+    """The anchors of several stretches, or of one that is long enough to repeat itself."""
+    shared = (F.count("*") > 1) | (F.max("runs") > min_words)
+    return found.groupBy("anchor").agg(shared.alias("shared")).where("shared").select("anchor")
+
+
+def _by_document(passages: DataFrame) -> DataFrame:
+    return passages.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
 
 
 def _without_spans(texts: DataFrame, spans: DataFrame, sieve_bytes: int) -> DataFrame:
@@ -87,8 +122,12 @@ def _without_spans(texts: DataFrame, spans: DataFrame, sieve_bytes: int) -> Data
     return cut.union(whole.select("doc_id", "text", F.array().cast(_SPANS), F.lit(0)))
 
 
-def _later_occurrences(passages: DataFrame) -> DataFrame:
-    """The passages that repeat an earlier one without overlapping it.
+def _repeats(judged: DataFrame) -> DataFrame:
+    return judged.where(~F.col("stays")).select(*_DOCUMENT, "start", "end")
+
+
+def _judged(passages: DataFrame) -> DataFrame:
+    """Add `stays`, which is false for the passages that repeat an earlier one without overlapping it.
 
     The occurrences of a digest meet in one shuffle. For a common digest, a sample shows an early document that has
     it. Occurrences in later documents are repeats for certain and are salted apart, so only about a hundred meet.
@@ -99,7 +138,7 @@ def _later_occurrences(passages: DataFrame) -> DataFrame:
     ranked = Window.partitionBy(*_DIGEST, "salt").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
     doc_id, text_hash, end = (F.first(name).over(ranked) for name in (*_DOCUMENT, "end"))
     stays = F.col("doc_id").eqNullSafe(doc_id) & (F.col("text_hash") == text_hash) & (F.col("start") < end)
-    return salted.withColumn("stays", F.isnull("salt") & stays).where(~F.col("stays"))
+    return salted.select(*passages.columns, (F.isnull("salt") & stays).alias("stays"))
 
 
 def _early_documents(passages: DataFrame, document: Column) -> DataFrame:
@@ -110,16 +149,26 @@ def _early_documents(passages: DataFrame, document: Column) -> DataFrame:
     return digests.where(F.col("sampled") >= least).drop("sampled")
 
 
-def _passages(unit_end: regex.Pattern, min_words: int, batch: pa.RecordBatch) -> Iterator[tuple]:
-    found = [
-        (row, *passage)
-        for row, text in enumerate(batch["text"].to_pylist())
-        for passage in _shortest_runs(list(_units(text, unit_end)), min_words)
-    ]
-    if found:
-        rows, starts, ends, digests = zip(*found)
+def _passages(texts: DataFrame, find: Callable[..., Iterable[tuple]], *further: str) -> DataFrame:
+    """Store the start, end, digest and `further` columns that `find` yields from each text and the columns after it."""
+    columns = f"doc_id {texts.dtypes[0][1]}, text_hash int, start int, end int, digest_high bigint, digest_low int"
+    readable = texts.withColumn("text", text_of("text"))
+    return materialize(map_batches(readable, partial(_find_in_batch, find), ", ".join([columns, *further])))
+
+
+def _find_in_batch(find: Callable[..., Iterable[tuple]], batch: pa.RecordBatch) -> Iterator[tuple]:
+    values = ([value.as_py() for value in row] for row in zip(*batch.drop_columns(_DOCUMENT).columns))
+    found = ((row, *passage) for row, given in enumerate(values) for passage in find(*given))
+    while part := list(islice(found, _PASSAGES_AT_ONCE)):
+        rows, starts, ends, digests, *further = zip(*part)
         high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
-        yield *batch.select(_DOCUMENT).take(list(rows)).columns, starts, ends, high, low.astype(np.int32)
+        yield *batch.select(_DOCUMENT).take(list(rows)).columns, starts, ends, high, low.astype(np.int32), *further
+
+
+def _runs_within(min_words: int, text: str, spans: list[list[int]]) -> Iterator[tuple[int, int, bytes]]:
+    for offset, stop in _merged(spans):
+        for start, end, digest in word_runs(text[offset:stop], min_words):
+            yield offset + start, offset + end, digest
 
 
 def _units(text: str, unit_end: regex.Pattern) -> Iterator[tuple[int, int, int, bytes]]:
@@ -149,14 +198,19 @@ def _shortest_runs(units: list[tuple[int, int, int, bytes]], min_words: int) ->
             yield starts[first], ends[stop - 1], xxh3_128_digest(b" ".join(forms[first:stop]))
 
 
+def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
+    merged: list[tuple[int, int]] = []
+    for start, end in spans:
+        if merged and start <= merged[-1][1]:
+            start, end = merged[-1][0], max(end, merged.pop()[1])
+        merged.append((start, end))
+    return merged
+
+
 def _cut(text: str | None, spans: list[list[int]] | None) -> tuple[str | None, list[tuple[int, int]], int]:
     if spans is None:
         return None, [], 0
-    removed: list[tuple[int, int]] = []
-    for start, end in spans:
-        if removed and start <= removed[-1][1]:
-            start, end = removed[-1][0], max(end, removed.pop()[1])
-        removed.append((start, end))
+    removed = _merged(spans)
     edges = [0, *(edge for span in removed for edge in span), len(text)]
     left_over = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return left_over, removed, len(text) - len(left_over)

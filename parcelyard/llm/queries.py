@@ -77,8 +77,8 @@ def best_fit_packing(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document without the long passages that occurred before, wherever in a line they start."""
-    return remove_repeated_passages(read_table(spark, corpus, "documents"), "sentence", PASSAGE_WORDS)
+    """Each document without the long passages that occurred before, at whichever words they start and end."""
+    return remove_repeated_passages(read_table(spark, corpus, "documents"), "word", PASSAGE_WORDS)
 
 
 def secret_scan(spark: SparkSession, corpus: str) -> DataFrame:

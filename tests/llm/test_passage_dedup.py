@@ -1,5 +1,8 @@
 from random import Random
 
+import pytest
+
+from parcelyard.llm import queries
 from parcelyard.llm.passage_dedup import remove_repeated_passages
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, prose
@@ -41,6 +44,40 @@ def test_exactly_the_long_runs_of_lines_that_stood_together_before_go(spark):
     assert texts_left(spark, enumerate("\n".join(doc) + "\n" for doc in docs), "line", 8) == expected
 
 
+def test_a_long_passage_that_starts_and_ends_within_sentences_goes(spark, tmp_path):
+    words = " ".join(prose(seed, 20).capitalize() + "." for seed in range(4)).split()[10:]
+    sizes = {1: 55, 2: 55, 3: 50, 4: 49}
+    rows = [(key, f"Before{key} {' '.join(words[:size])} after{key}.") for key, size in sizes.items()]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(queries.substring_dedup(spark, tmp_path), "doc_id", "text")
+    assert found == [rows[0], (2, "Before2 after2."), (3, "Before3 after3."), rows[3]]
+
+
+@pytest.mark.parametrize("length", [7, 50])
+def test_exactly_the_runs_of_words_that_stood_before_go(spark, length):
+    random, source = Random(length), prose(1, 900).split() + ["ha"] * 130 + ["ho", "hi", "ho"] * 60
+    docs = [["solo"] * 2 * length, ["once"] * (2 * length - 1), random.choices("ab", k=400)]
+    for _ in range(80):
+        starts = random.choices(range(len(source)), k=random.randint(0, 3))
+        docs.append([word for start in starts for word in source[start : start + random.randint(1, 3 * length)]])
+    earliest, expected = {}, []
+    for key, doc in enumerate(docs):
+        gone = set()
+        for first in range(len(doc) - length + 1):
+            if earliest.setdefault(tuple(doc[first : first + length]), (key, first)) <= (key, first - length):
+                gone.update(range(first, first + length))
+        expected.append((key, "".join(f"{word} " for place, word in enumerate(doc) if place not in gone)))
+    rows = enumerate("".join(f"{word} " for word in doc) for doc in docs)
+    assert texts_left(spark, rows, "word", length) == expected
+
+
+def test_words_are_normalised_and_odd_rows_keep_their_texts(spark):
+    unchanged = [(1, None), (2, ""), (3, " \n"), (4, "hello wide world"), (4, "hello wide world")]
+    rows = [*unchanged, (None, " 😀 ＨＥＬＬＯ\u3000Wide\r\n world end")]
+    assert texts_left(spark, rows, "word", 3) == [*unchanged, (None, " 😀 end")]
+    assert texts_left(spark, [], "word", 3) == []
+
+
 def test_a_text_that_repeats_itself_keeps_its_first_run(spark):
     assert texts_left(spark, [(1, "ha\n" * 1_000)], "line", 3) == [(1, "ha\n" * 3)]
 
