@@ -1,7 +1,7 @@
 """Removing repeated passages by hashing normalised units: paragraphs, lines, the sentences within lines, or words.
 
-Only digests and offsets are grouped. A text is shuffled only to meet its spans: those that it loses, and those that
-must be compared word by word.
+Only digests and offsets are grouped. A text is shuffled only to meet its spans: those that it loses or reports, and
+those that must be compared word by word.
 """
 
 from __future__ import annotations
@@ -52,6 +52,7 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     sieve_bytes: int = MAX_SIEVE_BYTES,
+    report_lines: bool = False,
 ) -> DataFrame:
     """For each row: `doc_id`, the `text` that is left, the `removed` spans of the original, and `removed_chars`.
 
@@ -64,6 +65,9 @@ def remove_repeated_passages(
     `unit` is one of `UNIT_ENDS`, or "word" for whatever stands between white space. By words, every repeated passage
     of at least `min_words` words goes, wherever in a line or sentence it starts and ends.
 
+    `report_lines` adds `repeated_lines`: the span in the original of each whole line that stood before, however short.
+    Being listed does not remove a line, since headings and greetings recur in texts that are no copies.
+
     Null, empty and blank texts come back as they are, and texts of any length are read whole. Rows that repeat both id
     and text are one document and get the same answer. No rows give no rows, and other columns are ignored.
     """
@@ -76,7 +80,8 @@ def remove_repeated_passages(
         repeats = _repeated_words(texts, min_words, sieve_bytes)
     else:
         repeats = _repeated_units(texts, unit, min_words)
-    return _without_spans(texts, materialize(_by_document(repeats)), sieve_bytes)
+    spans = _with_lines(repeats, _repeated_units(texts, "line", 1)) if report_lines else _by_document(repeats)
+    return _without_spans(texts, materialize(spans), sieve_bytes)
 
 
 def _repeated_units(texts: DataFrame, unit: str, min_words: int) -> DataFrame:
@@ -110,16 +115,28 @@ def _by_document(passages: DataFrame) -> DataFrame:
     return passages.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
 
 
+def _with_lines(passages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Like `_by_document`, with the `repeated_lines` beside the `spans`."""
+    both = passages.select(*_DOCUMENT, F.array("start", "end").alias("spans")).unionByName(
+        lines.select(*_DOCUMENT, F.struct("start", "end").alias("repeated_lines")), allowMissingColumns=True
+    )
+    lists = (F.sort_array(F.collect_set(name)).alias(name) for name in ("spans", "repeated_lines"))
+    return both.groupBy(*_DOCUMENT).agg(*lists)
+
+
 def _without_spans(texts: DataFrame, spans: DataFrame, sieve_bytes: int) -> DataFrame:
+    """Cut each document's `spans` from its text. Its other lists of spans are passed on."""
+    reported, no_spans = spans.drop(*_DOCUMENT, "spans").columns, F.array().cast(_SPANS)
     may_lose, whole = sift(texts, spans.select(*_DOCUMENT), sieve_bytes)
     cut = annotate_each(
         lookup(may_lose, spans, _DOCUMENT, match_nulls=True),
-        F.struct(F.when(F.isnotnull("spans"), text_of("text")).alias("text"), "spans"),
+        F.struct(F.when(F.size("spans") > 0, text_of("text")).alias("text"), "spans"),
         lambda row: _cut(**row),
         f"left_over string, removed {_SPANS}, removed_chars bigint",
     )
-    cut = cut.select("doc_id", F.coalesce("left_over", "text").alias("text"), "removed", "removed_chars")
-    return cut.union(whole.select("doc_id", "text", F.array().cast(_SPANS), F.lit(0)))
+    reports = (F.coalesce(name, no_spans).alias(name) for name in reported)
+    cut = cut.select("doc_id", F.coalesce("left_over", "text").alias("text"), "removed", "removed_chars", *reports)
+    return cut.union(whole.select("doc_id", "text", no_spans, F.lit(0), *(no_spans for _ in reported)))
 
 
 def _repeats(judged: DataFrame) -> DataFrame:
@@ -208,7 +225,7 @@ def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
 
 
 def _cut(text: str | None, spans: list[list[int]] | None) -> tuple[str | None, list[tuple[int, int]], int]:
-    if spans is None:
+    if not spans:
         return None, [], 0
     removed = _merged(spans)
     edges = [0, *(edge for span in removed for edge in span), len(text)]

@@ -77,8 +77,11 @@ def best_fit_packing(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document without the long passages that occurred before, at whichever words they start and end."""
-    return remove_repeated_passages(read_table(spark, corpus, "documents"), "word", PASSAGE_WORDS)
+    """Each document without the long passages that occurred before, at whichever words they start and end.
+
+    Whole lines that occurred before are listed in `repeated_lines`, however short they are.
+    """
+    return remove_repeated_passages(read_table(spark, corpus, "documents"), "word", PASSAGE_WORDS, report_lines=True)
 
 
 def secret_scan(spark: SparkSession, corpus: str) -> DataFrame:

@@ -53,6 +53,17 @@ def test_a_long_passage_that_starts_and_ends_within_sentences_goes(spark, tmp_pa
     assert found == [rows[0], (2, "Before2 after2."), (3, "Before3 after3."), rows[3]]
 
 
+def test_repeated_lines_of_any_length_are_listed_beside_the_removed_passages(spark, tmp_path):
+    notice, passage = "All rights reserved.", prose(1, 60)
+    texts = [f"{notice}\n{passage}", f"own {passage} end\n{notice}", "a b\nc", "a b\nc", "hi\nHI\nbye", "new", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.substring_dedup(spark, tmp_path).orderBy("doc_id").collect()
+    listed = [[text[start:end] for start, end in row.repeated_lines] for text, row in zip(texts, found)]
+    assert listed == [[], [notice], [], ["a b\n", "c"], ["HI\n"], [], []]
+    assert [row.text for row in found] == [texts[0], f"own end\n{notice}", *texts[2:]]
+    assert [row.removed_chars for row in found] == [0, len(passage) + 1, 0, 0, 0, 0, 0]
+
+
 @pytest.mark.parametrize("length", [7, 50])
 def test_exactly_the_runs_of_words_that_stood_before_go(spark, length):
     random, source = Random(length), prose(1, 900).split() + ["ha"] * 130 + ["ho", "hi", "ho"] * 60
