@@ -2,33 +2,39 @@
 
 A word that any language knows is scored by its log frequency in each. Any other word is scored by the mean log
 frequency of its longest n-grams that any language knows.
+
+A model that is too large to send to every task sends only its most frequent words. The other words of a text meet
+their frequencies, or those of their n-grams, in joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.llm.batches import annotate, bounds_of, cut_bytes, joined_bytes, map_batches, members_of, text_of
-from parcelyard.llm.words import opens_character, places_in, split_words
-from parcelyard.operators.joins import broadcast_if_few, lookup
+from parcelyard.llm.words import Words, opens_character, places_in, split_words
+from parcelyard.operators.joins import lookup
 from parcelyard.sources.scratch import materialize
 
 UNDETERMINED = "und"
 # The relative frequency that a language is granted for a word or n-gram that it has not seen.
 UNSEEN_FREQUENCY = 1e-8
 
+_VERDICT = "lang_pred string, score double"
 _WHOLE_WORD = 0
 # Longer words are known by their n-grams alone, which bounds the model's size in bytes.
 _LONGEST_WORD = 40
+# Words with equal counts are dealt into so many ranks that some of them can fill the room that is left.
+_RANKS_PER_COUNT = 64
 
 
 class _Table(NamedTuple):
@@ -42,19 +48,25 @@ class _Table(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, the one with most text first, and a table for words followed by one for each n-gram size."""
+    """The languages, the one with most text first, and a table for words followed by one for each n-gram size.
+
+    If these are too large for memory, they are `stored`, with a `feature` and its `gains` by language in each row.
+    `tables` then has one table only, of the most frequent words.
+    """
 
     languages: list[str]
     tables: list[_Table]
+    stored: list[DataFrame] | None = None
 
 
 def fit_language_model(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest_gram: int = 5, max_entries: int = 600_000
 ) -> LanguageModel:
-    """Count the words and n-grams of all texts that have a language, and keep the most frequent.
+    """Count the words and n-grams of all texts that have a language.
 
-    The model has at most `max_entries` frequencies, shared evenly among languages and sizes. Features with equal counts
-    stay or go together. Rows without a language or without letters teach nothing, and a repeated row counts each time.
+    At most `max_entries` frequencies are held in memory, which changes no result: if there are more, the model reads
+    them from a scratch table that lasts as long as the application. Rows without a language or without letters teach
+    nothing, and a repeated row counts each time.
     """
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")).dropna()
     words = map_batches(labelled, _count_words, "lang string, feature string, n bigint")
@@ -62,13 +74,20 @@ def fit_language_model(
     columns = "lang string, size int, feature string, n bigint"
     features = map_batches(words, partial(_count_grams, longest_gram), columns)
     features = features.where(F.length("feature") <= _LONGEST_WORD)
-    counts = materialize(features.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n")))
-    kept = _most_frequent(counts, max_entries).toArrow().sort_by([("feature", "ascending"), ("lang", "ascending")])
-
-    by_volume = kept.sort_by([("total", "descending"), ("lang", "ascending")])
-    languages = pc.unique(by_volume["lang"])
-    tables = [_as_table(kept.filter(pc.field("size") == size), languages) for size in range(longest_gram + 1)]
-    return LanguageModel(languages.to_pylist(), tables)
+    counts = features.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n"))
+    counts = materialize(counts.groupBy("size", "feature").agg(F.collect_list(F.struct("lang", "n")).alias("entries")))
+    sums = counts.select("size", F.inline("entries")).groupBy("lang", "size").agg(F.sum("n"), F.count("*")).collect()
+    totals = {(lang, size): total for lang, size, total, _ in sums}
+    languages = sorted({lang for lang, _ in totals}, key=lambda lang: (-totals[lang, 1], lang))
+    by_size = [
+        (counts.where(F.col("size") == size), {lang: totals.get((lang, size), 1) for lang in languages})
+        for size in range(longest_gram + 1)
+    ]
+    if sum(entries for *_, entries in sums) <= max_entries:
+        return LanguageModel(languages, [_as_table(*of_size) for of_size in by_size])
+    word_counts, word_totals = by_size[_WHOLE_WORD]
+    frequent = _as_table(_most_frequent(word_counts, max_entries), word_totals)
+    return LanguageModel(languages, [frequent], [_as_stored(*of_size) for of_size in by_size])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -78,19 +97,98 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     as for an unknown script, goes to the language with most training text. Each row is judged by itself, so repeated
     rows and null keys stay as they are, and no rows give no rows.
     """
-    return annotate(docs, text_of(text_col), partial(_identify, model), "lang_pred string, score double")
+    if model.stored is None:
+        return annotate(docs, text_of(text_col), partial(_identify, model), _VERDICT)
+    verdicts = _identify_by_joins(docs.select(text_of(text_col).alias("text")), model)
+    verdicts = verdicts.select(F.col("digest").alias("_text_digest"), F.struct("lang_pred", "score").alias("_verdict"))
+    judged = lookup(docs.withColumn("_text_digest", _digest(text_of(text_col))), materialize(verdicts), "_text_digest")
+    fields = {name: F.col("_verdict")[name] for name in ("lang_pred", "score")}
+    return judged.withColumns(fields).drop("_text_digest", "_verdict")
 
 
 def _identify(model: LanguageModel, texts: pa.Array) -> tuple:
     if not model.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     words = split_words(texts)
+    return _verdicts(model.languages, _totals(model, words), np.diff(words.bounds), _has_letter(texts))
+
+
+def _identify_by_joins(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The verdict on each distinct text, by its `digest`. Of a text, only the words not held in memory are shuffled."""
+    languages, width = model.languages, len(model.languages)
+    score_frequent = partial(_score_frequent, LanguageModel(languages, model.tables))
+    columns = "gains array<double>, words bigint, has_letter boolean, rare array<struct<feature: string, n: bigint>>"
+    begun = annotate(texts, F.col("text"), score_frequent, columns)
+    begun = begun.withColumns({"digest": _digest(F.col("text")), "row": F.monotonically_increasing_id()})
+    begun = materialize(begun.drop("text"))
+
+    rare = _with_gains(begun.select("row", F.inline("rare")), model)
+    sums = F.array(*(F.sum(F.col("gains")[place] * F.col("n")) for place in range(width)))
+    distinct = begun.drop("rare").dropDuplicates(["digest"])
+    summed = distinct.join(rare.groupBy("row").agg(sums.alias("more")), "row", "left")
+    totals = F.coalesce(F.zip_with("gains", "more", lambda gain, more: gain + more), "gains")
+
+    def judge(rows: pa.Array) -> tuple:
+        gains, words, has_letter = rows.flatten()
+        return _verdicts(languages, gains.flatten().to_numpy().reshape(-1, width).T, words.to_numpy(), has_letter)
+
+    return annotate(summed, F.struct(totals, "words", "has_letter"), judge, _VERDICT)
+
+
+def _score_frequent(model: LanguageModel, texts: pa.Array) -> tuple:
+    """Each text's gains from the words in memory, its number of words, whether it has a letter, and its other words."""
+    words = split_words(texts)
+    is_rare = (places_in(words.distinct, model.tables[_WHOLE_WORD].features) < 0)[words.codes]
+    pairs, counts = np.unique(words.texts()[is_rare] * len(words.distinct) + words.codes[is_rare], return_counts=True)
+    owners, codes = np.divmod(pairs, len(words.distinct))
+    counted = pa.StructArray.from_arrays([words.distinct.take(codes), counts], ["feature", "n"])
+    rare = pa.ListArray.from_arrays(bounds_of(np.bincount(owners, minlength=len(texts))), counted)
+    return _totals(model, words).T.tolist(), np.diff(words.bounds), _has_letter(texts), rare
+
+
+def _with_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add `gains` for the word in `feature`, from the first stored table that knows any part of it, if one does."""
+    found = materialize(lookup(words, model.stored[_WHOLE_WORD], "feature"))
+    unknown = found.where(F.isnull("gains")).drop("gains").withColumn("word", _digest(F.col("feature")))
+    means = F.array(*(F.avg(F.col("gains")[place]) for place in range(len(model.languages))))
+    pending = unknown.select("word", "feature").distinct()
+    scored = [pending.select("word", F.lit(None).cast("array<double>").alias("gains")).limit(0)]
+    for size in range(len(model.stored) - 1, 0, -1):
+        pending = materialize(pending.withColumn("number", F.monotonically_increasing_id()))
+        if pending.isEmpty():
+            break
+        grams = map_batches(pending, partial(_numbered_grams, size), "number bigint, feature string")
+        known = lookup(grams, model.stored[size], "feature", "inner").groupBy("number").agg(means.alias("gains"))
+        tried = materialize(pending.join(known, "number", "left"))
+        scored.append(tried.where(F.isnotnull("gains")).select("word", "gains"))
+        pending = tried.where(F.isnull("gains")).select("word", "feature")
+    backed_off = lookup(unknown, reduce(DataFrame.union, scored), "word", "inner").drop("word")
+    return found.where(F.isnotnull("gains")).unionByName(backed_off)
+
+
+def _numbered_grams(size: int, batch: pa.RecordBatch) -> Iterator[tuple]:
+    grams, owners = _features(batch["feature"], size)
+    yield batch["number"].take(owners), grams
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL")
+
+
+def _totals(model: LanguageModel, words: Words) -> np.ndarray:
+    """A row per language and a column per text."""
     text_numbers, by_word = words.texts(), _score_words(model, words.distinct)
-    totals = np.array([np.bincount(text_numbers, scores[words.codes], len(texts)) for scores in by_word.T])
+    return np.array([np.bincount(text_numbers, scores[words.codes], len(words.bounds) - 1) for scores in by_word.T])
+
+
+def _verdicts(languages: list[str], totals: np.ndarray, words: np.ndarray, has_letter: pa.Array) -> tuple:
     # The words of a text are far from independent, so their evidence grows only with the root of their number.
-    evidence = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(np.diff(words.bounds), 1))
-    has_letter = pc.match_substring_regex(texts, r"\pL")
-    best = pa.array(model.languages).take(totals.argmax(axis=0))
+    evidence = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(words, 1))
+    best = pa.array(languages).take(totals.argmax(axis=0))
     return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, 1 / np.exp(evidence).sum(axis=0), 0.0)
 
 
@@ -149,23 +247,27 @@ def _count_grams(longest_gram: int, batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _most_frequent(counts: DataFrame, max_entries: int) -> DataFrame:
-    """The top features of each language and size with its `total`. The windows run over distinct counts only."""
-    tally = materialize(counts.groupBy("lang", "size", "n").count())
-    share = max_entries // max(tally.select("lang", "size").distinct().count(), 1)
-    table = Window.partitionBy("lang", "size")
-    ranked = tally.withColumns(
-        {
-            "down_to_here": F.sum("count").over(table.orderBy(F.desc("n"))),
-            "total": F.sum(F.col("count") * F.col("n")).over(table),
-        }
-    )
-    floors = ranked.where(F.col("down_to_here") <= share).groupBy("lang", "size", "total")
-    floors = broadcast_if_few(materialize(floors.agg(F.min("n").alias("floor"))))
-    return lookup(counts, floors, ["lang", "size"], "inner", where=F.col("n") >= F.col("floor")).drop("floor")
-
-
-def _as_table(entries: pa.Table, languages: pa.Array) -> _Table:
+    """The top features that have at most `max_entries` entries in all. Each keeps those of all its languages."""
+    n = F.aggregate("entries.n", F.lit(0).cast("bigint"), lambda total, count: total + count)
+    ranked = counts.withColumn("rank", n * _RANKS_PER_COUNT + F.pmod(F.xxhash64("feature"), F.lit(_RANKS_PER_COUNT)))
+    tally = ranked.groupBy("rank").agg(F.sum(F.size("entries")).alias("entries"))
+    top = tally.orderBy(F.desc("rank")).limit(max_entries).toArrow()
+    fitting = top["rank"].to_numpy()[np.cumsum(top["entries"].to_numpy()) <= max_entries]
+    return ranked.where(F.col("rank") >= int(fitting[-1])) if len(fitting) else ranked.limit(0)
+
+
+def _as_table(counts: DataFrame, totals: dict[str, int]) -> _Table:
+    entries = counts.select("feature", F.inline("entries")).toArrow()
+    entries = entries.sort_by([("feature", "ascending"), ("lang", "ascending")])
     features = entries["feature"].combine_chunks().dictionary_encode()
-    gains = np.log1p(entries["n"].to_numpy() / entries["total"].to_numpy() / UNSEEN_FREQUENCY).astype(np.float32)
+    languages = places_in(entries["lang"], pa.array(list(totals), pa.string())).astype(np.int32)
+    shares = entries["n"].to_numpy() / np.array(list(totals.values()))[languages]
     bounds = bounds_of(np.bincount(features.indices.to_numpy())).astype(np.int32)
-    return _Table(features.dictionary, bounds, places_in(entries["lang"], languages).astype(np.int32), gains)
+    return _Table(features.dictionary, bounds, languages, np.log1p(shares / UNSEEN_FREQUENCY).astype(np.float32))
+
+
+def _as_stored(counts: DataFrame, totals: dict[str, int]) -> DataFrame:
+    """The gains are rounded like those in memory, so that it does not matter where a word is found."""
+    shares = (F.try_element_at(F.map_from_entries("entries"), F.lit(lang)) / total for lang, total in totals.items())
+    gains = (F.log1p(F.coalesce(share, F.lit(0)) / UNSEEN_FREQUENCY).cast("float").cast("double") for share in shares)
+    return counts.select("feature", F.array(*gains).alias("gains"))

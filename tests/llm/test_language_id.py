@@ -61,6 +61,19 @@ def test_the_model_keeps_within_its_bound(spark):
     assert 90 < sum(len(table.gains) for table in model.tables) <= 180
 
 
+@pytest.mark.parametrize("max_entries", [0, 180])
+def test_a_model_beyond_its_bound_still_scores_by_all_counts(spark, max_entries):
+    model = fit_language_model(frame(spark, "text string, lang string", TRAINING), max_entries=max_entries)
+    known = sorted({word for text, _ in TRAINING for word in text.split()})
+    texts = [*known, "lolololololo " * 2, "xostx", "ъдаъ", "n", "ka kaq 12 miж", "中文", prose(1, 30), prose(1, 30)]
+    expected = [*map(judged_word_by_word, texts), *[("und", 0.0)] * 3]
+    found = identify_language(documents(spark, enumerate([*texts, None, "", "12 \u0301"]), "score", "row"), model)
+    assert found.columns == ["doc_id", "text", "score", "row", "lang_pred"]
+    assert rows_of(found, "doc_id", "lang_pred", "score") == [
+        (key, language, pytest.approx(score, abs=1e-4)) for key, (language, score) in enumerate(expected)
+    ]
+
+
 def test_without_training_rows_every_text_is_undetermined(spark):
     model = fit_language_model(frame(spark, "text string, lang string", []))
     assert rows_of(identify_language(documents(spark, [(1, "words")]), model)) == [(1, "words", "und", 0.0)]
