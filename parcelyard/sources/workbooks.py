@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from parcelyard.operators.joins import lookup
+from parcelyard.operators.joins import broadcast_if_few, lookup
 from parcelyard.sources import xlsx
 from parcelyard.sources.files import Folder
 from parcelyard.sources.scratch import materialize
@@ -29,6 +29,9 @@ from parcelyard.sources.scratch import materialize
 # The second is a misspelling that some offices' exports carry.
 WORKBOOK_EXTENSIONS = ("xlsx", "xslx")
 
+# A table's range carries its file's path, so this many take some ten megabytes.
+MAX_BROADCAST_TABLES = 50_000
+
 _FILE = "file_path string, modified_at timestamp"
 _ROWS_PER_BATCH = 10_000
 
@@ -66,8 +69,11 @@ def scan_named_tables(
 
     table, row_no = ["file_path", "table_name", "sheet", "modified_at"], F.col("row_no")
     ranges = tables.withColumn("width", F.size("headers")).drop("headers", "modified_at")
+    # Spark takes the rows to be as small as the list of paths they come from, and left alone would broadcast them all.
+    # So they are shuffled, unless the ranges are few: a broadcast hint outranks a merge hint.
+    rows, ranges = workbooks.rows().hint("merge"), broadcast_if_few(ranges, MAX_BROADCAST_TABLES)
     inside = row_no.between(F.col("first_row"), F.col("last_row"))
-    records = lookup(workbooks.rows(), ranges, ["file_path", "sheet"], "inner", where=inside).select(
+    records = lookup(rows, ranges, ["file_path", "sheet"], "inner", where=inside).select(
         *table,
         (row_no - F.col("first_row") + 2).alias("row_no"),
         F.slice("cells", "first_column", "width").alias("cells"),

@@ -16,8 +16,10 @@ from parcelyard.plans.routes import jobs as routes
 from parcelyard.plans.sla import jobs as sla
 from parcelyard.plans.workforce import jobs as workforce
 from parcelyard.sources import extracts as extracts_module
+from parcelyard.sources import workbooks
 from parcelyard.sources.extracts import Extracts
-from tests.helpers import settings
+from tests.helpers import rows_of, settings
+from tests.test_sheets import write_needs_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
@@ -88,6 +90,19 @@ def test_a_calendar_is_broadcast_only_while_short(spark, sample, monkeypatch):
         assert "Broadcast" not in plan_of(sla.sla_business_days(spark, sample))
 
 
+def test_table_ranges_are_broadcast_only_while_few_and_workbook_rows_never(spark, tmp_path, monkeypatch):
+    write_needs_tables(tmp_path / "needs.xlsx")
+    few = workbooks.scan_named_tables(spark, tmp_path)
+    found = rows_of(few)
+    assert len(found) == 5
+    assert "BuildRight" in plan_of(few) and "BuildLeft" not in plan_of(few)
+
+    monkeypatch.setattr(workbooks, "MAX_BROADCAST_TABLES", 1)
+    many = workbooks.scan_named_tables(spark, tmp_path)
+    assert rows_of(many) == found
+    assert "Broadcast" not in plan_of(many)
+
+
 @pytest.mark.parametrize(
     "report, table, scans",
     [
