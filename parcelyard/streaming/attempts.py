stream_delivery_attempts: read and look up each batch once

Symptom: The attempts stream read each batch's files up to six times, and fetched the same earlier scans from its log twice.
Evidence: On 3.1 million scans it read 29,834,011 rows, shuffled 172 MB and broadcast 80 MB. A batch was grouped by waybill and day three times: to count it, to find hot waybills and to pair.
Fix: Keep the batch's relevant scans and the earlier ones near them on the executors' disks until the batch ends. Group by waybill and day once, and only for days that the log holds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 790 -> 550 s, shuffle 2.40 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 3.26 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 113 MB; at 6 GB of input CPU 2456 -> 1821 s, shuffle 14.36 -> 7.82 GB, spill 0.00 -> 0.00 GB, read 31.52 -> 19.55 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 920 -> 644 s, shuffle 2.93 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 3.67 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 160 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from parcelyard.operators.sequences import hot_keys, with_next_value
 from parcelyard.plans.scan_codes import OUT_FOR_DELIVERY, OUTCOME_CODES
 from parcelyard.rules import Rules
 from parcelyard.sources.tables import Table, Warehouse
-from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block, take_in
+from parcelyard.streaming.upserts import BLOCK, KeyedTable, computed_once, serial_block, take_in
 
 # The partition column of the log of scans.
 DAY = "day"
@@ -43,13 +44,17 @@ def update_attempts(warehouse: Warehouse, batch: DataFrame, batch_id: int, rules
         .drop("aud_fecha_proc")
         .withColumn(DAY, F.to_date("chk_fecha").cast("string"))
     )
-    scans = arrived.withColumn("is_new", F.lit(True))
-    if log.exists():
-        scans = scans.unionByName(_within_reach(log, arrived, horizon).withColumn("is_new", F.lit(False)))
+    with ExitStack() as kept:
+        arrived = kept.enter_context(computed_once(arrived))
+        scans = arrived.withColumn("is_new", F.lit(True))
+        if log.exists():
+            earlier = kept.enter_context(computed_once(_within_reach(log, arrived, horizon)))
+            scans = scans.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
-    pairs = pair_attempts(scans, horizon, hot_keys(scans, "gui_numero", rules.streams.hot_waybill_scans))
-    ATTEMPTS.upsert(warehouse, pairs.select("*", serial_block("id_movimiento", rules.streams)), batch_id, rules.streams)
-    take_in(log, arrived, batch_id, rules.streams, order=["gui_numero"])
+        pairs = pair_attempts(scans, horizon, hot_keys(scans, "gui_numero", rules.streams.hot_waybill_scans))
+        changes = pairs.select("*", serial_block("id_movimiento", rules.streams))
+        ATTEMPTS.upsert(warehouse, changes, batch_id, rules.streams)
+        take_in(log, arrived, batch_id, rules.streams, order=["gui_numero"])
 
 
 def pair_attempts(scans: DataFrame, horizon: timedelta, hot_waybills: Sequence[int]) -> DataFrame:
@@ -76,11 +81,16 @@ def _within_reach(log: Table, arrived: DataFrame, horizon: timedelta) -> DataFra
     """The logged scans that lie close enough to a new scan of the same waybill to pair with it."""
     earliest, latest = F.col("chk_fecha") - horizon, F.col("chk_fecha") + horizon
     near_days = arrived.withColumn(DAY, each_day(F.to_date(earliest), F.to_date(latest)))
-    reach = near_days.groupBy("gui_numero", F.col(DAY).cast("string").alias(DAY)).agg(
-        F.min(earliest).alias("earliest"), F.max(latest).alias("latest")
+    day = F.col(DAY).cast("string")
+    scans_by_day = dict(near_days.groupBy(DAY).count().select(day, "count").collect())
+    days = sorted(log.partitions() & scans_by_day.keys())
+    reach = (
+        near_days.where(day.isin(days))
+        .groupBy("gui_numero", day.alias(DAY))
+        .agg(F.min(earliest).alias("earliest"), F.max(latest).alias("latest"))
     )
-    waybills_by_day = dict(reach.groupBy(DAY).count().collect())
-    if sum(waybills_by_day.values()) <= MAX_BROADCAST_ROWS:
+    # A day has no more waybills than scans, and scans can be counted without shuffling them.
+    if sum(map(scans_by_day.get, days)) <= MAX_BROADCAST_ROWS:
         reach = F.broadcast(reach)
     near = F.col("chk_fecha").between(F.col("earliest"), F.col("latest"))
-    return lookup(log.read(waybills_by_day), reach, ["gui_numero", DAY], "left_semi", where=near)
+    return lookup(log.read(days), reach, ["gui_numero", DAY], "left_semi", where=near)

@@ -7,9 +7,11 @@ pile up, the small ones are merged with each other, and with a large one only on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,19 @@ def _of_like_size(table: Table, loads: list[str]) -> list[str]:
     return next((loads[first:] for first, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[first + 1 :])), [])
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several steps of a batch need on the executors' disks, until the block ends.
+
+    A scratch table would last as long as the application, so a running stream would pile them up.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def serial_block(serial: ColumnOrName, rules: StreamRules) -> Column:
     """A partition for keys that are issued in sequence, so that old keys settle where no batch touches them.
 

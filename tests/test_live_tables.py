@@ -124,6 +124,41 @@ def test_a_late_scan_opens_only_the_days_beside_it_and_slicing_counts_resent_sca
     ]
 
 
+def test_attempts_read_each_arriving_file_once(warehouse, tmp_path):
+    noon = datetime(2026, 9, 1, 12)
+    for number, code in enumerate(["ER", "DL"]):
+        arrivals = [scan(number, code, noon + timedelta(hours=number)), scan(10 + number, "TR", noon)]
+        write_extract(tmp_path / "landing" / f"{number}.parquet", "scan_events", arrivals)
+        stream = live_tables.ATTEMPTS.follow(tmp_path / "landing", warehouse)
+        stream.awaitTermination()
+        assert sum(progress.numInputRows for progress in stream.recentProgress) == len(arrivals)
+    assert rows_of(live_tables.ATTEMPTS.read(warehouse), "outcome", "seconds") == [("DL", 3_600)]
+
+
+def test_a_batch_of_attempts_releases_what_it_kept_even_if_it_fails(spark, feed):
+    kept, noon = spark.sparkContext._jsc.getPersistentRDDs, datetime(2026, 9, 1, 12)
+    before = set(kept())
+    feed(live_tables.ATTEMPTS, [scan(1, "ER", noon)])
+    with stopping_before_publishing("attempt_scans"):
+        feed(live_tables.ATTEMPTS, [scan(2, "DL", noon + timedelta(hours=1))])
+    assert set(kept()) <= before
+
+
+def test_attempts_with_null_repeated_and_far_off_scans(feed, warehouse):
+    noon, hour = datetime(2026, 9, 1, 12), timedelta(hours=1)
+    leaves = scan(1, "ER", noon)
+    unusable = [{**scan(2, "ER", noon), "gui_numero": None}, {**scan(3, "DL", noon), "chk_fecha": None}]
+    feed(live_tables.ATTEMPTS, [])
+    feed(live_tables.ATTEMPTS, [leaves, leaves, scan(4, None, noon + hour), *unusable])
+    feed(live_tables.ATTEMPTS, unusable)
+    feed(live_tables.ATTEMPTS, [scan(5, "ER", datetime(1969, 12, 31, 23))])
+    feed(live_tables.ATTEMPTS, [leaves, scan(6, "CA", noon + 2 * hour), scan(7, "DL", datetime(1970, 1, 1))])
+    assert rows_of(live_tables.ATTEMPTS.read(warehouse), "id_movimiento", "prov_codigo", "outcome", "seconds") == [
+        (1, None, "CA", 7_200),
+        (5, None, "DL", 3_600),
+    ]
+
+
 def test_a_late_settlement_rewrites_only_its_own_driver_s_earnings(feed, warehouse):
     def trip(number, driver, day, pay):
         keys = {"legajo_nro": driver, "prov_codigo": "BRU", "fecha_caratula": date(2026, 9, day)}
