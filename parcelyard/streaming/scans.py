@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.dates import hour_start, month_label
@@ -20,6 +20,10 @@ from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block, take_i
 
 QUARANTINE = "bronze.quarantined_scans"
 
+# A ledger holds each arrival as the time since 1970. Spark hands Parquet a filter on that, so files and pages are
+# skipped by their statistics; for a filter on a timestamp without a zone it reads every row.
+_ARRIVED = "arrived_since_1970"
+
 
 @contextmanager
 def unseen_scans(
@@ -37,14 +41,27 @@ def unseen_scans(
         yield batch
         return
 
+    if seen.exists() and _ARRIVED not in seen.read([]).columns:
+        # A ledger that still holds timestamps is converted, once.
+        seen.replace(_ledger_entries(seen.read()))
+
     scans, first_day, last_day = batch.distinct(), str(first.date()), str(last.date())
     overlapping = [days for days in seen.partitions() if days[:10] <= last_day and first_day <= days[-10:]]
     if overlapping:
-        same_span = seen.read(overlapping).where(arrival.between(str(first), str(last))).select("id_movimiento")
-        scans = scans.join(broadcast_if_few(same_span), "id_movimiento", "left_anti")
+        in_span = F.col(_ARRIVED).between(_since_1970(F.lit(str(first))), _since_1970(F.lit(str(last))))
+        same_span = seen.read(overlapping).where(in_span).select("id_movimiento")
+        scans = scans.join(broadcast_if_few(same_span, skip_if_none=True), "id_movimiento", "left_anti")
     yield scans
-    days = F.lit(f"{first_day}_{last_day}").alias("days")
-    take_in(seen, batch.select("id_movimiento", arrival, days), batch_id, rules, order=["aud_fecha_proc"])
+    entries = _ledger_entries(batch.withColumn("days", F.lit(f"{first_day}_{last_day}")))
+    take_in(seen, entries, batch_id, rules, order=[_ARRIVED])
+
+
+def _ledger_entries(scans: DataFrame) -> DataFrame:
+    return scans.select("id_movimiento", _since_1970(F.col("aud_fecha_proc")).alias(_ARRIVED), "days")
+
+
+def _since_1970(moment: Column) -> Column:
+    return moment.cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
 
 
 def _combine_milestones(rows: DataFrame) -> DataFrame:

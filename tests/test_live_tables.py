@@ -10,7 +10,16 @@ from parcelyard.sources.extracts import Extracts
 from parcelyard.sources.tables import Table
 from parcelyard.streaming import attempts, live_tables, records, scans, sql
 from parcelyard.streaming.upserts import serial_block
-from tests.helpers import assert_matches_sql, read_extract, rows_of, sheet, stopping_before_publishing, write_extract
+from tests.helpers import (
+    assert_matches_sql,
+    frame,
+    read_extract,
+    rows_of,
+    sheet,
+    stopping_before_publishing,
+    write_extract,
+)
+from tests.test_query_plans import plan_of
 
 # Also slices the waybill that holds a third of the messy scans.
 MERGING_OFTEN = DEFAULT_RULES.override(
@@ -193,6 +202,51 @@ def test_folders_follow_days_not_batches_and_late_rows_do_not_rewrite_their_bloc
     assert rows_of(live_tables.MILESTONES.read(warehouse).where("gui_numero = 1"), "scans") == [(30,)]
 
 
+def rows_from_files(rows):
+    """How many rows the file scans hand over when the rows are computed."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+def test_a_batch_in_order_neither_reads_nor_joins_the_day_s_earlier_scans(feed, monkeypatch):
+    start, second = datetime(2026, 9, 1), timedelta(seconds=1)
+    feed(live_tables.HOURLY_COUNTS, [scan(n, "RC", start + n * second) for n in range(100)])
+
+    sought, written, seek, write = [], [], scans.broadcast_if_few, Table._write
+    monkeypatch.setattr(scans, "broadcast_if_few", lambda keys, **how: sought.append(keys) or seek(keys, **how))
+    monkeypatch.setattr(Table, "_write", lambda *given: written.append(given[1]) or write(*given))
+    feed(live_tables.HOURLY_COUNTS, [scan(100, "RC", start + 100 * second)])
+
+    assert [rows_from_files(keys) for keys in sought] == [0]
+    assert len(written) == 3 and not any("Join" in plan_of(rows) for rows in written)
+
+
+def test_hourly_counts_with_null_and_resent_scans_at_the_ends_of_a_batch_s_span(feed, warehouse):
+    # The session's time zone skips this hour.
+    hour, tick = datetime(2026, 3, 8, 2), timedelta(microseconds=1)
+    first, last = scan(1, None, hour + tick), scan(2, "RC", hour + 3 * tick)
+    undated, ancient = {**scan(3, "RC", hour + 2 * tick), "chk_fecha": None}, scan(4, "RC", datetime(1969, 1, 1))
+    for arrivals in [first, first, undated, last], [], [last], [first], [undated] * 2, [ancient], [ancient, last]:
+        feed(live_tables.HOURLY_COUNTS, arrivals)
+    assert rows_of(live_tables.HOURLY_COUNTS.read(warehouse)) == [
+        (None, datetime(1969, 1, 1), "RC", 1, 0),
+        (None, hour, "RC", 1, 0),
+        (None, hour, None, 1, 0),
+    ]
+    assert rows_of(warehouse.read(scans.QUARANTINE), "id_movimiento") == [(3,)]
+
+
+def test_a_ledger_that_holds_timestamps_still_keeps_resent_scans_out(spark, feed, warehouse):
+    noon = datetime(2026, 9, 1, 12)
+    columns = "id_movimiento bigint, aud_fecha_proc timestamp_ntz, days string"
+    ledger = warehouse.table("silver.scans_in_hourly_counts", "days")
+    ledger.append(frame(spark, columns, [(1, noon, "2026-09-01_2026-09-01")]))
+    for numbers in [1, 2], [1, 2, 3]:
+        feed(live_tables.HOURLY_COUNTS, [scan(n, "RC", noon) for n in numbers], MERGING_OFTEN)
+    assert rows_of(live_tables.HOURLY_COUNTS.read(warehouse), "scans") == [(2,)]
+
+
 def test_new_serials_never_return_to_a_settled_block(spark):
     serials = spark.range(0, 10**12, 10**7).select("id", serial_block("id", DEFAULT_RULES.streams))
     blocks = [block for _, block in rows_of(serials.withColumn("block", F.col("block").cast("long")))]
