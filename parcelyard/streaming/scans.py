@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from parcelyard.operators.joins import broadcast_if_few
 from parcelyard.plans.scan_codes import DELIVERY_CODES
 from parcelyard.plans.sla.shipments import REPEATABLE_MILESTONES, day_if_scanned_as
 from parcelyard.rules import Rules, StreamRules
-from parcelyard.sources.history import MONTH
+from parcelyard.sources.history import MAX_ROWS_PER_FILE, MONTH
 from parcelyard.sources.tables import Warehouse
 from parcelyard.streaming.upserts import BLOCK, KeyedTable, serial_block, take_in
 
@@ -36,7 +37,7 @@ def unseen_scans(
     The batches of a day are merged as they come, so the ledger's folders follow the days.
     """
     seen, arrival = warehouse.table(ledger, partition_by="days"), F.col("aud_fecha_proc")
-    first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
+    first, last, count = batch.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
     if first is None:
         yield batch
         return
@@ -53,7 +54,7 @@ def unseen_scans(
         scans = scans.join(broadcast_if_few(same_span, skip_if_none=True), "id_movimiento", "left_anti")
     yield scans
     entries = _ledger_entries(batch.withColumn("days", F.lit(f"{first_day}_{last_day}")))
-    take_in(seen, entries, batch_id, rules, order=[_ARRIVED])
+    take_in(seen, entries, batch_id, rules, order=[_ARRIVED], files=ceil(count / MAX_ROWS_PER_FILE))
 
 
 def _ledger_entries(scans: DataFrame) -> DataFrame:

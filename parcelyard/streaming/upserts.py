@@ -56,15 +56,25 @@ def take_in(
     *,
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     order: Sequence[str] = (),
+    files: int | None = None,
 ) -> None:
-    """Add a batch exactly once, and merge the loads that are due in the same step. Files are sorted by `order`."""
+    """Add a batch exactly once, and merge the loads that are due in the same step. Files are sorted by `order`.
+
+    A batch that all goes to one partition needs no shuffle. Given the number of `files` that it should fill, it is
+    written in the order in which it came, and sorted only when it is merged.
+    """
     crowded = (loads for loads in table.loads().values() if len(loads) >= rules.merge_every_batches)
     due = [load for loads in crowded for load in _of_like_size(table, loads)]
     if due:
         rows = rows.unionByName(table.read_loads(due))
-    partition = [table.partition_by] if table.partition_by else []
-    rows = combine(rows).hint("rebalance", *partition)
-    table.replace_loads(rows.sortWithinPartitions(*partition, *order) if order else rows, set(due), batch_id=batch_id)
+    rows = combine(rows)
+    if files and not due:
+        rows = rows.coalesce(files)
+    else:
+        partition = [table.partition_by] if table.partition_by else []
+        rows = rows.hint("rebalance", *partition)
+        rows = rows.sortWithinPartitions(*partition, *order) if order else rows
+    table.replace_loads(rows, set(due), batch_id=batch_id)
 
 
 def _of_like_size(table: Table, loads: list[str]) -> list[str]:

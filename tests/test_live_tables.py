@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.rules import DEFAULT_RULES
 from parcelyard.sources.extracts import Extracts
+from parcelyard.sources.schemas import EXTRACT_SCHEMAS
 from parcelyard.sources.tables import Table
 from parcelyard.streaming import attempts, live_tables, records, scans, sql
 from parcelyard.streaming.upserts import serial_block
@@ -247,6 +248,34 @@ def test_a_ledger_that_holds_timestamps_still_keeps_resent_scans_out(spark, feed
     assert rows_of(live_tables.HOURLY_COUNTS.read(warehouse), "scans") == [(2,)]
 
 
+def test_the_ledger_is_shuffled_only_to_merge_it_and_its_files_follow_the_batch(spark, warehouse, monkeypatch):
+    written, write = [], Table._write
+    monkeypatch.setattr(Table, "_write", lambda *given: written.append(given[1]) or write(*given))
+    monkeypatch.setattr(scans, "MAX_ROWS_PER_FILE", 10)
+
+    shuffled, files = [], []
+    for batch_id, numbers in enumerate([range(8), range(8, 38), range(38, 40)]):
+        arrivals = [scan(n, "RC", datetime(2026, 9, 1, 12, n)) for n in numbers]
+        batch = spark.createDataFrame(spark.sparkContext.parallelize(arrivals, 6), EXTRACT_SCHEMAS["scan_events"])
+        scans.update_milestones(warehouse, batch, batch_id, MERGING_OFTEN)
+        shuffled.append("Exchange" in plan_of(written[-1]))
+        files.append(len(warehouse.read("silver.scans_in_milestones").inputFiles()))
+
+    assert shuffled == [False, False, True] and files == [1, 4, 1]
+    assert rows_of(live_tables.MILESTONES.read(warehouse), "scans") == [(40,)]
+
+
+def test_milestones_with_null_resent_and_unordered_scans(feed, warehouse):
+    noon, hour = datetime(2026, 9, 1, 12), timedelta(hours=1)
+    received, delivered, uncoded = scan(1, "RC", noon), scan(2, "DL", noon + hour), scan(3, None, noon + hour)
+    unusable = [{**scan(4, "AS", noon), "gui_numero": None}, {**scan(5, "DV", noon), "chk_fecha": None}]
+    for arrivals in [], [uncoded, received, uncoded], unusable, [received, delivered], [delivered, *unusable]:
+        feed(live_tables.MILESTONES, arrivals, MERGING_OFTEN)
+    assert rows_of(live_tables.MILESTONES.read(warehouse)) == [
+        (1, noon.date(), None, None, noon.date(), None, noon + hour, 3)
+    ]
+
+
 def test_new_serials_never_return_to_a_settled_block(spark):
     serials = spark.range(0, 10**12, 10**7).select("id", serial_block("id", DEFAULT_RULES.streams))
     blocks = [block for _, block in rows_of(serials.withColumn("block", F.col("block").cast("long")))]
